@@ -1,0 +1,43 @@
+"""Keeping stored counts in step with a table, by counting only what has changed in it.
+
+A count table remembers the version of its source that it reflects, and saves it in the same step
+as the counts. A repeated or resumed run therefore neither loses nor doubles a row.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sirenlake.lake.table import Snapshot, Table, is_removal
+from sirenlake.operators.frames import stack, totals
+
+Counter = Callable[[DataFrame], DataFrame]
+
+
+def count_differences(
+    source: Snapshot, since: int, counter: Counter, key: tuple[str, ...]
+) -> DataFrame:
+    """By how much each count of `counter` has changed since a version of its source.
+
+    `counter` groups rows by `key`; all its other columns must be counts that add up.
+    """
+    changes = source.changes(since)
+    gained = counter(changes.where(~is_removal(changes)))
+    if not since:
+        return gained
+    counts = [name for name in gained.columns if name not in key]
+    lost = counter(source.superseded(since)).withColumns({name: -F.col(name) for name in counts})
+    return stack([gained, lost]).groupBy(*key).agg(*totals(*counts))
+
+
+def refresh_counts(target: Table, source: Table, counter: Counter) -> None:
+    """Replace `target` by `counter` of all of `source`. A group whose first count is 0 is dropped."""
+    before, now = target.snapshot(), source.snapshot()
+    if before.version and before.source_version == now.version:
+        return
+    key, counts = target.spec.key, target.spec.value_columns
+    rows = count_differences(now, before.source_version, counter, key)
+    if before.source_version:
+        rows = stack([before.read(), rows]).groupBy(*key).agg(*totals(*counts))
+    target.replace(rows.where(F.col(counts[0]) > 0), source_version=now.version)

@@ -1,0 +1,39 @@
+"""A numbered series of small JSON records, of which the newest is the current state."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from sirenlake.sources.folders import Folder
+
+
+class Journal:
+    """Entries are numbered from 1 without gaps, appear atomically and never change."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._folder = Folder(spark, location)
+        self._known = 0
+
+    def latest(self) -> int:
+        """The number of the newest entry, 0 if there is none. Probes instead of listing them all."""
+        number, stride = self._known, 1
+        while stride:
+            if self._folder.exists(_file_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._known = number
+        return number
+
+    def read(self, number: int) -> dict[str, Any]:
+        """The entry with that number."""
+        return json.loads(self._folder.read_text(_file_name(number)))
+
+    def write(self, number: int, entry: dict[str, Any]) -> None:
+        """Add the next entry; raises `FileExistsError` if another writer took the number."""
+        self._folder.add_text(_file_name(number), json.dumps(entry, indent=2))
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
