@@ -101,3 +101,4 @@ CENSUS_HEADERS = {
 }
 CENSUS_REQUIRED_CELLS = ("neighborhood_name", "total_population")
 CENSUS_OPTIONAL_CELLS = tuple(cell for cell in CENSUS_HEADERS if cell not in CENSUS_REQUIRED_CELLS)
+CENSUS_FIGURE_CELLS = tuple(cell for cell in CENSUS_OPTIONAL_CELLS if cell != "neighborhood_type")

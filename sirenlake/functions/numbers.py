@@ -11,9 +11,10 @@ RATE_BASE = 10_000
 _NUMBER = r"^\p{IsWhite_Space}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\p{IsWhite_Space}*+\z"
 
 
-def number(text: Column) -> Column:
-    """The decimal number that the text spells, or null."""
-    return F.when(text.rlike(_NUMBER), trimmed(text).try_cast("double"))
+def number(text: Column, limit: float | None = None) -> Column:
+    """The decimal number that the text spells; null if it spells none, or one beyond +/- `limit`."""
+    value, is_valid = trimmed(text).try_cast("double"), text.rlike(_NUMBER)
+    return F.when(is_valid if limit is None else is_valid & (F.abs(value) <= limit), value)
 
 
 def census_number(cell: Column) -> Column:
@@ -32,11 +33,6 @@ def is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
 
 
-def within(value: Column, low: float, high: float) -> Column:
-    """The value if it lies between the limits, which are allowed; otherwise null."""
-    return F.when(value.between(low, high), value)
-
-
 def positive(value: Column) -> Column:
     """The value if it is above zero; otherwise null."""
     return F.when(value > 0, value)
@@ -44,7 +40,8 @@ def positive(value: Column) -> Column:
 
 def percentage(part: Column, whole: Column) -> Column:
     """The part in percent, to two decimals; null for an impossible share or no positive whole."""
-    return within(F.bround(part / positive(whole) * 100, 2), 0, 100)
+    share = F.bround(part / positive(whole) * 100, 2)
+    return F.when(share.between(0, 100), share)
 
 
 def exact_rate_per_10k(count: Column, population: Column) -> Column:

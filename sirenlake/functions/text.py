@@ -22,8 +22,13 @@ def is_missing(text: Column) -> Column:
 
 
 def trimmed(text: Column) -> Column:
-    """The text without Unicode white space at either end; null becomes empty."""
-    return F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    """The text without Unicode white space at either end; null becomes empty.
+
+    Most values begin and end with visible ASCII, which is ten times cheaper to see than to trim.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def normalized(text: Column) -> Column:

@@ -70,8 +70,8 @@ class Snapshot:
     def superseded(self, since: int) -> DataFrame:
         """The rows of version `since` that later merges have updated or removed."""
         revising = [load for load in self.loads if load.version > since and load.revised_bytes]
-        earlier = self.table.snapshot(since).read()
-        return earlier.join(self._revisions(revising), list(self.table.spec.key), "left_semi")
+        later = self._revisions(revising).where(F.col("_version") > since)
+        return self.table.snapshot(since).read().join(later, list(self.table.spec.key), "left_semi")
 
     def _without_revised(self, rows: DataFrame, revising: Sequence[Load]) -> DataFrame:
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.table.spec.key]

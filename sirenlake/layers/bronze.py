@@ -1,6 +1,7 @@
 """Bronze: one unchanged record per incident, and per census area and year."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,14 @@ def landing_status(key: Column, time_text: Column) -> Column:
     )
 
 
+@cache
+def _can_land(feed: Feed) -> Column:
+    return (F.col(feed.key) != "") & lenient_time(F.col(feed.time_field)).isNotNull()
+
+
 def usable(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The deliveries that can land, with `received_at` renamed to `ingested_at`."""
-    can_land = (F.col(feed.key) != "") & lenient_time(F.col(feed.time_field)).isNotNull()
-    return deliveries.where(can_land).withColumnRenamed("received_at", "ingested_at")
+    return deliveries.where(_can_land(feed)).withColumnRenamed("received_at", "ingested_at")
 
 
 def first_deliveries(usable_deliveries: DataFrame, feed: Feed) -> DataFrame:

@@ -1,13 +1,14 @@
 """Silver: typed, cleaned records, and the rules that decide which records get there."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.feeds import CALLS, CRIME, Feed
+from sirenlake.feeds import CALLS, CENSUS_FIGURE_CELLS, CRIME, Feed
 from sirenlake.functions.geo import COORDINATE_LIMITS
-from sirenlake.functions.numbers import census_number, number, percentage, positive, within
+from sirenlake.functions.numbers import census_number, number, percentage, positive
 from sirenlake.functions.text import is_missing, mentions_gunfire, normalized, trimmed
 from sirenlake.functions.times import strict_time
 from sirenlake.layers.bronze import ARRIVAL_ORDER, CENSUS_KEY
@@ -44,11 +45,14 @@ _CRIME_RULES = (
     Rule("sector", "sector LIKE '99%'"),
     Rule(
         "redacted_place",
-        "block_address = '-' OR 'REDACTED' IN (block_address, census_block_2020, reporting_area)",
+        "block_address = '-'"
+        " OR 'REDACTED' IN (block_address, census_block_2020, upper(reporting_area))",
     ),
-    Rule("redacted_coordinate", "'REDACTED' IN (_latitude_remark, _longitude_remark)"),
+    Rule("redacted_coordinate", "'REDACTED' IN (_latitude_text, _longitude_text)"),
 )
 
+RULES = {CALLS: _CALL_RULES, CRIME: _CRIME_RULES}
+
 # The census cell that each share of the population is taken from.
 _POPULATION_SHARES = {
     "male_pct": "male",
@@ -60,8 +64,7 @@ _POPULATION_SHARES = {
 
 
 def _coordinate(axis: str) -> Column:
-    limit = COORDINATE_LIMITS[axis]
-    return within(number(F.col(axis)), -limit, limit)
+    return number(F.col(axis), limit=COORDINATE_LIMITS[axis])
 
 
 def _call_columns() -> dict[str, Column]:
@@ -98,11 +101,16 @@ def _crime_columns() -> dict[str, Column]:
         "neighborhood": trimmed(F.col("neighborhood")),
         "census_block_2020": normalized(F.col("census_block_2020")),
         "reporting_area": trimmed(F.col("reporting_area")),
+        "_latitude_text": normalized(F.col("latitude")),
+        "_longitude_text": normalized(F.col("longitude")),
     }
 
 
-_COLUMNS = {CALLS: _call_columns, CRIME: _crime_columns}
-RULES = {CALLS: _CALL_RULES, CRIME: _CRIME_RULES}
+@cache
+def _cleaning(feed: Feed) -> tuple[Column, ...]:
+    """The feed's cleaned columns and `raw`. Building them takes many calls into the JVM."""
+    columns = {CALLS: _call_columns, CRIME: _crime_columns}[feed]() | {"raw": F.struct(*feed.fields)}
+    return tuple(column.alias(name) for name, column in columns.items())
 
 
 def check(records: DataFrame, feed: Feed, run_time: datetime) -> DataFrame:
@@ -110,17 +118,12 @@ def check(records: DataFrame, feed: Feed, run_time: datetime) -> DataFrame:
 
     The feed's fields move unchanged into the struct `raw`; all other columns stay as they are.
     """
-    cleaned = [column.alias(name) for name, column in _COLUMNS[feed]().items()]
     others = [name for name in records.columns if name not in feed.fields]
-    helpers = {"_latest_allowed": F.lit(run_time + CLOCK_TOLERANCE)} | {
-        f"_{axis}_remark": F.when(F.isnull(axis), normalized(F.col(f"raw.{axis}")))
-        for axis in COORDINATE_LIMITS
-    }
+    latest_allowed = F.lit(run_time + CLOCK_TOLERANCE).alias("_latest_allowed")
     return (
-        records.select(*cleaned, *others, F.struct(*feed.fields).alias("raw"))
-        .withColumns(helpers)
+        records.select(*_cleaning(feed), *others, latest_allowed)
         .withColumn("reason", first_failure(RULES[feed]))
-        .drop(*helpers)
+        .drop("_latest_allowed", "_latitude_text", "_longitude_text")
     )
 
 
@@ -134,6 +137,7 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select("raw.*", *ARRIVAL_ORDER, "reason")
 
 
+@cache
 def is_unmappable() -> Column:
     """Whether a census record describes an area that matches no police area."""
     is_district = normalized(F.col("neighborhood_type")) == DISTRICT_AREA_TYPE
@@ -142,14 +146,19 @@ def is_unmappable() -> Column:
 
 def population(bronze_population: DataFrame) -> DataFrame:
     """Census cells as numbers and percentages, for the areas that can be mapped."""
+    numbers = bronze_population.where(~is_unmappable()).withColumns(_census_numbers())
+    return numbers.select(*CENSUS_KEY, "total_population", *_census_figures())
 
-    def cell(name: str) -> Column:
-        return census_number(F.col(name))
 
-    residents = F.col("total_population")
-    return bronze_population.where(~is_unmappable()).select(
-        *CENSUS_KEY,
-        "total_population",
+@cache
+def _census_numbers() -> dict[str, Column]:
+    return {cell: census_number(F.col(cell)) for cell in CENSUS_FIGURE_CELLS}
+
+
+@cache
+def _census_figures() -> tuple[Column, ...]:
+    cell, residents = F.col, F.col("total_population")
+    return (
         positive(cell("median_age")).alias("median_age"),
         *[percentage(cell(part), residents).alias(pct) for pct, part in _POPULATION_SHARES.items()],
         # The sheets carry income per head only; dashboards know the column under this name.

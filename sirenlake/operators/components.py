@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.operators.materialize import materialize, materialize_measured
+from sirenlake.operators.materialize import materialize, spool
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges, left = materialize_measured(_contracted(edges, leaders), edges=F.count("*"))
-        if not left["edges"]:
+        edges, remaining = spool(_contracted(edges, leaders))
+        if not remaining:
             break
 
     labels = passes.pop()

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sirenlake.session import shared_folder
+from sirenlake.session import new_work_folder, shared_folder
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
@@ -25,6 +25,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def spool(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write the rows as a table in the shared folder; returns them, read back, and their number.
+
+    Use this for rows that a loop joins with themselves. A checkpoint keeps Spark's size estimate,
+    which such a join squares in every pass until planning stalls; a table has its true size.
+    """
+    spark, written = rows.sparkSession, Observation()
+    folder = new_work_folder(spark, "rows")
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
+
+
 def row_bytes(columns: Sequence[str]) -> Column:
     """A generous estimate of the memory that these columns of a row take in a broadcast."""
     return F.octet_length(F.concat_ws("", *columns)) + _ROW_OVERHEAD_BYTES

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.geo import farthest_gap, nearest_gap, squared_length
 from sirenlake.functions.times import to_micros, whole_spans
 from sirenlake.operators.frames import stack
-from sirenlake.operators.materialize import materialize, materialize_measured
+from sirenlake.operators.materialize import materialize, materialize_measured, spool
 
 CROWD = 64
 BOX = ["_row", "_col", "_slot"]
@@ -117,10 +117,6 @@ def events_in_reach(
         if not measured["boxes"]:
             return stack(found)
 
-        parts = [*box, f"_part{len(box)}"]
-        events = materialize(
-            events.join(crowded, box).select(*events.columns, _part().alias(parts[-1]))
-        )
         visits = materialize(
             probes.join(crowded, box)
             .where(tests.touches_box())
@@ -128,13 +124,12 @@ def events_in_reach(
         )
         found.append(visits.where("_whole").join(summarize(events, box), box).select(*result))
 
+        # Only boxes that some reach cuts through are split. One without extent is never cut.
+        cutting, parts = visits.where("NOT _whole"), [*box, f"_part{len(box)}"]
+        cut = crowded.join(cutting.select(*box).distinct(), box)
+        events, _ = spool(events.join(cut, box).select(*events.columns, _part().alias(parts[-1])))
         boxes = materialize(_bounds(events, parts))
-        probes = (
-            visits.where("NOT _whole")
-            .join(boxes, box)
-            .where(tests.touches_box())
-            .select(*probes.columns, parts[-1])
-        )
+        probes = cutting.join(boxes, box).where(tests.touches_box()).select(*probes.columns, parts[-1])
         box = parts
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.times import time_slot
 from sirenlake.operators.frames import stack
-from sirenlake.operators.materialize import materialize, materialize_measured
+from sirenlake.operators.materialize import materialize, materialize_measured, spool
 from sirenlake.operators.running import previous_max
 
 MAX_WALKED_GROUP = 100_000
@@ -72,7 +72,7 @@ def _doubled(rows: DataFrame, group: list[str], time: str, gap: timedelta) -> Da
             return rows.join(chain, moment)
         onward = jumps.select(*moment, "target").toDF(*group, "target", "beyond")
         twice = jumps.join(onward, [*group, "target"])
-        jumps = materialize(twice.select(*moment, F.col("beyond").alias("target")))
+        jumps, _ = spool(twice.select(*moment, F.col("beyond").alias("target")))
 
 
 def _successors(moments: DataFrame, group: list[str], time: str, gap: timedelta) -> DataFrame:

@@ -34,7 +34,7 @@ class DerivedTables:
 
     def usable(self, feed: Feed) -> DataFrame:
         """All deliveries of the feed that can land."""
-        return bronze.usable(self.inputs.read(feed.input_table), feed)
+        return bronze.usable(self.inputs.deliveries(feed), feed)
 
     def landed(self, feed: Feed) -> DataFrame:
         """The delivery that bronze keeps of each key."""

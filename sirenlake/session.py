@@ -11,15 +11,18 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-# Calendar fields are defined in UTC, and only INT64 timestamps get Parquet min/max statistics.
 _REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Only this encoding gets the Parquet statistics that let a time filter skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, and cleaning a crime record would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,7 +41,7 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session made elsewhere."""
+    """Apply the settings that the jobs depend on to a session made elsewhere."""
     for name, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

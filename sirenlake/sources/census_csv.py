@@ -9,11 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.feeds import CENSUS_HEADERS, CENSUS_OPTIONAL_CELLS, CENSUS_REQUIRED_CELLS
+from sirenlake.feeds import CENSUS_FIGURE_CELLS, CENSUS_HEADERS, CENSUS_REQUIRED_CELLS
 from sirenlake.operators.rules import Rule, first_failure
 
-_EXPECTED_CELLS = tuple(cell for cell in CENSUS_OPTIONAL_CELLS if cell != "neighborhood_type")
-
 _FILE_RULES = (
     Rule("absent", "csv_text IS NULL"),
     Rule("empty", "row_count = 0"),
@@ -57,7 +55,7 @@ def validate(files: DataFrame) -> DataFrame:
                 "row_count": F.size("lines").cast("bigint"),
                 "column_count": F.size(F.array_distinct("header")),
                 "missing_required": _missing_headers(CENSUS_REQUIRED_CELLS),
-                "missing_expected": _missing_headers(_EXPECTED_CELLS),
+                "missing_expected": _missing_headers(CENSUS_FIGURE_CELLS),
             }
         )
         .withColumn("status", F.coalesce(first_failure(_FILE_RULES), F.lit("ok")))
@@ -88,10 +86,11 @@ def records(validated: DataFrame) -> DataFrame:
 
 def _cells(line: Column) -> Column:
     def unquoted(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, f'^"({_QUOTED})"?', "$1")
-        return F.when(cell.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(cell)
+        stretch = f'^"({_QUOTED})"?'
+        quoted = F.regexp_replace(F.regexp_extract(cell, stretch, 1), '""', '"')
+        return F.concat(quoted, F.regexp_replace(cell, stretch, ""))
 
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
     return F.transform(written, unquoted)
 
 

@@ -4,11 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.feeds import CENSUS_HEADERS, FEEDS
+from sirenlake.feeds import CENSUS_HEADERS, FEEDS, Feed
 from sirenlake.session import prepare
+from sirenlake.sources.folders import Folder
 
 MICRO_BATCH_BYTES = 64 * 1024**3
 
+SMALL_TABLE_BYTES = 8 * 1024**2
+_BYTES_WORTH_A_TASK = 128 * 1024
+
 INPUT_SCHEMAS = {
     **{
         feed.input_table: f"delivery_id bigint, received_at timestamp, {feed.schema}"
@@ -47,6 +51,17 @@ class Inputs:
         reader = self.spark.read.schema(INPUT_SCHEMAS[table])
         return reader.parquet(f"{self.folder}/{table}.parquet")
 
+    def deliveries(self, feed: Feed) -> DataFrame:
+        """The feed's table, ready for costly work per row that ends in grouping by its key.
+
+        A table of a few megabytes is read by a single task. Its shuffle by key is moved ahead of
+        that work, so that all cores share it. A larger table is left in place.
+        """
+        rows = self.read(feed.input_table)
+        size = Folder(self.spark, self.folder).size(f"{feed.input_table}.parquet")
+        tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, feed.key) if tasks > 1 and size <= SMALL_TABLE_BYTES else rows
+
     def stream(self, table: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files; a backlog comes in batches of about `batch_bytes`."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
