@@ -9,7 +9,7 @@ from sirenlake.functions.geo import grid_cell, on_map
 from sirenlake.functions.times import seconds_between, time_slot
 from sirenlake.operators.components import connected_components
 from sirenlake.operators.frames import count_by, stack, totals
-from sirenlake.operators.materialize import materialize
+from sirenlake.operators.materialize import as_lookup, materialize
 from sirenlake.operators.proximity import Reach, events_in_reach
 from sirenlake.operators.ranking import top_per_group
 from sirenlake.plans.views import open_tables
@@ -102,7 +102,7 @@ def call_clusters(calls: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFrame:
         .select("event_id", "event_type", *_POINT)
         .withColumn("node", F.concat_ws(":", *cell.values(), slot, "event_type"))
     )
-    spots = members.drop("event_id")
+    spots = members.drop("event_id").distinct()
 
     def cliques(rows: DataFrame, group: list[str]) -> DataFrame:
         return rows.select(*group, "dst").distinct()
@@ -123,7 +123,7 @@ def call_clusters(calls: DataFrame, reach: Reach = SAME_INCIDENT) -> DataFrame:
         F.min(F.struct("time", "event_id"))["event_id"].alias("cluster_id"),
         F.count("*").alias("cluster_size"),
     )
-    return labelled.join(materialize(clusters.where("cluster_size >= 2")), "component").select(
+    return labelled.join(as_lookup(clusters.where("cluster_size >= 2")), "component").select(
         "event_id", "cluster_id", "cluster_size"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sirenlake.feeds import CALLS, CRIME
 from sirenlake.functions.times import seconds_between
 from sirenlake.operators.frames import count_by, stack, totals
-from sirenlake.operators.materialize import materialize
+from sirenlake.operators.materialize import as_lookup, materialize
 from sirenlake.operators.running import previous_max, running_total
 from sirenlake.plans.views import open_tables
 
@@ -78,5 +78,5 @@ def _behind_mark(lagging: DataFrame) -> DataFrame:
         bucket=F.date_trunc("hour", "ingested_at"),
         name="mark",
     )
-    missed = lagging.join(marks, ["feed", "ingested_at"]).where("time <= mark")
+    missed = lagging.join(as_lookup(marks), ["feed", "ingested_at"]).where("time <= mark")
     return missed.groupBy(*_DAY).agg(F.sum("records").alias("behind_mark"))

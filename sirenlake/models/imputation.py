@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sirenlake.feeds import CRIME
 from sirenlake.functions.geo import CELL, grid_cell, on_map
 from sirenlake.operators.frames import count_by, overall, totals
-from sirenlake.operators.materialize import materialize
+from sirenlake.operators.materialize import as_lookup, materialize
 from sirenlake.operators.ranking import top_per_group
 from sirenlake.plans.views import open_tables
 
@@ -78,7 +78,7 @@ def predict_neighborhoods(training: DataFrame, crimes: DataFrame) -> DataFrame:
         .agg(_winner("votes").alias("winner"))
     )
     commonest = overall(examples.groupBy("neighborhood").agg(*totals("crimes")), _winner("crimes"))
-    return placed.join(winners, _PLACE, "left").select(
+    return placed.join(as_lookup(winners), _PLACE, "left").select(
         *crimes.columns, F.coalesce("winner", commonest).alias("predicted_neighborhood")
     )
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.operators.materialize import materialize, spool
+from sirenlake.operators.materialize import as_lookup, materialize, spool
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("src", "dst").distinct())
     passes = []
     while True:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        leaders = as_lookup(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges, remaining = spool(_contracted(edges, leaders))
         if not remaining:

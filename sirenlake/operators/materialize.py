@@ -39,7 +39,7 @@ def spool(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def row_bytes(columns: Sequence[str]) -> Column:
     """A generous estimate of the memory that these columns of a row take in a broadcast."""
-    return F.octet_length(F.concat_ws("", *columns)) + _ROW_OVERHEAD_BYTES
+    return F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
 
 
 def fits_broadcast(size_bytes: int | None) -> bool:
@@ -47,11 +47,23 @@ def fits_broadcast(size_bytes: int | None) -> bool:
     return (size_bytes or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def key_set(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys of the rows, marked for broadcast if they were measured to be small.
+def counted_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`as_lookup` of the rows, and their number."""
+    rows, measured = materialize_measured(
+        rows, count=F.count("*"), size=F.sum(row_bytes(rows.columns))
+    )
+    return F.broadcast(rows) if fits_broadcast(measured["size"]) else rows, measured["count"]
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare rows to be joined to a much larger side that may have hot keys.
 
-    Knowing the size before the join is planned spares the other side its shuffle. Adaptive
-    execution would find out only after both sides had been written.
+    If they measure small they are broadcast, and the large side is not shuffled at all. Otherwise,
+    being stored, they get a shuffle of their own, without which Spark cannot split a skewed join.
     """
-    keys, measured = materialize_measured(rows.select(*key).distinct(), size=F.sum(row_bytes(key)))
-    return F.broadcast(keys) if fits_broadcast(measured["size"]) else keys
+    return counted_lookup(rows)[0]
+
+
+def key_set(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of the rows, as a lookup."""
+    return as_lookup(rows.select(*key).distinct())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.geo import farthest_gap, nearest_gap, squared_length
 from sirenlake.functions.numbers import is_finite
-from sirenlake.operators.materialize import materialize
+from sirenlake.operators.materialize import as_lookup, materialize
 
 MAX_BROADCAST_CENTERS = 1_000
 _MAX_BROADCAST_SIDE = 64
@@ -142,8 +142,7 @@ def _refined_lists(points: DataFrame, centers: DataFrame) -> tuple[_Grid, DataFr
     lists = possible.groupBy("_cell").agg(
         F.collect_list(F.struct("center", "lat", "lon")).alias("_centers")
     )
-    # Once stored, the lists get a shuffle of their own, which lets Spark split a crowded cell.
-    return grid, materialize(lists)
+    return grid, as_lookup(lists)
 
 
 def _split_cells(places: DataFrame, possible: DataFrame, coarse: _Grid) -> DataFrame:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from sirenlake.functions.geo import farthest_gap, nearest_gap, squared_length
 from sirenlake.functions.times import to_micros, whole_spans
 from sirenlake.operators.frames import stack
-from sirenlake.operators.materialize import materialize, materialize_measured, spool
+from sirenlake.operators.materialize import as_lookup, counted_lookup, materialize, spool
 
 CROWD = 64
 BOX = ["_row", "_col", "_slot"]
 
 _AXES = ("_y", "_x", "_t")
-_PARTS_PER_AXIS = 4
+_PARTS_PER_SIDE = 4
 # Boxes are looked up for a slightly larger circle, so that rounding never hides an event.
 _MARGIN_FACTOR = 1.001
 
@@ -98,39 +98,35 @@ def events_in_reach(
 
     probes = reach.with_touched_boxes(probes, "time")
     events = materialize(
-        reach.with_home_box(events.dropna(subset=["latitude", "longitude", "time"]), "time").select(
-            *box,
-            *payload,
-            F.col("latitude").alias("_y"),
-            F.col("longitude").alias("_x"),
-            F.unix_micros("time").alias("_t"),
-        )
+        reach.with_home_box(events, "time")
+        .selectExpr(*box, *payload, "latitude AS _y", "longitude AS _x", "unix_micros(time) AS _t")
+        .dropna(subset=_AXES)
     )
     boxes = _bounds(events, box)
     found = []
     while True:
-        crowded, measured = materialize_measured(
-            boxes.where(F.col("_events") > crowd), boxes=F.count("*")
+        crowded, crowded_boxes = counted_lookup(boxes.where(F.col("_events") > crowd))
+        direct, sparse = (
+            side.join(crowded, box, "left_anti") if crowded_boxes else side
+            for side in (probes, events)
         )
-        sparse = events.join(crowded, box, "left_anti") if measured["boxes"] else events
-        found.append(probes.join(sparse, box).where(tests.holds_event()).select(*result))
-        if not measured["boxes"]:
+        found.append(direct.join(sparse, box).where(tests.holds_event()).select(*result))
+        if not crowded_boxes:
             return stack(found)
 
         visits = materialize(
             probes.join(crowded, box)
             .where(tests.touches_box())
-            .select(*probes.columns, tests.holds_box().alias("_whole"))
+            .select(*probes.columns, *tests.cuts_box())
         )
-        found.append(visits.where("_whole").join(summarize(events, box), box).select(*result))
+        whole = visits.where("NOT (_cuts_space OR _cuts_time)")
+        found.append(whole.join(as_lookup(summarize(events, box)), box).select(*result))
 
-        # Only boxes that some reach cuts through are split. One without extent is never cut.
-        cutting, parts = visits.where("NOT _whole"), [*box, f"_part{len(box)}"]
-        cut = crowded.join(cutting.select(*box).distinct(), box)
-        events, _ = spool(events.join(cut, box).select(*events.columns, _part().alias(parts[-1])))
-        boxes = materialize(_bounds(events, parts))
-        probes = cutting.join(boxes, box).where(tests.touches_box()).select(*probes.columns, parts[-1])
-        box = parts
+        cutting, parts = visits.where("_cuts_space OR _cuts_time"), [*box, f"_part{len(box)}"]
+        events, _ = spool(_split(events, crowded, cutting, parts))
+        boxes = as_lookup(_bounds(events, parts))
+        onward = cutting.join(boxes, box).where(tests.touches_box())
+        probes, box = onward.select(*probes.columns, parts[-1]), parts
 
 
 def _bounds(events: DataFrame, box: list[str]) -> DataFrame:
@@ -140,15 +136,25 @@ def _bounds(events: DataFrame, box: list[str]) -> DataFrame:
     return events.groupBy(*box).agg(F.count("*").alias("_events"), *lows, *highs)
 
 
-def _part() -> Column:
-    """The part of its box that an event lies in. The two ends of an axis always separate."""
-    part = F.lit(0)
-    for axis in _AXES:
+def _split(events: DataFrame, crowded: DataFrame, cutting: DataFrame, parts: list[str]) -> DataFrame:
+    """The events of the boxes that are cut, each with the part of its box that it lies in.
+
+    A box is split in time or in space, whichever more probes cut. A box can only be cut where it
+    has an extent, and the two ends of an extent always separate, so the splitting comes to an end.
+    """
+    *box, part = parts
+
+    def along(axis: str, pieces: int) -> Column:
         low, high = F.col(f"{axis}_low"), F.col(f"{axis}_high")
-        along = F.coalesce(F.try_divide(F.col(axis) - low, high - low), F.lit(0))
-        index = F.least(F.floor(along * _PARTS_PER_AXIS), F.lit(_PARTS_PER_AXIS - 1))
-        part = part * _PARTS_PER_AXIS + index
-    return part
+        fraction = F.zeroifnull(F.try_divide(F.col(axis) - low, high - low))
+        return F.least(F.floor(fraction * pieces), F.lit(pieces - 1))
+
+    mostly_time = F.count_if("_cuts_time") >= F.count_if("_cuts_space")
+    cut = cutting.groupBy(*box).agg(mostly_time.alias("_in_time")).join(crowded, box)
+    in_time = along("_t", _PARTS_PER_SIDE**2)
+    in_space = along("_y", _PARTS_PER_SIDE) * _PARTS_PER_SIDE + along("_x", _PARTS_PER_SIDE)
+    number = F.when(F.col("_in_time"), in_time).otherwise(in_space)
+    return events.join(as_lookup(cut), box).select(*events.columns, number.alias(part))
 
 
 @dataclass(frozen=True)
@@ -165,8 +171,12 @@ class _ReachTests:
     def touches_box(self) -> Column:
         return self._near(*self._gaps(nearest_gap)) & self._timely("_t_high", "_t_low")
 
-    def holds_box(self) -> Column:
-        return self._near(*self._gaps(farthest_gap)) & self._timely("_t_low", "_t_high")
+    def cuts_box(self) -> tuple[Column, Column]:
+        """Whether a touched box sticks out of the reach in space, and whether it does in time."""
+        return (
+            (~self._near(*self._gaps(farthest_gap))).alias("_cuts_space"),
+            (~self._timely("_t_low", "_t_high")).alias("_cuts_time"),
+        )
 
     @staticmethod
     def _gaps(gap: Callable[[Column, Column, Column], Column]) -> tuple[Column, Column]:

@@ -32,10 +32,9 @@ def keep_spaced(
     Times must be unique within a group. Kept rows get their `position` in the group, from 1.
     """
     group, rows = list(group), materialize(rows)
-    large, measured = materialize_measured(
-        rows.groupBy(*group).count().where(F.col("count") > max_walked_group), groups=F.count("*")
-    )
-    if not measured["groups"]:
+    sizes = rows.groupBy(*group).count()
+    large, large_groups = counted_lookup(sizes.where(F.col("count") > max_walked_group))
+    if not large_groups:
         return _walked(rows, group, time, gap)
     small_groups = _walked(rows.join(large, group, "left_anti"), group, time, gap)
     return stack([small_groups, _doubled(rows.join(large, group, "left_semi"), group, time, gap)])
@@ -66,7 +65,8 @@ def _doubled(rows: DataFrame, group: list[str], time: str, gap: timedelta) -> Da
         reached = chain.join(jumps, moment).select(
             *group, F.col("target").alias(time), (F.col("position") + stride).alias("position")
         )
-        chain, measured = materialize_measured(stack([chain, reached]), longest=F.max("position"))
+        longer = stack([chain, reached]).hint("rebalance")
+        chain, measured = materialize_measured(longer, longest=F.max("position"))
         stride *= 2
         if measured["longest"] < stride:
             return rows.join(chain, moment)

@@ -13,6 +13,8 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A hot key in a join of two large sides is split even if that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Only this encoding gets the Parquet statistics that let a time filter skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, and cleaning a crime record would generate one.
@@ -20,8 +22,6 @@ _REQUIRED_SETTINGS = {
 }
 
 _RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

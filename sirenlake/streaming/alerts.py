@@ -13,7 +13,7 @@ from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.layers import bronze
 from sirenlake.operators.frames import stack
-from sirenlake.operators.materialize import materialize
+from sirenlake.operators.materialize import as_lookup
 from sirenlake.operators.running import running_total
 from sirenlake.operators.spacing import keep_spaced
 from sirenlake.sources.inputs import Inputs
@@ -86,7 +86,7 @@ def revised_alerts(calls: DataFrame, changed: DataFrame, alerts: DataFrame) -> D
     Earlier alerts stand, and set the quiet span and the numbering that the new ones continue.
     Alerts that no longer hold are returned without an `alert_number`.
     """
-    reopened = materialize(changed.groupBy("address").agg(F.min("call_datetime").alias("since")))
+    reopened = as_lookup(changed.groupBy("address").agg(F.min("call_datetime").alias("since")))
     known = alerts.join(reopened, "address")
     standing = (
         known.where("alert_at < since")
