@@ -50,7 +50,7 @@ def scored_cells(crimes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) ->
 
 
 def hot_regions(cells: DataFrame) -> DataFrame:
-    """Join the hot ones of the scored cells that touch by side or corner, and sum each region up."""
+    """Join the hot ones of the scored cells that touch by side or corner into regions."""
     cell_name = F.concat_ws(":", *CELL)
     hot = materialize(cells.where("is_hot").withColumn("node", cell_name))
     touching = (

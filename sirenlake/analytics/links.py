@@ -21,10 +21,14 @@ SAME_INCIDENT = Reach(squared_degrees=0.000001, look_back=timedelta(minutes=10))
 _POINT = ["latitude", "longitude", "time"]
 
 
-def preceding_calls(crimes: DataFrame, calls: DataFrame, reach: Reach = PRECEDING_CALL) -> DataFrame:
-    """For each crime on the map, the latest call within reach before its report, if there is one."""
+def preceding_calls(
+    crimes: DataFrame, calls: DataFrame, reach: Reach = PRECEDING_CALL
+) -> DataFrame:
+    """For each crime on the map, the latest call within reach before its report, if any."""
     probes = materialize(
-        crimes.where(on_map()).withColumnRenamed("report_date_time", "time").select("offense_id", *_POINT)
+        crimes.where(on_map())
+        .withColumnRenamed("report_date_time", "time")
+        .select("offense_id", *_POINT)
     )
     # The smallest of these is the latest call, and among simultaneous ones the smallest id.
     call = F.struct(-F.unix_micros("time"), "event_id", "event_type", "time").alias("call")
@@ -59,7 +63,8 @@ def near_repeats(crimes: DataFrame, reach: Reach = NEAR_REPEAT) -> DataFrame:
         return rows.groupBy(*group).agg(*totals("shootings"))
 
     def counted_with_latest(rows: DataFrame, group: list[str]) -> DataFrame:
-        per_report = rows.groupBy(*group, "their_report").agg(F.max("their_time").alias("their_time"))
+        latest = F.max("their_time").alias("their_time")
+        per_report = rows.groupBy(*group, "their_report").agg(latest)
         latest_two = top_per_group(per_report, group, [F.desc("their_time"), "their_report"], 2)
         return stack([counted(rows, group), latest_two])
 
@@ -71,7 +76,12 @@ def near_repeats(crimes: DataFrame, reach: Reach = NEAR_REPEAT) -> DataFrame:
         shootings, described, reach, counted_with_latest, strictly_earlier=True
     )
     own_report = events_in_reach(
-        shootings, events.where(numbered), reach, counted, same=["report_number"], strictly_earlier=True
+        shootings,
+        events.where(numbered),
+        reach,
+        counted,
+        same=["report_number"],
+        strictly_earlier=True,
     )
     is_other = ~numbered | (F.col("their_report") != F.col("report_number"))
     found = (

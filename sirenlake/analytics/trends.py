@@ -41,13 +41,14 @@ def crime_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     def months_before(count: int) -> Column:
         return F.lag(crimes, count).over(history)
 
+    year_before = months_before(12)
     recent_mean = F.avg(crimes).over(history.rowsBetween(-2, 0))
     return months.select(
         "neighborhood",
         F.date_format("month_start", "yyyy-MM").alias("period"),
         crimes,
         (crimes - months_before(1)).alias("month_change"),
-        (F.try_divide(crimes - months_before(12), months_before(12)) * 100).alias("year_change_pct"),
+        (F.try_divide(crimes - year_before, year_before) * 100).alias("year_change_pct"),
         F.when(months_before(2).isNotNull(), recent_mean).alias("mean_3_months"),
     )
 

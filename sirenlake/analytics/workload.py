@@ -36,7 +36,8 @@ def beat_workload_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     # Cleaned unit names are never null, so a null here means "rolled up".
-    level = F.coalesce(*[F.when(F.isnotnull(unit), unit) for unit in reversed(_UNITS)], F.lit("city"))
+    narrowest_first = [F.when(F.isnotnull(unit), unit) for unit in reversed(_UNITS)]
+    level = F.coalesce(*narrowest_first, F.lit("city"))
     parent = [F.when(F.isnotnull(inner), F.col(outer)) for outer, inner in zip(_UNITS, _UNITS[1:])]
     parent_crimes = F.sum("crime_count").over(Window.partitionBy("shift", level, *parent))
     return units.select(
@@ -109,7 +110,7 @@ def offense_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the hours from offense to report, per category and precinct."""
     crimes = open_tables(spark, data_dir).silver_crime.where("offense_date <= report_date_time")
-    quantiles = F.percentile_approx(_delay_hours(), list(_DELAY_QUANTILES.values()), _DELAY_ACCURACY)
+    quantiles = F.percentile_approx(_delay_hours(), [*_DELAY_QUANTILES.values()], _DELAY_ACCURACY)
     return crimes.groupBy("offense_category", "precinct").agg(
         F.count("*").alias("crime_count"),
         *[quantiles[place].alias(name) for place, name in enumerate(_DELAY_QUANTILES)],

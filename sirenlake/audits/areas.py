@@ -32,7 +32,8 @@ def bridge_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_assignment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each neighborhood's crimes fall by nearest centroid, and whether the bridge agrees."""
     tables = open_tables(spark, data_dir)
-    placed = with_nearest(tables.silver_crime, area_centers(tables.dim_neighborhood), "nearest_area")
+    centers = area_centers(tables.dim_neighborhood)
+    placed = with_nearest(tables.silver_crime, centers, "nearest_area")
     pair = ["neighborhood", "nearest_area"]
     counts = count_by(placed, *pair, name="crime_count").where(F.isnotnull("nearest_area"))
     paired = tables.area_bridge.toDF(*pair).withColumn("in_bridge", F.lit(True))

@@ -18,7 +18,7 @@ def feed_lateness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and day of arrival: the lag of its records, and how many a time mark would miss."""
     tables = open_tables(spark, data_dir)
     records = stack(
-        rows.select(F.lit(feed.name).alias("feed"), "ingested_at", F.col(feed.clean_time).alias("time"))
+        rows.withColumns({"feed": F.lit(feed.name), "time": F.col(feed.clean_time)})
         for feed, rows in {CALLS: tables.silver_calls, CRIME: tables.silver_crime}.items()
     )
     return daily_lateness(records)

@@ -12,7 +12,7 @@ from sirenlake.sources.inputs import Inputs
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message of the feeds' topics with its key, time and position, and whether it can land."""
+    """Each message of the feeds' topics with its key, time, position and landing status."""
     decoded = messages.decode(Inputs(spark, data_dir).read("topic_messages"))
     return decoded.select(
         "message_id", "topic", "status", "record_key", "time_text", "latitude", "longitude"

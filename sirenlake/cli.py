@@ -1,4 +1,4 @@
-"""The command line: list the jobs and queries, run one, or keep the whole pipeline running."""
+"""The command line: run a job or query, keep the whole pipeline going, or inspect a lake."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from sirenlake import registry
 from sirenlake.functions.times import Period
 from sirenlake.lake.store import Lake
+from sirenlake.lake.table import KEPT_VERSIONS
 from sirenlake.plans.extract import lake_topics
 from sirenlake.session import build_session
 from sirenlake.sources.inputs import Inputs
@@ -20,6 +21,7 @@ from sirenlake.streaming.service import Service
 
 # Options of `run` that are handed to the parameter of the same name.
 _QUERY_OPTIONS = ("period", "count", "neighborhoods", "categories", "acs_year", "csv_dir")
+_CELL_WIDTH = 40
 
 
 def parse_period(text: str) -> Period:
@@ -44,11 +46,12 @@ def parse_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
     shared.add_argument("--data", required=True, help="folder of input tables, or a lake to read")
     shared.add_argument("--run-time", type=parse_time, help="run as of this time; default: now")
     shared.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka cluster")
-    shared.add_argument("--master", help="Spark master, if spark-submit does not set it")
 
     parser = argparse.ArgumentParser(prog="sirenlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -69,6 +72,17 @@ def _parser() -> argparse.ArgumentParser:
     serve = commands.add_parser("serve", parents=[shared], help="keep a lake current")
     serve.add_argument("--lake", required=True, help="lake to write to")
     serve.add_argument("--published", action="store_true", help="read the lake's topic folders")
+
+    show = commands.add_parser("show", parents=[session], help="look into a stored table")
+    show.add_argument("table", choices=sorted(registry.all_tables()), metavar="TABLE")
+    show.add_argument("--lake", required=True)
+    show.add_argument("--where", default="true", help="SQL condition on the rows")
+    show.add_argument("--columns", nargs="+", help="lineage columns can be named too")
+    show.add_argument("--rows", type=int, default=20)
+
+    unused = commands.add_parser("unused", parents=[session], help="list folders safe to expire")
+    unused.add_argument("--lake", required=True)
+    unused.add_argument("--keep-versions", type=int, default=KEPT_VERSIONS)
     return parser
 
 
@@ -100,7 +114,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(arguments.show, truncate=40)
+        result.show(arguments.show, truncate=_CELL_WIDTH)
 
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -114,6 +128,19 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Service(lake, inputs, log, clock=lambda: arguments.run_time or datetime.now(UTC)).run()
 
 
+def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    spec = registry.all_tables()[arguments.table]
+    rows = Lake(spark, arguments.lake).table(spec).read(lineage=True).where(arguments.where)
+    rows.select(*(arguments.columns or spec.types)).show(arguments.rows, truncate=_CELL_WIDTH)
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake = Lake(spark, arguments.lake)
+    for spec in registry.all_tables().values():
+        for folder in lake.table(spec).unused_folders(arguments.keep_versions):
+            print(folder)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
@@ -126,5 +153,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sirenlake").setLevel(logging.INFO)
-    command = _run if arguments.command == "run" else _serve
+    command = {"run": _run, "serve": _serve, "show": _show, "unused": _unused}[arguments.command]
     command(build_session(arguments.master), arguments)

@@ -12,7 +12,7 @@ _NUMBER = r"^\p{IsWhite_Space}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\p{
 
 
 def number(text: Column, limit: float | None = None) -> Column:
-    """The decimal number that the text spells; null if it spells none, or one beyond +/- `limit`."""
+    """The decimal number that the text spells; null for none, or for one beyond +/- `limit`."""
     value, is_valid = trimmed(text).try_cast("double"), text.rlike(_NUMBER)
     return F.when(is_valid if limit is None else is_valid & (F.abs(value) <= limit), value)
 

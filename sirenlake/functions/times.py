@@ -57,7 +57,7 @@ def strict_time(text: Column) -> Column:
 
 
 def lenient_time(text: Column) -> Column:
-    """Like `strict_time`, but padding, trailing Zs and an offset after whole seconds are ignored."""
+    """Like `strict_time`, but ignoring padding, trailing Zs and an offset after whole seconds."""
     unzoned = F.regexp_replace(F.rtrim(trimmed(text), F.lit("Z")), r"(?s)^(.{19})[+-].*", "$1")
     return F.coalesce(strict_time(text), strict_time(unzoned))
 

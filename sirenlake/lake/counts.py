@@ -32,7 +32,7 @@ def count_differences(
 
 
 def refresh_counts(target: Table, source: Table, counter: Counter) -> None:
-    """Replace `target` by `counter` of all of `source`. A group whose first count is 0 is dropped."""
+    """Replace `target` by `counter` of all of `source`, less the groups whose first count is 0."""
     before, now = target.snapshot(), source.snapshot()
     if before.version and before.source_version == now.version:
         return

@@ -16,7 +16,7 @@ class Journal:
         self._known = 0
 
     def latest(self) -> int:
-        """The number of the newest entry, 0 if there is none. Probes instead of listing them all."""
+        """The number of the newest entry, 0 if there is none; found without listing them all."""
         number, stride = self._known, 1
         while stride:
             if self._folder.exists(_file_name(number + stride)):

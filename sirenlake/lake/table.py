@@ -16,13 +16,28 @@ from pyspark.sql import functions as F
 
 from sirenlake.lake.journal import Journal
 from sirenlake.lake.spec import TableSpec
-from sirenlake.operators.materialize import fits_broadcast, materialize_measured, row_bytes
+from sirenlake.operators.frames import no_rows
+from sirenlake.operators.materialize import fits_broadcast, materialize, row_bytes
+from sirenlake.operators.sieve import sieve
 from sirenlake.sources.folders import Folder
 
+# A table is compacted once it has more loads than this.
 MAX_LOADS = 24
+# Or once its revised keys outgrow a broadcast and later loads hold this share of the first's rows.
+REWRITE_SHARE = 0.1
+LARGE_TABLE_ROWS = 1_000_000
+KEPT_VERSIONS = 100
 
 INSERTED, UPDATED, REMOVED = "inserted", "updated", "removed"
 
+_IS_STORED = f"coalesce(_stored__change <> '{REMOVED}', false)"
+_FRESH_LINEAGE = {"_change": f"'{INSERTED}'"}
+# A key that returns after its removal counts as updated, because it revises that removal.
+_MERGE_LINEAGE = {
+    "_change": f"IF(_remove, '{REMOVED}', nvl2(_stored__change, '{UPDATED}', '{INSERTED}'))",
+    "_created_at": f"IF({_IS_STORED}, _stored__created_at, _created_at)",
+}
+
 
 def stored(column: str) -> Column:
     """The value that the table holds for a row's key, for use in `Table.merge`; null if none."""
@@ -44,6 +59,19 @@ class Load:
     revised_bytes: int
 
 
+def _rows_in(loads: Sequence[Load]) -> int:
+    return sum(load.rows for load in loads)
+
+
+def _revisions_are_few(loads: Sequence[Load]) -> bool:
+    return fits_broadcast(sum(load.revised_bytes for load in loads))
+
+
+def _needs_rewrite(loads: Sequence[Load]) -> bool:
+    first, later = loads[:1], loads[1:]
+    return not _revisions_are_few(later) and _rows_in(later) >= REWRITE_SHARE * _rows_in(first)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A table as one write left it. DataFrames taken from it are not affected by later writes."""
@@ -53,17 +81,28 @@ class Snapshot:
     loads: tuple[Load, ...] = ()
     source_version: int = 0
 
+    @property
+    def is_large(self) -> bool:
+        """Whether it pays to sieve the table before joining a batch to it."""
+        return _rows_in(self.loads) > LARGE_TABLE_ROWS
+
     def read(self, lineage: bool = False) -> DataFrame:
         """One row per key, optionally with the columns that say when and from where it came."""
         rows = self.changes(since=0).where(F.col("_change") != REMOVED)
         return rows if lineage else rows.select(*self.table.spec.types)
 
-    def changes(self, since: int) -> DataFrame:
-        """The newest row of each key written after version `since`, removals included."""
+    def changes(self, since: int, near: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key written after version `since`, removals included.
+
+        `near` names the keys that will be joined, so that a large table can skip most others.
+        """
         loads = [load for load in self.loads if load.version > since]
         rows = self._scan(loads)
-        revising = [load for load in loads[1:] if load.revised_bytes]
-        if revising:
+        if near is not None and self.is_large:
+            key, types = self.table.spec.key, self.table.spec.types
+            wanted = near.select(*[F.col(name).cast(types[name]) for name in key])
+            rows = sieve(rows, wanted, key)
+        if revising := [load for load in loads[1:] if load.revised_bytes]:
             rows = self._without_revised(rows, revising)
         return rows.where(F.col("_version") > since) if since else rows
 
@@ -71,7 +110,9 @@ class Snapshot:
         """The rows of version `since` that later merges have updated or removed."""
         revising = [load for load in self.loads if load.version > since and load.revised_bytes]
         later = self._revisions(revising).where(F.col("_version") > since)
-        return self.table.snapshot(since).read().join(later, list(self.table.spec.key), "left_semi")
+        earlier = self.table.snapshot(since).changes(0, near=later)
+        revised = earlier.join(later, list(self.table.spec.key), "left_semi")
+        return revised.where(F.col("_change") != REMOVED)
 
     def _without_revised(self, rows: DataFrame, revising: Sequence[Load]) -> DataFrame:
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.table.spec.key]
@@ -82,13 +123,14 @@ class Snapshot:
     def _revisions(self, loads: Sequence[Load]) -> DataFrame:
         keys = self._scan(loads).where(F.col("_change") != INSERTED)
         keys = keys.select(*self.table.spec.key, "_version")
-        small = fits_broadcast(sum(load.revised_bytes for load in loads))
-        return F.broadcast(keys) if small else keys
+        return F.broadcast(keys) if _revisions_are_few(loads) else keys
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        reader = self.table.spark.read.schema(self.table.spec.stored_schema)
-        rows = reader.parquet(*[f"{self.table.location}/{load.folder}" for load in loads])
-        return rows if loads else rows.limit(0)
+        spark, spec = self.table.spark, self.table.spec
+        if not loads:
+            return no_rows(spark, spec.stored_types)
+        folders = [f"{self.table.location}/{load.folder}" for load in loads]
+        return spark.read.schema(spec.stored_schema).parquet(*folders)
 
 
 class Table:
@@ -123,7 +165,7 @@ class Table:
     def replace(self, rows: DataFrame, source_version: int = 0) -> int:
         """Make the rows the table's whole content, and return their number."""
         version = self._journal.latest() + 1
-        load = self._write(self._stamped(rows, version, F.lit(INSERTED), F.lit(None)), version)
+        load = self._write(self._stamped(rows, version, _FRESH_LINEAGE), version)
         self._commit(version, [load], source_version)
         return load.rows
 
@@ -158,52 +200,49 @@ class Table:
         if "_stored__change" not in rows.columns:
             rows = self.match(rows)
 
-        present = F.coalesce(stored("_change") != REMOVED, F.lit(False))
-        removal = F.lit(remove_if)
-        effective = F.when(removal, present).otherwise(~present | F.lit(update_if))
-        change = F.when(removal, REMOVED).when(stored("_change").isNull(), INSERTED)
-        created_at = F.when(present, stored("_created_at"))
-        stamped = self._stamped(
-            rows.where(effective), version, change.otherwise(UPDATED), created_at, values
-        )
-        load = self._write(stamped, version)
+        effective = rows.withColumns({"_update": F.lit(update_if), "_remove": F.lit(remove_if)})
+        effective = effective.where(f"IF(_remove, {_IS_STORED}, _update OR NOT {_IS_STORED})")
+        load = self._write(self._stamped(effective, version, _MERGE_LINEAGE, values), version)
 
         source_version = current.source_version if source_version is None else source_version
         if load.rows or source_version != current.source_version:
-            self._commit(version, [*current.loads, load], source_version)
-            if len(current.loads) >= MAX_LOADS:
+            loads = [*current.loads, load]
+            self._commit(version, loads, source_version)
+            if len(loads) > MAX_LOADS or _needs_rewrite(loads):
                 self.compact()
         return load.rows
 
     def match(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Look up the `stored` values of each row's key: of the given columns, or of all.
 
-        `merge` does this itself unless it has been done. A batch that is measured to be small
-        filters the table's scan, so the table is not shuffled.
+        `merge` does this itself unless it has been done. Only the columns that are used are read,
+        and of a large table only about the matching rows are shuffled.
         """
         key = list(self.spec.key)
         current = self.snapshot()
-        held = current.changes(since=0)
-        if current.loads:
-            rows, measured = materialize_measured(rows, size=F.sum(row_bytes(key)))
-            if fits_broadcast(measured["size"]):
-                held = held.join(F.broadcast(rows.select(*key)), key, "left_semi")
+        if current.is_large:
+            rows = materialize(rows)
+        held = current.changes(since=0, near=rows)
         wanted = [*(self.spec.types if columns is None else columns), "_change", "_created_at"]
         held = held.selectExpr(*key, *[f"{name} AS _stored_{name}" for name in wanted])
         return rows.join(held, key, "left")
 
     def compact(self) -> None:
-        """Rewrite recent loads as one. A load larger than all that follow it is left alone."""
+        """Rewrite recent loads as one. A load larger than all that follow it is left alone.
+
+        A heavily revised table is rewritten whole, which makes reading it a plain scan again.
+        """
         current = self.snapshot()
         settled, recent = [], list(current.loads)
-        while recent and recent[0].rows > sum(load.rows for load in recent[1:]):
-            settled.append(recent.pop(0))
+        if not _needs_rewrite(recent):
+            while recent and recent[0].rows > _rows_in(recent[1:]):
+                settled.append(recent.pop(0))
         if recent:
             rows = current.changes(since=settled[-1].version if settled else 0)
             combined = self._write(rows, recent[-1].version)
             self._commit(current.version + 1, [*settled, combined], current.source_version)
 
-    def unused_folders(self, keep_versions: int = 100) -> list[str]:
+    def unused_folders(self, keep_versions: int = KEPT_VERSIONS) -> list[str]:
         """Folders that none of the newest versions reads: replaced, compacted or never finished.
 
         They are safe to expire while no job is writing and no reader lags further behind.
@@ -222,20 +261,20 @@ class Table:
         self,
         rows: DataFrame,
         version: int,
-        change: Column,
-        created_at: Column,
+        lineage: Mapping[str, str],
         values: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        now = F.lit(self._run_time)
-        lineage = {
+        stamps = {
             "_source": F.lit(self.spec.source),
-            "_created_at": F.coalesce(created_at, now),
-            "_updated_at": now,
+            "_created_at": F.lit(self._run_time),
+            "_updated_at": F.lit(self._run_time),
             "_version": F.lit(version),
-            "_change": change,
         }
-        casts = [f"CAST({name} AS {kind})" for name, kind in self.spec.stored_types.items()]
-        return rows.withColumns({**lineage, **(values or {})}).selectExpr(*casts)
+        columns = [
+            f"CAST({lineage.get(name, name)} AS {kind}) AS {name}"
+            for name, kind in self.spec.stored_types.items()
+        ]
+        return rows.withColumns({**stamps, **(values or {})}).selectExpr(*columns)
 
     def _write(self, rows: DataFrame, version: int) -> Load:
         folder = f"load-{version:010d}-{uuid.uuid4().hex[:12]}"

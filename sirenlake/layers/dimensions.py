@@ -113,7 +113,10 @@ def neighborhoods(
         dim_location.dropna(subset=["latitude", "longitude"])
         .join(bridge, F.col("neighborhood") == F.col("src_area"))
         .groupBy(F.col("dst_area").alias("neighborhood_name"))
-        .agg(_mean_degrees("latitude").alias("mean_lat"), _mean_degrees("longitude").alias("mean_lon"))
+        .agg(
+            _mean_degrees("latitude").alias("mean_lat"),
+            _mean_degrees("longitude").alias("mean_lon"),
+        )
     )
     fallback = fallback_centroids.withColumnRenamed("area", "neighborhood_name")
     return (

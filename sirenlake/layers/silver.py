@@ -109,7 +109,8 @@ def _crime_columns() -> dict[str, Column]:
 @cache
 def _cleaning(feed: Feed) -> tuple[Column, ...]:
     """The feed's cleaned columns and `raw`. Building them takes many calls into the JVM."""
-    columns = {CALLS: _call_columns, CRIME: _crime_columns}[feed]() | {"raw": F.struct(*feed.fields)}
+    columns = {CALLS: _call_columns, CRIME: _crime_columns}[feed]()
+    columns["raw"] = F.struct(*feed.fields)
     return tuple(column.alias(name) for name, column in columns.items())
 
 

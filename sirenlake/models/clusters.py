@@ -1,4 +1,6 @@
-"""Two uses of Lloyd's algorithm: moving area centroids, and grouping areas by their daily rhythm."""
+"""Lloyd's algorithm, for moving area centroids and for grouping areas by their daily rhythm."""
+
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ def refine_centers(calls: DataFrame, centers: DataFrame, iterations: int) -> Dat
     Calls are reduced once to distinct positions with weights. A center without calls stays put.
     Returns `center`, `lat`, `lon` and the `call_count` of the last assignment.
     """
-    points = materialize(count_by(calls.where(on_map()), "latitude", "longitude", name="call_count"))
+    mapped = calls.where(on_map())
+    points = materialize(count_by(mapped, "latitude", "longitude", name="call_count"))
 
     def moved(axis: str, old: str) -> Column:
         mean = F.sum(F.col(axis) * F.col("call_count")) / F.sum("call_count")
@@ -54,7 +57,7 @@ def refined_area_centroids(
 
 
 def hourly_profiles(call_facts: DataFrame, min_calls: int = RHYTHM_MIN_CALLS) -> DataFrame:
-    """Each sufficiently busy area with its `peak_hour` and `profile`, its share of calls by hour."""
+    """Each busy enough area with its `peak_hour` and `profile`, its share of calls by hour."""
     per_hour = ", ".join(f"count_if(hour = {hour})" for hour in _HOURS)
     return (
         call_facts.groupBy("neighborhood_name")
@@ -93,9 +96,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = RHYTHM_CLUSTERS) -> Da
 
 def _nearest(centers: list[Profile]) -> Column:
     """The `squared` distance to the nearest center, and that center's number as `cluster`."""
-    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in center)})" for center in centers)
+    listed = f"from_json('{json.dumps(centers)}', 'array<array<double>>')"
     return F.expr(
-        f"""array_min(transform(CAST(array({listed}) AS array<array<double>>), (center, at) -> struct(
+        f"""array_min(transform({listed}, (center, at) -> struct(
             aggregate(zip_with(profile, center, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)
                 AS squared,
             at + 1 AS cluster)))"""

@@ -58,7 +58,7 @@ def forecast_calls(
     placed = call_facts.where(F.isnotnull("neighborhood_name"))
     day = F.to_date("call_datetime").alias("day")
     per_weekday = {
-        f"weekday_{n}": _weighted_sum("actual_calls", _PATTERN_HALF_LIFE_WEEKS, F.weekday("day") == n)
+        str(n): _weighted_sum("actual_calls", _PATTERN_HALF_LIFE_WEEKS, F.weekday("day") == n)
         for n in range(7)
     }
     daily, city = materialize_measured(

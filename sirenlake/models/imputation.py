@@ -54,7 +54,7 @@ def _winner(weight: str) -> Column:
 
 
 def predict_neighborhoods(training: DataFrame, crimes: DataFrame) -> DataFrame:
-    """Add `predicted_neighborhood` to the crimes; far from any training crime, the commonest one."""
+    """Add `predicted_neighborhood` to the crimes; far from all training, the commonest one."""
     examples = materialize(count_by(_with_place(training), *_PLACE, "neighborhood", name="crimes"))
     tallies = (
         examples.select(_cells(), "neighborhood", "crimes")

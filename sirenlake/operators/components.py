@@ -63,7 +63,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 
     node_type = edges.schema["src"].dataType.simpleString()
-    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in edges.columns})
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    ranked = edges.withColumns(ranks)
     offers = ranked.mapInArrow(solve_batches, f"node {node_type}, leader {node_type}")
     best = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
     return offers.groupBy("node").agg(best.alias("leader"))

@@ -1,6 +1,6 @@
 """Small building blocks for combining DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -17,6 +17,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """A DataFrame with these columns that Spark knows to be empty, and so plans away."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, next_: top.unionByName(next_, allowMissingColumns=True), frames)

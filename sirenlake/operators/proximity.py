@@ -136,7 +136,9 @@ def _bounds(events: DataFrame, box: list[str]) -> DataFrame:
     return events.groupBy(*box).agg(F.count("*").alias("_events"), *lows, *highs)
 
 
-def _split(events: DataFrame, crowded: DataFrame, cutting: DataFrame, parts: list[str]) -> DataFrame:
+def _split(
+    events: DataFrame, crowded: DataFrame, cutting: DataFrame, parts: list[str]
+) -> DataFrame:
     """The events of the boxes that are cut, each with the part of its box that it lies in.
 
     A box is split in time or in space, whichever more probes cut. A box can only be cut where it

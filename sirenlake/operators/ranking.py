@@ -34,7 +34,8 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with their `position` from 1, numbered range by range instead of in one task."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     numbered = running_total(
         ranges, F.lit(1), group=[], order=order, bucket=F.col("_range"), name="position"
     )

@@ -1,0 +1,25 @@
+"""Thinning a huge table to about the rows that a batch will join, without shuffling it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many 64-bit words, however large the batch is. Of the unwanted rows
+# it passes about 0.01 percent for a million keys, and about 1 percent for ten million.
+WORDS = 2**21
+
+
+def sieve(large: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row of `large` whose key is in `batch`, and a few others; an exact join must follow.
+
+    The batch's keys become a blocked Bloom filter: each sets three bits in one word (Putze, Sanders
+    and Singler, "Cache-, hash- and space-efficient Bloom filters", 2007). Both sides must give the
+    key the same types.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed}, {WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {at}) & 63))" for at in (32, 40, 48)))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    might_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return large.join(F.broadcast(words), might_match, "left_semi")

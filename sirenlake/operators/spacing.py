@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.times import time_slot
 from sirenlake.operators.frames import stack
-from sirenlake.operators.materialize import materialize, materialize_measured, spool
+from sirenlake.operators.materialize import counted_lookup, materialize, materialize_measured, spool
 from sirenlake.operators.running import previous_max
 
 MAX_WALKED_GROUP = 100_000

@@ -31,4 +31,5 @@ def statement(name: str) -> str:
 def _in_order_of_use(name: str) -> list[str]:
     lines = [line for line in _texts()[name].splitlines() if line.startswith(_USES)]
     used = [other.strip() for line in lines for other in line.removeprefix(_USES).split(",")]
-    return list(dict.fromkeys([*(step for other in used for step in _in_order_of_use(other)), name]))
+    earlier = [step for other in used for step in _in_order_of_use(other)]
+    return [*dict.fromkeys(earlier), name]

@@ -1,4 +1,4 @@
-"""Taking over a call fact table from an earlier system: merging new calls and repairing old ones."""
+"""Taking over the call facts of an earlier system: merging in new calls and repairing old ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -72,7 +72,8 @@ def _finish(
     lake: Lake, layer: str, feed: Feed, progress: Progress, source_version: int | None
 ) -> LoadReport:
     report = _report(layer, feed, lake.marks.get(layer, feed), progress)
-    lake.marks.save(layer, feed, Mark(report.new_mark, report.processed, "complete", source_version))
+    mark = Mark(report.new_mark, report.processed, "complete", source_version)
+    lake.marks.save(layer, feed, mark)
     logger.info("%s", report)
     return report
 

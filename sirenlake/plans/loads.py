@@ -74,8 +74,8 @@ def land(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> int:
     """
     table = lake.table(catalog.BRONZE[feed])
     firsts = bronze.first_deliveries(usable_deliveries, feed)
-    if "payload" not in firsts.columns:
-        firsts = firsts.withColumn("payload", F.lit(None).cast("string"))
+    from_messages = "payload" in firsts.columns
+    origin = {"_source": F.lit(feed.topic)} if from_messages else {"payload": F.lit(None)}
 
     if not table.is_new():
         firsts = materialize(table.match(firsts, [*bronze.ARRIVAL_ORDER, "last_seen_at"]))
@@ -85,7 +85,7 @@ def land(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> int:
             again.select(feed.key, seen_at), update_if=F.col("seen_at") > stored("seen_at")
         )
 
-    landed = table.merge(firsts, update_if=arrived_before_stored())
+    landed = table.merge(firsts, update_if=arrived_before_stored(), values=origin)
     logger.info("%s: landed %d records", table.spec.name, landed)
     return landed
 
@@ -122,7 +122,7 @@ def load_silver(lake: Lake, feed: Feed, landed: DataFrame) -> Progress:
     lake.table(catalog.QUARANTINE[feed]).merge(raw, remove_if=passes)
 
     progress = Progress.from_measures(measured)
-    logger.info("silver_%s: processed %d, skipped %d", feed.name, progress.processed, progress.skipped)
+    logger.info("%s: processed %d, skipped %d", feed.name, progress.processed, progress.skipped)
     return progress
 
 
@@ -169,12 +169,13 @@ class Repair:
 def repair_call_areas(lake: Lake, dim_neighborhood: DataFrame) -> Repair:
     """Give the nearest area to stored calls that have a position but were loaded without one."""
     table = lake.table(catalog.FACT_CALLS)
-    lacking = table.read().where(F.isnull("neighborhood_name"))
+    lacking = table.read(lineage=True).where(F.isnull("neighborhood_name"))
     located = is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
     without_area, repairable = lacking.agg(F.count("*"), F.count_if(located)).first()
 
     repaired = 0
     if repairable and not dimensions.area_centers(dim_neighborhood).isEmpty():
-        repaired = table.merge(facts.with_area(lacking.where(located), dim_neighborhood))
+        placed = facts.with_area(lacking.where(located), dim_neighborhood)
+        repaired = table.merge(placed, values={"_source": F.col("_source")})
     logger.info("fact_calls: %d without an area, %d repaired", without_area, repaired)
     return Repair(without_area, repaired)

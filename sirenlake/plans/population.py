@@ -50,7 +50,7 @@ def land_population(lake: Lake, census_rows: DataFrame) -> Tally:
 
 
 def clean_population(lake: Lake, landed: DataFrame, acs_year: int | None = None) -> Tally:
-    """Upsert landed census records into silver: those of one survey year, or all."""
+    """Upsert landed census records into silver: those of one census year, or all."""
     if acs_year is not None:
         landed = landed.where(F.col("acs_year") == acs_year)
     table = lake.table(catalog.SILVER_POPULATION)
@@ -89,7 +89,7 @@ def load_census_files(lake: Lake, files: DataFrame) -> Tally:
     if not measured["files"]:
         return Tally(read=0, loaded=0)
     tally = load_census_rows(lake, census_csv.records(chosen))
-    years.insert_new(chosen.selectExpr("acs_year", "file_name", "row_count", "'complete' AS status"))
+    years.insert_new(chosen.withColumn("status", F.lit("complete")))
     return tally
 
 

@@ -17,7 +17,7 @@ from sirenlake.layers import aggregates, bronze, dimensions
 from sirenlake.operators.frames import stack
 from sirenlake.plans import loads
 from sirenlake.plans.incremental import LoadReport, load_changes
-from sirenlake.plans.views import DerivedTables, start_job
+from sirenlake.plans.views import start_job
 from sirenlake.session import run_together
 from sirenlake.settings import DEFAULT_CUTOFFS
 from sirenlake.sources.inputs import Inputs
@@ -150,7 +150,8 @@ def calls_refresh_job(
         with_area = aggregates.calls_by_hour_day(placed).withColumnRenamed(
             "call_count", "calls_with_area"
         )
-        counts = lake.read(catalog.CALLS_BY_HOUR_DAY).join(with_area, ["hour", "day_of_week"], "left")
+        counts = lake.read(catalog.CALLS_BY_HOUR_DAY)
+        counts = counts.join(with_area, ["hour", "day_of_week"], "left")
         results.append(counts.select(F.lit(run).alias("run"), "*"))
     return stack(results).fillna(0, ["calls_with_area"])
 

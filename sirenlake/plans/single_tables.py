@@ -74,7 +74,7 @@ def crime_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 def silver_population(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, acs_year: int | None = None
 ) -> DataFrame:
-    """Turn census cells into numbers and shares, for one survey year or for all."""
+    """Turn census cells into numbers and shares, for one census year or for all."""
     lake, tables = start_job(spark, data_dir, lake)
     population.clean_population(lake, tables.bronze_population, acs_year)
     return lake.read(catalog.SILVER_POPULATION)

@@ -18,6 +18,7 @@ from sirenlake.layers import aggregates, bronze, dimensions, facts, silver
 from sirenlake.operators.frames import count_by, stack
 from sirenlake.operators.materialize import materialize
 from sirenlake.operators.ranking import first_per_key
+from sirenlake.session import run_together
 from sirenlake.settings import DEFAULT_RUN_TIME
 from sirenlake.sources.folders import Folder
 from sirenlake.sources.inputs import Inputs
@@ -105,11 +106,14 @@ class DerivedTables:
 
     @cached_property
     def dim_neighborhood(self) -> DataFrame:
-        fallback = self.inputs.read("fallback_centroids")
-        areas = dimensions.neighborhoods(
-            self.dim_demographics, self.dim_location, self.area_bridge, fallback
+        parts = run_together(
+            self.inputs.spark,
+            lambda: materialize(self.dim_demographics),
+            lambda: self.dim_location,
+            lambda: self.area_bridge,
+            lambda: self.inputs.read("fallback_centroids"),
         )
-        return materialize(areas)
+        return materialize(dimensions.neighborhoods(*parts))
 
     @cached_property
     def fact_crime(self) -> DataFrame:
@@ -138,7 +142,7 @@ class DerivedTables:
 
     @cached_property
     def calls_per_capita(self) -> DataFrame:
-        return aggregates.calls_per_capita(self.dim_demographics, self._area_calls)
+        return aggregates.calls_per_capita(self.dim_neighborhood, self._area_calls)
 
     @cached_property
     def safety_profile(self) -> DataFrame:
@@ -183,7 +187,8 @@ class StoredTables:
     def checked(self, feed: Feed) -> DataFrame:
         """The feed's silver and quarantined records together, cleaned and with their `reason`."""
         held = self.lake.read(catalog.QUARANTINE[feed]).withColumnRenamed("reason", "verdict")
-        cleaned = silver.check(held, feed, self.lake.run_time).withColumn("reason", F.col("verdict"))
+        cleaned = silver.check(held, feed, self.lake.run_time)
+        cleaned = cleaned.withColumn("reason", F.col("verdict"))
         return stack([self.lake.read(catalog.SILVER[feed]), cleaned.drop("verdict")])
 
     @cached_property

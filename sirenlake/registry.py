@@ -1,29 +1,33 @@
-"""Finding the library's jobs and queries by name."""
+"""Finding the library's jobs, queries and tables by name."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from sirenlake.lake.spec import TableSpec
+
 Query = Callable[..., DataFrame]
 
 PACKAGES = ("plans", "streaming", "reports", "audits", "analytics", "models")
 
 
+def _modules(package: str) -> list[ModuleType]:
+    parent = importlib.import_module(f"sirenlake.{package}")
+    found = pkgutil.iter_modules(parent.__path__, f"{parent.__name__}.")
+    return [importlib.import_module(module.name) for module in found]
+
+
 @cache
 def queries_in(package: str) -> dict[str, Query]:
     """A package's functions that take `spark` and `data_dir` and return a DataFrame."""
-    parent = importlib.import_module(f"sirenlake.{package}")
-    modules = [
-        importlib.import_module(found.name)
-        for found in pkgutil.iter_modules(parent.__path__, f"{parent.__name__}.")
-    ]
     return {
         name: function
-        for module in modules
+        for module in _modules(package)
         for name, function in inspect.getmembers(module, _is_query)
         if function.__module__ == module.__name__
     }
@@ -34,6 +38,14 @@ def all_queries() -> dict[str, Query]:
     return {name: query for package in PACKAGES for name, query in queries_in(package).items()}
 
 
+def all_tables() -> dict[str, TableSpec]:
+    """Every table that some job stores: those of the catalog, and those that jobs declare."""
+    modules = [module for package in ("lake", *PACKAGES) for module in _modules(package)]
+    values = [value for module in modules for value in vars(module).values()]
+    per_feed = [spec for value in values if isinstance(value, dict) for spec in value.values()]
+    return {spec.name: spec for spec in values + per_feed if isinstance(spec, TableSpec)}
+
+
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member):
         return False

@@ -36,7 +36,8 @@ def top_areas_by_rate(spark: SparkSession, data_dir: str, count: int = TOP_AREAS
     """The active areas with the highest crime rate, and those with the highest call rate."""
     profile = active_areas(open_tables(spark, data_dir).safety_profile)
     rates = rates_by_measure(profile, "crime", "calls")
-    highest = top_per_group(rates, ["measure"], [F.desc("rate_per_10k"), "neighborhood_name"], count)
+    highest_first = [F.desc("rate_per_10k"), "neighborhood_name"]
+    highest = top_per_group(rates, ["measure"], highest_first, count)
     return highest.select("measure", "position", "neighborhood_name", "rate_per_10k")
 
 

@@ -17,7 +17,7 @@ _MARKER_GROWTH = 50
 
 
 def area_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bubble at the centroid of each active area, for each of the crime, call and shooting rate."""
+    """A bubble at each active area's centroid for each of the crime, call and shooting rate."""
     placed = active_areas(open_tables(spark, data_dir).safety_profile).dropna(subset=["lat", "lon"])
     return rates_by_measure(placed, *RATE_COLUMNS).select(
         "neighborhood_name", "measure", "rate_per_10k", "lat", "lon", "total_population"
@@ -25,7 +25,7 @@ def area_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crime_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A marker per police neighborhood, at its location with the smallest key, sized by its crimes."""
+    """A marker per police neighborhood, sized by its crimes, at its location of smallest key."""
     tables = open_tables(spark, data_dir)
     markers = materialize(
         tables.location_counts.groupBy("neighborhood")
@@ -57,6 +57,8 @@ def call_density_grid(
         .groupBy(*CELL)
         .agg(
             F.expr("sum(IF(steps = 0, calls, 0)) AS call_count"),
-            F.expr("sum(calls * CASE steps WHEN 0 THEN 4 WHEN 1 THEN 2 ELSE 1 END) / 16 AS density"),
+            F.expr("sum(calls * CASE steps WHEN 0 THEN 4 WHEN 1 THEN 2 ELSE 1 END) / 16").alias(
+                "density"
+            ),
         )
     )

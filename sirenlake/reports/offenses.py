@@ -51,7 +51,7 @@ def offense_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted neighborhoods and categories that `trend_lines` offers, and the preselected ones."""
+    """The sorted neighborhoods and categories that `trend_lines` offers, and its defaults."""
     trend = materialize(open_tables(spark, data_dir).crime_trend_monthly)
     return stack(
         with_position(trend.select(F.col(field).alias("choice")).distinct(), ["choice"]).select(

@@ -15,7 +15,7 @@ RECENT_RECORDS = 100
 _FIGURES = ("total_crimes", "total_calls", "shootings")
 _PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
 
-_CRIME_DETAILS = ("offense_id", "report_date_time", "offense_category", "neighborhood", "is_shooting")
+_CRIME_DETAILS = ("offense_id", "report_date_time", "offense_category", "neighborhood")
 _CALL_DETAILS = ("event_id", "call_datetime", "event_type", "address", "neighborhood_name")
 
 
@@ -46,7 +46,9 @@ def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("period_kind", "period")
         .agg(*totals(*_FIGURES))
     )
-    all_time = days.agg(*totals(*_FIGURES)).selectExpr("'all' AS period_kind", "'all' AS period", "*")
+    all_time = days.agg(
+        F.lit("all").alias("period_kind"), F.lit("all").alias("period"), *totals(*_FIGURES)
+    )
     return stack([periods, all_time]).select("*", _areas_covered(tables))
 
 
@@ -64,7 +66,7 @@ def period_records(
     tables = open_tables(spark, data_dir)
     shared = ("record_key", "time", "kind", "area")
     feeds = {
-        "crime": tables.fact_crime["offense_id", "report_date_time", "offense_category", "neighborhood"],
+        "crime": tables.fact_crime[_CRIME_DETAILS],
         "calls": tables.fact_calls["event_id", "call_datetime", "event_type", "neighborhood_name"],
     }
     newest_first = [F.desc("time"), F.desc("record_key")]
@@ -81,7 +83,7 @@ def recent_crimes(spark: SparkSession, data_dir: str, count: int = RECENT_RECORD
     crimes = open_tables(spark, data_dir).fact_crime
     newest_first = [F.desc("report_date_time"), F.desc("offense_id")]
     newest = top_per_group(crimes, ["year"], newest_first, count)
-    return newest.select("year", "position", *_CRIME_DETAILS)
+    return newest.select("year", "position", *_CRIME_DETAILS, "is_shooting")
 
 
 def recent_calls(spark: SparkSession, data_dir: str, count: int = RECENT_RECORDS) -> DataFrame:

@@ -27,7 +27,7 @@ _LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\r\n|\r|\n|\z)"
 def read_census_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file of a drop folder, shaped like the input table `census_files`.
 
-    The survey year is the first group of four digits in the file name; other files are ignored.
+    The census year is the first group of four digits in the file name; other files are ignored.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
     name = F.col("_metadata.file_name")
@@ -80,7 +80,7 @@ def records(validated: DataFrame) -> DataFrame:
     return lines.withColumn("cells", _cells(F.col("line"))).select(
         F.col("row_id").cast("bigint"),
         "acs_year",
-        *[F.get("cells", F.get("places", at)).alias(cell) for at, cell in enumerate(CENSUS_HEADERS)],
+        *[F.get("cells", F.get("places", n)).alias(cell) for n, cell in enumerate(CENSUS_HEADERS)],
     )
 
 

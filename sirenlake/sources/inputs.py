@@ -60,7 +60,8 @@ class Inputs:
         rows = self.read(feed.input_table)
         size = Folder(self.spark, self.folder).size(f"{feed.input_table}.parquet")
         tasks = min(size // _BYTES_WORTH_A_TASK, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, feed.key) if tasks > 1 and size <= SMALL_TABLE_BYTES else rows
+        is_small = size <= SMALL_TABLE_BYTES
+        return rows.repartition(tasks, feed.key) if is_small and tasks > 1 else rows
 
     def stream(self, table: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files; a backlog comes in batches of about `batch_bytes`."""

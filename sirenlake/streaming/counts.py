@@ -63,11 +63,15 @@ def start_heatmap(lake: Lake, log: DataFrame, every: timedelta | None = None) ->
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         keep_first(state, batch)
-        refresh_counts(heatmap, state, lambda rows: aggregates.calls_by_hour_day(rows.where("passes")))
+        refresh_counts(heatmap, state, _heatmap_counts)
 
     return start_query(lake, LIVE_HEATMAP.name, calls, process, every)
 
 
+def _heatmap_counts(calls: DataFrame) -> DataFrame:
+    return aggregates.calls_by_hour_day(calls.where("passes"))
+
+
 def start_crime_trend(
     lake: Lake, deliveries: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -99,7 +103,8 @@ def start_area_windows(
 
 def _window_counts(calls: DataFrame) -> DataFrame:
     placed = calls.where("passes AND neighborhood_name IS NOT NULL")
-    window = F.window("call_datetime", f"{WINDOW_MINUTES} minutes", f"{WINDOW_STEP_MINUTES} minutes")
+    length, step = f"{WINDOW_MINUTES} minutes", f"{WINDOW_STEP_MINUTES} minutes"
+    window = F.window("call_datetime", length, step)
     counts = count_by(placed, "neighborhood_name", window, name="call_count")
     return counts.selectExpr("neighborhood_name", "window.start AS window_start", "call_count")
 
@@ -110,9 +115,10 @@ def _update_windows(lake: Lake, dim_neighborhood: DataFrame) -> None:
     if since == calls.version:
         return
     differences = count_differences(calls, since, _window_counts, AREA_CALL_WINDOWS.key)
+    residents = dim_neighborhood.select("neighborhood_name", "total_population")
     total = F.col("call_count") + F.zeroifnull(stored("call_count"))
     windows.merge(
-        differences.join(dim_neighborhood["neighborhood_name", "total_population"], "neighborhood_name"),
+        differences.join(residents, "neighborhood_name"),
         remove_if=total == 0,
         values={
             "window_end": F.col("window_start") + timedelta(minutes=WINDOW_MINUTES),

@@ -26,12 +26,14 @@ def land_messages(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     decoded = materialize(messages.decode(batch))
     rejected = decoded.where(F.col("status") != bronze.OK).withColumnRenamed("status", "reason")
     rejected = rejected.select(*catalog.REJECTED_MESSAGES.types).distinct()
-    quality = bronze.batch_quality(decoded.withColumnRenamed("message_id", "delivery_id"), ["topic"])
+    records = decoded.withColumns({"batch_id": F.lit(batch_id), "delivery_id": F.col("message_id")})
+    quality = bronze.batch_quality(records, catalog.LANDING_QUALITY.key)
+    deliveries = {feed: messages.usable_deliveries(decoded, feed) for feed in FEEDS}
     run_together(
         lake.spark,
-        *[partial(loads.land, lake, feed, messages.usable_deliveries(decoded, feed)) for feed in FEEDS],
+        *[partial(loads.land, lake, feed, deliveries[feed]) for feed in FEEDS],
         partial(lake.table(catalog.REJECTED_MESSAGES).insert_new, rejected),
-        partial(lake.table(catalog.LANDING_QUALITY).merge, quality.withColumn("batch_id", F.lit(batch_id))),
+        partial(lake.table(catalog.LANDING_QUALITY).merge, quality),
     )
 
 

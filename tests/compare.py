@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -41,7 +42,9 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def _nearly(value: Any) -> Any:
-    return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
+    if isinstance(value, float):
+        return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True)
+    return value
 
 
 class PlainSql:
@@ -50,7 +53,8 @@ class PlainSql:
     def __init__(self, folder: str) -> None:
         self._database = duckdb.connect()
         for table in INPUT_SCHEMAS:
-            files = f"{folder}/{table}.parquet/*.parquet"
+            path = Path(folder, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
             self._database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
 
     def records(self, name: str) -> list[dict[str, Any]]:

@@ -21,7 +21,7 @@ _CALLS = [
     call(-6, datetime="2025-03-01\n"),
     call(-7, datetime="2026-01-02"),
     call(-8, datetime="2026-01-02T00:00:00.000001"),
-    call(-9, type="\N{NO-BREAK SPACE}\t", address="\N{EM SPACE}7 Caf\N{LATIN SMALL LETTER E WITH ACUTE}"),
+    call(-9, type="\N{NO-BREAK SPACE}\t", address="\N{EM SPACE}7 Caf\xe9 Row"),
     call(-10, latitude="-90", longitude="180"),
     call(-11, latitude="1e999", longitude="-Infinity"),
     call(-12, latitude="0x1p3", longitude="-122.3f"),
@@ -42,7 +42,8 @@ _CRIMES = [
     crime(-7, report_date_time="2026-02-02T00:00:01"),
     crime(-8, offense_date=written(1)),
     *[
-        crime(-10 - n, report_number=report, report_date_time=written(minute), shooting_type_group=kind)
+        crime(-10 - n, report_number=report, report_date_time=written(minute))
+        | {"shooting_type_group": kind}
         for n, (report, minute, kind) in enumerate(
             [
                 ("other", 0, "Shooting"),
@@ -72,7 +73,7 @@ _CENSUS = [
 ]
 
 _STORED_CALLS = [
-    {"event_id": name, "call_datetime": at(0), "event_type": "AID", "address": "", "created_at": at(1)}
+    {"event_id": name, "call_datetime": at(0), "created_at": at(1), "event_type": "", "address": ""}
     | {"latitude": latitude, "longitude": -122.3}
     for name, latitude in {"nan": float("nan"), "inf": float("inf"), "far": 4000.0}.items()
 ]

@@ -1,4 +1,4 @@
-"""Builders for input rows. All incidents, names and damaged values here are made up for the tests."""
+"""Builders for input rows. All incidents and names here are made up for the tests."""
 
 import json
 import uuid

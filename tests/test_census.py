@@ -26,7 +26,8 @@ csv.field_size_limit(1_000_000)
 
 
 def census_file(number, text, acs_year=2024):
-    return {"file_name": f"f{number}", "acs_year": acs_year, "uploaded_at": at(number), "csv_text": text}
+    names = "file_name", "acs_year", "uploaded_at", "csv_text"
+    return dict(zip(names, (f"f{number}", acs_year, at(number), text), strict=True))
 
 
 def parse(file):
@@ -41,7 +42,11 @@ def parse(file):
 
 def verdict(file):
     header, rows = parse(file)
-    failures = {"absent": file["csv_text"] is None, "empty": not rows, "missing_columns": REQUIRED - header}
+    failures = {
+        "absent": file["csv_text"] is None,
+        "empty": not rows,
+        "missing_columns": REQUIRED - header,
+    }
     status = next((name for name, fails in failures.items() if fails), "ok")
     missing = ["|".join(sorted(wanted - header)) for wanted in (REQUIRED, EXPECTED)]
     return file["file_name"], status, len(rows), len(header), *missing
@@ -99,7 +104,10 @@ def test_a_year_is_loaded_once_and_only_counts_when_complete(
     assert lake.read(catalog.CENSUS_LOADS).isEmpty()
     load_census_files(lake, inputs.read("census_files"))
 
-    later = [census_file(3, f"{HEADER}\nElm,20"), census_file(4, f"{HEADER}\nAsh,5\nOak,6\n,7", 2020)]
+    later = [
+        census_file(3, f"{HEADER}\nElm,20"),
+        census_file(4, f"{HEADER}\nAsh,5\nOak,6\n,7", acs_year=2020),
+    ]
     add_file(tmp_path, "census_files", later)
     assert load_census_files(lake, inputs.read("census_files")) == Tally(read=3, loaded=2)
     assert load_census_files(lake, inputs.read("census_files")) == Tally(read=0, loaded=0)

@@ -24,6 +24,11 @@ def test_a_job_runs_as_of_the_given_time(tmp_path, capsys):
     assert "C1" in shown
     assert "C2" not in shown
 
+    cli.main(["show", "calls_quarantine", *folders[2:], "--columns", "reason", "_created_at"])
+    assert "|future|2025-04-01 00:00:00|" in capsys.readouterr().out
+    cli.main(["unused", *folders[2:]])
+    assert capsys.readouterr().out == ""
+
 
 def test_an_option_that_a_query_would_ignore_is_refused(capsys):
     with pytest.raises(SystemExit):
@@ -32,9 +37,10 @@ def test_an_option_that_a_query_would_ignore_is_refused(capsys):
 
 
 @pytest.mark.parametrize("period", ["2024", "2024-12", "2025-03-01", "all"])
-def test_a_chosen_period_gives_its_row_of_the_kpis(spark, sample_lake, sample_sql, tmp_path, period):
+def test_a_period_gives_its_row_of_the_kpis(spark, sample_lake, sample_sql, tmp_path, period):
     output = str(tmp_path / "result")
-    cli.main(["run", "period_summary", "--data", sample_lake.root, "--period", period, "--output", output])
+    options = ["--data", sample_lake.root, "--period", period, "--output", output]
+    cli.main(["run", "period_summary", *options])
     kpis = [tuple(row.values()) for row in sample_sql.records("period_kpis")]
     assert rows_of(spark.read.parquet(output)) == [row[2:] for row in kpis if row[1] == period]
 

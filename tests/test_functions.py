@@ -40,7 +40,7 @@ def test_strict_time_accepts_the_three_forms(apply):
 
 
 def test_strict_time_refuses_everything_else(apply):
-    impossible = ["2023-02-29", "2024-13-01", "0000-01-01", "2024-01-05T24:00:00", "2024-1-5T1:1:60"]
+    impossible = ["2023-02-29", "2024-13-01", "0000-01-01", "2024-1-5T24:00:00", "2024-1-5T1:1:60"]
     decorated = ["2024-01-05T03:04:05Z", "2024-01-05T03:04:05+02:00", " 2024-01-05", "2024-01-05\n"]
     misshapen = ["2024", "2024-01-05 03:04:05", "2024-01-05T03:04", "2024-01-05T03:04:05."]
     others = ["2024-01-05T03:04:05.1234567", "abc", "", None]
@@ -74,7 +74,7 @@ def test_number_allows_its_limit(apply):
 
 
 def test_census_cells(apply):
-    figures = {"1,234": 1234.0, "250,000+": 250_000.0, "N": None, "(X)": None, "-": None, "**": None}
+    figures = {"1,234": 1234.0, "250,000+": 250_000.0} | dict.fromkeys(["N", "(X)", "-", "**"])
     assert apply(numbers.census_number, figures) == figures
     people = {"1,234.9": 1234, "1": 1, "0.6": None, "-5": None, "900+": None, str(2**63): None}
     assert apply(numbers.head_count, people) == people

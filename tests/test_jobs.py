@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from sirenlake.audits.star import fact_link_audit
 from sirenlake.feeds import CALLS, CRIME
 from sirenlake.lake import catalog
 from sirenlake.lake.marks import Mark
@@ -110,7 +111,8 @@ def test_a_mark_from_an_earlier_system_decides_by_time(lake):
 
 def test_a_layer_run_from_its_new_marks_processes_nothing(spark, tmp_path, lake):
     marks = [{"layer": "bronze", "feed": "calls", "mark_at": at(50), "status": "complete"}]
-    folder = write_inputs(tmp_path, dispatch_calls=[call(1)], crime_reports=[crime(2)], load_marks=marks)
+    feeds = {"dispatch_calls": [call(1)], "crime_reports": [crime(2)]}
+    folder = write_inputs(tmp_path, load_marks=marks, **feeds)
     assert rows_of(incremental_layer_run(spark, folder, lake), "processed") == [(1,)] * 4
     assert rows_of(incremental_layer_run(spark, folder, lake), "processed") == [(0,)] * 4
     assert lake.marks.get("bronze", CALLS) == Mark(at(50), None, "complete")
@@ -144,13 +146,25 @@ def test_a_stopped_merge_loses_no_row_and_keeps_its_mark(spark, tmp_path, lake,
 
 @pytest.mark.parametrize(("areas", "repaired"), [(ONE_AREA, 1), ({}, 0)])
 def test_a_repair_writes_only_when_it_can_change_something(spark, tmp_path, lake, areas, repaired):
-    calls = [stored_call("A"), stored_call("B", latitude=None), stored_call("C", neighborhood_name="")]
+    calls = [
+        stored_call("A"),
+        stored_call("B", latitude=None),
+        stored_call("C", neighborhood_name=""),
+    ]
     folder = write_inputs(tmp_path, stored_call_facts=calls, **areas)
     assert reenrich_calls(spark, folder, lake).where("repaired").count() == repaired
     assert reenrich_calls(spark, folder, lake).where("repaired").count() == 0
     assert lake.table(catalog.FACT_CALLS).snapshot().version == 1 + repaired
 
 
+def test_the_link_audit_finds_missing_and_outdated_areas(spark, tmp_path, lake):
+    calls = [stored_call("A"), stored_call("B", neighborhood_name="Old Town")]
+    inputs = Inputs(spark, write_inputs(tmp_path, stored_call_facts=calls))
+    loads.adopt_call_facts(lake, inputs.read("stored_call_facts"))
+    found = fact_link_audit(spark, lake.root).where("fact_table = 'fact_calls'")
+    assert rows_of(found, "facts", "without_key", "dangling") == [(2, 1, 1)]
+
+
 def test_corrections_do_not_depend_on_order_repeats_or_stops(spark, lake, fail_next_commit):
     original = crime(1, offense_id="A")
     middle = crime(2, offense_id="A", offense_category="FRAUD")

@@ -1,5 +1,7 @@
 """The rules of the layers on small made-up inputs whose results are worked out by hand."""
 
+from collections import ChainMap
+
 import pytest
 
 from sirenlake.plans import single_tables
@@ -23,7 +25,8 @@ def test_bronze_keeps_the_first_usable_delivery(spark, tmp_path):
         call(6, incident_number=""),
         call(7, incident_number=None),
     ]
-    landed = single_tables.bronze_calls(spark, write_inputs(tmp_path, dispatch_calls=deliveries * 2))
+    folder = write_inputs(tmp_path, dispatch_calls=deliveries * 2)
+    landed = single_tables.bronze_calls(spark, folder)
     assert rows_of(landed, "incident_number", "type", "ingested_at", "last_seen_at") == [
         ("A", None, at(2), at(3)),
         ("a", "Aid", at(5), at(5)),
@@ -62,7 +65,7 @@ def test_a_crime_is_rejected_for_the_first_rule_it_fails(derive):
         ("redacted_coordinate", {"longitude": " redacted "}),
     ]
     deliveries = [
-        crime(first, **{name: value for _, fault in faults[first:] for name, value in fault.items()})
+        crime(first, **ChainMap(*[fault for _, fault in faults[first:]]))
         for first in range(len(faults))
     ]
     tables = derive(
@@ -107,12 +110,15 @@ def test_safety_profile_of_a_tiny_city(derive):
             crime(5, neighborhood="DALE"),
         ],
         dispatch_calls=[call(1), call(2, latitude="0"), call(3, latitude=None)],
-        census_rows=[census_row(n, name) for n, name in enumerate(["Ash", "Birch", "Cedar", "Elm"])],
+        census_rows=[census_row(*area) for area in enumerate(["Ash", "Birch", "Cedar", "Elm"])],
         area_bridge=[{"src_area": src, "dst_area": dst} for src, dst in pairs],
-        fallback_centroids=[{"area": name, "lat": 47.0, "lon": -122.0} for name in ("Ash", "Cedar")],
+        fallback_centroids=[
+            {"area": name, "lat": 47.0, "lon": -122.0} for name in ("Ash", "Cedar")
+        ],
     )
     counts = "total_crimes", "shooting_incidents", "total_911_calls"
-    assert rows_of(tables.safety_profile, "neighborhood_name", *counts, "crime_rate_per_10k", "lat") == [
+    columns = "neighborhood_name", *counts, "crime_rate_per_10k", "lat"
+    assert rows_of(tables.safety_profile, *columns) == [
         ("Ash", 4, 1, 1, 4.0, 47.6),
         ("Birch", 4, 1, 0, 4.0, 47.6),
         ("Cedar", 0, 0, 1, 0.0, 47.0),

@@ -34,7 +34,7 @@ def test_anything_but_one_complete_object_is_corrupt(spark, tmp_path):
 def test_fields_are_read_as_text_and_the_last_of_a_name_counts(spark, tmp_path):
     expected = {
         f" {GOOD}\n": ("ok", "A", None),
-        '{"incident_number": 17, "datetime": "2025-03-01Z", "latitude": 47.5}': ("ok", "17", "47.5"),
+        '{"incident_number":17,"datetime":"2025-03-01Z","latitude":47.5}': ("ok", "17", "47.5"),
         '{"incident_number": "a\\tb", "datetime": true}': ("unreadable_time", "a\tb", None),
         '{"incident_number": "A", "incident_number": "B"}': ("missing_field", "B", None),
         GOOD[:-1] + ', "incident_number": null}': ("missing_field", None, None),
@@ -46,7 +46,7 @@ def test_fields_are_read_as_text_and_the_last_of_a_name_counts(spark, tmp_path):
 
 
 def test_drift_counts_a_repeated_field_once(spark, tmp_path):
-    payloads = ['{"type": "a", "type": null}', '{"type": null, "type": "b", "Type": {}}', "{}", "[]"]
+    payloads = ['{"type":"a","type":null}', '{"type":null,"type":"b","Type":{}}', "{}", "[]"]
     drift = message_field_drift(spark, log_of(tmp_path, payloads))
     columns = "field_name", "known", "messages", "null_values", "share", "first_seen_at"
     assert rows_of(drift, *columns) == [
@@ -105,6 +105,7 @@ def test_published_records_land_unchanged_and_later_runs_start_at_the_mark(
 def test_kafka_rows_become_messages_with_distinct_ids(spark):
     columns = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     rows = [("t", partition, offset, at(0), b"{}") for partition in (0, 1) for offset in (0, 2**40)]
-    log = rows_of(from_kafka(literal_rows(spark, rows, columns)), "message_id", "log_offset", "payload")
+    converted = from_kafka(literal_rows(spark, rows, columns))
+    log = rows_of(converted, "message_id", "log_offset", "payload")
     assert len({message_id for message_id, _, _ in log}) == 4
     assert [row[1:] for row in log] == [(0, "{}"), (0, "{}"), (2**40, "{}"), (2**40, "{}")]

@@ -25,7 +25,7 @@ def cell_of(incident):
     return floor(incident["latitude"] * 200), floor(incident["longitude"] * 200)
 
 
-def test_the_sample_is_uniform_and_independent_of_row_order(spark, sample_dir, sample_lake, placed_calls):
+def test_the_sample_is_uniform_and_repeatable(spark, sample_dir, sample_lake, placed_calls):
     drawn = call_location_sample(spark, sample_lake.root)
     assert rows_of(drawn) == rows_of(call_location_sample(spark, sample_dir))
     sample = records_of(drawn)
@@ -106,7 +106,8 @@ def test_every_area_is_nearest_to_its_own_cluster(spark, sample_lake, placed_cal
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     hours = {"a": (1, 2, 3), "b": (5,), "c": (1, 2, 3)}
     calls = [(name, hour) for name, busy in hours.items() for hour in busy * 21] + [("quiet", 9)]
-    profiles = clusters.hourly_profiles(literal_rows(spark, calls, "neighborhood_name string, hour int"))
+    facts = literal_rows(spark, calls, "neighborhood_name string, hour int")
+    profiles = clusters.hourly_profiles(facts)
     split = clusters.cluster_profiles(profiles).select("neighborhood_name", "cluster", "distance")
     assert_same_rows(split, [("a", 1, 0.0), ("b", 2, 0.0), ("c", 1, 0.0)])
 
@@ -116,7 +117,8 @@ def greedy_posts(calls):
     candidates, picks = sorted(left), []
 
     def reached(post):
-        return [(post[0] + down, post[1] + across) for down in range(-2, 3) for across in range(-2, 3)]
+        row, col = post
+        return [(row + down, col + across) for down in range(-2, 3) for across in range(-2, 3)]
 
     while len(picks) < 12 and left:
         best = max(candidates, key=lambda post: sum(left[cell] for cell in reached(post)))
@@ -139,7 +141,7 @@ def test_posts_break_ties_and_stop_when_all_calls_are_reached(spark):
 
 
 def test_the_call_forecast_beats_repeating_the_last_week(spark, sample_lake, placed_calls):
-    daily = Counter((call["neighborhood_name"], call["call_datetime"].date()) for call in placed_calls)
+    daily = Counter((c["neighborhood_name"], c["call_datetime"].date()) for c in placed_calls)
     start = date(2025, 12, 4)
     rows = rows_of(forecasts.call_volume_forecast(spark, sample_lake.root))
     assert len(rows) == 28 * len({area for area, day in daily if day < start})

@@ -1,4 +1,4 @@
-"""The general operators against brute force, on both their small-input and their large-input path."""
+"""The general operators against brute force, on their paths for both small and large input."""
 
 import random
 from collections import Counter
@@ -15,6 +15,7 @@ from sirenlake.operators.proximity import Reach, events_in_reach
 from sirenlake.operators.ranking import with_position
 from sirenlake.operators.rules import DuplicateKeyError, count_unique
 from sirenlake.operators.running import previous_max, running_total
+from sirenlake.operators.sieve import sieve
 from sirenlake.operators.spacing import keep_spaced
 from tests.compare import assert_same_rows, rows_of
 from tests.records import at
@@ -164,6 +165,13 @@ def test_positions_run_across_partitions(spark):
     assert numbered == [(n, 1000 - n) for n in range(1000)]
 
 
+def test_the_sieve_keeps_every_wanted_row_and_few_others(spark):
+    large = spark.range(1_000_000).selectExpr("string(id) AS name", "id % 5 = 0 AS wanted")
+    passed = dict(rows_of(sieve(large, large.where("wanted"), ["name"]).groupBy("wanted").count()))
+    assert passed[True] == 200_000
+    assert passed.get(False, 0) < 800
+
+
 def test_a_repeated_key_is_reported(spark):
     rows = literal_rows(spark, [(1, "a"), (1, "b")], "id int, name string")
     assert count_unique(rows, ["id", "name"], "pairs") == 2

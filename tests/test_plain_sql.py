@@ -12,7 +12,9 @@ from tests.compare import PlainSql, assert_same_rows, rows_of
 from tests.records import write_inputs
 
 QUERIES = registry.all_queries()
-READERS = [name for part in ("reports", "analytics", "models") for name in registry.queries_in(part)]
+READERS = [
+    name for package in ("reports", "analytics", "models") for name in registry.queries_in(package)
+]
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
 
 

@@ -28,7 +28,7 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_large_feed_is_pruned_and_thinned_before_its_shuffle(spark, sample_dir, plan_of, monkeypatch):
+def test_a_large_feed_is_thinned_before_its_shuffle(spark, sample_dir, plan_of, monkeypatch):
     monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES", 0)
     plan = plan_of(DerivedTables(spark, sample_dir).calls_by_hour_day)
     (read_schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

@@ -69,7 +69,8 @@ def test_shuffled_batches_with_a_stop(spark, data_root, tmp_path, lake, fail_nex
     arriving = conflicting_deliveries(chance)
     if name == "stream_area_call_windows":
         del arriving["crime_reports"]
-    fixed = {table: read_table(data_root / "sf0.001", table) for table in INPUT_SCHEMAS - arriving.keys()}
+    others = INPUT_SCHEMAS.keys() - arriving.keys()
+    fixed = {table: read_table(data_root / "sf0.001", table) for table in others}
     folder = write_inputs(tmp_path, **fixed)
     for rows in arriving.values():
         rows += chance.sample(rows, 50)
@@ -92,7 +93,9 @@ def town(tmp_path):
     return write_inputs(
         tmp_path,
         topic_messages=[as_message(CALLS, call(1)), as_message(CRIME, crime(2))],
-        census_files=[{"file_name": "a", "acs_year": 2024, "uploaded_at": at(0), "csv_text": sheet}],
+        census_files=[
+            {"file_name": "a", "acs_year": 2024, "uploaded_at": at(0), "csv_text": sheet}
+        ],
         area_bridge=[{"src_area": "HILL", "dst_area": "Ash"}],
     )
 
@@ -107,7 +110,7 @@ def test_catching_up_fills_every_table(spark, town, lake):
     assert profile_counts(lake) == [(1, 1)]
 
 
-def test_the_service_retries_and_picks_up_new_messages(spark, tmp_path, town, lake, fail_next_commit):
+def test_the_service_retries_and_keeps_going(spark, tmp_path, town, lake, fail_next_commit):
     inputs, second = Inputs(spark, town), timedelta(seconds=1)
     schedule = Schedule(second, second, 2 * second, retry_pause=timedelta(0))
     fail_next_commit("bronze_crime", "bronze_crime", "bronze_crime", "fact_calls")

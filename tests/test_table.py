@@ -32,7 +32,8 @@ def test_an_unwritten_table_is_empty_but_has_its_columns(lake):
 
 
 @pytest.mark.parametrize("broadcast_limit", [materialize.BROADCAST_LIMIT_BYTES, 0])
-def test_a_merge_replaces_values_and_keeps_creation_times(lake, items, monkeypatch, broadcast_limit):
+def test_a_merge_keeps_only_the_creation_time(lake, items, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(table_module, "LARGE_TABLE_ROWS", 0)
     monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     replace(lake, run_time=at(0)).table(ITEMS).merge(items(a=1, b=2))
     table = replace(lake, run_time=at(5)).table(ITEMS)
@@ -42,6 +43,7 @@ def test_a_merge_replaces_values_and_keeps_creation_times(lake, items, monkeypat
         ("b", None, at(0), at(5)),
         ("c", 3, at(5), at(5)),
     ]
+    assert len(table.snapshot().loads) == (2 if broadcast_limit else 1)
 
 
 def test_inserting_known_keys_commits_nothing(lake, items):
@@ -93,6 +95,7 @@ def test_two_writers_cannot_commit_the_same_version(spark, tmp_path):
 
 def test_random_merges_with_compaction_match_a_dictionary(lake, items, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_LOADS", 3)
+    monkeypatch.setattr(table_module, "LARGE_TABLE_ROWS", 70)
     chance = random.Random(7)
     table, sizes = lake.table(ITEMS), lake.table(SIZES)
     model = {f"k{n}": n % 4 for n in range(60)}
