@@ -26,9 +26,10 @@ def trimmed(text: Column) -> Column:
 
     Most values begin and end with visible ASCII, which is ten times cheaper to see than to trim.
     """
+    text = F.coalesce(text, F.lit(""))
     last_byte = F.substring(text.cast("binary"), -1, 1)
     is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.coalesce(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalized(text: Column) -> Column:

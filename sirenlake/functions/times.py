@@ -6,13 +6,13 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirenlake.functions.text import trimmed
-
 # In the order of Spark's dayofweek, which counts from 1.
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 # Y-M-D, optionally followed by Th:m:s and up to six decimals. There is no year 0.
 _STRICT_TIME = r"^(?!0000)\d{4}-\d\d?-\d\d?(?:T\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?)?\z"
+_PADDING_AND_ZS = r"^\p{IsWhite_Space}++|Z*+\p{IsWhite_Space}*+\z"
+_OFFSET = r"(?s)^(.{19})[+-].*"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -58,7 +58,7 @@ def strict_time(text: Column) -> Column:
 
 def lenient_time(text: Column) -> Column:
     """Like `strict_time`, but ignoring padding, trailing Zs and an offset after whole seconds."""
-    unzoned = F.regexp_replace(F.rtrim(trimmed(text), F.lit("Z")), r"(?s)^(.{19})[+-].*", "$1")
+    unzoned = F.regexp_replace(F.regexp_replace(text, _PADDING_AND_ZS, ""), _OFFSET, "$1")
     return F.coalesce(strict_time(text), strict_time(unzoned))
 
 
