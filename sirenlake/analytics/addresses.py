@@ -107,12 +107,12 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_calls_vs_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, crimes and shootings per street block, and the days on which it had both."""
     tables = open_tables(spark, data_dir)
-    calls = tables.silver_calls.select(
+    calls = tables.silver_calls.where(F.col("address") != "").select(
         street_block(F.col("address")).alias("block"),
         F.to_date("call_datetime").alias("day"),
         F.lit(1).alias("call_count"),
     )
-    crimes = tables.silver_crime.select(
+    crimes = tables.silver_crime.where(F.col("block_address") != "").select(
         F.col("block_address").alias("block"),
         F.to_date("report_date_time").alias("day"),
         F.lit(1).alias("crime_count"),
@@ -123,7 +123,6 @@ def block_calls_vs_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
         stack([calls, crimes])
         .groupBy("block", "day")
         .agg(*counts)
-        .where(F.col("block") != "")
         .groupBy("block")
         .agg(*counts, F.expr("count_if(call_count > 0 AND crime_count > 0) AS days_with_both"))
     )

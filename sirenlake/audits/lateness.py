@@ -9,9 +9,9 @@ from sirenlake.operators.frames import count_by, stack, totals
 from sirenlake.operators.materialize import as_lookup, materialize
 from sirenlake.operators.running import previous_max, running_total
 from sirenlake.plans.views import open_tables
+from sirenlake.session import run_together
 
 _DAY = ["feed", "day"]
-_LAG_BUCKET_SECONDS = 86_400
 
 
 def feed_lateness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,12 @@ def daily_lateness(records: DataFrame) -> DataFrame:
         F.expr("max(IF(lag < 0, NULL, lag)) AS max_lag_seconds"),
     )
     lagging = arrivals.where("lag >= 0")
+    medians, missed = run_together(
+        records.sparkSession, lambda: _median_lags(lagging), lambda: _behind_mark(lagging)
+    )
     return (
-        days.join(_median_lags(lagging), _DAY, "left")
-        .join(_behind_mark(lagging), _DAY, "left")
+        days.join(medians, _DAY, "left")
+        .join(missed, _DAY, "left")
         .fillna(0, ["behind_mark"])
         .select(*_DAY, "records", "early", "median_lag_seconds", "max_lag_seconds", "behind_mark")
     )
@@ -56,12 +59,7 @@ def _median_lags(lagging: DataFrame) -> DataFrame:
     """The exact lower median of each day, from the running total over its histogram of lags."""
     histogram = lagging.groupBy(*_DAY, "lag").agg(*totals("records"))
     cumulative = running_total(
-        histogram,
-        F.col("records"),
-        group=_DAY,
-        order=["lag"],
-        bucket=F.floor(F.col("lag") / _LAG_BUCKET_SECONDS),
-        name="up_to_here",
+        histogram, F.col("records"), group=_DAY, order=["lag"], name="up_to_here"
     )
     sizes = lagging.groupBy(*_DAY).agg(F.sum("records").alias("lags"))
     upper_half = cumulative.join(sizes, _DAY).where("2 * up_to_here >= lags")
@@ -69,14 +67,7 @@ def _median_lags(lagging: DataFrame) -> DataFrame:
 
 
 def _behind_mark(lagging: DataFrame) -> DataFrame:
-    batches = lagging.groupBy("feed", "ingested_at").agg(F.max("time").alias("newest"))
-    marks = previous_max(
-        batches,
-        F.col("newest"),
-        group=["feed"],
-        order=["ingested_at"],
-        bucket=F.date_trunc("hour", "ingested_at"),
-        name="mark",
-    )
+    batches = lagging.groupBy("feed", "ingested_at").agg(F.max("time").alias("last"))
+    marks = previous_max(batches, F.col("last"), group=["feed"], order=["ingested_at"], name="mark")
     missed = lagging.join(as_lookup(marks), ["feed", "ingested_at"]).where("time <= mark")
     return missed.groupBy(*_DAY).agg(F.sum("records").alias("behind_mark"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sirenlake.feeds import FEEDS
 from sirenlake.functions.json_text import json_entries
 from sirenlake.layers import messages
-from sirenlake.operators.frames import evaluated_once, totals
+from sirenlake.operators.frames import totals, with_costly_columns
 from sirenlake.operators.materialize import materialize
 from sirenlake.sources.inputs import Inputs
 
@@ -25,9 +25,9 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Messages are first counted per shape, their list of fields, so only the shapes are exploded.
     """
     log = Inputs(spark, data_dir).read("topic_messages")
+    log = log.where(F.col("topic").isin(*[feed.topic for feed in FEEDS]))
     shapes = materialize(
-        log.where(F.col("topic").isin(*[feed.topic for feed in FEEDS]))
-        .withColumn("entries", evaluated_once(json_entries(F.col("payload"))))
+        with_costly_columns(log, {"entries": json_entries(F.col("payload"))})
         .where(F.isnotnull("entries"))
         .select("message_id", "topic", "received_at", F.transform("entries", _field).alias("shape"))
         .distinct()

@@ -10,10 +10,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from sirenlake import registry
+from sirenlake.feeds import CALLS, CRIME
 from sirenlake.functions.times import Period
 from sirenlake.lake.store import Lake
 from sirenlake.lake.table import KEPT_VERSIONS
+from sirenlake.operators.frames import literal_rows
+from sirenlake.plans import refresh
 from sirenlake.plans.extract import lake_topics
+from sirenlake.plans.incremental import LOAD_REPORT_SCHEMA
 from sirenlake.session import build_session
 from sirenlake.sources.inputs import Inputs
 from sirenlake.sources.topics import KafkaTopics
@@ -48,16 +52,17 @@ def parse_time(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, if spark-submit does not set it")
-    shared = argparse.ArgumentParser(add_help=False, parents=[session])
-    shared.add_argument("--data", required=True, help="folder of input tables, or a lake to read")
-    shared.add_argument("--run-time", type=parse_time, help="run as of this time; default: now")
-    shared.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka cluster")
+    loading = argparse.ArgumentParser(add_help=False, parents=[session])
+    loading.add_argument("--data", required=True, help="folder of input tables, or a lake to read")
+    loading.add_argument("--run-time", type=parse_time, help="run as of this time; default: now")
+    topics = argparse.ArgumentParser(add_help=False, parents=[loading])
+    topics.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka cluster")
 
     parser = argparse.ArgumentParser(prog="sirenlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every job and query")
 
-    run = commands.add_parser("run", parents=[shared], help="run one job or query")
+    run = commands.add_parser("run", parents=[topics], help="run one job or query")
     run.add_argument("name", choices=registry.all_queries(), metavar="NAME")
     run.add_argument("--lake", help="lake that a job writes to; default: a scratch lake")
     run.add_argument("--output", help="new folder for the result as Parquet, instead of showing it")
@@ -69,7 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--acs-year", type=int, help="clean only this census year")
     run.add_argument("--csv-dir", help="folder of census CSV files")
 
-    serve = commands.add_parser("serve", parents=[shared], help="keep a lake current")
+    again = commands.add_parser("refresh", parents=[loading], help="load a feed's new deliveries")
+    again.add_argument("feed", choices=[CALLS.name, CRIME.name])
+    again.add_argument("--lake", required=True, help="lake to write to")
+
+    serve = commands.add_parser("serve", parents=[topics], help="keep a lake current")
     serve.add_argument("--lake", required=True, help="lake to write to")
     serve.add_argument("--published", action="store_true", help="read the lake's topic folders")
 
@@ -102,12 +111,16 @@ def _unusable_options(arguments: argparse.Namespace) -> list[str]:
     return [f"--{name.replace('_', '-')}" for name in given if not usable[name]]
 
 
+def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
+    return Lake(spark, arguments.lake, arguments.run_time or datetime.now(UTC))
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options: dict[str, Any] = {
         name: value for name in _QUERY_OPTIONS if (value := getattr(arguments, name)) is not None
     }
     if arguments.lake:
-        options["lake"] = Lake(spark, arguments.lake, arguments.run_time or datetime.now(UTC))
+        options["lake"] = _lake(spark, arguments)
     if arguments.kafka:
         options["topics"] = KafkaTopics(spark, arguments.kafka)
     result = registry.all_queries()[arguments.name](spark, arguments.data, **options)
@@ -117,6 +130,17 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=_CELL_WIDTH)
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake, inputs = _lake(spark, arguments), Inputs(spark, arguments.data)
+    if arguments.feed == CALLS.name:
+        refresh.land_new(lake, CALLS, inputs.read(CALLS.input_table))
+        reports = refresh.refresh_calls(lake)
+    else:
+        refresh.land_new(lake, CRIME, inputs.read(CRIME.input_table))
+        reports = refresh.refresh_crime(lake, inputs)
+    literal_rows(spark, reports, LOAD_REPORT_SCHEMA).show(truncate=False)
+
+
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake, inputs = Lake(spark, arguments.lake), Inputs(spark, arguments.data)
     if arguments.kafka:
@@ -153,5 +177,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sirenlake").setLevel(logging.INFO)
-    command = {"run": _run, "serve": _serve, "show": _show, "unused": _unused}[arguments.command]
-    command(build_session(arguments.master), arguments)
+    commands = {"run": _run, "refresh": _refresh, "serve": _serve, "show": _show, "unused": _unused}
+    commands[arguments.command](build_session(arguments.master), arguments)

@@ -20,10 +20,10 @@ def calls_by_hour_day(calls: DataFrame) -> DataFrame:
     return count_by(calls, hour, day_of_week, name="call_count")
 
 
-def calls_by_area(call_facts: DataFrame) -> DataFrame:
+def calls_by_area(call_facts: DataFrame, calls_per_row: Column | int = 1) -> DataFrame:
     """Calls per census area; calls without an area count nowhere."""
-    counts = count_by(call_facts, "neighborhood_name", name="total_911_calls")
-    return counts.where(F.isnotnull("neighborhood_name"))
+    calls = F.sum(F.lit(calls_per_row)).alias("total_911_calls")
+    return call_facts.groupBy("neighborhood_name").agg(calls).dropna()
 
 
 def crime_trend_monthly(crimes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sirenlake.feeds import FEEDS, Feed
 from sirenlake.functions.json_text import json_struct
 from sirenlake.layers.bronze import CORRUPT, OK, landing_status
-from sirenlake.operators.frames import evaluated_once
+from sirenlake.operators.frames import with_costly_columns
 
 
 def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -17,10 +17,14 @@ def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     Adds one struct per feed, named after it, and the columns that all feeds share: `record_key`,
     `time_text`, `latitude`, `longitude` and the `status`. No payload can make this fail.
     """
-    decoded = messages.where(F.col("topic").isin(*[feed.topic for feed in feeds]))
-    for feed in feeds:
-        record = F.when(F.col("topic") == feed.topic, json_struct(F.col("payload"), feed.schema))
-        decoded = decoded.withColumn(feed.name, evaluated_once(record))
+    topic, payload = F.col("topic"), F.col("payload")
+    decoded = with_costly_columns(
+        messages.where(topic.isin(*[feed.topic for feed in feeds])),
+        {
+            feed.name: F.when(topic == feed.topic, json_struct(payload, feed.schema))
+            for feed in feeds
+        },
+    )
 
     shared = {
         "record_key": F.coalesce(*[f"{feed.name}.{feed.key}" for feed in feeds]),

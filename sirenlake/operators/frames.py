@@ -38,9 +38,10 @@ def totals(*columns: str) -> list[Column]:
     return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]
 
 
-def evaluated_once(costly: Column) -> Column:
-    """The value as a generated column, which Spark does not copy into each filter that uses it."""
-    return F.explode_outer(F.array(costly))
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns through a generator, so that Spark does not copy them into filters on them."""
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -51,7 +51,8 @@ def with_nearest(
         name: The column to add.
         max_broadcast_centers: The most centers for which the cell lists are broadcast.
     """
-    centers = centers.select("center", "lat", "lon").dropna()
+    placed = is_finite(F.col("lat")) & is_finite(F.col("lon"))
+    centers = centers.where(placed).select("center", "lat", "lon")
     head = centers.limit(max_broadcast_centers + 1).toArrow()
     if head.num_rows == 0:
         return points.withColumn(name, F.lit(None).cast("string"))
@@ -66,10 +67,12 @@ def with_nearest(
         north, east = F.col("latitude") - center["lat"], F.col("longitude") - center["lon"]
         return F.struct(squared_length(north, east), center["center"].alias("center"))
 
+    # A located point always finds a center. Telling Spark so spares a filter on null the search.
+    nearest = F.coalesce(F.array_min(F.transform("_centers", ranked))["center"], F.lit(""))
     return (
         points.withColumn("_cell", grid.cell())
         .join(lists, "_cell", "left")
-        .withColumn(name, F.when(located, F.array_min(F.transform("_centers", ranked))["center"]))
+        .withColumn(name, F.when(located, nearest))
         .drop("_cell", "_centers")
     )
 

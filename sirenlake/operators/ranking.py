@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenlake.operators.materialize import materialize
-from sirenlake.operators.running import running_total
-
-Order = Sequence[str | Column]
+from sirenlake.operators.running import Order, running_total
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
 
-    Spark applies a limit on a row number before the shuffle too, so a huge group sends at most
+    Spark applies such a limit, up to 1,000, before the shuffle too, so a huge group sends at most
     `count` rows from each task.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
@@ -34,9 +31,5 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with their `position` from 1, numbered range by range instead of in one task."""
-    ranges = rows.repartitionByRange(*order)
-    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    numbered = running_total(
-        ranges, F.lit(1), group=[], order=order, bucket=F.col("_range"), name="position"
-    )
-    return numbered.withColumn("position", F.col("position").cast("int")).drop("_range")
+    numbered = running_total(rows, F.lit(1), group=[], order=order, name="position")
+    return numbered.withColumn("position", F.col("position").cast("int"))

@@ -1,7 +1,8 @@
 """Running aggregates that never put a whole group into one task.
 
-A group is cut into buckets that follow its order. Each bucket runs on its own, and one row per
-bucket carries over what came before it.
+The rows are cut into ranges of about equal size along their group and order, however they are
+distributed. Each range runs on its own, and a group that spans several ranges carries one value
+over from each to the next.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,60 +10,54 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenlake.operators.materialize import materialize
+
+Order = Sequence[str | Column]
+
 
 def running_total(
-    rows: DataFrame,
-    value: Column,
-    *,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    bucket: Column,
-    name: str,
+    rows: DataFrame, value: Column, *, group: Sequence[str], order: Order, name: str
 ) -> DataFrame:
     """Add `name`, the sum of `value` over the group up to and including each row.
 
-    `order` must be unique within a group, and `bucket` must never decrease along it.
+    Groups must not be null, and `order` must be unique within each.
     """
-    parts = _bucketed(rows, F.sum, value, group, order, bucket, through=Window.currentRow)
-    total = F.col("_inside") + F.coalesce("_before", F.lit(0))
-    return parts.select(*rows.columns, total.alias(name))
+    parts = _by_range(rows, F.sum, value, group, order, through=Window.currentRow)
+    return parts.select(*rows.columns, (F.col("_inside") + F.zeroifnull("_before")).alias(name))
 
 
 def previous_max(
-    rows: DataFrame,
-    value: Column,
-    *,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    bucket: Column,
-    name: str,
+    rows: DataFrame, value: Column, *, group: Sequence[str], order: Order, name: str
 ) -> DataFrame:
     """Add `name`, the greatest `value` in the group strictly before each row; null for the first.
 
-    `order` must be unique within a group, and `bucket` must never decrease along it.
+    Groups must not be null, and `order` must be unique within each.
     """
-    parts = _bucketed(rows, F.max, value, group, order, bucket, through=-1)
+    parts = _by_range(rows, F.max, value, group, order, through=-1)
     return parts.select(*rows.columns, F.greatest("_inside", "_before").alias(name))
 
 
-def _bucketed(
+def _by_range(
     rows: DataFrame,
     aggregate: Callable[[Column | str], Column],
     value: Column,
     group: Sequence[str],
-    order: Sequence[str | Column],
-    bucket: Column,
+    order: Order,
     through: int,
 ) -> DataFrame:
-    """Add the running aggregate `_inside` each bucket, and that of all buckets `_before` it."""
-    rows = rows.withColumn("_bucket", bucket)
-    part = [*group, "_bucket"]
-    start = Window.unboundedPreceding
+    """Add the running aggregate `_inside` each range, and that of all ranges `_before` it."""
+    ranged = rows.repartitionByRange(*group, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    part, start = [*group, "_range"], Window.unboundedPreceding
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(start, through)
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(start, -1)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(start, -1)
+
+    # Only the first group of a range can have begun earlier, so this has at most a row per range.
     carried = (
-        rows.groupBy(*part)
+        ranged.groupBy(*part)
         .agg(aggregate(value).alias("_whole"))
         .select(*part, aggregate("_whole").over(before).alias("_before"))
+        .where(F.isnotnull("_before"))
     )
-    return rows.withColumn("_inside", aggregate(value).over(inside)).join(carried, part)
+    running = ranged.withColumn("_inside", aggregate(value).over(inside))
+    return running.join(F.broadcast(carried), part, "left")

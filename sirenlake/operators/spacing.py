@@ -11,13 +11,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.times import time_slot
 from sirenlake.operators.frames import stack
 from sirenlake.operators.materialize import counted_lookup, materialize, materialize_measured, spool
 from sirenlake.operators.running import previous_max
 
 MAX_WALKED_GROUP = 100_000
-_BUCKETS_PER_GAP = 96
 
 
 def keep_spaced(
@@ -85,7 +83,6 @@ def _successors(moments: DataFrame, group: list[str], time: str, gap: timedelta)
         F.col("offer"),
         group=group,
         order=[F.desc("at"), F.asc_nulls_last("offer")],
-        bucket=-time_slot(F.col("at"), gap / _BUCKETS_PER_GAP),
         name="best",
     )
     found = answered.dropna(subset=[time, "best"])

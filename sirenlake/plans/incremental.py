@@ -74,7 +74,7 @@ def _finish(
     report = _report(layer, feed, lake.marks.get(layer, feed), progress)
     mark = Mark(report.new_mark, report.processed, "complete", source_version)
     lake.marks.save(layer, feed, mark)
-    logger.info("%s", report)
+    logger.info("%s %s: processed %d, mark at %s", layer, feed.name, report.processed, mark.mark_at)
     return report
 
 

@@ -142,19 +142,26 @@ class DerivedTables:
 
     @cached_property
     def calls_per_capita(self) -> DataFrame:
-        return aggregates.calls_per_capita(self.dim_neighborhood, self._area_calls)
+        return aggregates.calls_per_capita(*self._areas_and_their_calls)
 
     @cached_property
     def safety_profile(self) -> DataFrame:
-        return aggregates.safety_profile(self.dim_neighborhood, self._area_crimes, self._area_calls)
+        areas, area_calls = self._areas_and_their_calls
+        return aggregates.safety_profile(areas, self._area_crimes, area_calls)
 
     @cached_property
     def _area_crimes(self) -> DataFrame:
         return aggregates.crimes_by_area(self.location_counts, self.area_bridge)
 
     @cached_property
-    def _area_calls(self) -> DataFrame:
-        return aggregates.calls_by_area(self.fact_calls)
+    def _areas_and_their_calls(self) -> tuple[DataFrame, DataFrame]:
+        """Counting calls per position needs no areas, so it runs while those are worked out."""
+        areas, positions = run_together(
+            self.inputs.spark,
+            lambda: self.dim_neighborhood,
+            lambda: materialize(count_by(self.silver_calls, "latitude", "longitude", name="calls")),
+        )
+        return areas, aggregates.calls_by_area(facts.with_area(positions, areas), F.col("calls"))
 
 
 def _stored(spec: TableSpec) -> cached_property:

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.analytics.addresses import addressed
 from sirenlake.feeds import CALLS
-from sirenlake.functions.times import time_slot
 from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.layers import bronze
@@ -39,8 +38,6 @@ _CALL_ADDRESSES = state_spec(
     "passes boolean, call_datetime timestamp, address string",
 )
 
-_COUNTING_BUCKET = timedelta(hours=1)
-
 
 def busy_moments(calls: DataFrame) -> DataFrame:
     """The call times (`alert_at`) at which an address has enough `calls_in_24h` for an alert.
@@ -59,12 +56,7 @@ def busy_moments(calls: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"), (F.max("step") > 0).alias("has_call"))
     )
     counted = running_total(
-        steps,
-        F.col("step"),
-        group=["address"],
-        order=["alert_at"],
-        bucket=time_slot(F.col("alert_at"), _COUNTING_BUCKET),
-        name="calls_in_24h",
+        steps, F.col("step"), group=["address"], order=["alert_at"], name="calls_in_24h"
     )
     busy = counted.where(F.col("has_call") & (F.col("calls_in_24h") >= ALERT_CALLS))
     return busy.select("address", "alert_at", "calls_in_24h")

@@ -93,9 +93,10 @@ def start_area_windows(
     calls = cleaned(lake, CALLS, bronze.usable(deliveries, CALLS)).select(
         "event_id", *bronze.ARRIVAL_ORDER, "passes", "call_datetime", "latitude", "longitude"
     )
+    state = lake.table(_CALL_AREAS)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        keep_first(lake.table(_CALL_AREAS), facts.with_area(batch, dim_neighborhood))
+        keep_first(state, batch, enrich=lambda rows: facts.with_area(rows, dim_neighborhood))
         _update_windows(lake, dim_neighborhood)
 
     return start_query(lake, AREA_CALL_WINDOWS.name, calls, process, every)

@@ -4,7 +4,7 @@ A key can return months later, so this state never expires. It is kept as a narr
 lake, from whose changes the results are brought up to date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,15 @@ def cleaned(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> DataFrame:
     return checked.withColumn("passes", F.isnull("reason"))
 
 
-def keep_first(state: Table, deliveries: DataFrame) -> None:
-    """Remember each key's earliest delivery, in whichever batch it comes."""
+def keep_first(
+    state: Table, deliveries: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Remember each key's earliest delivery, in whichever batch it comes.
+
+    `enrich` adds further columns, once the repeats within the batch are gone.
+    """
     earliest = first_per_key(deliveries, state.spec.key, bronze.ARRIVAL_ORDER)
-    state.merge(earliest, update_if=arrived_before_stored())
+    state.merge(enrich(earliest) if enrich else earliest, update_if=arrived_before_stored())
 
 
 def keep_last(state: Table, deliveries: DataFrame) -> None:

@@ -30,6 +30,15 @@ def test_a_job_runs_as_of_the_given_time(tmp_path, capsys):
     assert capsys.readouterr().out == ""
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_refresh_reports_each_layer(tmp_path, capsys):
+    folder = write_inputs(tmp_path, dispatch_calls=[call(1), call(2, datetime="2025-03-01Z")])
+    cli.main(["refresh", "calls", "--data", folder, "--lake", f"{tmp_path}/lake"])
+    report = capsys.readouterr().out.replace(" ", "")
+    assert "|silver|calls|2020-01-0100:00:00|1|1|" in report
+    assert "|gold|calls|2020-01-0100:00:00|1|0|" in report
+
+
 def test_an_option_that_a_query_would_ignore_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "heatmap_peak", "--data", "anywhere", "--period", "2025"])

@@ -120,6 +120,7 @@ def test_a_crowded_spot_does_not_produce_all_pairs(spark):
     assert rows < 100 * size
 
 
+@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("max_walked_group", [10_000, 30])
 def test_spacing(spark, max_walked_group):
     chance = random.Random(5)
@@ -143,11 +144,20 @@ def test_spacing(spark, max_walked_group):
     assert rows_of(spaced, "name", "minute", "position") == sorted(expected)
 
 
-def test_running_aggregates_carry_across_buckets(spark):
+@pytest.fixture
+def many_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_running_aggregates_carry_across_ranges(spark):
     values = random.Random(6).choices(range(-50, 50), k=200)
     rows = [(group, step, value) for group in "ab" for step, value in enumerate(values)]
     frame = literal_rows(spark, rows, "name string, step int, value int")
-    layout = {"group": ["name"], "order": ["step"], "bucket": F.floor(F.col("step") / 7)}
+    layout = {"group": ["name"], "order": ["step"]}
 
     sums = running_total(frame, F.col("value"), name="result", **layout)
     maxima = previous_max(frame, F.col("value"), name="result", **layout)
@@ -155,13 +165,9 @@ def test_running_aggregates_carry_across_buckets(spark):
     assert [row[-1] for row in rows_of(maxima)] == [None, *accumulate(values[:-1], max)] * 2
 
 
-def test_positions_run_across_partitions(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    try:
-        numbered = rows_of(with_position(spark.range(1000), [F.desc("id")]))
-    finally:
-        spark.conf.unset(setting)
+@pytest.mark.usefixtures("many_partitions")
+def test_positions_run_across_ranges(spark):
+    numbered = rows_of(with_position(spark.range(1000), [F.desc("id")]))
     assert numbered == [(n, 1000 - n) for n in range(1000)]
 
 
