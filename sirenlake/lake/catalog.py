@@ -139,6 +139,7 @@ DIM_LOCATION = TableSpec(
     key=("location_id",),
     schema="""location_id string, precinct string, sector string, beat string,
         neighborhood string, reporting_area string, latitude double, longitude double""",
+    check_key=True,
 )
 
 DIM_OFFENSE = TableSpec(
@@ -149,6 +150,7 @@ DIM_OFFENSE = TableSpec(
     schema="""offense_dim_id string, offense_code string, offense_category string,
         offense_sub_category string, crime_against string, nibrs_group string,
         offense_description string""",
+    check_key=True,
 )
 
 DIM_DEMOGRAPHICS = TableSpec(
@@ -157,6 +159,7 @@ DIM_DEMOGRAPHICS = TableSpec(
     source="silver_population",
     key=("neighborhood_name",),
     schema=_POPULATION_COLUMNS,
+    check_key=True,
 )
 
 _AREA_FIGURES = """total_population bigint, median_age double, median_household_income double,
@@ -169,6 +172,7 @@ DIM_NEIGHBORHOOD = TableSpec(
     source="dim_demographics",
     key=("neighborhood_name",),
     schema=f"neighborhood_name string, acs_year int, {_AREA_FIGURES}, lat double, lon double",
+    check_key=True,
 )
 
 FACT_CRIME = TableSpec(
@@ -179,6 +183,7 @@ FACT_CRIME = TableSpec(
     schema="""offense_id string, time_id bigint, location_id string, offense_dim_id string,
         report_date_time timestamp, year int, month int, offense_category string,
         neighborhood string, is_shooting boolean""",
+    check_key=True,
 )
 
 FACT_CALLS = TableSpec(
@@ -189,6 +194,7 @@ FACT_CALLS = TableSpec(
     schema="""event_id string, call_datetime timestamp, year int, month int, hour int,
         day_of_week int, event_type string, address string, latitude double, longitude double,
         neighborhood_name string""",
+    check_key=True,
 )
 
 # Gold: aggregates.

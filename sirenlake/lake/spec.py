@@ -15,13 +15,23 @@ LINEAGE_TYPES = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place, its unique non-null key and its fixed schema, a flat DDL column list."""
+    """What a stored table is.
+
+    Attributes:
+        layer: The folder of the lake that holds it.
+        name: Its name, unique in the lake.
+        source: Where its rows come from; kept on each row.
+        key: The non-null columns that identify a row.
+        schema: Its columns, as a flat DDL list.
+        check_key: Whether every write is checked for repeated keys before it is committed.
+    """
 
     layer: str
     name: str
     source: str
     key: tuple[str, ...]
     schema: str
+    check_key: bool = False
 
     @cached_property
     def types(self) -> dict[str, str]:

@@ -18,6 +18,7 @@ from sirenlake.lake.journal import Journal
 from sirenlake.lake.spec import TableSpec
 from sirenlake.operators.frames import no_rows
 from sirenlake.operators.materialize import fits_broadcast, materialize, row_bytes
+from sirenlake.operators.rules import count_unique
 from sirenlake.operators.sieve import sieve
 from sirenlake.sources.folders import Folder
 
@@ -282,6 +283,9 @@ class Table:
         written = Observation()
         measured = rows.observe(written, F.count("*").alias("rows"), F.sum(revised).alias("bytes"))
         measured.write.parquet(f"{self.location}/{folder}")
+        if self.spec.check_key:
+            load = self.spark.read.schema(rows.schema).parquet(f"{self.location}/{folder}")
+            count_unique(load, self.spec.key, self.spec.name)
         counts = written.get
         return Load(folder, version, counts["rows"], counts["bytes"] or 0)
 

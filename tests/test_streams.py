@@ -8,12 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sirenlake import registry
-from sirenlake.feeds import CALLS, CRIME
+from sirenlake.feeds import CALLS, CRIME, FEEDS
 from sirenlake.lake import catalog
 from sirenlake.sources.inputs import INPUT_SCHEMAS, Inputs
 from sirenlake.streaming.service import Schedule, Service, continuous_medallion_service
 from tests.compare import PlainSql, rows_of
-from tests.records import add_file, as_message, at, call, crime, read_table, write_inputs, written
+from tests.records import (
+    add_file,
+    as_message,
+    at,
+    call,
+    census_row,
+    crime,
+    read_table,
+    write_inputs,
+    written,
+)
 
 # Each stream with a table whose commit is made to fail once.
 STOPS = {
@@ -87,15 +97,17 @@ def test_shuffled_batches_with_a_stop(spark, data_root, tmp_path, lake, fail_nex
         PlainSql(folder).check(name, stream(spark, folder, lake))
 
 
+def census_sheet(*areas):
+    text = "\n".join(["Neighborhood Name,Total Population", *[f'"{area}",10000' for area in areas]])
+    return {"file_name": "areas.csv", "acs_year": 2024, "uploaded_at": at(0), "csv_text": text}
+
+
 @pytest.fixture
 def town(tmp_path):
-    sheet = "Neighborhood Name,Total Population\nAsh,10000"
     return write_inputs(
         tmp_path,
         topic_messages=[as_message(CALLS, call(1)), as_message(CRIME, crime(2))],
-        census_files=[
-            {"file_name": "a", "acs_year": 2024, "uploaded_at": at(0), "csv_text": sheet}
-        ],
+        census_files=[census_sheet("Ash")],
         area_bridge=[{"src_area": "HILL", "dst_area": "Ash"}],
     )
 
@@ -104,10 +116,21 @@ def profile_counts(lake):
     return rows_of(lake.read(catalog.SAFETY_PROFILE), "total_crimes", "total_911_calls")
 
 
-def test_catching_up_fills_every_table(spark, town, lake):
-    sizes = continuous_medallion_service(spark, town, lake)
-    assert rows_of(sizes, "row_count") == [(1,)] * len(catalog.MAIN_TABLES)
-    assert profile_counts(lake) == [(1, 1)]
+def test_the_service_builds_the_same_lake_as_a_batch_load(spark, data_root, tmp_path, lake):
+    names = "dispatch_calls", "crime_reports", "area_bridge", "fallback_centroids"
+    tables = {name: read_table(data_root / "sf0.001", name) for name in names}
+    log = [as_message(feed, row) for feed in FEEDS for row in tables[feed.input_table]]
+    areas = sorted({pair["dst_area"] for pair in tables["area_bridge"]})
+    folder = write_inputs(
+        tmp_path,
+        topic_messages=log,
+        census_files=[census_sheet(*areas)],
+        census_rows=[census_row(*area) for area in enumerate(areas)],
+        **tables,
+    )
+    expected = PlainSql(folder)
+    expected.check("cold_start_build", continuous_medallion_service(spark, folder, lake))
+    expected.check("safety_profile", lake.read(catalog.SAFETY_PROFILE))
 
 
 def test_the_service_retries_and_keeps_going(spark, tmp_path, town, lake, fail_next_commit):

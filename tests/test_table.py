@@ -14,6 +14,7 @@ from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.table import stored
 from sirenlake.operators import materialize
 from sirenlake.operators.frames import count_by, literal_rows
+from sirenlake.operators.rules import DuplicateKeyError
 from tests.compare import rows_of
 from tests.records import at
 
@@ -54,6 +55,13 @@ def test_inserting_known_keys_commits_nothing(lake, items):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_checked_table_refuses_a_write_that_repeats_a_key(lake, items):
+    table = lake.table(replace(ITEMS, check_key=True))
+    with pytest.raises(DuplicateKeyError):
+        table.merge(items(a=1).union(items(a=2)))
+    assert table.is_new()
+
+
 def test_conditions_and_values_see_the_stored_row(lake, items):
     table = lake.table(ITEMS)
     table.merge(items(a=5, b=5))
