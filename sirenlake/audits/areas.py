@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sirenlake.feeds import CRIME
 from sirenlake.layers.dimensions import area_centers
 from sirenlake.operators.frames import count_by, stack, totals
 from sirenlake.operators.nearest import with_nearest
@@ -31,7 +32,7 @@ def bridge_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_assignment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each neighborhood's crimes fall by nearest centroid, and whether the bridge agrees."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, reused=[CRIME])
     centers = area_centers(tables.dim_neighborhood)
     placed = with_nearest(tables.silver_crime, centers, "nearest_area")
     pair = ["neighborhood", "nearest_area"]

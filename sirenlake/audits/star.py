@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake.feeds import FEEDS
 from sirenlake.lake import catalog
 from sirenlake.operators.frames import count_by, stack
 from sirenlake.plans.views import open_tables
@@ -10,7 +11,7 @@ from sirenlake.plans.views import open_tables
 
 def gold_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each gold table."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, reused=FEEDS)
     names = [spec.name for spec in catalog.MAIN_TABLES if spec.layer == "gold"]
     return stack(
         getattr(tables, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

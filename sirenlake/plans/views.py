@@ -4,6 +4,7 @@ A query takes a folder that holds either a built lake or the raw input tables. F
 tables are declared as one plan, so Spark reads and cleans only the columns that the query uses.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 
@@ -28,10 +29,15 @@ class DerivedTables:
     """The tables as a full load of the input folder would leave them, without storing them."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        run_time: datetime = DEFAULT_RUN_TIME,
+        reused: Collection[Feed] = (),
     ) -> None:
         self.inputs = Inputs(spark, data_dir)
         self._run_time = run_time
+        self._reused = reused
 
     def usable(self, feed: Feed) -> DataFrame:
         """All deliveries of the feed that can land."""
@@ -52,7 +58,8 @@ class DerivedTables:
 
     def cleaned(self, feed: Feed) -> DataFrame:
         """The feed's silver table."""
-        return silver.passed(self.checked(feed)).select(*catalog.SILVER[feed].types)
+        rows = silver.passed(self.checked(feed)).select(*catalog.SILVER[feed].types)
+        return materialize(rows) if feed in self._reused else rows
 
     @cached_property
     def silver_calls(self) -> DataFrame:
@@ -214,11 +221,14 @@ class StoredTables:
 Tables = DerivedTables | StoredTables
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The stored tables if the folder is a lake, otherwise those derived from its input tables."""
+def open_tables(spark: SparkSession, data_dir: str, reused: Collection[Feed] = ()) -> Tables:
+    """The stored tables if the folder is a lake, otherwise those derived from its input tables.
+
+    `reused` names the feeds that the query reads through several tables; they are cleaned once.
+    """
     if Folder(spark, data_dir).exists("gold"):
         return StoredTables(Lake(spark, data_dir))
-    return DerivedTables(spark, data_dir)
+    return DerivedTables(spark, data_dir, reused=reused)
 
 
 def start_job(spark: SparkSession, data_dir: str, lake: Lake | None) -> tuple[Lake, DerivedTables]:
