@@ -131,7 +131,7 @@ def surge_days(call_facts: DataFrame) -> DataFrame:
     )
     baseline = Window.partitionBy(_AREA).orderBy("day_number").rangeBetween(-BASELINE_DAYS, -1)
     calls = exact(F.col("call_count"))
-    judged = daily.where(F.isnotnull(_AREA)).withColumns(
+    with_baseline = daily.where(F.isnotnull(_AREA)).withColumns(
         {
             "total": F.zeroifnull(F.sum(calls).over(baseline)),
             "squares": F.zeroifnull(F.sum(calls * calls).over(baseline)),
@@ -139,7 +139,7 @@ def surge_days(call_facts: DataFrame) -> DataFrame:
     )
     excess = calls * BASELINE_DAYS - F.col("total")
     variance = F.col("squares") * BASELINE_DAYS - F.col("total") * F.col("total")
-    return judged.where(
+    return with_baseline.where(
         (F.col("day_number") - F.lit(span["first"]) >= BASELINE_DAYS)
         & (calls >= SURGE_MIN_CALLS)
         & (excess > 0)

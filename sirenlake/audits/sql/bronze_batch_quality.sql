@@ -1,6 +1,6 @@
 -- The outcome of the landing checks per batch.
 -- uses: feed_deliveries, feed_coordinates
-WITH judged AS (
+WITH checked AS (
     SELECT feed, received_at,
            CASE
                WHEN lacks_field THEN 'missing'
@@ -23,5 +23,5 @@ SELECT feed, received_at, count(*) AS total,
        count(*) FILTER (outcome = 'passed') AS passed,
        count(*) FILTER (outcome = 'passed' AND bad_y)
            + count(*) FILTER (outcome = 'passed' AND bad_x) AS range_warnings
-FROM judged
+FROM checked
 GROUP BY ALL

@@ -95,14 +95,18 @@ def _out_of_range(axis: str) -> Column:
     return F.coalesce(beyond, text.rlike(_NOT_FINITE), F.lit(False))
 
 
+@cache
+def _census_cleaning() -> dict[str, Column]:
+    return {
+        "neighborhood_name": trimmed(F.col("neighborhood_name")),
+        "total_population": head_count(F.col("total_population")),
+    }
+
+
 def check_census(census_rows: DataFrame) -> DataFrame:
     """Trim the name, read the population, and add the `reason` for which a row cannot land."""
-    return census_rows.withColumns(
-        {
-            "neighborhood_name": trimmed(F.col("neighborhood_name")),
-            "total_population": head_count(F.col("total_population")),
-        }
-    ).withColumn("reason", first_failure(_CENSUS_RULES))
+    cleaned = census_rows.withColumns(_census_cleaning())
+    return cleaned.withColumn("reason", first_failure(_CENSUS_RULES))
 
 
 def population(census_rows: DataFrame) -> DataFrame:

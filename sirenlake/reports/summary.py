@@ -35,8 +35,8 @@ def _areas_covered(tables: Tables) -> Column:
 def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crimes, calls and shootings for every day, month and year, and for all time."""
     tables = open_tables(spark, data_dir)
-    days = _incidents(tables).groupBy(F.to_date("time").alias("day")).agg(*totals(*_FIGURES))
-    days = materialize(days)
+    daily = _incidents(tables).groupBy(F.to_date("time").alias("day")).agg(*totals(*_FIGURES))
+    days, areas = run_together(spark, lambda: materialize(daily), lambda: _areas_covered(tables))
     labels = [
         F.struct(F.lit(kind).alias("period_kind"), F.date_format("day", pattern).alias("period"))
         for kind, pattern in _PERIOD_FORMATS.items()
@@ -49,7 +49,7 @@ def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     all_time = days.agg(
         F.lit("all").alias("period_kind"), F.lit("all").alias("period"), *totals(*_FIGURES)
     )
-    return stack([periods, all_time]).select("*", _areas_covered(tables))
+    return stack([periods, all_time]).select("*", areas)
 
 
 def period_summary(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:

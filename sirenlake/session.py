@@ -22,7 +22,9 @@ _REQUIRED_SETTINGS = {
 }
 
 _RECOMMENDED_SETTINGS = {
+    # These two let recurring jobs and streams reuse the code that Spark has generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -24,10 +24,6 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(".")))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._files.getContentSummary(self._path(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))

@@ -6,7 +6,6 @@ last one has ended, so a job never has two active runs.
 
 import logging
 import threading
-import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
@@ -54,25 +53,34 @@ class Service:
         self._clock = clock
         # The call job adds call facts and the crime job repairs them; they take turns.
         self._call_facts = threading.Lock()
+        self._stopping = threading.Event()
+        self._queries: list[StreamingQuery] = []
 
     def start(self) -> list[StreamingQuery]:
         """Start the three jobs on their schedules. They run until they are stopped or give up."""
-        return [
+        self._stopping.clear()
+        self._queries = [
             self._start_landing(self._schedule.landing),
             self._start_job("call_refresh", self._refresh_calls, self._schedule.calls),
             self._start_job("crime_refresh", self._refresh_crime, self._schedule.crime),
         ]
+        return self._queries
+
+    def stop(self) -> None:
+        """Stop all jobs without retrying the interrupted runs; the next start resumes them."""
+        self._stopping.set()
+        for query in self._queries:
+            query.stop()
 
     def run(self) -> None:
         """Run until a job is stopped or fails for good, then stop the others."""
         streams = self._lake.spark.streams
         streams.resetTerminated()
-        queries = self.start()
+        self.start()
         try:
             streams.awaitAnyTermination()
         finally:
-            for query in queries:
-                query.stop()
+            self.stop()
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, and end with all tables in agreement."""
@@ -129,10 +137,11 @@ class Service:
                 job(lake)
                 return
             except Exception:
-                if not retries_left:
+                if not retries_left or self._stopping.is_set():
                     raise
                 logger.exception("%s failed, %d retries left", name, retries_left)
-                time.sleep(self._schedule.retry_pause.total_seconds())
+                if self._stopping.wait(self._schedule.retry_pause.total_seconds()):
+                    raise
 
 
 def continuous_medallion_service(

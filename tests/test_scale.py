@@ -15,7 +15,6 @@ from sirenlake.plans.views import DerivedTables
 from sirenlake.reports.offenses import top_categories
 from sirenlake.reports.summary import period_summary
 from sirenlake.session import shared_folder
-from sirenlake.sources import inputs
 from tests.compare import rows_of
 
 
@@ -28,8 +27,7 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_large_feed_is_thinned_before_its_shuffle(spark, sample_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(inputs, "SMALL_TABLE_BYTES", 0)
+def test_a_feed_is_pruned_and_thinned_before_its_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(DerivedTables(spark, sample_dir).calls_by_hour_day)
     (read_schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     columns = {column.split(":")[0] for column in read_schema.split(",")}

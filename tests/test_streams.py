@@ -137,7 +137,8 @@ def test_the_service_retries_and_keeps_going(spark, tmp_path, town, lake, fail_n
     inputs, second = Inputs(spark, town), timedelta(seconds=1)
     schedule = Schedule(second, second, 2 * second, retry_pause=timedelta(0))
     fail_next_commit("bronze_crime", "bronze_crime", "bronze_crime", "fact_calls")
-    queries = Service(lake, inputs, inputs.stream("topic_messages"), schedule).start()
+    service = Service(lake, inputs, inputs.stream("topic_messages"), schedule)
+    queries = service.start()
     try:
         add_file(tmp_path, "topic_messages", [as_message(CALLS, call(3))])
         deadline = time.monotonic() + 300
@@ -145,8 +146,7 @@ def test_the_service_retries_and_keeps_going(spark, tmp_path, town, lake, fail_n
             assert all(query.isActive for query in queries)
             time.sleep(1)
     finally:
-        for query in queries:
-            query.stop()
+        service.stop()
     assert profile_counts(lake) == [(1, 2)]
 
 
