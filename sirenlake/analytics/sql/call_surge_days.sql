@@ -7,7 +7,8 @@ WITH daily AS (
     SELECT d.*, coalesce(sum(b.call_count), 0) AS total,
            coalesce(sum(b.call_count * b.call_count), 0) AS squares
     FROM daily d
-    LEFT JOIN daily b ON b.neighborhood_name = d.neighborhood_name AND d.day - b.day BETWEEN 1 AND 28
+    LEFT JOIN daily b
+        ON b.neighborhood_name = d.neighborhood_name AND d.day - b.day BETWEEN 1 AND 28
     WHERE d.neighborhood_name IS NOT NULL AND d.day >= (SELECT min(day) + 28 FROM daily)
     GROUP BY ALL
 )

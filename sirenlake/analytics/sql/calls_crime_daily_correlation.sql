@@ -5,11 +5,13 @@ WITH span AS (
     FROM (SELECT call_datetime::DATE AS day FROM fact_calls
           UNION SELECT report_date_time::DATE FROM clean_crime)
 ), calendar AS (
-    SELECT neighborhood_name, unnest((SELECT every_day FROM span))::DATE AS day FROM dim_demographics
+    SELECT neighborhood_name, unnest((SELECT every_day FROM span))::DATE AS day
+    FROM dim_demographics
 ), calls AS (
     SELECT neighborhood_name, call_datetime::DATE AS day, count(*) AS n FROM fact_calls GROUP BY ALL
 ), crimes AS (
-    SELECT neighborhood_name, report_date_time::DATE AS day, count(*) AS n FROM area_crimes GROUP BY ALL
+    SELECT neighborhood_name, report_date_time::DATE AS day, count(*) AS n
+    FROM area_crimes GROUP BY ALL
 ), daily AS (
     SELECT neighborhood_name, day, coalesce(calls.n, 0) AS x, coalesce(crimes.n, 0) AS y
     FROM dim_demographics

@@ -1,10 +1,12 @@
 -- Each neighborhood's crimes in every month of the span, with their changes.
 -- uses: silver_crime
 WITH crimes AS (
-    SELECT offense_id, neighborhood, date_trunc('month', report_date_time) AS month FROM silver_crime
+    SELECT offense_id, neighborhood, date_trunc('month', report_date_time) AS month
+    FROM silver_crime
 ), calendar AS (
     SELECT neighborhood,
-           unnest(generate_series(min(min(month)) OVER (), max(max(month)) OVER (), INTERVAL 1 MONTH))
+           unnest(generate_series(
+               min(min(month)) OVER (), max(max(month)) OVER (), INTERVAL 1 MONTH))
                AS month
     FROM crimes GROUP BY neighborhood
 ), counts AS (

@@ -11,7 +11,8 @@ WITH RECURSIVE links AS (
     SELECT * FROM links
     UNION SELECT r.event_id, l.other FROM reachable r JOIN links l ON l.event_id = r.other
 )
-SELECT r.event_id, first(other ORDER BY call_datetime, other) AS cluster_id, count(*) AS cluster_size
+SELECT r.event_id, first(other ORDER BY call_datetime, other) AS cluster_id,
+       count(*) AS cluster_size
 FROM reachable r JOIN mapped_calls c ON c.event_id = other
 GROUP BY r.event_id
 HAVING count(*) >= 2

@@ -7,6 +7,7 @@ WITH members AS (
 )
 SELECT a.category AS category_a, b.category AS category_b, count(*) AS reports_both,
        a.reports AS reports_a, b.reports AS reports_b,
-       count(*) * (SELECT count(DISTINCT report_number) FROM members) / (a.reports * b.reports) AS lift
+       count(*) * (SELECT count(DISTINCT report_number) FROM members) / (a.reports * b.reports)
+           AS lift
 FROM members a JOIN members b ON a.report_number = b.report_number AND a.category < b.category
 GROUP BY 1, 2, 4, 5

@@ -12,4 +12,5 @@ SELECT a.neighborhood_name, a.year, acs_year, total_population, coalesce(n, 0) A
        round_even(total_crimes / total_population * 10000, 2) AS crime_rate_per_10k
 FROM area_years a
 LEFT JOIN counts USING (neighborhood_name, year)
-ASOF LEFT JOIN silver_population p ON p.neighborhood_name = a.neighborhood_name AND a.year >= acs_year
+ASOF LEFT JOIN silver_population p
+    ON p.neighborhood_name = a.neighborhood_name AND a.year >= acs_year

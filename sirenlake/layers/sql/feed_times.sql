@@ -12,7 +12,8 @@ WITH texts AS (
            list_transform(
                [text, IF(bare[20] IN ('+', '-'), bare[:19], bare)],
                lambda form: IF(
-                   regexp_full_match(form, '\d{4}-\d\d?-\d\d?(T([01]?\d|2[0-3])(:[0-5]?\d){2}(\.\d{1,6})?)?')
+                   regexp_full_match(
+                           form, '\d{4}-\d\d?-\d\d?(T([01]?\d|2[0-3])(:[0-5]?\d){2}(\.\d{1,6})?)?')
                        AND form NOT LIKE '0000%',
                    try_cast(form AS TIMESTAMP),
                    NULL)) AS times

@@ -3,7 +3,8 @@
 WITH numbers AS (
     SELECT name, acs_year, residents,
            try_cast(regexp_extract(
-               regexp_replace(COLUMNS('age$|male|alone|hispanic|income|families|units'), '[,+]', '', 'g'),
+               regexp_replace(
+                   COLUMNS('age$|male|alone|hispanic|income|families|units'), '[,+]', '', 'g'),
                '^[\s\v\x85\pZ]*(-?(\d+\.?\d*|\.\d+)([eE]-?\d+)?)[\s\v\x85\pZ]*$', 1
            ) AS DOUBLE) AS "\0"
     FROM checked_census

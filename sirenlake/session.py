@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -55,11 +57,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_DIR_SETTING, None), context.getCheckpointDir()
+    if named:
+        if in_use is None or f"{PurePosixPath(urlparse(named).path)}/" not in in_use:
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sirenlake-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sirenlake-"))
     return context.getCheckpointDir()
 
 

@@ -70,6 +70,17 @@ def test_one_address_with_a_call_every_second(spark):
     assert rows_of(clusters) == [("00000", size, size)]
 
 
+@pytest.mark.parametrize(
+    ("in_use", "switches"), [(None, 1), ("file:/tmp/other/1", 1), ("hdfs://main:8020/shared/1", 0)]
+)
+def test_the_session_setting_decides_the_shared_folder(in_use, switches):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: in_use, setCheckpointDir=chosen.append)
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
+    assert chosen == ["hdfs:///shared/"] * switches
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
