@@ -31,10 +31,17 @@ def spool(rows: DataFrame) -> tuple[DataFrame, int]:
     Use this for rows that a loop joins with themselves. A checkpoint keeps Spark's size estimate,
     which such a join squares in every pass until planning stalls; a table has its true size.
     """
-    spark, written = rows.sparkSession, Observation()
+    rows, measured = spool_measured(rows, count=F.count("*"))
+    return rows, measured["count"]
+
+
+def spool_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `spool`, and evaluate aggregates over the rows in the same pass."""
+    spark, observation = rows.sparkSession, Observation()
     folder = new_work_folder(spark, "rows")
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), written.get["rows"]
+    named = [measure.alias(name) for name, measure in measures.items()]
+    rows.observe(observation, *named).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), observation.get
 
 
 def row_bytes(columns: Sequence[str]) -> Column:
