@@ -6,7 +6,6 @@ k bits agree on all but k blocks, so equality joins on block combinations find e
 are shuffled; the text of a line is fetched when its edit distance has to be checked.
 """
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,7 @@ from sirenlake.operators.materialize import as_lookup, spool
 
 _BITS = 64
 _LANE = 32
+_TOP_BIT = 30
 _LINES_PER_SLICE = 1024
 
 
@@ -74,18 +74,19 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     features = lines.select(*place, F.explode(F.array_distinct("words")).alias("word"))
     features = features.select(*place, F.xxhash64("word").alias("feature"))
 
-    sums = [
-        F.sum(F.shiftright("feature", bit).bitwiseAND(1 << _LANE | 1)).alias(f"votes_{bit}")
-        for bit in range(_LANE)
-    ]
+    both_lanes = 1 << _LANE | 1
+    votes = [F.sum(F.shiftright("feature", bit).bitwiseAND(both_lanes)) for bit in range(_LANE)]
+    tallies = features.groupBy(*place).agg(F.array(*votes).alias("votes"), F.count("*").alias("n"))
 
-    def majority(bit: int) -> Column:
-        votes = F.shiftright(f"votes_{bit % _LANE}", bit - bit % _LANE).bitwiseAND(2**_LANE - 1)
-        return F.shiftleft((votes * 2 > F.col("voters")).cast("long"), bit)
+    # With this head start, exactly the counts above half of the voters reach the top bit.
+    head_start = ((1 << _TOP_BIT) - 1 - F.shiftright("n", 1)) * both_lanes
 
-    simhash = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(majority, range(_BITS)))
-    votes = features.groupBy(*place).agg(F.count("*").alias("voters"), *sums)
-    return votes.select(*place, simhash.alias("simhash"))
+    def with_majorities(bits: Column, counts: Column) -> Column:
+        majorities = F.shiftright(counts + head_start, _TOP_BIT).bitwiseAND(both_lanes)
+        return F.shiftleft(bits, 1).bitwiseOR(majorities)
+
+    simhash = F.aggregate("votes", F.lit(0).cast("long"), with_majorities)
+    return tallies.select(*place, simhash.alias("simhash"))
 
 
 def block_masks(max_distance: int, line_count: int) -> list[int]:
