@@ -25,12 +25,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """One hash for each run of `width` consecutive hashes, built by doubling."""
+def window_hashes(hashes: np.ndarray, width: int, spacing: int = 1) -> np.ndarray:
+    """One hash for each run of `width` hashes that lie `spacing` apart, built by doubling."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = mix(hashes[:-step] * _GOLDEN + hashes[step:])
+        hashes = mix(hashes[: -step * spacing] * _GOLDEN + hashes[step * spacing :])
         covered += step
     return hashes
 
@@ -64,12 +64,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def covered_by(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Whether each of `size` places lies in any of the ranges, which may overlap."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
-
-
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """A view that reads eight bytes from any position as one number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -138,6 +132,11 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words as binary values."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        return Texts(self.data, edges).to_arrow().take(2 * chosen).cast(pa.binary())
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word that is the same in every batch."""
         lengths, eights = self.ends - self.starts, eight_bytes_at(self.data)
@@ -159,3 +158,36 @@ def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     """Where the windows of `width` elements start that lie within one segment, and which one."""
     counts = np.maximum(np.diff(bounds) - width + 1, 0)
     return ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Disjoint ranges in ascending order, each inside one of the segments that `bounds` marks."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def covering(cls, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> "Spans":
+        """Merge the ranges of each segment that overlap or touch."""
+        starts, ends = np.sort(starts[starts < ends]), np.sort(ends[starts < ends])
+        opens = run_starts(np.searchsorted(bounds, starts, "right"))
+        opens[1:] |= starts[1:] > ends[:-1]
+        return cls(starts[opens], ends[np.roll(opens, -1)], bounds)
+
+    def outside(self) -> np.ndarray:
+        """Whether each position lies in none of the ranges."""
+        edges = np.stack([self.starts, self.ends], axis=1).ravel()
+        lengths = np.diff(edges, prepend=0, append=self.bounds[-1])
+        return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+
+    def totals(self) -> np.ndarray:
+        """The number of covered positions in each segment."""
+        return segment_sums(self.ends - self.starts, np.searchsorted(self.starts, self.bounds))
+
+    def to_arrow(self) -> pa.ListArray:
+        """For each segment, the `start` within it and the `length` of its ranges."""
+        cuts = np.searchsorted(self.starts, self.bounds)
+        fields = [self.starts - self.bounds[owners_of(cuts)], self.ends - self.starts]
+        return pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays(fields, ["start", "length"]))
