@@ -2,15 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm.corpus import read_table
+from sirenlake.llm.embedding_dedup import Search, near_duplicate_vectors
 from sirenlake.llm.line_dedup import dedup_lines
 from sirenlake.llm.mixing import mix_sources
 from sirenlake.llm.near_dedup import Similarity, near_duplicates
 from sirenlake.llm.packing import cut_pieces, pack_pieces
 from sirenlake.llm.quality import score_quality
+from sirenlake.llm.substring_dedup import dedup_passages
+from sirenlake.llm.suffix_dedup import dedup_bytes
+from sirenlake.llm.toxicity import score_toxicity, train_toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -57,3 +61,40 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, where 85 percent of shared three-word shingles make a link."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicates(docs, Similarity(shingle_words=3, threshold=0.85))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings that an earlier document holds."""
+    return dedup_bytes(read_table(spark, data_dir, "documents"), window=50).select(
+        "doc_id",
+        "n_bytes",
+        _removed(),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to runs of 35 words that occur more than once in the corpus."""
+    return dedup_passages(read_table(spark, data_dir, "documents"), window=35).select(
+        "doc_id", "n_words", _removed(), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the class of each vector, among those of its label at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), Search(min_cosine=0.98))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the labels of a fifth of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def _removed() -> Column:
+    total = F.aggregate("spans.length", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    return total.alias("n_removed")
