@@ -17,9 +17,9 @@ from sirenlake.operators.frames import with_costly_columns
 from sirenlake.operators.lookup import Lookup
 from sirenlake.operators.materialize import as_lookup, spool
 
+MAX_VOTERS = 31
+
 _BITS = 64
-_LANE = 32
-_TOP_BIT = 30
 _LINES_PER_SLICE = 1024
 
 
@@ -40,14 +40,14 @@ def dedup_lines(
     texts = docs.select("doc_id", "text").dropna()
     occurrences, _ = spool(fingerprint_lines(texts))
     lines, count = spool(
-        occurrences.groupBy("line", "simhash", "length").agg(
+        occurrences.groupBy("line", "simhash").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "position")).alias("first")
         )
     )
     members, _ = spool(_bucket_members(lines, block_masks(max_distance, count), max_distance))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return _verified(_plausible(pairs, max_distance, min_similarity), texts)
+        return _verified(_close(pairs, max_distance), texts, min_similarity)
 
     groups = connected_groups(links(members.select("one", F.col("leader").alias("other"))))
     groups = extended(groups, links(_unsettled_pairs(members, groups)))
@@ -60,33 +60,33 @@ def normal_words(line: Column) -> Column:
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """Per line with a word: `doc_id`, `position`, and its normal form's digest `line`, `length`
-    and `simhash`.
+    """Per line with a word: `doc_id`, `position`, a digest `line` of its normal form, `simhash`.
 
-    Each distinct word votes once, so that common words do not make all long lines look alike. One
-    sum counts the votes for two bits, one in each half of a 64-bit integer.
+    All words are hashed, and the distinct ones with the smallest hashes vote. Similar lines thus
+    pick the same voters from anywhere in them, and common words cannot make all long lines alike.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-    lines = with_costly_columns(lines, {"words": normal_words(F.col("raw"))})
-    normal = F.array_join("words", " ")
-    lines = with_costly_columns(lines, {"line": F.xxhash64(normal), "length": F.length(normal)})
-    place = ["doc_id", "position", "line", "length"]
-    features = lines.select(*place, F.explode(F.array_distinct("words")).alias("word"))
-    features = features.select(*place, F.xxhash64("word").alias("feature"))
+    hashes = F.transform(normal_words(F.col("raw")), lambda word: F.xxhash64(word))
+    lines = with_costly_columns(lines, {"hashes": hashes}).where(F.array_size("hashes") > 0)
+    voters = F.slice(F.sort_array(F.array_distinct("hashes")), 1, MAX_VOTERS)
+    lines = with_costly_columns(lines, {"line": F.xxhash64("hashes"), "voters": voters})
+    return lines.select("doc_id", "position", "line", F.expr(_majority_sql()).alias("simhash"))
+
 
-    both_lanes = 1 << _LANE | 1
-    votes = [F.sum(F.shiftright("feature", bit).bitwiseAND(both_lanes)) for bit in range(_LANE)]
-    tallies = features.groupBy(*place).agg(F.array(*votes).alias("votes"), F.count("*").alias("n"))
+def _majority_sql() -> str:
+    """The bits that more than half of the `voters` have, as one expression without a loop.
 
-    # With this head start, exactly the counts above half of the voters reach the top bit.
-    head_start = ((1 << _TOP_BIT) - 1 - F.shiftright("n", 1)) * both_lanes
+    One sum counts the votes for eight bits, each in a byte of its own. Every count has a head start
+    with which it reaches the carry bit just if it is a majority.
+    """
+    every_byte, carry = f"{0x0101010101010101}L", MAX_VOTERS.bit_length()
+    head_start = f"({MAX_VOTERS} - (size(voters) >> 1)) * {every_byte}"
 
-    def with_majorities(bits: Column, counts: Column) -> Column:
-        majorities = F.shiftright(counts + head_start, _TOP_BIT).bitwiseAND(both_lanes)
-        return F.shiftleft(bits, 1).bitwiseOR(majorities)
+    def majorities(bit: int) -> str:
+        votes = (f"(nvl(get(voters, {n}), 0L) >> {bit} & {every_byte})" for n in range(MAX_VOTERS))
+        return f"((({head_start} + {' + '.join(votes)}) >> {carry} & {every_byte}) << {bit})"
 
-    simhash = F.aggregate("votes", F.lit(0).cast("long"), with_majorities)
-    return tallies.select(*place, simhash.alias("simhash"))
+    return " | ".join(map(majorities, range(8)))
 
 
 def block_masks(max_distance: int, line_count: int) -> list[int]:
@@ -114,7 +114,7 @@ def _bucket_members(lines: DataFrame, masks: list[int], max_distance: int) -> Da
         .agg(F.count("*").alias("size"), F.bit_count(F.bit_xor("simhash")).alias("distance"))
         .where((F.col("size") > 2) | (F.col("size") == 2) & (F.col("distance") <= max_distance))
     )
-    one = F.struct("copies", "line", "simhash", "length", "first").alias("one")
+    one = F.struct("copies", "line", "simhash", "first").alias("one")
     members, _ = spool(
         Lookup.of(shared.select("bucket", "size")).join(placed).select("bucket", "size", one)
     )
@@ -149,26 +149,20 @@ def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
     )
 
 
-def _plausible(pairs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """The distinct pairs, as `ends`, whose fingerprints and lengths allow a link."""
+def _close(pairs: DataFrame, max_distance: int) -> DataFrame:
+    """The distinct pairs, as `ends`, whose fingerprints are within the distance."""
     one, other = F.col("one"), F.col("other")
-    edits = _allowed_edits(F.greatest(one.length, other.length), min_similarity)
     ends = [F.struct(f"{end}.line", f"{end}.first.*") for end in ("one", "other")]
     return (
         pairs.where(one.line != other.line)
         .where(F.bit_count(one.simhash.bitwiseXOR(other.simhash)) <= max_distance)
-        .where(F.abs(one.length - other.length) <= edits)
-        .select(F.sort_array(F.array(*ends)).alias("ends"), edits.alias("edits"))
+        .select(F.sort_array(F.array(*ends)).alias("ends"))
         .distinct()
     )
 
 
-def _allowed_edits(length: Column, min_similarity: float) -> Column:
-    return F.floor(length * (1 - F.lit(min_similarity).cast("decimal(9, 8)"))).cast("int")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs, as `src` and `dst`, whose normal forms are at most `edits` apart."""
+def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs, as `src` and `dst`, whose normal forms are similar enough."""
     pairs, _ = spool(pairs)
     wanted = (
         pairs.select(F.inline("ends"))
@@ -180,31 +174,36 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
     picked = F.transform(
         "wanted",
-        lambda at: F.struct(at.line.alias("line"), normal_words(F.get("raw", at.position))),
+        lambda at: F.struct(at.line, F.concat_ws(" ", normal_words(F.get("raw", at.position)))),
     )
-    words = Lookup.of(split.select(F.inline(picked)))
+    forms = Lookup.of(split.select(F.inline(picked).alias("line", "form")))
 
     ends = spread(pairs, "ends").select(
-        F.col("ends")[0].line.alias("src"), F.col("ends")[1].line.alias("dst"), "edits"
+        F.col("ends")[0].line.alias("src"), F.col("ends")[1].line.alias("dst")
     )
-    both = words.named("dst", "other").join(words.named("src", "one").join(ends))
-    return both.where(_within(F.col("one"), F.col("other"), F.col("edits"))).select("src", "dst")
+    both = forms.named("dst", "other").join(forms.named("src", "one").join(ends))
+    return both.where(_similar(F.col("one"), F.col("other"), min_similarity)).select("src", "dst")
 
 
-def _within(one: Column, other: Column, edits: Column) -> Column:
-    """Whether two lists of words, joined by spaces, are at most `edits` character edits apart.
+def _similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether few enough character edits turn one normal form into the other.
 
     Rewriting the words that differ place by place is one way to edit. Where that is cheap enough,
     the quadratic search for the best way is not needed.
     """
+
+    def longer(a: Column, b: Column) -> Column:
+        return F.greatest(F.length(a), F.length(b))
+
+    allowed = F.floor(longer(one, other) * (1 - F.lit(min_similarity).cast("decimal(9, 8)")))
     rewrites = F.zip_with(
-        one,
-        other,
-        lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1),
+        F.split(one, " "),
+        F.split(other, " "),
+        lambda a, b: F.when(a == b, 0).otherwise(longer(a, b) + 1),
     )
     upper_bound = F.aggregate(rewrites, F.lit(0), lambda total, cost: total + cost)
-    joined = [F.array_join(words, " ") for words in (one, other)]
-    return (upper_bound <= edits) | (F.call_function("levenshtein", *joined, edits) >= 0)
+    distance = F.call_function("levenshtein", one, other, allowed.cast("int"))
+    return (upper_bound <= allowed) | (distance >= 0)
 
 
 def _surplus(occurrences: DataFrame, lines: DataFrame, groups: Lookup) -> DataFrame:

@@ -123,7 +123,7 @@ class PrefixPartition:
                 words = Texts.of(batch["text"]).words()
                 starts, _ = arrays.window_starts(words.bounds, depths[-1])
                 yield pa.record_batch({"prefix": pa.nulls(1, pa.int64()), "times": [len(starts)]})
-                for prefixes in _prefixes(_edge_labels(words.hashes(), starts, depths[:-1])):
+                for prefixes in _prefixes(edge_labels(words.hashes(), starts, depths[:-1])):
                     found, times = np.unique(prefixes.view(np.int64), return_counts=True)
                     often = times > share / 2 * len(starts)
                     yield pa.record_batch({"prefix": found[often], "times": times[often]})
@@ -143,7 +143,7 @@ class PrefixPartition:
         return (chosen % self.groups).view(np.int64)
 
 
-def _edge_labels(hashes: np.ndarray, starts: np.ndarray, depths: tuple[int, ...]) -> list[np.ndarray]:
+def edge_labels(hashes: np.ndarray, starts: np.ndarray, depths: tuple[int, ...]) -> list[np.ndarray]:
     """For each depth, the hash of the words of each suffix since the depth before."""
     spans = zip((0, *depths), depths)
     return [arrays.window_hashes(hashes, high - low)[starts + low] for low, high in spans]
@@ -162,7 +162,7 @@ def _suffixes(
     counts = np.maximum(high - low - depths[-1] + 1, 0)
     starts = arrays.ranges(low, counts)
     doc_id, offset = (np.repeat(values, counts) for values in (found["doc_id"], words.bounds[rows]))
-    return [doc_id, starts - offset, *_edge_labels(words.hashes(), starts, depths)]
+    return [doc_id, starts - offset, *edge_labels(words.hashes(), starts, depths)]
 
 
 def _without(
