@@ -15,6 +15,7 @@ import numpy as np
 from numpy.typing import DTypeLike
 
 _FENCE_SPACING = 64
+_HEAD_OVERGROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class DiskQueue:
     """
 
     def __init__(self, width: int, head_size: int, workspace: Workspace) -> None:
-        self._workspace, self._fences_per_head = workspace, head_size // _FENCE_SPACING + 1
+        self._workspace, self._head_size = workspace, head_size
         self._head, self._head_limit = np.empty((0, width), np.int64), -1
         self._unsorted: list[np.ndarray] = []
         self._in_memory: list[np.ndarray] = []
@@ -92,11 +93,12 @@ class DiskQueue:
         cut = rows[:, 0].searchsorted(self._head_limit, "right")
         if cut:
             self._head = _merged([self._head, rows[:cut]])
+        if len(self._head) > _HEAD_OVERGROWTH * self._head_size:
+            self._head, surplus = np.split(self._head, [self._head_size])
+            self._head_limit = self._head[-1, 0]
+            self._set_aside(surplus)
         if cut < len(rows):
-            self._unsorted.append(rows[cut:])
-            self._held_bytes += rows.nbytes
-        if self._held_bytes > self._workspace.resident_bytes:
-            self._spill()
+            self._set_aside(rows[cut:])
 
     def peek(self, count: int) -> np.ndarray:
         """The smallest tuples in order: at most `count`, and none only if the queue is empty."""
@@ -108,6 +110,12 @@ class DiskQueue:
         """Remove the first `count` of the tuples that `peek` has just shown."""
         self._head = self._head[count:]
 
+    def _set_aside(self, rows: np.ndarray) -> None:
+        self._unsorted.append(rows)
+        self._held_bytes += rows.nbytes
+        if self._held_bytes > self._workspace.resident_bytes:
+            self._spill()
+
     def _close_run(self) -> None:
         if self._unsorted:
             run, self._unsorted = _merged(self._unsorted), []
@@ -127,7 +135,7 @@ class DiskQueue:
 
     def _refill(self) -> None:
         self._close_run()
-        passed, self._fences = np.split(self._fences, [self._fences_per_head])
+        passed, self._fences = np.split(self._fences, [self._head_size // _FENCE_SPACING + 1])
         self._head_limit = passed[-1]
         self._head = _merged([*self._fronts(self._in_memory), *self._fronts(self._on_disk)])
 
