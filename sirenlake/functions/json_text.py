@@ -1,18 +1,40 @@
 """Strict reading of JSON objects."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_FIELD = "_end_of_text"
 
+_MAY_HOLD_NUMBER = r'"\s*+:\s*+[-\d\[{]'
+# Everything up to the next value that is a number, strings skipped whole, and that number.
+_UP_TO_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}\]])"
+)
 
-def json_struct(text: Column, fields: str) -> Column:
-    """The given fields (a DDL column list) of a JSON object; of a repeated name the last counts.
 
-    Null unless the text is exactly one complete JSON object.
+def json_struct(text: Column, fields: Sequence[str]) -> Column:
+    """The given fields of a JSON object as text; of a repeated name the last counts.
+
+    Null unless the text is exactly one complete JSON object. Numbers keep every digit as written.
+    Spark would pass them through a double, so they go through the parser as strings, between marks
+    that are made from the text's hash and are taken off again.
     """
-    return _single_object(text, f"struct<{fields}, {_END_FIELD} string>")
+    has_numbers, mark = text.rlike(_MAY_HOLD_NUMBER), F.format_string("<%x>", F.xxhash64(text))
+    as_string = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    marked = F.when(has_numbers, F.regexp_replace(text, _UP_TO_NUMBER, as_string)).otherwise(text)
+    columns = ", ".join(f"{name} string" for name in (*fields, _END_FIELD))
+
+    def unmarked(record: Column) -> Column:
+        marks = F.concat(F.lit('"?'), mark, F.lit('"?'))
+        values = [F.regexp_replace(record[name], marks, "").alias(name) for name in fields]
+        plain = record.dropFields(_END_FIELD)
+        return F.when(has_numbers & record.isNotNull(), F.struct(*values)).otherwise(plain)
+
+    return _with_value(_single_object(marked, f"struct<{columns}>"), unmarked)
 
 
 def json_entries(text: Column) -> Column:
@@ -36,5 +58,9 @@ def _single_object(text: Column, object_type: str) -> Column:
     def first_if_complete(values: Column) -> Column:
         return F.when(F.get(values, 1)[_END_FIELD] == stamp, F.get(values, 0))
 
-    # Binding the result to a lambda variable parses the text once, however often it is used.
-    return F.get(F.transform(F.array(parsed), first_if_complete), 0)
+    return _with_value(parsed, first_if_complete)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Binding a value to a lambda variable computes it once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

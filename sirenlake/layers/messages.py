@@ -1,8 +1,9 @@
 """From JSON messages to deliveries."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import FEEDS, Feed
@@ -11,19 +12,20 @@ from sirenlake.layers.bronze import CORRUPT, OK, landing_status
 from sirenlake.operators.frames import with_costly_columns
 
 
+@cache
+def _record(feed: Feed) -> Column:
+    return F.when(F.col("topic") == feed.topic, json_struct(F.col("payload"), feed.fields))
+
+
 def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Decode each message with the schema of its topic; other topics are left out.
 
     Adds one struct per feed, named after it, and the columns that all feeds share: `record_key`,
     `time_text`, `latitude`, `longitude` and the `status`. No payload can make this fail.
     """
-    topic, payload = F.col("topic"), F.col("payload")
     decoded = with_costly_columns(
-        messages.where(topic.isin(*[feed.topic for feed in feeds])),
-        {
-            feed.name: F.when(topic == feed.topic, json_struct(payload, feed.schema))
-            for feed in feeds
-        },
+        messages.where(F.col("topic").isin(*[feed.topic for feed in feeds])),
+        {feed.name: _record(feed) for feed in feeds},
     )
 
     shared = {
