@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sirenlake.feeds import CRIME
 from sirenlake.functions.geo import CELL, grid_cell, on_map
 from sirenlake.operators.frames import count_by, overall, totals
+from sirenlake.operators.lookup import Lookup
 from sirenlake.operators.materialize import as_lookup, materialize
-from sirenlake.operators.ranking import top_per_group
 from sirenlake.plans.views import open_tables
 
 TRAINING_END = datetime(2025, 10, 1, tzinfo=UTC)
@@ -23,7 +23,6 @@ TRAINING_END = datetime(2025, 10, 1, tzinfo=UTC)
 _FINEST_CELLS_PER_DEGREE = 1_600
 # Cell widths in finest cells. Each width is also the divisor of its votes' weight.
 _CELL_WIDTHS = (1, 4, 16, 64, 1_024)
-_NAMES_PER_CELL = 3
 # Added to a cell's crimes when shares are taken, so that one stray record decides little.
 _DOUBT = 2
 
@@ -61,17 +60,17 @@ def predict_neighborhoods(training: DataFrame, crimes: DataFrame) -> DataFrame:
         .groupBy("cell", "neighborhood")
         .agg(*totals("crimes"))
     )
-    cell_sizes = tallies.groupBy("cell").agg(F.sum("crimes").alias("cell_crimes"))
-    votes = top_per_group(tallies, ["cell"], [F.desc("crimes"), "neighborhood"], _NAMES_PER_CELL)
+    votes = tallies.groupBy("cell").agg(
+        F.sum("crimes").alias("cell_crimes"),
+        F.collect_list(F.struct("neighborhood", "crimes")).alias("tallies"),
+    )
     vote = F.col("weight") * F.col("crimes") / (F.col("cell_crimes") + _DOUBT)
 
     placed = _with_place(crimes)
     winners = (
-        placed.select(*_PLACE)
-        .distinct()
-        .select(*_PLACE, _cells())
-        .join(votes, "cell")
-        .join(cell_sizes, "cell")
+        Lookup.of(votes)
+        .join(placed.select(*_PLACE).distinct().select(*_PLACE, _cells()))
+        .select("*", F.inline("tallies"))
         .groupBy(*_PLACE, "neighborhood")
         .agg(F.sum(vote.cast("decimal(13,12)")).alias("votes"))
         .groupBy(*_PLACE)

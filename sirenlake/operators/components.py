@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.operators.materialize import as_lookup, materialize, spool
+from sirenlake.operators.lookup import Lookup
+from sirenlake.operators.materialize import materialize, spool
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("src", "dst").distinct())
     passes = []
     while True:
-        leaders = as_lookup(_leaders(edges, seed=len(passes)))
+        leaders = Lookup.of(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges, remaining = spool(_contracted(edges, leaders))
         if not remaining:
@@ -34,11 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        onward = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-        labels = leaders.join(onward, "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    return labels.withColumnRenamed("leader", "component")
+        onward = labels.named("leader", "final").join(leaders.table, "left")
+        labels = Lookup.of(onward.select("node", F.coalesce("final", "leader").alias("leader")))
+    return labels.table.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -70,11 +69,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(best.alias("leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """The distinct edges that remain between different leaders."""
     return (
-        edges.join(leaders.toDF("src", "one"), "src")
-        .join(leaders.toDF("dst", "other"), "dst")
+        leaders.named("dst", "other")
+        .join(leaders.named("src", "one").join(edges))
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
         .distinct()
