@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.numbers import exact, positive, rate_per_10k
-from sirenlake.layers.aggregates import crime_counts, crimes_by_area
+from sirenlake.layers.aggregates import crimes_by_area
 from sirenlake.operators.frames import count_by, stack, totals
 from sirenlake.operators.materialize import materialize_measured
 from sirenlake.plans.views import open_tables
@@ -88,13 +88,13 @@ def calls_crime_daily_correlation(spark: SparkSession, data_dir: str) -> DataFra
     Quiet days add nothing to the sums that the correlation is made of, so they need no rows.
     """
     tables = open_tables(spark, data_dir)
-    crime_days = tables.silver_crime.groupBy("neighborhood", _day_number("report_date_time"))
+    crime_days = tables.crime_counts(day_number=_day_number("time"))
     (calls, call_span), (crimes, crime_span) = run_together(
         spark,
         lambda: _with_day_span(
             count_by(tables.fact_calls, _AREA, _day_number("call_datetime"), name="total_911_calls")
         ),
-        lambda: _with_day_span(crime_days.agg(*crime_counts())),
+        lambda: _with_day_span(crime_days),
     )
     ends = [day for day in (*call_span.values(), *crime_span.values()) if day is not None]
     days = F.lit(max(ends) - min(ends) + 1 if ends else 0).cast("bigint")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.feeds import CRIME
 from sirenlake.layers.dimensions import area_centers
-from sirenlake.operators.frames import count_by, stack, totals
+from sirenlake.operators.frames import stack, totals
 from sirenlake.operators.nearest import with_nearest
 from sirenlake.plans.views import open_tables
 
@@ -32,11 +31,12 @@ def bridge_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_assignment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each neighborhood's crimes fall by nearest centroid, and whether the bridge agrees."""
-    tables = open_tables(spark, data_dir, reused=[CRIME])
-    centers = area_centers(tables.dim_neighborhood)
-    placed = with_nearest(tables.silver_crime, centers, "nearest_area")
+    tables = open_tables(spark, data_dir)
+    crimes = tables.crime_counts(position=F.struct("latitude", "longitude"))
+    crimes = crimes.select("neighborhood", "position.*", "crime_count")
+    placed = with_nearest(crimes, area_centers(tables.dim_neighborhood), "nearest_area")
     pair = ["neighborhood", "nearest_area"]
-    counts = count_by(placed, *pair, name="crime_count").where(F.isnotnull("nearest_area"))
+    counts = placed.groupBy(*pair).agg(*totals("crime_count")).where(F.isnotnull("nearest_area"))
     paired = tables.area_bridge.toDF(*pair).withColumn("in_bridge", F.lit(True))
     neighborhood_crimes = F.sum("crime_count").over(Window.partitionBy("neighborhood"))
     return (

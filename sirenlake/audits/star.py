@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.feeds import FEEDS
 from sirenlake.lake import catalog
-from sirenlake.operators.frames import count_by, stack
+from sirenlake.operators.frames import stack
 from sirenlake.plans.views import open_tables
 
 
 def gold_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each gold table."""
-    tables = open_tables(spark, data_dir, reused=FEEDS)
-    names = [spec.name for spec in catalog.MAIN_TABLES if spec.layer == "gold"]
-    return stack(
-        getattr(tables, name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in names
-    )
+    tables = open_tables(spark, data_dir).with_whole_star()
+    facts = {
+        catalog.FACT_CRIME.name: tables.offense_counts.select("crime_count"),
+        catalog.FACT_CALLS.name: tables.area_call_counts.select("calls"),
+    }
+
+    def counted(name: str) -> DataFrame:
+        rows = facts[name] if name in facts else getattr(tables, name).select(F.lit(1))
+        total = F.zeroifnull(F.sum("rows")).alias("row_count")
+        return rows.toDF("rows").agg(F.lit(name).alias("table_name"), total)
+
+    return stack(counted(spec.name) for spec in catalog.MAIN_TABLES if spec.layer == "gold")
 
 
 def fact_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +29,8 @@ def fact_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Facts are counted per key before the dimension is joined, so a dominant key does no harm.
     """
-    tables = open_tables(spark, data_dir)
-    calls = count_by(tables.fact_calls, "neighborhood_name", name="facts")
+    tables = open_tables(spark, data_dir).with_whole_star()
+    calls = tables.area_call_counts.withColumnRenamed("calls", "facts")
     locations = tables.location_counts.withColumnRenamed("crime_count", "facts")
     offenses = tables.offense_counts.withColumnRenamed("crime_count", "facts")
     return stack(

@@ -24,7 +24,7 @@ from sirenlake.sources.topics import KafkaTopics
 from sirenlake.streaming.service import Service
 
 # Options of `run` that are handed to the parameter of the same name.
-_QUERY_OPTIONS = ("period", "count", "neighborhoods", "categories", "acs_year", "csv_dir")
+_QUERY_OPTIONS = ("period", "count", "neighborhoods", "categories", "acs_year", "csv_path")
 _CELL_WIDTH = 40
 
 
@@ -71,8 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--count", type=int, help="length of a ranking or list")
     run.add_argument("--neighborhoods", nargs="*", help="for trend lines; none means all")
     run.add_argument("--categories", nargs="*", help="for trend lines; none means all")
-    run.add_argument("--acs-year", type=int, help="clean only this census year")
-    run.add_argument("--csv-dir", help="folder of census CSV files")
+    run.add_argument("--acs-year", type=int, help="the census year to clean, or of --csv-path")
+    run.add_argument("--csv-path", help="a census CSV file, or a folder of files named by year")
 
     again = commands.add_parser("refresh", parents=[loading], help="load a feed's new deliveries")
     again.add_argument("feed", choices=[CALLS.name, CRIME.name])
@@ -89,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--columns", nargs="+", help="lineage columns can be named too")
     show.add_argument("--rows", type=int, default=20)
 
+    compact = commands.add_parser("compact", parents=[session], help="merge a lake's small folders")
+    compact.add_argument("--lake", required=True)
+
     unused = commands.add_parser("unused", parents=[session], help="list folders safe to expire")
     unused.add_argument("--lake", required=True)
     unused.add_argument("--keep-versions", type=int, default=KEPT_VERSIONS)
@@ -133,10 +136,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake, inputs = _lake(spark, arguments), Inputs(spark, arguments.data)
     if arguments.feed == CALLS.name:
-        refresh.land_new(lake, CALLS, inputs.read(CALLS.input_table))
+        refresh.land_new(lake, CALLS, inputs)
         reports = refresh.refresh_calls(lake)
     else:
-        refresh.land_new(lake, CRIME, inputs.read(CRIME.input_table))
+        refresh.land_new(lake, CRIME, inputs)
         reports = refresh.refresh_crime(lake, inputs)
     literal_rows(spark, reports, LOAD_REPORT_SCHEMA).show(truncate=False)
 
@@ -154,8 +157,15 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
     spec = registry.all_tables()[arguments.table]
-    rows = Lake(spark, arguments.lake).table(spec).read(lineage=True).where(arguments.where)
-    rows.select(*(arguments.columns or spec.types)).show(arguments.rows, truncate=_CELL_WIDTH)
+    rows = Lake(spark, arguments.lake).table(spec).built().read(lineage=True)
+    shown = rows.where(arguments.where).select(*(arguments.columns or spec.types))
+    shown.show(arguments.rows, truncate=_CELL_WIDTH)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake = Lake(spark, arguments.lake)
+    for spec in registry.all_tables().values():
+        lake.table(spec).compact()
 
 
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -177,5 +187,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sirenlake").setLevel(logging.INFO)
-    commands = {"run": _run, "refresh": _refresh, "serve": _serve, "show": _show, "unused": _unused}
+    commands = {
+        "run": _run,
+        "refresh": _refresh,
+        "serve": _serve,
+        "show": _show,
+        "compact": _compact,
+        "unused": _unused,
+    }
     commands[arguments.command](build_session(arguments.master), arguments)

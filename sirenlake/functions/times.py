@@ -47,6 +47,16 @@ class Period:
         before_end = F.col(time) < self.end if self.end else F.lit(True)
         return after_start & before_end
 
+    def overlaps(self, label: str) -> bool:
+        """Whether any of the period lies in the UTC month YYYY-MM or day YYYY-MM-DD."""
+
+        def labelled(time: datetime) -> str:
+            return time.astimezone(UTC).isoformat()[: len(label)]
+
+        starts_later = self.start and labelled(self.start) > label
+        ends_earlier = self.end and labelled(self.end - timedelta.resolution) < label
+        return not (starts_later or ends_earlier)
+
 
 def strict_time(text: Column) -> Column:
     """The time that the text spells exactly, or null.

@@ -1,0 +1,70 @@
+"""Spark's bucketed Parquet, for folders that no permanent catalog knows.
+
+Spark writes and exploits buckets only through a catalog table. These helpers register an external
+one for the length of a `with` block; dropping it leaves the files alone.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sirenlake.lake.spec import TableSpec
+
+BUCKETS_SETTING = "spark.sirenlake.buckets"
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """The buckets of a new table: the session's setting, or a quarter of its shuffle partitions."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or max(_shuffle_partitions(spark) // 4, 2))
+
+
+@contextmanager
+def written(rows: DataFrame, spec: TableSpec, buckets: int, location: str) -> Iterator[DataFrame]:
+    """Write one folder per period, with one file per bucket in order of time; yields the rows."""
+    dated = rows.withColumn("period", spec.period_of(spec.dated_by))
+    bucket = F.pmod(F.hash(*spec.key), F.lit(buckets))
+    writer = dated.repartition(_shuffle_partitions(rows.sparkSession), "period", bucket).write
+    with _table_name(rows.sparkSession) as name:
+        writer.partitionBy("period").bucketBy(buckets, *spec.key).sortBy(spec.dated_by).saveAsTable(
+            name, format="parquet", path=location
+        )
+        yield rows.sparkSession.table(name)
+
+
+@contextmanager
+def opened(
+    spark: SparkSession, spec: TableSpec, buckets: int, location: str, folders: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The rows of the folders, with the index of each one's `_folder`, partitioned by their key."""
+    places = " ".join(
+        f"PARTITION (_folder = {index}) LOCATION {_quoted(f'{location}/{folder}')}"
+        for index, folder in enumerate(folders)
+    )
+    with _table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({spec.stored_schema}, _folder int) USING parquet "
+            f"PARTITIONED BY (_folder) CLUSTERED BY ({', '.join(spec.key)}) INTO {buckets} BUCKETS "
+            f"LOCATION {_quoted(location)}"
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {places}")
+        yield spark.table(name)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    name = f"sirenlake_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

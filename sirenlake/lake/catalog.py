@@ -22,6 +22,7 @@ BRONZE = {
         source=feed.input_table,
         key=(feed.key,),
         schema=f"{_delivery_columns(feed)}, last_seen_at timestamp, payload string",
+        dated_by="ingested_at",
     )
     for feed in FEEDS
 }
@@ -34,17 +35,30 @@ SIGHTINGS = {
         source=feed.input_table,
         key=(feed.key,),
         schema=f"{feed.key} string, seen_at timestamp",
+        dated_by="seen_at",
     )
     for feed in FEEDS
 }
 
+# A record that came from a file also keeps that file's name and all its `cells`, known or not.
 BRONZE_POPULATION = TableSpec(
     "bronze",
     "bronze_population",
     source="census_rows",
     key=("neighborhood_name", "acs_year"),
     schema=f"""neighborhood_name string, acs_year int, row_id bigint, total_population bigint,
-        {_text_columns(CENSUS_OPTIONAL_CELLS)}""",
+        {_text_columns(CENSUS_OPTIONAL_CELLS)}, file_name string,
+        cells array<struct<header:string,cell:string>>""",
+)
+
+# The latest verdict on every census file that was offered, loaded or not.
+CENSUS_VERDICTS = TableSpec(
+    "bronze",
+    "census_verdicts",
+    source="census_files",
+    key=("file_name", "year"),
+    schema="""file_name string, year string, status string, row_count bigint,
+        missing_required string, missing_expected string""",
 )
 
 CENSUS_LOADS = TableSpec(
@@ -55,12 +69,15 @@ CENSUS_LOADS = TableSpec(
     schema="acs_year int, file_name string, row_count bigint, status string",
 )
 
+# A message that cannot land, once for each batch that brought `copies` of it.
 REJECTED_MESSAGES = TableSpec(
     "bronze",
     "rejected_messages",
     source="topic_messages",
-    key=("topic", "message_id"),
-    schema="topic string, message_id bigint, received_at timestamp, reason string, payload string",
+    key=("topic", "message_id", "batch_id"),
+    schema="""topic string, message_id bigint, batch_id bigint, received_at timestamp,
+        reason string, payload string, copies bigint""",
+    dated_by="received_at",
 )
 
 LANDING_QUALITY = TableSpec(
@@ -82,6 +99,7 @@ SILVER = {
         key=("event_id",),
         schema="""event_id string, call_datetime timestamp, event_type string, address string,
             latitude double, longitude double, ingested_at timestamp, delivery_id bigint""",
+        dated_by="call_datetime",
     ),
     CRIME: TableSpec(
         "silver",
@@ -95,6 +113,7 @@ SILVER = {
             block_address string, latitude double, longitude double, precinct string,
             sector string, beat string, neighborhood string, census_block_2020 string,
             reporting_area string, ingested_at timestamp, delivery_id bigint""",
+        dated_by="report_date_time",
     ),
 }
 
@@ -105,6 +124,7 @@ QUARANTINE = {
         source=BRONZE[feed].name,
         key=(feed.key,),
         schema=f"{_delivery_columns(feed)}, reason string",
+        dated_by="ingested_at",
     )
     for feed in FEEDS
 }
@@ -184,6 +204,7 @@ FACT_CRIME = TableSpec(
         report_date_time timestamp, year int, month int, offense_category string,
         neighborhood string, is_shooting boolean""",
     check_key=True,
+    dated_by="report_date_time",
 )
 
 FACT_CALLS = TableSpec(
@@ -195,6 +216,7 @@ FACT_CALLS = TableSpec(
         day_of_week int, event_type string, address string, latitude double, longitude double,
         neighborhood_name string""",
     check_key=True,
+    dated_by="call_datetime",
 )
 
 # Gold: aggregates.

@@ -1,4 +1,4 @@
-"""Keeping stored counts in step with a table, by counting only what has changed in it.
+"""Keeping stored counts in step with a table, by counting only the folders that came or went.
 
 A count table remembers the version of its source that it reflects, and saves it in the same step
 as the counts. A repeated or resumed run therefore neither loses nor doubles a row.
@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.lake.table import Snapshot, Table, is_removal
+from sirenlake.lake.table import Snapshot, Table
 from sirenlake.operators.frames import stack, totals
 
 Counter = Callable[[DataFrame], DataFrame]
@@ -22,12 +22,12 @@ def count_differences(
 
     `counter` groups rows by `key`; all its other columns must be counts that add up.
     """
-    changes = source.changes(since)
-    gained = counter(changes.where(~is_removal(changes)))
-    if not since:
+    earlier = source.table.snapshot(since)
+    gained, rewritten = counter(source.without(earlier).read()), earlier.without(source)
+    if not rewritten.folders:
         return gained
     counts = [name for name in gained.columns if name not in key]
-    lost = counter(source.superseded(since)).withColumns({name: -F.col(name) for name in counts})
+    lost = counter(rewritten.read()).withColumns({name: -F.col(name) for name in counts})
     return stack([gained, lost]).groupBy(*key).agg(*totals(*counts))
 
 

@@ -12,10 +12,9 @@ from sirenlake.lake.journal import Journal
 from sirenlake.settings import FIRST_FETCH_MARK, FIRST_LOAD_MARK
 
 # The bronze mark is the latest record time fetched from the source. The others are the latest
-# arrival time that was landed, cleaned or turned into facts.
+# arrival time that was cleaned or turned into facts.
 FIRST_MARKS = {
     "bronze": FIRST_FETCH_MARK,
-    "landing": FIRST_LOAD_MARK,
     "silver": FIRST_LOAD_MARK,
     "gold": FIRST_LOAD_MARK,
 }

@@ -1,15 +1,23 @@
 """The description of a stored table."""
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MONTHLY, DAILY = "yyyy-MM", "yyyy-MM-dd"
+
 # Every stored row says where it came from, when it was first and last written, and by which write.
+# The digest of its values lets a merge skip an equal row without reading them.
 LINEAGE_TYPES = {
     "_source": "string",
     "_created_at": "timestamp",
     "_updated_at": "timestamp",
     "_version": "bigint",
     "_change": "string",
+    "_digest": "bigint",
 }
 
 
@@ -22,8 +30,11 @@ class TableSpec:
         name: Its name, unique in the lake.
         source: Where its rows come from; kept on each row.
         key: The non-null columns that identify a row.
-        schema: Its columns, as a flat DDL list.
+        schema: Its columns, as a DDL list.
         check_key: Whether every write is checked for repeated keys before it is committed.
+        dated_by: For a table that grows with the incidents, the time that partitions it. Such a
+            table is also bucketed by its key. Any other is small and is rewritten whole.
+        grain: Whether a partition is a month or a day.
     """
 
     layer: str
@@ -32,11 +43,17 @@ class TableSpec:
     key: tuple[str, ...]
     schema: str
     check_key: bool = False
+    dated_by: str | None = None
+    grain: str = MONTHLY
+
+    def period_of(self, time: Column | str) -> Column:
+        """The name of the partition that holds a time."""
+        return F.coalesce(F.date_format(time, self.grain), F.lit("undated"))
 
     @cached_property
     def types(self) -> dict[str, str]:
         """The type of each column, in order."""
-        return dict(column.split() for column in self.schema.split(","))
+        return dict(column.split() for column in re.split(r",\s", self.schema))
 
     @property
     def value_columns(self) -> list[str]:

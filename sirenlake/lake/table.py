@@ -1,43 +1,41 @@
-"""Keyed tables on plain Parquet.
+"""Keyed tables as partitioned, bucketed Parquet behind one commit pointer.
 
-Every write adds one folder, a load, and then lists it in the table's journal; a job that stops in
-between leaves the table as it was. An upsert writes only the rows that change, so its cost follows
-the batch and not the table. Reading is a scan of the listed loads, less the few rows that a later
-load has revised.
+A write goes to a new folder, and then one small file names the folders that make up the table; a
+job that stops in between leaves the table as it was. Reading is a plain scan of those folders. A
+merge joins its batch to the stored keys bucket by bucket, adds the new rows, and rewrites only the
+folders in which a row changes.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake.functions.times import Period
+from sirenlake.lake import buckets
 from sirenlake.lake.journal import Journal
 from sirenlake.lake.spec import TableSpec
 from sirenlake.operators.frames import no_rows
-from sirenlake.operators.materialize import fits_broadcast, materialize, row_bytes
+from sirenlake.operators.materialize import materialize_measured
 from sirenlake.operators.rules import count_unique
-from sirenlake.operators.sieve import sieve
 from sirenlake.sources.folders import Folder
 
-# A table is compacted once it has more loads than this.
-MAX_LOADS = 24
-# Or once its revised keys outgrow a broadcast and later loads hold this share of the first's rows.
-REWRITE_SHARE = 0.1
-LARGE_TABLE_ROWS = 1_000_000
 KEPT_VERSIONS = 100
 
-INSERTED, UPDATED, REMOVED = "inserted", "updated", "removed"
+INSERTED, UPDATED = "inserted", "updated"
 
-_IS_STORED = f"coalesce(_stored__change <> '{REMOVED}', false)"
-_FRESH_LINEAGE = {"_change": f"'{INSERTED}'"}
-# A key that returns after its removal counts as updated, because it revises that removal.
-_MERGE_LINEAGE = {
-    "_change": f"IF(_remove, '{REMOVED}', nvl2(_stored__change, '{UPDATED}', '{INSERTED}'))",
-    "_created_at": f"IF({_IS_STORED}, _stored__created_at, _created_at)",
-}
+# The `stored` values that `Table.merge` needs of rows that have been matched beforehand.
+MATCH_COLUMNS = ("_folder", "_created_at", "_digest")
+
+
+class UnbuiltTableError(LookupError):
+    """A query needs a table that no job has written yet."""
 
 
 def stored(column: str) -> Column:
@@ -45,32 +43,12 @@ def stored(column: str) -> Column:
     return F.col(f"_stored_{column}")
 
 
-def is_removal(rows: DataFrame) -> Column:
-    """Whether a row of `Snapshot.changes` stands for a removed key; false for ordinary rows."""
-    return F.col("_change") == REMOVED if "_change" in rows.columns else F.lit(False)
-
-
-@dataclass(frozen=True)
-class Load:
-    """A folder of rows. `revised_bytes` is the size of its keys that earlier loads also have."""
-
-    folder: str
-    version: int
-    rows: int
-    revised_bytes: int
-
+def _period_of(folder: str) -> str:
+    return folder.partition("/period=")[2]
 
-def _rows_in(loads: Sequence[Load]) -> int:
-    return sum(load.rows for load in loads)
 
-
-def _revisions_are_few(loads: Sequence[Load]) -> bool:
-    return fits_broadcast(sum(load.revised_bytes for load in loads))
-
-
-def _needs_rewrite(loads: Sequence[Load]) -> bool:
-    first, later = loads[:1], loads[1:]
-    return not _revisions_are_few(later) and _rows_in(later) >= REWRITE_SHARE * _rows_in(first)
+def _version_of(folder: str) -> int:
+    return int(folder.split("-")[1])
 
 
 @dataclass(frozen=True)
@@ -78,60 +56,84 @@ class Snapshot:
     """A table as one write left it. DataFrames taken from it are not affected by later writes."""
 
     table: "Table"
+    buckets: int
     version: int = 0
-    loads: tuple[Load, ...] = ()
+    folders: tuple[str, ...] = ()
     source_version: int = 0
 
-    @property
-    def is_large(self) -> bool:
-        """Whether it pays to sieve the table before joining a batch to it."""
-        return _rows_in(self.loads) > LARGE_TABLE_ROWS
-
     def read(self, lineage: bool = False) -> DataFrame:
         """One row per key, optionally with the columns that say when and from where it came."""
-        rows = self.changes(since=0).where(F.col("_change") != REMOVED)
-        return rows if lineage else rows.select(*self.table.spec.types)
-
-    def changes(self, since: int, near: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key written after version `since`, removals included.
-
-        `near` names the keys that will be joined, so that a large table can skip most others.
-        """
-        loads = [load for load in self.loads if load.version > since]
-        rows = self._scan(loads)
-        if near is not None and self.is_large:
-            key, types = self.table.spec.key, self.table.spec.types
-            wanted = near.select(*[F.col(name).cast(types[name]) for name in key])
-            rows = sieve(rows, wanted, key)
-        if revising := [load for load in loads[1:] if load.revised_bytes]:
-            rows = self._without_revised(rows, revising)
-        return rows.where(F.col("_version") > since) if since else rows
-
-    def superseded(self, since: int) -> DataFrame:
-        """The rows of version `since` that later merges have updated or removed."""
-        revising = [load for load in self.loads if load.version > since and load.revised_bytes]
-        later = self._revisions(revising).where(F.col("_version") > since)
-        earlier = self.table.snapshot(since).changes(0, near=later)
-        revised = earlier.join(later, list(self.table.spec.key), "left_semi")
-        return revised.where(F.col("_change") != REMOVED)
-
-    def _without_revised(self, rows: DataFrame, revising: Sequence[Load]) -> DataFrame:
-        same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.table.spec.key]
-        older = F.col("old._version") < F.col("new._version")
-        revisions = self._revisions(revising).alias("new")
-        return rows.alias("old").join(revisions, [*same_key, older], "left_anti")
-
-    def _revisions(self, loads: Sequence[Load]) -> DataFrame:
-        keys = self._scan(loads).where(F.col("_change") != INSERTED)
-        keys = keys.select(*self.table.spec.key, "_version")
-        return F.broadcast(keys) if _revisions_are_few(loads) else keys
-
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
         spark, spec = self.table.spark, self.table.spec
-        if not loads:
-            return no_rows(spark, spec.stored_types)
-        folders = [f"{self.table.location}/{load.folder}" for load in loads]
-        return spark.read.schema(spec.stored_schema).parquet(*folders)
+        if not self.folders:
+            return no_rows(spark, spec.stored_types if lineage else spec.types)
+        paths = [f"{self.table.location}/{folder}" for folder in self.folders]
+        return spark.read.schema(spec.stored_schema if lineage else spec.schema).parquet(*paths)
+
+    def during(self, period: Period) -> DataFrame:
+        """The rows of a dated table that lie in the period; other folders are not even listed."""
+        overlapping = self.only(lambda folder: period.overlaps(_period_of(folder)))
+        return overlapping.read().where(period.holds(self.table.spec.dated_by))
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows, with their lineage, that a later version has inserted or updated."""
+        later = self.only(lambda folder: _version_of(folder) > version)
+        return later.read(lineage=True).where(F.col("_version") > version)
+
+    def displaced_after(self, version: int) -> DataFrame:
+        """The rows of an earlier version that have since been updated or removed."""
+        earlier = self.table.snapshot(version)
+        carried_over = self.without(earlier).read(lineage=True).where(F.col("_version") <= version)
+        rewritten = earlier.without(self).read(lineage=True)
+        return rewritten.join(carried_over, list(self.table.spec.key), "left_anti")
+
+    def within(self, periods: Collection[str] | None) -> "Snapshot":
+        """The part that lies in the named periods; all of it for None."""
+        return self.only(lambda folder: periods is None or _period_of(folder) in periods)
+
+    def starting(self, periods: Collection[str]) -> "Snapshot":
+        """The part from the earliest of the named periods on; nothing if there are none."""
+        first = min(periods, default=None)
+        return self.only(lambda folder: first is not None and _period_of(folder) >= first)
+
+    def without(self, other: "Snapshot") -> "Snapshot":
+        """The part whose folders the other snapshot lacks."""
+        others = set(other.folders)
+        return self.only(lambda folder: folder not in others)
+
+    def only(self, is_wanted: Callable[[str], bool]) -> "Snapshot":
+        """The part in some of the folders."""
+        return replace(self, folders=tuple(filter(is_wanted, self.folders)))
+
+    @contextmanager
+    def by_key(self) -> Iterator[DataFrame]:
+        """The rows, with the index of each one's `_folder`, for use inside the `with` block.
+
+        Joining or grouping those of a dated table by its key needs no shuffle.
+        """
+        table = self.table
+        if table.spec.dated_by and self.folders:
+            place = table.location, self.folders
+            with buckets.opened(table.spark, table.spec, self.buckets, *place) as rows:
+                yield rows
+        else:
+            yield self.read(lineage=True).withColumn("_folder", F.lit(0))
+
+    @contextmanager
+    def matching(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The given rows with the `stored` values of their keys, for use inside the `with` block.
+
+        Only the stored columns that are then used are read.
+        """
+        spec = self.table.spec
+        if "_stored__folder" in rows.columns:
+            yield rows
+            return
+        if spec.dated_by and self.folders:
+            typed = {name: F.col(name).cast(spec.types[name]) for name in spec.key}
+            rows = rows.withColumns(typed).repartition(self.buckets, *spec.key)
+        with self.by_key() as held:
+            renamed = [f"{name} AS _stored_{name}" for name in held.columns]
+            yield rows.join(held.selectExpr(*spec.key, *renamed), list(spec.key), "left")
 
 
 class Table:
@@ -141,34 +143,42 @@ class Table:
         self, spark: SparkSession, location: str, spec: TableSpec, run_time: datetime
     ) -> None:
         self.spark = spark
-        self.location = location
+        self.location = Folder(spark, location).absolute()
         self.spec = spec
+        self.commit_folder = f"{self.location}/commits"
         self._run_time = run_time
-        self._journal = Journal(spark, f"{location}/_journal")
+        self._commits = Journal(spark, self.commit_folder)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table now, or as an earlier version; version 0 is the empty table."""
-        version = self._journal.latest() if version is None else version
+        version = self._commits.latest() if version is None else version
         if not version:
-            return Snapshot(self)
-        entry = self._journal.read(version)
-        loads = tuple(Load(**load) for load in entry["loads"])
-        return Snapshot(self, version, loads, entry["source_version"])
+            return Snapshot(self, buckets.default_buckets(self.spark))
+        entry = self._commits.read(version)
+        return Snapshot(self, **entry | {"version": version, "folders": tuple(entry["folders"])})
+
+    def built(self) -> Snapshot:
+        """The table now; raises `UnbuiltTableError` unless it was written, even if with no rows."""
+        if not (current := self.snapshot()).version:
+            raise UnbuiltTableError(f"{self.spec.name} has never been built in {self.location}")
+        return current
 
     def read(self, lineage: bool = False) -> DataFrame:
         """The current rows; none if nothing was ever written."""
         return self.snapshot().read(lineage)
 
-    def is_new(self) -> bool:
-        """Whether the table has no loads."""
-        return not self.snapshot().loads
+    def periods_of(self, rows: DataFrame, times: Column) -> set[str]:
+        """The periods of this table in which any of the rows' `times`, an array, lies."""
+        periods = rows.select(F.explode(F.transform(times, self.spec.period_of))).distinct()
+        return {period for (period,) in periods.collect()}
 
     def replace(self, rows: DataFrame, source_version: int = 0) -> int:
         """Make the rows the table's whole content, and return their number."""
-        version = self._journal.latest() + 1
-        load = self._write(self._stamped(rows, version, _FRESH_LINEAGE), version)
-        self._commit(version, [load], source_version)
-        return load.rows
+        emptied = replace(self.snapshot(), folders=(), source_version=source_version)
+        with emptied.matching(rows) as unmatched:
+            folders, count = self._write(self._effects(unmatched, emptied), emptied)
+        self._commit(emptied, folders)
+        return count
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet, and return their number."""
@@ -182,113 +192,120 @@ class Table:
         remove_if: Column | bool = False,
         values: Mapping[str, Column] | None = None,
         source_version: int | None = None,
+        periods: Collection[str] | None = None,
     ) -> int:
         """Insert, update or remove one stored row per given row, keeping creation times.
 
         Args:
             rows: At most one row per key. The expressions below see them and `stored` values.
-            update_if: Whether a row replaces the stored row of its key.
+            update_if: Whether a row replaces the stored row of its key. An equal one never does.
             remove_if: Whether the key should not be in the table; it outranks `update_if`.
             values: Columns to compute instead of taking them from `rows`.
             source_version: The version of another table that this write catches up with. It is
                 saved in the same step as the rows.
+            periods: If known, the only periods in which the keys can be stored.
 
         Returns:
             The number of keys inserted, updated or removed.
         """
         current = self.snapshot()
-        version = current.version + 1
-        if "_stored__change" not in rows.columns:
-            rows = self.match(rows)
-
-        effective = rows.withColumns({"_update": F.lit(update_if), "_remove": F.lit(remove_if)})
-        effective = effective.where(f"IF(_remove, {_IS_STORED}, _update OR NOT {_IS_STORED})")
-        load = self._write(self._stamped(effective, version, _MERGE_LINEAGE, values), version)
+        searched = current.within(periods)
+        with searched.matching(rows) as matched:
+            effects = self._effects(matched, current, update_if, remove_if, values)
+            if searched.folders:
+                effects, found = materialize_measured(
+                    effects, count=F.count("*"), folders=F.collect_set("_folder")
+                )
+
+        if not searched.folders:
+            touched = searched
+            folders, count = self._write(effects, current)
+        else:
+            touched = replace(current, folders=tuple(searched.folders[n] for n in found["folders"]))
+            unchanged = touched.read(lineage=True).join(effects, list(self.spec.key), "left_anti")
+            rewritten = effects.where("NOT _remove").select(*unchanged.columns).union(unchanged)
+            count = found["count"]
+            folders = self._write(rewritten, current)[0] if count else []
 
         source_version = current.source_version if source_version is None else source_version
-        if load.rows or source_version != current.source_version:
-            loads = [*current.loads, load]
-            self._commit(version, loads, source_version)
-            if len(loads) > MAX_LOADS or _needs_rewrite(loads):
-                self.compact()
-        return load.rows
-
-    def match(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Look up the `stored` values of each row's key: of the given columns, or of all.
-
-        `merge` does this itself unless it has been done. Only the columns that are used are read,
-        and of a large table only about the matching rows are shuffled.
-        """
-        key = list(self.spec.key)
-        current = self.snapshot()
-        if current.is_large:
-            rows = materialize(rows)
-        held = current.changes(since=0, near=rows)
-        wanted = [*(self.spec.types if columns is None else columns), "_change", "_created_at"]
-        held = held.selectExpr(*key, *[f"{name} AS _stored_{name}" for name in wanted])
-        return rows.join(held, key, "left")
+        if count or not current.version or source_version != current.source_version:
+            self._commit(replace(current.without(touched), source_version=source_version), folders)
+        return count
 
     def compact(self) -> None:
-        """Rewrite recent loads as one. A load larger than all that follow it is left alone.
-
-        A heavily revised table is rewritten whole, which makes reading it a plain scan again.
-        """
+        """Rewrite each period that many small writes have spread over several folders as one."""
         current = self.snapshot()
-        settled, recent = [], list(current.loads)
-        if not _needs_rewrite(recent):
-            while recent and recent[0].rows > _rows_in(recent[1:]):
-                settled.append(recent.pop(0))
-        if recent:
-            rows = current.changes(since=settled[-1].version if settled else 0)
-            combined = self._write(rows, recent[-1].version)
-            self._commit(current.version + 1, [*settled, combined], current.source_version)
+        pieces = Counter(map(_period_of, current.folders))
+        scattered = current.within({period for period, count in pieces.items() if count > 1})
+        if scattered.folders:
+            folders, _ = self._write(scattered.read(lineage=True), current)
+            self._commit(current.without(scattered), folders)
 
     def unused_folders(self, keep_versions: int = KEPT_VERSIONS) -> list[str]:
-        """Folders that none of the newest versions reads: replaced, compacted or never finished.
+        """Folders that none of the newest versions reads: rewritten or never finished.
 
         They are safe to expire while no job is writing and no reader lags further behind.
         """
-        newest = self._journal.latest()
+        newest = self._commits.latest()
         versions = range(newest, max(newest - keep_versions, 0), -1)
-        used = {load.folder for version in versions for load in self.snapshot(version).loads}
-        names = Folder(self.spark, self.location).names()
-        return [
-            f"{self.location}/{name}"
-            for name in names
-            if name.startswith("load-") and name not in used
-        ]
-
-    def _stamped(
+        used = {folder for version in versions for folder in self.snapshot(version).folders}
+        loads = [name for name in Folder(self.spark, self.location).names() if name != "commits"]
+        present = [folder for load in loads for folder in self._folders_in(load) or [load]]
+        return [f"{self.location}/{folder}" for folder in present if folder not in used]
+
+    def _effects(
         self,
-        rows: DataFrame,
-        version: int,
-        lineage: Mapping[str, str],
+        matched: DataFrame,
+        current: Snapshot,
+        update_if: Column | bool = True,
+        remove_if: Column | bool = False,
         values: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        stamps = {
-            "_source": F.lit(self.spec.source),
-            "_created_at": F.lit(self._run_time),
-            "_updated_at": F.lit(self._run_time),
-            "_version": F.lit(version),
-        }
-        columns = [
-            f"CAST({lineage.get(name, name)} AS {kind}) AS {name}"
-            for name, kind in self.spec.stored_types.items()
-        ]
-        return rows.withColumns({**stamps, **(values or {})}).selectExpr(*columns)
-
-    def _write(self, rows: DataFrame, version: int) -> Load:
-        folder = f"load-{version:010d}-{uuid.uuid4().hex[:12]}"
-        revised = F.when(F.col("_change") != INSERTED, row_bytes(self.spec.key))
-        written = Observation()
-        measured = rows.observe(written, F.count("*").alias("rows"), F.sum(revised).alias("bytes"))
-        measured.write.parquet(f"{self.location}/{folder}")
-        if self.spec.check_key:
-            load = self.spark.read.schema(rows.schema).parquet(f"{self.location}/{folder}")
-            count_unique(load, self.spec.key, self.spec.name)
-        counts = written.get
-        return Load(folder, version, counts["rows"], counts["bytes"] or 0)
-
-    def _commit(self, version: int, loads: Sequence[Load], source_version: int) -> None:
-        listed = [asdict(load) for load in loads if load.rows]
-        self._journal.write(version, {"loads": listed, "source_version": source_version})
+        """The rows that change the table, as they will be stored, with `_remove` and `_folder`."""
+        is_stored, values = stored("_folder").isNotNull(), dict(values or {})
+        created_at = values.pop("_created_at", F.lit(self._run_time))
+        stamped = matched.withColumns(
+            {
+                "_update": F.lit(update_if) | ~is_stored,
+                "_remove": F.lit(remove_if).eqNullSafe(True),
+                "_source": F.lit(self.spec.source),
+                "_created_at": F.coalesce(stored("_created_at"), created_at),
+                "_updated_at": F.lit(self._run_time),
+                "_version": F.lit(current.version + 1),
+                "_change": F.when(is_stored, UPDATED).otherwise(INSERTED),
+                **values,
+            }
+        )
+        typed = {name: f"CAST({name} AS {kind})" for name, kind in self.spec.stored_types.items()}
+        content = "".join(f", {typed[name]}, isnull({name})" for name in self.spec.value_columns)
+        typed |= {"_digest": f"xxhash64(0{content})", "_folder": "_stored__folder"}
+        is_new_content = f"(_stored__digest IS NULL OR _stored__digest <> {typed['_digest']})"
+        return stamped.where(
+            f"IF(_remove, _stored__folder IS NOT NULL, _update AND {is_new_content})"
+        ).selectExpr(*[f"{value} AS {name}" for name, value in typed.items()], "_remove")
+
+    def _write(self, rows: DataFrame, current: Snapshot) -> tuple[list[str], int]:
+        """Write the rows for the next version; returns their folders and their number."""
+        spec, load = self.spec, f"load-{current.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows, location = rows.selectExpr(*spec.stored_types), f"{self.location}/{load}"
+        checked = partial(count_unique, key=spec.key, table_name=spec.name)
+        if spec.dated_by:
+            with buckets.written(rows, spec, current.buckets, location) as written:
+                count = checked(written) if spec.check_key else written.count()
+        else:
+            observed = Observation()
+            rows.observe(observed, F.count("*").alias("rows")).write.parquet(location)
+            count = observed.get["rows"]
+            if spec.check_key:
+                checked(self.spark.read.schema(rows.schema).parquet(location))
+        return self._folders_in(load) if count else [], count
+
+    def _folders_in(self, load: str) -> list[str]:
+        if not self.spec.dated_by:
+            return [load]
+        names = Folder(self.spark, f"{self.location}/{load}").names()
+        return [f"{load}/{name}" for name in names if name.startswith("period=")]
+
+    def _commit(self, kept: Snapshot, added: list[str]) -> None:
+        entry = {"buckets": kept.buckets, "source_version": kept.source_version}
+        self._commits.write(kept.version + 1, entry | {"folders": [*kept.folders, *added]})

@@ -13,11 +13,14 @@ def crime_counts() -> list[Column]:
     return [F.count("*").alias("crime_count"), F.count_if("is_shooting").alias("shooting_count")]
 
 
+def hour_of_week() -> dict[str, Column]:
+    """A call's `hour` and its `day_of_week`, which unlike in the facts runs from 1 for Sunday."""
+    return {"hour": F.hour("call_datetime"), "day_of_week": F.dayofweek("call_datetime")}
+
+
 def calls_by_hour_day(calls: DataFrame) -> DataFrame:
-    """Calls per hour of the week. Unlike in the facts, `day_of_week` runs from 1 for Sunday."""
-    hour = F.hour("call_datetime").alias("hour")
-    day_of_week = F.dayofweek("call_datetime").alias("day_of_week")
-    return count_by(calls, hour, day_of_week, name="call_count")
+    """Calls per hour of the week."""
+    return count_by(calls.withColumns(hour_of_week()), *hour_of_week(), name="call_count")
 
 
 def calls_by_area(call_facts: DataFrame, calls_per_row: Column | int = 1) -> DataFrame:
@@ -26,11 +29,15 @@ def calls_by_area(call_facts: DataFrame, calls_per_row: Column | int = 1) -> Dat
     return call_facts.groupBy("neighborhood_name").agg(calls).dropna()
 
 
-def crime_trend_monthly(crimes: DataFrame) -> DataFrame:
-    """Crimes and shootings per police neighborhood, category and month."""
+def crime_trend_monthly(crimes: DataFrame, counts: list[Column] | None = None) -> DataFrame:
+    """Crimes and shootings per police neighborhood, category and month.
+
+    `counts` replaces `crime_counts` where a row stands for several crimes.
+    """
     year = F.year("report_date_time").alias("year")
     month = F.month("report_date_time").alias("month")
-    return crimes.groupBy("neighborhood", "offense_category", year, month).agg(*crime_counts())
+    grouped = crimes.groupBy("neighborhood", "offense_category", year, month)
+    return grouped.agg(*(counts or crime_counts()))
 
 
 def crime_by_category_month(trend: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.feeds import CENSUS_OPTIONAL_CELLS, Feed
+from sirenlake.feeds import Feed
 from sirenlake.functions.geo import COORDINATE_LIMITS
 from sirenlake.functions.numbers import head_count, number
 from sirenlake.functions.text import is_missing, trimmed
@@ -71,12 +71,11 @@ def batch_quality(records: DataFrame, batch: Sequence[str]) -> DataFrame:
     range only warn. `records` need `record_key`, `delivery_id`, `status` and both coordinates.
     """
     keyed = F.col("status").isin(OK, UNREADABLE_TIME)
-    warnings = sum(_out_of_range(axis).cast("int") for axis in COORDINATE_LIMITS)
     per_key = records.groupBy(*batch, F.when(keyed, F.col("record_key")).alias("key")).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("status") == CORRUPT).alias("corrupt"),
         F.min_by(F.col("status") == OK, "delivery_id").alias("passes"),
-        F.min_by(warnings, "delivery_id").alias("warnings"),
+        F.min_by(range_warnings(), "delivery_id").alias("warnings"),
     )
     return per_key.groupBy(*batch).agg(
         F.expr("sum(rows) AS total"),
@@ -89,6 +88,11 @@ def batch_quality(records: DataFrame, batch: Sequence[str]) -> DataFrame:
     )
 
 
+def range_warnings() -> Column:
+    """How many of a record's two coordinates are numbers outside their range."""
+    return sum(_out_of_range(axis).cast("int") for axis in COORDINATE_LIMITS)
+
+
 def _out_of_range(axis: str) -> Column:
     text = F.col(axis)
     beyond = F.abs(number(text)) > COORDINATE_LIMITS[axis]
@@ -112,5 +116,4 @@ def check_census(census_rows: DataFrame) -> DataFrame:
 def population(census_rows: DataFrame) -> DataFrame:
     """The first record of each area and year that has a name and at least one resident."""
     valid = check_census(census_rows).where(F.col("reason").isNull())
-    first = first_per_key(valid, CENSUS_KEY, ["row_id"])
-    return first.select(*CENSUS_KEY, "row_id", "total_population", *CENSUS_OPTIONAL_CELLS)
+    return first_per_key(valid, CENSUS_KEY, ["row_id"]).drop("reason")

@@ -23,8 +23,8 @@ AREA_FIGURES = (
     "total_housing_units",
 )
 
-_LOCATION_DETAILS = ("reporting_area", "latitude", "longitude")
-_OFFENSE_DETAILS = (
+LOCATION_DETAILS = ("reporting_area", "latitude", "longitude")
+OFFENSE_DETAILS = (
     "offense_sub_category",
     "nibrs_crime_against_category",
     "nibrs_group",
@@ -47,34 +47,19 @@ def _earliest(columns: Sequence[str | Column]) -> Column:
     return F.min_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("earliest")
 
 
-def location_summary(crimes: DataFrame) -> DataFrame:
-    """Each location's key and earliest crime, with its `crime_count` and `shooting_count`.
+def crime_summary(crimes: DataFrame, by: Sequence[str], details: Sequence[str]) -> DataFrame:
+    """Each group's `crime_count` and `shooting_count`, with the details of its earliest crime.
 
-    It is small and can stand in for the crimes both in `locations` and in totals per place.
+    It is small, and can stand in for the crimes in `locations`, in `offenses` and in totals.
     """
-    return (
-        crimes.groupBy(*LOCATION_PARTS)
-        .agg(
-            _earliest([*_LOCATION_DETAILS, *ARRIVAL_ORDER]),
-            F.count("*").alias("crime_count"),
-            F.count_if("is_shooting").alias("shooting_count"),
-        )
-        .select(location_id(), *LOCATION_PARTS, "earliest.*", "crime_count", "shooting_count")
-    )
-
-
-def offense_summary(crimes: DataFrame) -> DataFrame:
-    """Each offense type's key, earliest crime and `crime_count`; it can stand in for the crimes."""
-    return (
-        crimes.groupBy(*OFFENSE_PARTS)
-        .agg(_earliest([*_OFFENSE_DETAILS, *ARRIVAL_ORDER]), F.count("*").alias("crime_count"))
-        .select(offense_dim_id(), *OFFENSE_PARTS, "earliest.*", "crime_count")
-    )
+    counts = F.count("*").alias("crime_count"), F.count_if("is_shooting").alias("shooting_count")
+    grouped = crimes.groupBy(*by).agg(_earliest([*details, *ARRIVAL_ORDER]), *counts)
+    return grouped.select(*by, "earliest.*", "crime_count", "shooting_count")
 
 
 def locations(crimes: DataFrame) -> DataFrame:
     """One row per precinct, sector, beat and neighborhood, described by its earliest crime."""
-    earliest = _earliest([*LOCATION_PARTS, *_LOCATION_DETAILS])
+    earliest = _earliest([*LOCATION_PARTS, *LOCATION_DETAILS])
     return crimes.groupBy(location_id()).agg(earliest).select("location_id", "earliest.*")
 
 
@@ -87,7 +72,7 @@ def offenses(crimes: DataFrame) -> DataFrame:
     }
     return (
         crimes.groupBy(offense_dim_id())
-        .agg(_earliest([*OFFENSE_PARTS, *_OFFENSE_DETAILS]))
+        .agg(_earliest([*OFFENSE_PARTS, *OFFENSE_DETAILS]))
         .select("offense_dim_id", "earliest.*")
         .withColumnsRenamed(shorter_names)
     )

@@ -11,8 +11,8 @@ from sirenlake.operators.running import Order, running_total
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position` from 1.
 
-    Spark applies such a limit, up to 1,000, before the shuffle too, so a huge group sends at most
-    `count` rows from each task.
+    Spark applies such a limit before the shuffle too, so a huge group sends at most `count` rows
+    from each task.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)

@@ -1,13 +1,17 @@
 """Taking over the call facts of an earlier system: merging in new calls and repairing old ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import CALLS
 from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
+from sirenlake.lake.table import UPDATED
+from sirenlake.operators.materialize import materialize
 from sirenlake.plans import loads
-from sirenlake.plans.incremental import resume_facts
+from sirenlake.plans.incremental import load_past_mark
 from sirenlake.plans.views import DerivedTables, start_job
 from sirenlake.session import run_together
 
@@ -31,9 +35,15 @@ def fact_calls_merge(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     lake, tables = start_job(spark, data_dir, lake)
     lake.marks.adopt(tables.inputs.read("load_marks"))
     before = _adopt(lake, tables)
-    resume_facts(lake, tables, CALLS)
+    is_new = F.col("ingested_at") > lake.marks.get("gold", CALLS).mark_at
+    changes = materialize(tables.silver_calls.where(is_new))
+    step = partial(loads.load_call_facts, lake, dim_neighborhood=tables.dim_neighborhood)
+    load_past_mark(lake, "gold", CALLS, changes, step)
+
+    offered = changes.select("event_id", F.lit(UPDATED).alias("action"))
+    written = F.when(F.col("_version") > before, F.col("_change"))
     merged = lake.table(catalog.FACT_CALLS).read(lineage=True)
-    return merged.select(
+    return merged.join(offered, "event_id", "left").select(
         "event_id",
         "call_datetime",
         "event_type",
@@ -42,7 +52,7 @@ def fact_calls_merge(spark: SparkSession, data_dir: str, lake: Lake | None = Non
         "longitude",
         "neighborhood_name",
         F.col("_created_at").alias("created_at"),
-        F.when(F.col("_version") > before, F.col("_change")).otherwise("kept").alias("action"),
+        F.coalesce(written, "action", F.lit("kept")).alias("action"),
     )
 
 

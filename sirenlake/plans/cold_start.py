@@ -15,19 +15,22 @@ from sirenlake.session import run_together
 from sirenlake.sources.inputs import Inputs
 
 
-def build(lake: Lake, inputs: Inputs) -> None:
+def build(lake: Lake, inputs: Inputs, census_rows: DataFrame | None = None) -> None:
     """Load everything in dependency order; on an existing lake, load only what is new.
 
     Areas need the census and the crime locations, calls need the areas, and the rates need all.
+    `census_rows` takes the place of the input table of that name.
     """
+    if census_rows is None:
+        census_rows = inputs.read("census_rows")
 
     def through_silver(feed: Feed) -> None:
-        refresh.land_new(lake, feed, inputs.read(feed.input_table))
+        refresh.land_new(lake, feed, inputs)
         refresh.refresh_silver(lake, feed)
 
     run_together(
         lake.spark,
-        partial(population.load_census_rows, lake, inputs.read("census_rows")),
+        partial(population.load_census_rows, lake, census_rows),
         *[partial(through_silver, feed) for feed in FEEDS],
     )
     refresh.refresh_crime_facts(lake, inputs)
@@ -37,10 +40,16 @@ def build(lake: Lake, inputs: Inputs) -> None:
 
 
 def verified_row_counts(lake: Lake) -> DataFrame:
-    """The rows in each main table; raises `DuplicateKeyError` if a table repeats a key."""
+    """The rows in each main table; raises `DuplicateKeyError` if a table repeats a key.
+
+    Tables that check their key on every write are only counted.
+    """
 
     def verified(spec: TableSpec) -> tuple[str, str, int]:
-        return spec.name, spec.layer, count_unique(lake.read(spec), spec.key, spec.name)
+        if spec.check_key:
+            return spec.name, spec.layer, lake.read(spec).count()
+        with lake.table(spec).snapshot().by_key() as rows:
+            return spec.name, spec.layer, count_unique(rows, spec.key, spec.name)
 
     counts = run_together(lake.spark, *[partial(verified, spec) for spec in catalog.MAIN_TABLES])
     return literal_rows(lake.spark, counts, "table_name string, layer string, row_count bigint")

@@ -29,6 +29,7 @@ CRIME_VERSIONS = TableSpec(
     source=CRIME.input_table,
     key=("delivery_id",),
     schema=f"offense_id string, ingested_at timestamp, {_CONTENT_COLUMNS}",
+    dated_by="ingested_at",
 )
 
 CORRECTED_CRIME = TableSpec(
@@ -38,6 +39,7 @@ CORRECTED_CRIME = TableSpec(
     key=("offense_id",),
     schema=f"""offense_id string, {_CONTENT_COLUMNS}, created_at timestamp, updated_at timestamp,
         deliveries bigint""",
+    dated_by="report_date_time",
 )
 
 _CONTENT = [name for name in CORRECTED_CRIME.value_columns if name in CRIME_VERSIONS.types]
@@ -58,7 +60,7 @@ def apply_corrections(lake: Lake, deliveries: DataFrame) -> None:
     if known.version == applied:
         return
     per_offense = (
-        known.changes(since=applied)
+        known.written_after(applied)
         .groupBy("offense_id")
         .agg(
             F.max_by(F.struct(*_CONTENT), F.struct(*bronze.ARRIVAL_ORDER)).alias("latest"),

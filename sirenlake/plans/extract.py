@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import FEEDS, Feed
@@ -12,6 +12,7 @@ from sirenlake.functions.times import from_micros, lenient_time
 from sirenlake.lake.marks import Mark
 from sirenlake.lake.store import Lake
 from sirenlake.operators.frames import literal_rows
+from sirenlake.operators.materialize import materialize_measured
 from sirenlake.session import run_together
 from sirenlake.sources.inputs import Inputs
 from sirenlake.sources.topics import FolderTopics, Topics, encode
@@ -47,15 +48,16 @@ def publish_new(lake: Lake, feed: Feed, source: DataFrame, topics: Topics) -> Pu
     lake.marks.create("bronze", feed)
     old = lake.marks.get("bronze", feed)
     record_time = lenient_time(F.col(feed.time_field))
-    fresh = source.where(record_time > old.mark_at)
-    if fresh.isEmpty():
+    fresh, found = materialize_measured(
+        source.where(record_time > old.mark_at),
+        count=F.count("*"),
+        latest=F.unix_micros(F.max(record_time)),
+    )
+    if not found["count"]:
         return Publication(feed.name, feed.topic, old.mark_at, old.mark_at, 0, old.status)
+    topics.publish(feed.topic, encode(fresh, feed), lake.run_time)
 
-    sent = Observation()
-    measures = F.count("*").alias("rows"), F.unix_micros(F.max(record_time)).alias("latest")
-    topics.publish(feed.topic, encode(fresh.observe(sent, *measures), feed))
-
-    new = Mark(from_micros(sent.get["latest"]).replace(microsecond=0), sent.get["rows"], "complete")
+    new = Mark(from_micros(found["latest"]).replace(microsecond=0), found["count"], "complete")
     lake.marks.save("bronze", feed, new)
     return Publication(feed.name, feed.topic, old.mark_at, new.mark_at, new.rows_loaded, new.status)
 

@@ -13,7 +13,7 @@ from sirenlake.feeds import CALLS, CRIME, FEEDS, Feed
 from sirenlake.lake.marks import Mark
 from sirenlake.lake.store import Lake
 from sirenlake.lake.table import Table
-from sirenlake.operators.frames import literal_rows
+from sirenlake.operators.frames import literal_rows, stack
 from sirenlake.operators.materialize import materialize
 from sirenlake.plans import loads
 from sirenlake.plans.loads import Progress
@@ -54,17 +54,17 @@ def load_past_mark(lake: Lake, layer: str, feed: Feed, source: DataFrame, step:
 def load_changes(lake: Lake, layer: str, feed: Feed, source: Table, step: Step) -> LoadReport:
     """Run `step` on what has been written to a stored table since the layer last read it.
 
-    A mark taken over from another system knows no table version, so its time decides.
+    Only the version read last decides, never an arrival time, so a late row cannot be missed. A
+    mark taken over from another system knows no version of this table, and all of it is read.
     """
-    mark, now = lake.marks.find(layer, feed), source.snapshot()
-    if mark is None:
-        rows = now.changes(since=0)
-    elif mark.source_version is None:
-        rows = now.changes(since=0).where(F.col("ingested_at") > mark.mark_at)
-    elif mark.source_version < now.version:
-        rows = now.changes(since=mark.source_version)
-    else:
+    mark, now = lake.marks.get(layer, feed), source.snapshot()
+    if mark.source_version == now.version:
         return _report(layer, feed, mark, Progress())
+    since = mark.source_version or 0
+    rows = now.written_after(since)
+    if since:
+        gone = now.displaced_after(since).join(rows, list(source.spec.key), "left_anti")
+        rows = stack([rows, gone.withColumn("withdrawn", F.lit(True))]).fillna(False, "withdrawn")
     return _finish(lake, layer, feed, step(rows) or Progress.of_all(rows), now.version)
 
 
@@ -109,12 +109,12 @@ def incremental_layer_run(
     reports = run_together(
         spark,
         *[partial(resume_silver, feed) for feed in FEEDS],
-        *[partial(resume_facts, lake, tables, feed) for feed in FEEDS],
+        *[partial(_resume_facts, lake, tables, feed) for feed in FEEDS],
     )
     return literal_rows(spark, reports, LOAD_REPORT_SCHEMA)
 
 
-def resume_facts(lake: Lake, tables: DerivedTables, feed: Feed) -> LoadReport:
+def _resume_facts(lake: Lake, tables: DerivedTables, feed: Feed) -> LoadReport:
     """Upsert the facts of the feed's silver rows that arrived after its gold mark."""
     writers = {
         CALLS: lambda calls: loads.load_call_facts(lake, calls, tables.dim_neighborhood),

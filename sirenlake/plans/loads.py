@@ -13,7 +13,7 @@ from sirenlake.functions.numbers import is_finite
 from sirenlake.functions.times import from_micros
 from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
-from sirenlake.lake.table import is_removal, stored
+from sirenlake.lake.table import MATCH_COLUMNS, stored
 from sirenlake.layers import bronze, dimensions, facts, silver
 from sirenlake.operators.materialize import materialize, materialize_measured
 from sirenlake.session import run_together
@@ -54,16 +54,15 @@ class Progress:
         return cls.from_measures(rows.agg(*named).first().asDict())
 
 
-def arrived_before_stored() -> Column:
-    """For a merge: whether a row arrived before the one that is stored under its key."""
-    held = [stored(name).alias(name) for name in bronze.ARRIVAL_ORDER]
-    return F.struct(*bronze.ARRIVAL_ORDER) < F.struct(*held)
+def is_removal(rows: DataFrame) -> Column:
+    """Whether a row stands for a key that has been `withdrawn` from the layer below."""
+    return F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
 
 
-def arrived_after_stored() -> Column:
-    """For a merge: whether a row arrived after the one that is stored under its key."""
+def _arrived_before_stored() -> Column:
+    """For a merge: whether a row arrived before the one that is stored under its key."""
     held = [stored(name).alias(name) for name in bronze.ARRIVAL_ORDER]
-    return F.struct(*bronze.ARRIVAL_ORDER) > F.struct(*held)
+    return F.struct(*bronze.ARRIVAL_ORDER) < F.struct(*held)
 
 
 def land(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> int:
@@ -77,15 +76,17 @@ def land(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> int:
     from_messages = "payload" in firsts.columns
     origin = {"_source": F.lit(feed.topic)} if from_messages else {"payload": F.lit(None)}
 
-    if not table.is_new():
-        firsts = materialize(table.match(firsts, [*bronze.ARRIVAL_ORDER, "last_seen_at"]))
+    if (current := table.snapshot()).folders:
+        needed = map(stored, (*bronze.ARRIVAL_ORDER, "last_seen_at", *MATCH_COLUMNS))
+        with current.matching(firsts) as matched:
+            firsts = materialize(matched.select(*firsts.columns, *needed))
         seen_at = F.greatest("last_seen_at", stored("last_seen_at")).alias("seen_at")
         again = firsts.where(F.col("last_seen_at") != stored("last_seen_at"))
         lake.table(catalog.SIGHTINGS[feed]).merge(
             again.select(feed.key, seen_at), update_if=F.col("seen_at") > stored("seen_at")
         )
 
-    landed = table.merge(firsts, update_if=arrived_before_stored(), values=origin)
+    landed = table.merge(firsts, update_if=_arrived_before_stored(), values=origin)
     logger.info("%s: landed %d records", table.spec.name, landed)
     return landed
 

@@ -18,7 +18,8 @@ from sirenlake.sources.inputs import Inputs
 
 logger = logging.getLogger(__name__)
 
-_MAX_LOGGED_FILES = 100
+# What bronze keeps only of records that came from a file.
+FILE_COLUMNS = ("file_name", "cells")
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,9 @@ def _logged(table_name: str, read: int, loaded: int) -> Tally:
 def land_population(lake: Lake, census_rows: DataFrame) -> Tally:
     """Insert the census records whose area and year are not in bronze yet."""
     table = lake.table(catalog.BRONZE_POPULATION)
-    counts = run_together(
-        lake.spark, census_rows.count, lambda: table.insert_new(bronze.population(census_rows))
-    )
+    absent = {name: F.lit(None) for name in FILE_COLUMNS if name not in census_rows.columns}
+    landing = bronze.population(census_rows).withColumns(absent)
+    counts = run_together(lake.spark, census_rows.count, lambda: table.insert_new(landing))
     return _logged(table.spec.name, *counts)
 
 
@@ -76,13 +77,15 @@ def load_census_rows(lake: Lake, census_rows: DataFrame) -> Tally:
 def load_census_files(lake: Lake, files: DataFrame) -> Tally:
     """Load the first valid file of every year that is not loaded yet, and mark the year complete.
 
-    A refused file is logged and does not hold up the others.
+    The verdict on every file is stored in `CENSUS_VERDICTS`. A refused one holds up no other.
     """
-    years = lake.table(catalog.CENSUS_LOADS)
-    offered = materialize(census_csv.validate(files.join(years.read(), "acs_year", "left_anti")))
+    offered = materialize(census_csv.validate(files))
+    year = F.coalesce(F.col("acs_year").cast("string"), F.lit("unstated"))
+    lake.table(catalog.CENSUS_VERDICTS).merge(offered.withColumn("year", year))
     _log_problems(offered)
 
-    valid = offered.where(F.col("status") == "ok").drop("csv_text")
+    years = lake.table(catalog.CENSUS_LOADS)
+    valid = offered.where(F.col("status") == "ok").join(years.read(), "acs_year", "left_anti")
     chosen, measured = materialize_measured(
         first_per_key(valid, ["acs_year"], ["uploaded_at", "file_name"]), files=F.count("*")
     )
@@ -94,26 +97,61 @@ def load_census_files(lake: Lake, files: DataFrame) -> Tally:
 
 
 def _log_problems(validated: DataFrame) -> None:
-    problems = validated.where("status <> 'ok' OR missing_expected <> ''").orderBy("file_name")
-    for file in problems.select("file_name", "status", "missing_expected").take(_MAX_LOGGED_FILES):
-        if file.status == "ok":
-            logger.warning("%s lacks optional columns: %s", file.file_name, file.missing_expected)
-        else:
-            logger.warning("%s is refused: %s", file.file_name, file.status)
+    """Warn once for each kind of problem, of which there are few however many files have them."""
+    problem = F.expr(
+        "IF(status = 'ok', 'lacks optional columns: ' || nullif(missing_expected, ''),"
+        " 'is refused: ' || status)"
+    )
+    kinds = validated.groupBy(problem).agg(F.min("file_name"), F.count("*"))
+    for kind, example, files in kinds.toDF("kind", "example", "files").dropna().collect():
+        logger.warning("%s %s (%d such files in census_verdicts)", example, kind, files)
+
+
+def _offered_files(
+    spark: SparkSession, data_dir: str, csv_path: str | None, acs_year: int | None
+) -> DataFrame:
+    if not csv_path:
+        if acs_year is not None:
+            raise ValueError("A census year can only be stated for the file in csv_path")
+        return Inputs(spark, data_dir).read("census_files")
+    if acs_year is None:
+        return census_csv.read_census_folder(spark, csv_path)
+    return census_csv.read_census_file(spark, csv_path, acs_year)
+
+
+def census_file_landing(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    csv_path: str | None = None,
+    acs_year: int | None = None,
+) -> DataFrame:
+    """Load census sheets as `population_load_job` does, and list every cell that bronze keeps.
+
+    Columns that the library does not know are among them, so a new figure is not lost before
+    anyone has a use for it.
+    """
+    lake = lake or Lake.scratch(spark)
+    load_census_files(lake, _offered_files(spark, data_dir, csv_path, acs_year))
+    return lake.read(catalog.BRONZE_POPULATION).select(
+        *bronze.CENSUS_KEY, F.inline("cells"), "total_population", "file_name"
+    )
 
 
 def population_load_job(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    csv_path: str | None = None,
+    acs_year: int | None = None,
 ) -> DataFrame:
-    """Load the yearly census sheets: the CSV files in `csv_dir`, or else the table `census_files`.
+    """Load yearly census sheets, from `csv_path` or else from the table `census_files`.
 
-    Returns the demographics dimension, with the file that each area's figures came from.
+    The path is one file if `acs_year` states its year, and otherwise a folder of files with the
+    year in their names. Returns the demographics dimension, with the file of each area's figures.
     """
     lake = lake or Lake.scratch(spark)
-    if csv_dir:
-        load_census_files(lake, census_csv.read_census_folder(spark, csv_dir))
-    else:
-        load_census_files(lake, Inputs(spark, data_dir).read("census_files"))
+    load_census_files(lake, _offered_files(spark, data_dir, csv_path, acs_year))
     areas = lake.read(catalog.DIM_DEMOGRAPHICS)
     return areas.join(lake.read(catalog.CENSUS_LOADS), "acs_year", "left").select(
         *areas.columns, "file_name"

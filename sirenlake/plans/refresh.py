@@ -3,15 +3,15 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import CALLS, CRIME, Feed
-from sirenlake.functions.times import from_micros
+from sirenlake.functions.times import Period
 from sirenlake.lake import catalog
 from sirenlake.lake.counts import refresh_counts
-from sirenlake.lake.marks import Mark
 from sirenlake.lake.store import Lake
 from sirenlake.layers import aggregates, bronze, dimensions
 from sirenlake.operators.frames import stack
@@ -21,22 +21,17 @@ from sirenlake.plans.views import start_job
 from sirenlake.session import run_together
 from sirenlake.settings import DEFAULT_CUTOFFS
 from sirenlake.sources.inputs import Inputs
+from sirenlake.streaming.runner import start_query
 
 
-def land_new(lake: Lake, feed: Feed, deliveries: DataFrame) -> None:
-    """Land the deliveries received since the last landing.
+def land_new(lake: Lake, feed: Feed, inputs: Inputs) -> None:
+    """Land the feed's input files that no earlier run has landed, however old their rows are."""
+    deliveries = bronze.usable(inputs.stream(feed.input_table), feed)
 
-    The batch at the mark is read again in case it was incomplete; landing it twice is harmless.
-    """
-    if mark := lake.marks.find("landing", feed):
-        deliveries = deliveries.where(F.col("received_at") >= mark.mark_at)
-    landed, (latest,) = run_together(
-        lake.spark,
-        lambda: loads.land(lake, feed, bronze.usable(deliveries, feed)),
-        deliveries.agg(F.unix_micros(F.max("received_at"))).first,
-    )
-    if latest is not None:
-        lake.marks.save("landing", feed, Mark(from_micros(latest), landed, "complete"))
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        loads.land(lake, feed, batch)
+
+    start_query(lake, catalog.BRONZE[feed].name, deliveries, process).awaitTermination()
 
 
 def refresh_silver(lake: Lake, feed: Feed) -> LoadReport:
@@ -59,12 +54,17 @@ def refresh_crime_facts(lake: Lake, inputs: Inputs) -> LoadReport:
     """Turn newly cleaned crimes into dimensions and facts, then update areas and monthly counts."""
     step = partial(loads.load_crime_star, lake)
     report = load_changes(lake, "gold", CRIME, lake.table(catalog.SILVER[CRIME]), step)
-    run_together(lake.spark, partial(_refresh_areas, lake, inputs), partial(_refresh_trends, lake))
+    run_together(lake.spark, partial(refresh_areas, lake, inputs), partial(_refresh_trends, lake))
     return report
 
 
-def _refresh_areas(lake: Lake, inputs: Inputs) -> None:
-    lake.table(catalog.AREA_BRIDGE).replace(inputs.read("area_bridge").distinct())
+def refresh_areas(lake: Lake, inputs: Inputs) -> None:
+    """Store the bridge as it is now, and upsert the areas with their figures and centroids."""
+    bridge = lake.table(catalog.AREA_BRIDGE)
+    pairs = inputs.read("area_bridge").distinct().withColumn("listed", F.lit(True))
+    bridge.merge(
+        pairs.join(bridge.read(), list(bridge.spec.key), "full"), remove_if=F.isnull("listed")
+    )
     areas = dimensions.neighborhoods(
         lake.read(catalog.DIM_DEMOGRAPHICS),
         lake.read(catalog.DIM_LOCATION),
@@ -77,8 +77,8 @@ def _refresh_areas(lake: Lake, inputs: Inputs) -> None:
 def _refresh_trends(lake: Lake) -> None:
     trend = lake.table(catalog.CRIME_TREND_MONTHLY)
     refresh_counts(trend, lake.table(catalog.FACT_CRIME), aggregates.crime_trend_monthly)
-    by_category = aggregates.crime_by_category_month(trend.read())
-    lake.table(catalog.CRIME_BY_CATEGORY_MONTH).replace(by_category)
+    by_category = lake.table(catalog.CRIME_BY_CATEGORY_MONTH)
+    refresh_counts(by_category, trend, aggregates.crime_by_category_month)
 
 
 def refresh_area_rates(lake: Lake) -> None:
@@ -123,9 +123,9 @@ def refresh_crime(lake: Lake, inputs: Inputs) -> list[LoadReport]:
 
 
 def _stages(deliveries: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
-    """Number the runs from 1, each with the deliveries that it can see."""
-    earlier = [deliveries.where(F.col("received_at") < cutoff) for cutoff in sorted(cutoffs)]
-    return enumerate([*earlier, deliveries], start=1)
+    """Number the runs from 1, each with the deliveries that have arrived since the run before."""
+    periods = [Period(*ends) for ends in pairwise([None, *sorted(cutoffs), None])]
+    return enumerate([deliveries.where(period.holds("ingested_at")) for period in periods], start=1)
 
 
 def calls_refresh_job(
@@ -143,8 +143,8 @@ def calls_refresh_job(
     lake.table(catalog.DIM_NEIGHBORHOOD).merge(tables.dim_neighborhood)
 
     results = []
-    for run, deliveries in _stages(tables.inputs.read(CALLS.input_table), cutoffs):
-        land_new(lake, CALLS, deliveries)
+    for run, deliveries in _stages(tables.usable(CALLS), cutoffs):
+        loads.land(lake, CALLS, deliveries)
         refresh_calls(lake)
         placed = lake.read(catalog.FACT_CALLS).where(F.isnotnull("neighborhood_name"))
         with_area = aggregates.calls_by_hour_day(placed).withColumnRenamed(
@@ -175,8 +175,8 @@ def crime_refresh_job(
     )
 
     profiles = []
-    for run, deliveries in _stages(tables.inputs.read(CRIME.input_table), cutoffs):
-        land_new(lake, CRIME, deliveries)
+    for run, deliveries in _stages(tables.usable(CRIME), cutoffs):
+        loads.land(lake, CRIME, deliveries)
         refresh_crime(lake, tables.inputs)
         profiles.append(lake.read(catalog.SAFETY_PROFILE).withColumn("run", F.lit(run)))
     return stack(profiles).select(

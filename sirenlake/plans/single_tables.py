@@ -47,7 +47,7 @@ def bronze_population(spark: SparkSession, data_dir: str, lake: Lake | None = No
     """Land each census area once per year, if it has a name and residents."""
     lake, tables = start_job(spark, data_dir, lake)
     population.land_population(lake, tables.inputs.read("census_rows"))
-    return lake.read(catalog.BRONZE_POPULATION)
+    return lake.read(catalog.BRONZE_POPULATION).drop(*population.FILE_COLUMNS)
 
 
 def silver_calls(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -2,21 +2,30 @@
 
 A query takes a folder that holds either a built lake or the raw input tables. From raw input, the
 tables are declared as one plan, so Spark reads and cleans only the columns that the query uses.
+A query that needs a feed both for its own counts and for the areas asks for `crime_counts` or
+`call_counts` first; the areas are then derived from the same pass over the feed.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import CALLS, CRIME, Feed
+from sirenlake.functions.times import Period
 from sirenlake.lake import catalog
 from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.layers import aggregates, bronze, dimensions, facts, silver
-from sirenlake.operators.frames import count_by, stack
+from sirenlake.layers.dimensions import (
+    LOCATION_DETAILS,
+    LOCATION_PARTS,
+    OFFENSE_DETAILS,
+    OFFENSE_PARTS,
+)
+from sirenlake.operators.frames import count_by, stack, totals
 from sirenlake.operators.materialize import materialize
 from sirenlake.operators.ranking import first_per_key
 from sirenlake.session import run_together
@@ -29,15 +38,10 @@ class DerivedTables:
     """The tables as a full load of the input folder would leave them, without storing them."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        run_time: datetime = DEFAULT_RUN_TIME,
-        reused: Collection[Feed] = (),
+        self, spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
     ) -> None:
         self.inputs = Inputs(spark, data_dir)
         self._run_time = run_time
-        self._reused = reused
 
     def usable(self, feed: Feed) -> DataFrame:
         """All deliveries of the feed that can land."""
@@ -58,8 +62,46 @@ class DerivedTables:
 
     def cleaned(self, feed: Feed) -> DataFrame:
         """The feed's silver table."""
-        rows = silver.passed(self.checked(feed)).select(*catalog.SILVER[feed].types)
-        return materialize(rows) if feed in self._reused else rows
+        return silver.passed(self.checked(feed)).select(*catalog.SILVER[feed].types)
+
+    def crime_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
+        """The period's crimes and shootings, in rows that each have one `neighborhood` and one
+        value of every group. A combination of values can have several rows."""
+        crimes = _with_groups(self.silver_crime, CRIME, period, groups)
+        self.location_counts = _by_location(crimes, ["in_period", *groups], [])
+        return self.location_counts.where("in_period")
+
+    def call_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
+        """The period's `calls`, in rows that each have one value of every group."""
+        calls = _with_groups(self.silver_calls, CALLS, period, groups)
+        self._call_positions = _by_position(calls, ["in_period", *groups])
+        return self._call_positions.where("in_period")
+
+    def crimes_in(self, period: Period, *columns: str) -> DataFrame:
+        """Some columns, the key among them, of the period's silver crimes."""
+        return self.crime_counts(period, record=F.struct(*columns)).select("record.*")
+
+    def calls_in(self, period: Period) -> DataFrame:
+        """The period's call facts."""
+        return self.fact_calls.where(period.holds(CALLS.clean_time))
+
+    def with_whole_star(self) -> "DerivedTables":
+        """Derive all dimensions and aggregates from one pass over each feed."""
+        month = F.date_trunc("month", CRIME.clean_time)
+        crimes = self.silver_crime.withColumn(CRIME.clean_time, month)
+        by_offense = [*OFFENSE_PARTS, CRIME.clean_time]
+        self.location_counts, calls = run_together(
+            self.inputs.spark,
+            lambda: _by_location(crimes, by_offense, OFFENSE_DETAILS),
+            lambda: self.call_counts(**aggregates.hour_of_week()),
+        )
+        self.offense_counts = self.location_counts.select(dimensions.offense_dim_id(), "*")
+        self.crime_trend_monthly = aggregates.crime_trend_monthly(
+            self.location_counts, totals("crime_count", "shooting_count")
+        )
+        hours = calls.groupBy(*aggregates.hour_of_week())
+        self.calls_by_hour_day = hours.agg(F.sum("calls").alias("call_count"))
+        return self
 
     @cached_property
     def silver_calls(self) -> DataFrame:
@@ -88,12 +130,13 @@ class DerivedTables:
     @cached_property
     def location_counts(self) -> DataFrame:
         """Crimes per `location_id` and `neighborhood`; one pass serves this and the dimension."""
-        return materialize(dimensions.location_summary(self.silver_crime))
+        return _by_location(self.silver_crime, [], [])
 
     @cached_property
     def offense_counts(self) -> DataFrame:
         """Crimes per `offense_dim_id`; one pass serves this and the dimension."""
-        return materialize(dimensions.offense_summary(self.silver_crime))
+        summary = dimensions.crime_summary(self.silver_crime, OFFENSE_PARTS, OFFENSE_DETAILS)
+        return materialize(summary.select(dimensions.offense_dim_id(), "*"))
 
     @cached_property
     def neighborhood_counts(self) -> DataFrame:
@@ -149,30 +192,62 @@ class DerivedTables:
 
     @cached_property
     def calls_per_capita(self) -> DataFrame:
-        return aggregates.calls_per_capita(*self._areas_and_their_calls)
+        area_calls = self._area_calls
+        return aggregates.calls_per_capita(self.dim_neighborhood, area_calls)
 
     @cached_property
     def safety_profile(self) -> DataFrame:
-        areas, area_calls = self._areas_and_their_calls
-        return aggregates.safety_profile(areas, self._area_crimes, area_calls)
+        area_calls = self._area_calls
+        return aggregates.safety_profile(self.dim_neighborhood, self._area_crimes, area_calls)
 
     @cached_property
     def _area_crimes(self) -> DataFrame:
         return aggregates.crimes_by_area(self.location_counts, self.area_bridge)
 
     @cached_property
-    def _areas_and_their_calls(self) -> tuple[DataFrame, DataFrame]:
-        """Counting calls per position needs no areas, so it runs while those are worked out."""
+    def area_call_counts(self) -> DataFrame:
+        """`calls` by `neighborhood_name`, which may be null; an area can have several rows.
+
+        Counting calls per position needs no areas, so it runs while those are worked out.
+        """
         areas, positions = run_together(
-            self.inputs.spark,
-            lambda: self.dim_neighborhood,
-            lambda: materialize(count_by(self.silver_calls, "latitude", "longitude", name="calls")),
+            self.inputs.spark, lambda: self.dim_neighborhood, lambda: self._call_positions
         )
-        return areas, aggregates.calls_by_area(facts.with_area(positions, areas), F.col("calls"))
+        return facts.with_area(positions, areas)
+
+    @cached_property
+    def _call_positions(self) -> DataFrame:
+        return _by_position(self.silver_calls, [])
+
+    @cached_property
+    def _area_calls(self) -> DataFrame:
+        return aggregates.calls_by_area(self.area_call_counts, F.col("calls"))
+
+
+def _with_groups(
+    rows: DataFrame, feed: Feed, period: Period, groups: dict[str, Column]
+) -> DataFrame:
+    """Add the groups, which may call the incident's time `time`, and `in_period`.
+
+    Outside the period the groups are null, so those rows collapse when they are counted.
+    """
+    inside = {name: F.when(period.holds("time"), group) for name, group in groups.items()}
+    timed = rows.withColumn("time", F.col(feed.clean_time))
+    return timed.withColumns({"in_period": period.holds("time"), **inside})
+
+
+def _by_location(crimes: DataFrame, also_by: Sequence[str], details: Sequence[str]) -> DataFrame:
+    by, details = [*LOCATION_PARTS, *also_by], [*LOCATION_DETAILS, *details]
+    summary = dimensions.crime_summary(crimes, by, details)
+    return materialize(summary.select(dimensions.location_id(), "*"))
+
+
+def _by_position(calls: DataFrame, also_by: Sequence[str]) -> DataFrame:
+    return materialize(count_by(calls, "latitude", "longitude", *also_by, name="calls"))
 
 
 def _stored(spec: TableSpec) -> cached_property:
-    return cached_property(lambda tables: tables.lake.read(spec))
+    return cached_property(lambda tables: tables.lake.table(spec).built().read())
 
 
 class StoredTables:
@@ -200,11 +275,39 @@ class StoredTables:
 
     def checked(self, feed: Feed) -> DataFrame:
         """The feed's silver and quarantined records together, cleaned and with their `reason`."""
-        held = self.lake.read(catalog.QUARANTINE[feed]).withColumnRenamed("reason", "verdict")
-        cleaned = silver.check(held, feed, self.lake.run_time)
+        held = self.lake.table(catalog.QUARANTINE[feed]).built().read()
+        cleaned = silver.check(
+            held.withColumnRenamed("reason", "verdict"), feed, self.lake.run_time
+        )
         cleaned = cleaned.withColumn("reason", F.col("verdict"))
         return stack([self.lake.read(catalog.SILVER[feed]), cleaned.drop("verdict")])
 
+    def crime_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
+        """The period's crimes and shootings per `neighborhood` and group."""
+        crimes = _with_groups(self.crimes_in(period, "*"), CRIME, period, groups)
+        return crimes.groupBy("neighborhood", *groups).agg(*aggregates.crime_counts())
+
+    def call_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
+        """The period's `calls` per group."""
+        calls = _with_groups(self.calls_in(period), CALLS, period, groups)
+        return count_by(calls, *groups, name="calls")
+
+    def crimes_in(self, period: Period, *columns: str) -> DataFrame:
+        """Some columns of the period's silver crimes; other months are not read."""
+        return self.lake.table(catalog.SILVER[CRIME]).built().during(period).select(*columns)
+
+    def calls_in(self, period: Period) -> DataFrame:
+        """The period's call facts; other months are not read."""
+        return self.lake.table(catalog.FACT_CALLS).built().during(period)
+
+    def with_whole_star(self) -> "StoredTables":
+        """Nothing has to be derived here."""
+        return self
+
+    @cached_property
+    def area_call_counts(self) -> DataFrame:
+        return count_by(self.fact_calls, "neighborhood_name", name="calls")
+
     @cached_property
     def location_counts(self) -> DataFrame:
         return count_by(self.fact_crime, "location_id", "neighborhood", name="crime_count")
@@ -221,14 +324,14 @@ class StoredTables:
 Tables = DerivedTables | StoredTables
 
 
-def open_tables(spark: SparkSession, data_dir: str, reused: Collection[Feed] = ()) -> Tables:
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The stored tables if the folder is a lake, otherwise those derived from its input tables.
 
-    `reused` names the feeds that the query reads through several tables; they are cleaned once.
+    Using a table that a lake has never been given raises `UnbuiltTableError`.
     """
-    if Folder(spark, data_dir).exists("gold"):
+    if any(map(Folder(spark, data_dir).exists, ("bronze", "silver", "gold"))):
         return StoredTables(Lake(spark, data_dir))
-    return DerivedTables(spark, data_dir, reused=reused)
+    return DerivedTables(spark, data_dir)
 
 
 def start_job(spark: SparkSession, data_dir: str, lake: Lake | None) -> tuple[Lake, DerivedTables]:

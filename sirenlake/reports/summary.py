@@ -20,13 +20,15 @@ _CRIME_DETAILS = ("offense_id", "report_date_time", "offense_category", "neighbo
 _CALL_DETAILS = ("event_id", "call_datetime", "event_type", "address", "neighborhood_name")
 
 
-def _incidents(tables: Tables) -> DataFrame:
-    """Crimes and calls together, each with its `time` and what it adds to the figures."""
-    crimes = tables.silver_crime.selectExpr(
-        "report_date_time AS time", "1 AS total_crimes", "int(is_shooting) AS shootings"
+def _figures(spark: SparkSession, tables: Tables, period: Period, **groups: Column) -> DataFrame:
+    """The period's crimes, calls and shootings per group."""
+    crimes, calls = run_together(
+        spark,
+        lambda: tables.crime_counts(period, **groups),
+        lambda: tables.call_counts(period, **groups),
     )
-    calls = tables.silver_calls.selectExpr("call_datetime AS time", "1 AS total_calls")
-    return stack([crimes, calls])
+    names = dict(zip(("crime_count", "calls", "shooting_count"), _FIGURES, strict=True))
+    return stack([crimes, calls]).withColumnsRenamed(names).groupBy(*groups).agg(*totals(*_FIGURES))
 
 
 def _areas_covered(tables: Tables) -> Column:
@@ -36,7 +38,7 @@ def _areas_covered(tables: Tables) -> Column:
 def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crimes, calls and shootings for every day, month and year, and for all time."""
     tables = open_tables(spark, data_dir)
-    daily = _incidents(tables).groupBy(F.to_date("time").alias("day")).agg(*totals(*_FIGURES))
+    daily = _figures(spark, tables, Period(), day=F.to_date("time"))
     days, areas = run_together(spark, lambda: materialize(daily), lambda: _areas_covered(tables))
     labels = [
         F.struct(F.lit(kind).alias("period_kind"), F.date_format("day", pattern).alias("period"))
@@ -56,23 +58,26 @@ def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_summary(spark: SparkSession, data_dir: str, period: Period = Period()) -> DataFrame:
     """The headline figures of one chosen period, as a single row."""
     tables = open_tables(spark, data_dir)
-    figures = _incidents(tables).where(period.holds("time")).agg(*totals(*_FIGURES))
-    return figures.select("*", _areas_covered(tables))
+    return _figures(spark, tables, period).select("*", _areas_covered(tables))
 
 
 def period_records(
     spark: SparkSession, data_dir: str, period: Period = Period(), count: int = RECENT_RECORDS
 ) -> DataFrame:
-    """The newest crimes and the newest calls of one chosen period, in a common shape."""
+    """The newest crimes and the newest calls of one chosen period, in a common shape.
+
+    Only crimes have `is_shooting`, and only calls an `address`.
+    """
     tables = open_tables(spark, data_dir)
-    shared = ("record_key", "time", "kind", "area")
-    feeds = {
-        "crime": tables.fact_crime[_CRIME_DETAILS],
-        "calls": tables.fact_calls["event_id", "call_datetime", "event_type", "neighborhood_name"],
-    }
+    shared = ("record_key", "time", "kind", "area", "is_shooting", "address")
+    crimes = tables.crimes_in(period, *_CRIME_DETAILS, "is_shooting")
+    calls = tables.calls_in(period).selectExpr(
+        "event_id", "call_datetime", "event_type", "neighborhood_name", "NULL", "address"
+    )
+    feeds = {"crime": crimes.selectExpr("*", "NULL"), "calls": calls}
     newest_first = [F.desc("time"), F.desc("record_key")]
     return stack(
-        top(records.toDF(*shared).where(period.holds("time")), newest_first, count).select(
+        top(records.toDF(*shared), newest_first, count).select(
             F.lit(feed).alias("feed"), "position", *shared
         )
         for feed, records in feeds.items()

@@ -21,6 +21,10 @@ _REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, and cleaning a crime record would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A top-k per group is cut before its shuffle for any k, so that no task sorts a whole group.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
+    # The catalog entries of bucketed folders live for one job and need no statistics.
+    "spark.sql.hive.gatherFastStats": "false",
 }
 
 _RECOMMENDED_SETTINGS = {
@@ -28,6 +32,7 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,7 +1,8 @@
 """Yearly census sheets: CSV files whose columns differ in presence and order from file to file.
 
 Spark's CSV reader applies one header to all the files of a read. Here each file is a row with its
-text instead, so any number of files is checked and split by its own header in one job.
+text instead, which is cut into records for Spark's `from_csv`. Any number of files is thus checked
+and read by its own header in one job.
 """
 
 from collections.abc import Iterable
@@ -10,88 +11,134 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import CENSUS_FIGURE_CELLS, CENSUS_HEADERS, CENSUS_REQUIRED_CELLS
+from sirenlake.operators.frames import literal_rows, with_costly_columns
+from sirenlake.operators.materialize import materialize_measured
 from sirenlake.operators.rules import Rule, first_failure
+from sirenlake.sources.folders import Folder
+from sirenlake.sources.inputs import INPUT_SCHEMAS
 
 _FILE_RULES = (
-    Rule("absent", "csv_text IS NULL"),
+    Rule("absent", "is_absent"),
     Rule("empty", "row_count = 0"),
     Rule("missing_columns", "missing_required <> ''"),
+    Rule("no_year", "acs_year IS NULL"),
 )
 
-# A cell may open with a quoted stretch, which can hold commas, line breaks and doubled quotes.
-_QUOTED = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
-_LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\r\n|\r|\n|\z)"
+# A record ends at the first line break outside the quotes that a cell may open with.
+_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
+_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r\n|\r|\n|\z)"
+
+# `from_csv` reads empty cells and missing ones alike, so a last cell is added to tell them apart.
+_END_OF_RECORD = "\ufdd0end of record"
+_CSV_OPTIONS = {"escape": '"'}
+
+
+def read_census_file(spark: SparkSession, path: str, acs_year: int) -> DataFrame:
+    """The file at `path`, whatever its name, as a row of `census_files` for the stated year."""
+    if Folder(spark, path).exists("."):
+        return _as_census_files(spark.read.format("binaryFile").load(path), F.lit(acs_year))
+    absent = path.rpartition("/")[2], acs_year, None, None
+    return literal_rows(spark, [absent], INPUT_SCHEMAS["census_files"])
 
 
 def read_census_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file of a drop folder, shaped like the input table `census_files`.
+    """One row of `census_files` for each CSV file of a drop folder.
 
-    The census year is the first group of four digits in the file name; other files are ignored.
+    The year is the first group of four digits in the file name. Without one the file is refused.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    name = F.col("_metadata.file_name")
-    return files.select(
-        name.alias("file_name"),
-        F.regexp_extract(name, r"(?<!\d)\d{4}(?!\d)", 0).try_cast("int").alias("acs_year"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    ).dropna(subset=["acs_year"])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
+    year = F.regexp_extract("_metadata.file_name", r"(?<!\d)\d{4}(?!\d)", 0).try_cast("int")
+    return _as_census_files(files, year)
 
 
 def validate(files: DataFrame) -> DataFrame:
-    """Add to each file its `status`, its size in records and columns, and the headers it lacks.
-
-    The result also has the `header` names and record `lines`, which `records` reads.
-    """
+    """Replace each file's text by its `status`, its size in records and columns, the headers it
+    lacks, and the `header` and `rows` of cells that `records` reads."""
     text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), "^\ufeff", "")
+    cut = {"is_absent": F.isnull("csv_text"), "lines": F.regexp_extract_all(text, F.lit(_RECORD))}
     first_line = F.get("lines", 0)
+    split, widest = materialize_measured(
+        files.withColumns(cut).drop("csv_text"),
+        commas=F.max(F.regexp_count(first_line, F.lit(","))),
+    )
+    width = (widest["commas"] or 0) + 1
+    body = F.filter("lines", lambda line, index: (index > 0) & (line != ""))
+    cells = {
+        "header": F.when(first_line != "", _cells(first_line, width)).otherwise(F.array()),
+        "rows": F.transform(body, lambda line: _cells(line, width)),
+        "row_count": F.size(body).cast("bigint"),
+    }
     return (
-        files.withColumn("lines", F.regexp_extract_all(text, F.lit(_LINE)))
-        .withColumn("header", F.when(first_line != "", _cells(first_line)).otherwise(F.array()))
-        .withColumn("lines", F.filter("lines", lambda line, index: (index > 0) & (line != "")))
+        split.withColumns(cells)
         .withColumns(
             {
-                "row_count": F.size("lines").cast("bigint"),
                 "column_count": F.size(F.array_distinct("header")),
                 "missing_required": _missing_headers(CENSUS_REQUIRED_CELLS),
                 "missing_expected": _missing_headers(CENSUS_FIGURE_CELLS),
             }
         )
         .withColumn("status", F.coalesce(first_failure(_FILE_RULES), F.lit("ok")))
+        .drop("lines", "is_absent")
     )
 
 
 def records(validated: DataFrame) -> DataFrame:
-    """The records of validated files, shaped like the input table `census_rows`.
+    """The records of validated files as rows of `census_rows`, with their `file_name` and `cells`.
 
     `row_id` is the place in the file. Absent columns and the end of a short record are null; of a
-    repeated header the last column counts.
+    repeated header the last column counts. `cells` has every non-empty cell under a named header,
+    known or not, with all line breaks as line feeds.
     """
 
     def place(header: Column) -> Column:
         from_end = F.array_position(F.reverse("header"), header)
         return F.when(from_end > 0, F.size("header") - from_end).cast("int")
 
-    places = F.transform(F.lit(list(CENSUS_HEADERS.values())), place)
-    lines = validated.withColumn("places", places).select(
-        "acs_year", "places", F.posexplode("lines").alias("row_id", "line")
+    def headed(column: Column) -> Column:
+        cell = F.regexp_replace(F.get("row", column.place), r"\r\n?", "\n")
+        return F.struct(column.header.alias("header"), cell.alias("cell"))
+
+    names = F.array_remove(F.array_distinct("header"), "")
+    columns = {
+        "known": F.transform(F.lit(list(CENSUS_HEADERS.values())), place),
+        "named": F.transform(names, lambda n: F.struct(n.alias("header"), place(n).alias("place"))),
+    }
+    rows = with_costly_columns(validated, columns).select(
+        "file_name", "acs_year", *columns, F.posexplode("rows").alias("row_id", "row")
     )
-    return lines.withColumn("cells", _cells(F.col("line"))).select(
+    return rows.select(
         F.col("row_id").cast("bigint"),
         "acs_year",
-        *[F.get("cells", F.get("places", n)).alias(cell) for n, cell in enumerate(CENSUS_HEADERS)],
+        *[F.get("row", F.get("known", n)).alias(cell) for n, cell in enumerate(CENSUS_HEADERS)],
+        "file_name",
+        F.filter(F.transform("named", headed), lambda entry: entry.cell != "").alias("cells"),
+    )
+
+
+def _as_census_files(files: DataFrame, acs_year: Column) -> DataFrame:
+    return files.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        acs_year.alias("acs_year"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string").alias("csv_text"),
     )
 
 
-def _cells(line: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        stretch = f'^"({_QUOTED})"?'
-        quoted = F.regexp_replace(F.regexp_extract(cell, stretch, 1), '""', '"')
-        return F.concat(quoted, F.regexp_replace(cell, stretch, ""))
+def _cells(line: Column, width: int) -> Column:
+    """The cells of a record, as far as a header of `width` columns reaches."""
+    names = [f"cell_{place}" for place in range(width + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    added = F.lit(f",{_END_OF_RECORD}")
+    parsed = F.from_csv(F.concat(line, added), schema, _CSV_OPTIONS)
+
+    def present(record: Column) -> Column:
+        cells = F.array(*[record[name] for name in names], F.lit(_END_OF_RECORD))
+        own = F.slice(cells, 1, F.array_position(cells, _END_OF_RECORD).cast("int") - 1)
+        # A quote that is never closed takes the added cell in.
+        return F.transform(own, lambda cell: F.replace(F.nvl(cell, F.lit("")), added))
 
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
-    return F.transform(written, unquoted)
+    # Binding the record to a lambda variable parses it once, however many cells it has.
+    return F.get(F.transform(F.array(parsed), present), 0)
 
 
 def _missing_headers(cells: Iterable[str]) -> Column:

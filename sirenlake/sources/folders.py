@@ -14,6 +14,14 @@ class Folder:
         configuration = spark._jsc.hadoopConfiguration()
         self._files = self._hadoop_path(location).getFileSystem(configuration)
 
+    def absolute(self) -> str:
+        """The location with its file system and full path, which means the same to every reader."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toString()
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.location))
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._path(name))

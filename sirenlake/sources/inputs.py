@@ -52,4 +52,5 @@ class Inputs:
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         # As a glob, the path may name a single file as well as a folder.
         path = f"{self.folder}/{{{table}.parquet}}"
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        # By default Spark would ignore a file that is a week older than the newest it has seen.
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)

@@ -3,58 +3,72 @@
 Readers return the shape of the input table `topic_messages`, as far as the carrier knows it.
 """
 
-import uuid
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import FEEDS, Feed
+from sirenlake.functions.times import lenient_time
+from sirenlake.operators.running import running_total
 from sirenlake.sources.folders import Folder
 from sirenlake.sources.inputs import MICRO_BATCH_BYTES
 
+_ENVELOPE = "message_id bigint, topic string, received_at timestamp, payload string"
+_POSITION_BITS = 40
+
 
 class Topics(Protocol):
     """A carrier of the feeds' messages."""
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
-        """Send messages with the columns `key` and `value`."""
+    def publish(self, topic: str, messages: DataFrame, sent_at: datetime) -> None:
+        """Send messages from `encode`, so that those of one key are received in their order."""
 
     def stream(self) -> DataFrame:
         """All messages of the feeds' topics, from the earliest on."""
 
 
 def encode(records: DataFrame, feed: Feed) -> DataFrame:
-    """One message per record: its `key`, and as `value` a JSON object of its non-null fields."""
+    """One message per record: its `key`, as `value` a JSON object of its non-null fields, and its
+    `position` in the order of record time, then of delivery."""
     value = F.to_json(F.struct(*feed.fields), {"ignoreNullFields": "true"})
-    return records.select(F.col(feed.key).alias("key"), value.alias("value"))
+    order = F.struct(lenient_time(F.col(feed.time_field)), "received_at", "delivery_id")
+    messages = records.select(F.col(feed.key), value, order).toDF("key", "value", "order")
+    numbered = running_total(messages, F.lit(1), group=[], order=["order"], name="position")
+    return numbered.drop("order")
 
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as folders of text files with one message per line."""
+    """Topics as folders of Parquet files, which hold each JSON message beside its id and time."""
 
     spark: SparkSession
     root: str
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
-        """Write the messages under a hidden name, then reveal all of them with one rename."""
+    def publish(self, topic: str, messages: DataFrame, sent_at: datetime) -> None:
+        """Write the messages under a hidden name, then reveal all of them with one rename.
+
+        A message id is the number of its batch followed by its position, so ids rise in the order
+        of publication and are the same whenever the same records are published.
+        """
         folder = Folder(self.spark, f"{self.root}/{topic}")
+        batch = sum(name.startswith("batch-") for name in folder.names())
         draft = folder.draft_name()
-        messages.select("value").write.text(f"{folder.location}/{draft}")
-        folder.publish(draft, f"batch-{uuid.uuid4().hex}")
+        messages.select(
+            (F.col("position") + (batch << _POSITION_BITS)).alias("message_id"),
+            F.lit(topic).alias("topic"),
+            F.lit(sent_at).alias("received_at"),
+            F.col("value").alias("payload"),
+        ).write.parquet(f"{folder.location}/{draft}")
+        folder.publish(draft, f"batch-{batch:07d}")
 
     def stream(self) -> DataFrame:
-        """The published messages, each received when its file was written."""
+        """The published messages, each received when it was sent."""
+        Folder(self.spark, self.root).create()
         reader = self.spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-        path = F.col("_metadata.file_path")
-        return reader.text(self.root, recursiveFileLookup=True).select(
-            F.xxhash64(path, "value").alias("message_id"),
-            F.split_part(path, F.lit("/"), F.lit(-3)).alias("topic"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").alias("payload"),
-        )
+        return reader.schema(_ENVELOPE).parquet(self.root, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -65,10 +79,11 @@ class KafkaTopics:
     bootstrap_servers: str
     batch_messages: int = 50_000_000
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
+    def publish(self, topic: str, messages: DataFrame, sent_at: datetime) -> None:
         """Send the messages at least once; landing absorbs the repeats of a failed attempt."""
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": topic}
-        messages.write.format("kafka").options(**options).save()
+        in_order = messages.repartition("key").sortWithinPartitions("position")
+        in_order.select("key", "value").write.format("kafka").options(**options).save()
 
     def stream(self) -> DataFrame:
         """The feeds' messages; the reading query's checkpoint keeps the offsets."""

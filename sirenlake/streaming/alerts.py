@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.analytics.addresses import addressed
 from sirenlake.feeds import CALLS
-from sirenlake.lake.spec import TableSpec
+from sirenlake.lake.spec import DAILY, TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.layers import bronze
 from sirenlake.operators.frames import stack
@@ -17,7 +17,7 @@ from sirenlake.operators.running import running_total
 from sirenlake.operators.spacing import keep_spaced
 from sirenlake.sources.inputs import Inputs
 from sirenlake.streaming.runner import start_query
-from sirenlake.streaming.state import cleaned, keep_first, state_spec
+from sirenlake.streaming.state import cleaned, first_deliveries, history_spec, record
 
 ALERT_CALLS = 3
 COUNTING_SPAN = timedelta(hours=24)
@@ -29,13 +29,16 @@ ADDRESS_ALERTS = TableSpec(
     source="call_addresses",
     key=("address", "alert_at"),
     schema="address string, alert_at timestamp, alert_number int, calls_in_24h bigint",
+    dated_by="alert_at",
 )
 
-_CALL_ADDRESSES = state_spec(
+_CALL_ADDRESSES = history_spec(
     "call_addresses",
     CALLS.input_table,
     ["event_id"],
-    "passes boolean, call_datetime timestamp, address string",
+    "call_datetime",
+    "passes boolean, address string",
+    grain=DAILY,
 )
 
 
@@ -107,12 +110,14 @@ def _update_alerts(lake: Lake) -> None:
     since = alerts.snapshot().source_version
     if since == state.version:
         return
-    calls = addressed(state.read().where("passes"))
     if since:
-        changed = addressed(stack([state.changes(since), state.superseded(since)]).where("passes"))
-        rows = revised_alerts(calls, changed, alerts.read())
+        changed = stack([state.written_after(since), state.displaced_after(since)])
+        changed = addressed(changed.where("passes"))
+        counted_from = F.array(F.col("call_datetime") - COUNTING_SPAN)
+        recent = state.starting(state.table.periods_of(changed, counted_from))
+        rows = revised_alerts(addressed(recent.read().where("passes")), changed, alerts.read())
     else:
-        rows = address_alerts(calls)
+        rows = address_alerts(addressed(state.read().where("passes")))
     alerts.merge(rows, remove_if=F.isnull("alert_number"), source_version=state.version)
 
 
@@ -123,10 +128,11 @@ def start_alerts(
     calls = cleaned(lake, CALLS, bronze.usable(deliveries, CALLS)).select(*_CALL_ADDRESSES.types)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        keep_first(lake.table(_CALL_ADDRESSES), batch)
+        record(lake.table(_CALL_ADDRESSES), batch)
         _update_alerts(lake)
 
-    return start_query(lake, ADDRESS_ALERTS.name, calls, process, every)
+    earliest = first_deliveries(calls, _CALL_ADDRESSES)
+    return start_query(lake, ADDRESS_ALERTS.name, earliest, process, every)
 
 
 def stream_repeat_address_alerts(

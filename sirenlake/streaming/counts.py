@@ -16,11 +16,18 @@ from sirenlake.lake.store import Lake
 from sirenlake.lake.table import stored
 from sirenlake.layers import aggregates, bronze, facts, messages
 from sirenlake.operators.frames import count_by
+from sirenlake.operators.materialize import materialize
 from sirenlake.plans.corrections import passing_deliveries
 from sirenlake.plans.views import start_job
 from sirenlake.sources.inputs import Inputs
 from sirenlake.streaming.runner import start_query
-from sirenlake.streaming.state import cleaned, keep_first, keep_last, state_spec
+from sirenlake.streaming.state import (
+    cleaned,
+    first_deliveries,
+    history_spec,
+    last_deliveries,
+    record,
+)
 
 WINDOW_MINUTES = 60
 WINDOW_STEP_MINUTES = 15
@@ -36,22 +43,25 @@ AREA_CALL_WINDOWS = TableSpec(
     key=("neighborhood_name", "window_start"),
     schema="""neighborhood_name string, window_start timestamp, window_end timestamp,
         call_count bigint, calls_per_10k double""",
+    dated_by="window_start",
 )
 
-_CALL_TIMES = state_spec(
-    "call_times", "topic_messages", ["event_id"], "passes boolean, call_datetime timestamp"
+_CALL_TIMES = history_spec(
+    "call_times", "topic_messages", ["event_id"], "call_datetime", "passes boolean"
 )
-_CALL_AREAS = state_spec(
+_CALL_AREAS = history_spec(
     "call_areas",
     CALLS.input_table,
     ["event_id"],
-    "passes boolean, call_datetime timestamp, neighborhood_name string",
+    "call_datetime",
+    "passes boolean, neighborhood_name string",
 )
-_LATEST_OFFENSES = state_spec(
+_LATEST_OFFENSES = history_spec(
     "latest_offenses",
     CRIME.input_table,
     ["offense_id"],
-    "report_date_time timestamp, neighborhood string, offense_category string, is_shooting boolean",
+    "report_date_time",
+    "neighborhood string, offense_category string, is_shooting boolean",
 )
 
 
@@ -62,10 +72,11 @@ def start_heatmap(lake: Lake, log: DataFrame, every: timedelta | None = None) ->
     state, heatmap = lake.table(_CALL_TIMES), lake.table(LIVE_HEATMAP)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        keep_first(state, batch)
+        record(state, batch)
         refresh_counts(heatmap, state, _heatmap_counts)
 
-    return start_query(lake, LIVE_HEATMAP.name, calls, process, every)
+    earliest = first_deliveries(calls, _CALL_TIMES)
+    return start_query(lake, LIVE_HEATMAP.name, earliest, process, every)
 
 
 def _heatmap_counts(calls: DataFrame) -> DataFrame:
@@ -80,10 +91,11 @@ def start_crime_trend(
     state, trend = lake.table(_LATEST_OFFENSES), lake.table(LIVE_CRIME_TREND)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        keep_last(state, batch)
+        record(state, batch)
         refresh_counts(trend, state, aggregates.crime_trend_monthly)
 
-    return start_query(lake, LIVE_CRIME_TREND.name, crimes, process, every)
+    latest = last_deliveries(crimes, _LATEST_OFFENSES)
+    return start_query(lake, LIVE_CRIME_TREND.name, latest, process, every)
 
 
 def start_area_windows(
@@ -96,10 +108,11 @@ def start_area_windows(
     state = lake.table(_CALL_AREAS)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        keep_first(state, batch, enrich=lambda rows: facts.with_area(rows, dim_neighborhood))
+        record(state, batch, enrich=lambda rows: facts.with_area(rows, dim_neighborhood))
         _update_windows(lake, dim_neighborhood)
 
-    return start_query(lake, AREA_CALL_WINDOWS.name, calls, process, every)
+    earliest = first_deliveries(calls, _CALL_AREAS)
+    return start_query(lake, AREA_CALL_WINDOWS.name, earliest, process, every)
 
 
 def _window_counts(calls: DataFrame) -> DataFrame:
@@ -115,7 +128,7 @@ def _update_windows(lake: Lake, dim_neighborhood: DataFrame) -> None:
     since = windows.snapshot().source_version
     if since == calls.version:
         return
-    differences = count_differences(calls, since, _window_counts, AREA_CALL_WINDOWS.key)
+    differences = materialize(count_differences(calls, since, _window_counts, windows.spec.key))
     residents = dim_neighborhood.select("neighborhood_name", "total_population")
     total = F.col("call_count") + F.zeroifnull(stored("call_count"))
     windows.merge(
@@ -127,6 +140,7 @@ def _update_windows(lake: Lake, dim_neighborhood: DataFrame) -> None:
             "calls_per_10k": exact_rate_per_10k(total, F.col("total_population")),
         },
         source_version=calls.version,
+        periods=windows.periods_of(differences, F.array("window_start")),
     )
 
 

@@ -7,26 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sirenlake.feeds import FEEDS
+from sirenlake.feeds import FEEDS, Feed
 from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
 from sirenlake.layers import bronze, messages
-from sirenlake.operators.frames import stack
+from sirenlake.operators.frames import count_by, literal_rows, stack, totals
 from sirenlake.operators.materialize import materialize
 from sirenlake.plans import loads
+from sirenlake.plans.extract import lake_topics, source_extract_publish
 from sirenlake.session import run_together
 from sirenlake.sources.inputs import Inputs
 from sirenlake.streaming.runner import start_query
 
 QUERY_NAME = "landing"
 
+_KEPT_MEASURES = ("landed", "range_warning")
+
 
 def land_messages(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Land a batch's records, quarantine its other messages and record its quality counts."""
     decoded = materialize(messages.decode(batch))
-    rejected = decoded.where(F.col("status") != bronze.OK).withColumnRenamed("status", "reason")
-    rejected = rejected.select(*catalog.REJECTED_MESSAGES.types).distinct()
     records = decoded.withColumns({"batch_id": F.lit(batch_id), "delivery_id": F.col("message_id")})
+    failing = records.where(F.col("status") != bronze.OK).withColumnRenamed("status", "reason")
+    *described, copies = catalog.REJECTED_MESSAGES.types
+    rejected = count_by(failing, *described, name=copies)
     quality = bronze.batch_quality(records, catalog.LANDING_QUALITY.key)
     deliveries = {feed: messages.usable_deliveries(decoded, feed) for feed in FEEDS}
     run_together(
@@ -65,3 +69,57 @@ def stream_bronze_landing(
     lake = lake or Lake.scratch(spark)
     start_landing(lake, Inputs(spark, data_dir).stream("topic_messages")).awaitTermination()
     return landed_messages(lake)
+
+
+def publish_and_land(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish both feeds' new records in time order, land them, and return what bronze keeps.
+
+    The version of a key that was published first wins. Fields of the other feed are null.
+    """
+    lake = lake or Lake.scratch(spark)
+    source_extract_publish(spark, data_dir, lake)
+    start_landing(lake, lake_topics(lake).stream()).awaitTermination()
+
+    def records(feed: Feed) -> DataFrame:
+        shared = {feed.key: "record_key", feed.time_field: "time_text"}
+        fields = dict.fromkeys([*shared, "latitude", "longitude", *feed.fields])
+        landed = lake.read(catalog.BRONZE[feed])
+        return landed.select(F.lit(feed.topic).alias("topic"), *fields).withColumnsRenamed(shared)
+
+    return stack(map(records, FEEDS))
+
+
+def landing_quality_counts(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Land `topic_messages`, and account for every message however the batches were cut.
+
+    Rows with the `message` 'all' give each topic's total, how much of it was rejected for each
+    reason, landed or a duplicate, and the coordinates out of range among what landed. The other
+    rows are the rejected messages, each with the number of times it came.
+    """
+    lake = lake or Lake.scratch(spark)
+    start_landing(lake, Inputs(spark, data_dir).stream("topic_messages")).awaitTermination()
+    reasons = (bronze.CORRUPT, bronze.MISSING_FIELD, bronze.UNREADABLE_TIME)
+    rejected = lake.read(catalog.REJECTED_MESSAGES)
+    landed = stack(lake.table(catalog.BRONZE[feed]).read(lineage=True) for feed in FEEDS)
+    contributions = [
+        lake.read(catalog.LANDING_QUALITY).select("topic", "total"),
+        rejected.selectExpr("topic", *[f"IF(reason = '{r}', copies, 0) AS {r}" for r in reasons]),
+        landed.select("_source", F.lit(1), bronze.range_warnings()).toDF("topic", *_KEPT_MEASURES),
+    ]
+    measures = ("total", *reasons, *_KEPT_MEASURES)
+    duplicate = F.expr(" - ".join(["total", *reasons, "landed"]))
+    counts = (
+        literal_rows(spark, [(feed.topic,) for feed in FEEDS], "topic string")
+        .join(stack(contributions).groupBy("topic").agg(*totals(*measures)), "topic", "left")
+        .fillna(0)
+        .withColumns({"duplicate": duplicate, "message": F.lit("all")})
+        .unpivot(["topic", "message"], None, "measure", "amount")
+    )
+    per_message = (
+        rejected.groupBy("topic", "reason", F.col("message_id").cast("string"), "payload")
+        .agg(F.sum("copies"))
+        .toDF("topic", "measure", "message", "payload", "amount")
+    )
+    return stack([counts, per_message]).select("topic", "measure", "message", "amount", "payload")

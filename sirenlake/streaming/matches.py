@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.feeds import CALLS, CRIME, Feed
 from sirenlake.functions.geo import on_map
-from sirenlake.lake.spec import TableSpec
+from sirenlake.lake.spec import DAILY, TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.layers import bronze
 from sirenlake.operators.frames import stack, totals
@@ -16,7 +16,7 @@ from sirenlake.operators.materialize import key_set, materialize
 from sirenlake.operators.proximity import BOX, Reach, events_in_reach
 from sirenlake.sources.inputs import Inputs
 from sirenlake.streaming.runner import start_query
-from sirenlake.streaming.state import cleaned, keep_first, state_spec
+from sirenlake.streaming.state import cleaned, first_deliveries, history_spec, record
 
 MATCH = Reach(squared_degrees=0.000004, look_back=timedelta(minutes=60))
 
@@ -27,13 +27,16 @@ SHOOTING_CALL_MATCHES = TableSpec(
     key=("offense_id",),
     schema="""offense_id string, report_date_time timestamp, matched_calls bigint,
         first_event_id string, first_call_at timestamp""",
+    dated_by="report_date_time",
 )
 
-_INCIDENTS = state_spec(
+_INCIDENTS = history_spec(
     "incident_positions",
     f"{CALLS.input_table},{CRIME.input_table}",
     ["feed", "record_key"],
-    "takes_part boolean, time timestamp, latitude double, longitude double",
+    "time",
+    "takes_part boolean, latitude double, longitude double",
+    grain=DAILY,
 )
 
 _POINT = ["latitude", "longitude", "time"]
@@ -67,15 +70,19 @@ def _update_matches(lake: Lake) -> None:
     if since == incidents.version:
         return
     is_crime = F.col("feed") == CRIME.name
-    current = incidents.read().where("takes_part")
+    former = incidents.displaced_after(since).where("takes_part")
+    changed = stack([incidents.written_after(since).where("takes_part"), former])
+    around = F.array(F.col("time") - MATCH.look_back, F.col("time") + MATCH.look_back)
+    days = incidents.table.periods_of(changed, around) if since else None
+    current = incidents.within(days).read().where("takes_part")
     shootings, calls = current.where(is_crime), current.where(~is_crime)
-    former = incidents.superseded(since).where("takes_part")
 
     if since:
-        changed = stack([incidents.changes(since).where("takes_part"), former])
         stirred = key_set(MATCH.with_home_box(changed, "time"), BOX)
         affected = MATCH.with_touched_boxes(shootings, "time").join(stirred, BOX, "left_semi")
         shootings = materialize(affected.drop(*BOX).distinct())
+        nearby = incidents.within(incidents.table.periods_of(shootings, around))
+        calls = nearby.read().where("takes_part").where(~is_crime)
     searched = key_set(MATCH.with_touched_boxes(shootings, "time"), BOX)
     calls = MATCH.with_home_box(calls, "time").join(searched, BOX, "left_semi")
 
@@ -84,6 +91,7 @@ def _update_matches(lake: Lake) -> None:
         stack([match_calls(shootings, calls), withdrawn.selectExpr("record_key AS offense_id")]),
         remove_if=F.isnull("matched_calls"),
         source_version=incidents.version,
+        periods=matches.periods_of(stack([shootings, former]), F.array("time")) if since else None,
     )
 
 
@@ -109,10 +117,11 @@ def start_matching(
     ]
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        keep_first(lake.table(_INCIDENTS), batch)
+        record(lake.table(_INCIDENTS), batch)
         _update_matches(lake)
 
-    return start_query(lake, SHOOTING_CALL_MATCHES.name, stack(sides), process, every)
+    earliest = first_deliveries(stack(sides), _INCIDENTS)
+    return start_query(lake, SHOOTING_CALL_MATCHES.name, earliest, process, every)
 
 
 def stream_shooting_call_match(

@@ -1,7 +1,9 @@
 """The whole pipeline as one application: landing and both refresh jobs, side by side.
 
-Each job is a streaming query on its own trigger. Spark starts a query's next batch only when the
-last one has ended, so a job never has two active runs.
+Each job is a streaming query over its own input, on its own trigger: landing over the messages, and
+a refresh over the commits of the tables that it reads and over the census files. A job with nothing
+new does not run. Spark starts a query's next batch only when the last one has ended, so a job never
+has two active runs.
 """
 
 import logging
@@ -11,18 +13,25 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sirenlake.feeds import CALLS, CRIME
+from sirenlake.lake import catalog
+from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.store import Lake
+from sirenlake.operators.frames import stack
 from sirenlake.plans import population, refresh
 from sirenlake.plans.cold_start import verified_row_counts
-from sirenlake.session import run_together
+from sirenlake.sources.folders import Folder
 from sirenlake.sources.inputs import Inputs
 from sirenlake.streaming import landing
 from sirenlake.streaming.runner import start_query
 
 logger = logging.getLogger(__name__)
 
+_CENSUS = "census_files"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -61,8 +70,8 @@ class Service:
         self._stopping.clear()
         self._queries = [
             self._start_landing(self._schedule.landing),
-            self._start_job("call_refresh", self._refresh_calls, self._schedule.calls),
-            self._start_job("crime_refresh", self._refresh_crime, self._schedule.crime),
+            self._start_call_refresh(self._schedule.calls),
+            self._start_crime_refresh(self._schedule.crime),
         ]
         return self._queries
 
@@ -84,38 +93,8 @@ class Service:
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, and end with all tables in agreement."""
-        spark = self._lake.spark
-        run_together(
-            spark,
-            self._start_landing(every=None).awaitTermination,
-            lambda: self._attempt("census", self._load_census),
-        )
-        run_together(
-            spark,
-            self._start_job("call_refresh", self._refresh_calls, every=None).awaitTermination,
-            self._start_job("crime_refresh", self._refresh_star, every=None).awaitTermination,
-        )
-        self._attempt("area_refresh", self._refresh_areas)
-
-    def _load_census(self, lake: Lake) -> None:
-        population.load_census_files(lake, self._inputs.read("census_files"))
-
-    def _refresh_calls(self, lake: Lake) -> None:
-        with self._call_facts:
-            refresh.refresh_calls(lake)
-
-    def _refresh_star(self, lake: Lake) -> None:
-        refresh.refresh_crime_star(lake, self._inputs)
-
-    def _refresh_areas(self, lake: Lake) -> None:
-        with self._call_facts:
-            refresh.repair_calls(lake)
-        refresh.refresh_area_rates(lake)
-
-    def _refresh_crime(self, lake: Lake) -> None:
-        self._load_census(lake)
-        self._refresh_star(lake)
-        self._refresh_areas(lake)
+        for start in (self._start_landing, self._start_call_refresh, self._start_crime_refresh):
+            start(None).awaitTermination()
 
     def _start_landing(self, every: timedelta | None) -> StreamingQuery:
         def process(batch: DataFrame, batch_id: int) -> None:
@@ -123,11 +102,48 @@ class Service:
 
         return start_query(self._lake, landing.QUERY_NAME, self._log, process, every)
 
-    def _start_job(
-        self, name: str, job: Callable[[Lake], None], every: timedelta | None
+    def _start_call_refresh(self, every: timedelta | None) -> StreamingQuery:
+        def refresh_calls(lake: Lake, _changed: set[str]) -> None:
+            with self._call_facts:
+                refresh.refresh_calls(lake)
+
+        landings = self._commits(catalog.BRONZE[CALLS])
+        return self._start_refresh("call_refresh", landings, refresh_calls, every)
+
+    def _start_crime_refresh(self, every: timedelta | None) -> StreamingQuery:
+        def refresh_crime(lake: Lake, changed: set[str]) -> None:
+            if _CENSUS in changed:
+                population.load_census_files(lake, self._inputs.read(_CENSUS))
+            if changed - {catalog.FACT_CALLS.name}:
+                refresh.refresh_crime_star(lake, self._inputs)
+            with self._call_facts:
+                refresh.repair_calls(lake)
+            refresh.refresh_area_rates(lake)
+
+        sheets = self._inputs.stream(_CENSUS).select(F.lit(_CENSUS).alias("changed"))
+        news = stack([sheets, *map(self._commits, (catalog.BRONZE[CRIME], catalog.FACT_CALLS))])
+        return self._start_refresh("crime_refresh", news, refresh_crime, every)
+
+    def _commits(self, spec: TableSpec) -> DataFrame:
+        """A stream that names the table as `changed` for each write that is committed to it."""
+        spark, location = self._lake.spark, self._lake.table(spec).commit_folder
+        Folder(spark, location).create()
+        return spark.readStream.text(location, wholetext=True).select(
+            F.lit(spec.name).alias("changed")
+        )
+
+    def _start_refresh(
+        self,
+        name: str,
+        news: DataFrame,
+        job: Callable[[Lake, set[str]], None],
+        every: timedelta | None,
     ) -> StreamingQuery:
-        ticks = self._lake.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-        return start_query(self._lake, name, ticks, lambda *_: self._attempt(name, job), every)
+        def process(batch: DataFrame, _batch_id: int) -> None:
+            changed = {table for (table,) in batch.distinct().collect()}
+            self._attempt(name, lambda lake: job(lake, changed))
+
+        return start_query(self._lake, name, news, process, every)
 
     def _attempt(self, name: str, job: Callable[[Lake], None]) -> None:
         """Run a job as of now. A retry picks up where the failed attempt stopped."""

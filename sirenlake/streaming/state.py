@@ -1,28 +1,30 @@
 """What a stream remembers of each incident.
 
-A key can return months later, so this state never expires. It is kept as a narrow table of the
-lake, from whose changes the results are brought up to date.
+Spark's state store keeps the first or the last delivery of every key. A key can return months
+later, so this state never expires. Each batch's winners also go to a history table that is laid out
+by time, from which results are brought up to date without reading the periods that did not change.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import Feed
-from sirenlake.lake.spec import TableSpec
+from sirenlake.lake.spec import MONTHLY, TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.lake.table import Table
 from sirenlake.layers import bronze, silver
-from sirenlake.operators.ranking import first_per_key
-from sirenlake.plans.loads import arrived_after_stored, arrived_before_stored
+from sirenlake.operators.materialize import materialize
 
 
-def state_spec(name: str, source: str, key: Sequence[str], columns: str) -> TableSpec:
-    """A table with one delivery per text key: its arrival and the given DDL columns."""
+def history_spec(
+    name: str, source: str, key: Sequence[str], time: str, columns: str, grain: str = MONTHLY
+) -> TableSpec:
+    """A table with one delivery per text key: its arrival, its `time` and the given DDL columns."""
     keys = ", ".join(f"{column} string" for column in key)
-    schema = f"{keys}, ingested_at timestamp, delivery_id bigint, {columns}"
-    return TableSpec("state", name, source, tuple(key), schema)
+    schema = f"{keys}, ingested_at timestamp, delivery_id bigint, {time} timestamp, {columns}"
+    return TableSpec("state", name, source, tuple(key), schema, dated_by=time, grain=grain)
 
 
 def cleaned(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> DataFrame:
@@ -34,19 +36,35 @@ def cleaned(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> DataFrame:
     return checked.withColumn("passes", F.isnull("reason"))
 
 
-def keep_first(
-    state: Table, deliveries: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
-    """Remember each key's earliest delivery, in whichever batch it comes.
+def first_deliveries(deliveries: DataFrame, history: TableSpec) -> DataFrame:
+    """A stream of the earliest delivery so far of each key that a batch mentions."""
+    return _winners(deliveries, history, F.min_by)
 
-    `enrich` adds further columns, once the repeats within the batch are gone.
-    """
-    earliest = first_per_key(deliveries, state.spec.key, bronze.ARRIVAL_ORDER)
-    state.merge(enrich(earliest) if enrich else earliest, update_if=arrived_before_stored())
+
+def last_deliveries(deliveries: DataFrame, history: TableSpec) -> DataFrame:
+    """A stream of the latest delivery so far of each key that a batch mentions."""
+    return _winners(deliveries, history, F.max_by)
+
+
+def record(
+    history: Table, winners: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Merge a batch of winners into their history. `enrich` adds further columns."""
+    winners = materialize(winners)
+    periods = history.periods_of(winners, F.array_append("days", F.lit(None).cast("date")))
+    history.merge(enrich(winners) if enrich else winners, periods=periods)
 
 
-def keep_last(state: Table, deliveries: DataFrame) -> None:
-    """Remember each key's latest delivery, in whichever batch it comes."""
-    latest_first = [F.desc(name) for name in bronze.ARRIVAL_ORDER]
-    latest = first_per_key(deliveries, state.spec.key, latest_first)
-    state.merge(latest, update_if=arrived_after_stored())
+def _winners(
+    deliveries: DataFrame, history: TableSpec, pick: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The `days` that any delivery of a key has named are where its former winner can be."""
+    content = F.struct(*[name for name in deliveries.columns if name not in history.key])
+    return (
+        deliveries.groupBy(*history.key)
+        .agg(
+            pick(content, F.struct(*bronze.ARRIVAL_ORDER)).alias("winner"),
+            F.collect_set(F.to_date(history.dated_by)).alias("days"),
+        )
+        .select(*history.key, "winner.*", "days")
+    )

@@ -11,7 +11,13 @@ from sirenlake.audits.deliveries import census_file_validation
 from sirenlake.feeds import CENSUS_HEADERS
 from sirenlake.lake import catalog
 from sirenlake.plans import single_tables
-from sirenlake.plans.population import Tally, load_census_files, population_load_job
+from sirenlake.plans.population import (
+    FILE_COLUMNS,
+    Tally,
+    census_file_landing,
+    load_census_files,
+    population_load_job,
+)
 from sirenlake.sources import census_csv
 from sirenlake.sources.inputs import Inputs
 from tests.compare import PlainSql, assert_same_rows, rows_of
@@ -30,8 +36,12 @@ def census_file(number, text, acs_year=2024):
     return dict(zip(names, (f"f{number}", acs_year, at(number), text), strict=True))
 
 
+def read_sheet(file):
+    return csv.DictReader(io.StringIO((file["csv_text"] or "").removeprefix(BOM), newline=""))
+
+
 def parse(file):
-    reader = csv.DictReader(io.StringIO((file["csv_text"] or "").removeprefix(BOM), newline=""))
+    reader = read_sheet(file)
     rows = [
         {"row_id": number, "acs_year": file["acs_year"]}
         | {cell: record.get(header) for cell, header in CENSUS_HEADERS.items()}
@@ -52,23 +62,36 @@ def verdict(file):
     return file["file_name"], status, len(rows), len(header), *missing
 
 
+def noise(chance, longest):
+    return "".join(chance.choices('ab ,,""\\\n\r', k=chance.randrange(longest)))
+
+
+def sheet_of_noise(chance):
+    sheet = io.StringIO()
+    writer = csv.writer(sheet, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    writer.writerows([noise(chance, 6) for _ in range(chance.randrange(6))] for _ in range(4))
+    return f"{HEADER},Male\n{sheet.getvalue()}"
+
+
 @pytest.fixture(scope="module")
 def files(data_root):
     chance = random.Random(8)
-    noise = ["".join(chance.choices('ab ,,""\n\r', k=chance.randrange(30))) for _ in range(300)]
     texts = [
         BOM,
         f"\n{HEADER}\nAsh,1",
         f"{HEADER}\r\n\r\n",
         f'{BOM}"Total Population",{HEADER}\n1,"Ash, ""Old""\r\nTown",2\n\n \nShort',
         f'{HEADER}\n"{"long " * 50_000}",3',
-        *[f"{HEADER},Male\n{text}" for text in noise],
+        f'{HEADER},,Notes,\nElm,4,unnamed," a\rb ",,beyond',
+        *[sheet_of_noise(chance) for _ in range(300)],
     ]
     odd = [census_file(number, text, acs_year=number) for number, text in enumerate(texts)]
     return read_table(data_root / "sf0.001", "census_files") + odd
 
 
 def test_validation(spark, tmp_path, files):
+    chance = random.Random(9)
+    files = files + [census_file(-n, f"{HEADER},Male\n{noise(chance, 30)}") for n in range(1, 300)]
     folder = write_inputs(tmp_path, census_files=files)
     assert_same_rows(census_file_validation(spark, folder), map(verdict, files))
 
@@ -76,7 +99,42 @@ def test_validation(spark, tmp_path, files):
 def test_records(spark, tmp_path, files):
     offered = Inputs(spark, write_inputs(tmp_path, census_files=files)).read("census_files")
     expected = [tuple(row.values()) for file in files for row in parse(file)[1]]
-    assert_same_rows(census_csv.records(census_csv.validate(offered)), expected)
+    assert_same_rows(census_csv.records(census_csv.validate(offered)).drop(*FILE_COLUMNS), expected)
+
+
+def test_damaged_quotes_cost_no_record(spark, tmp_path):
+    chance = random.Random(10)
+    files = [census_file(n, f"{HEADER},Male\n{noise(chance, 30)}", acs_year=n) for n in range(300)]
+    offered = Inputs(spark, write_inputs(tmp_path, census_files=files)).read("census_files")
+    found = rows_of(census_csv.records(census_csv.validate(offered)).drop("cells"))
+    expected = [(row["row_id"], row["acs_year"]) for file in files for row in parse(file)[1]]
+    assert [row[:2] for row in found] == sorted(expected)
+
+
+def test_bronze_keeps_every_cell_of_the_first_usable_record(spark, tmp_path, files):
+    newest_first = sorted(files, key=lambda file: file["uploaded_at"], reverse=True)
+    chosen = {file["acs_year"]: file for file in newest_first if verdict(file)[1] == "ok"}
+    rows = [row for file in chosen.values() for row in parse(file)[1]]
+    folder = write_inputs(tmp_path, census_files=files, census_rows=rows)
+    sheets = {year: list(read_sheet(file)) for year, file in chosen.items()}
+
+    def cells(name, year, place, residents, *_):
+        for header, cell in sheets[year][place].items():
+            if header and cell:
+                text = cell.replace("\r\n", "\n").replace("\r", "\n")
+                yield name, year, header, text, residents, chosen[year]["file_name"]
+
+    kept = PlainSql(folder).records("bronze_population")
+    expected = [cell for record in kept for cell in cells(*record.values())]
+    assert ("Elm", 5, "Notes", " a\nb ", 4, "f5") in expected
+    assert_same_rows(census_file_landing(spark, folder), expected)
+
+
+def test_every_refused_file_has_a_stored_verdict(spark, tmp_path, lake):
+    offered = [census_file(number, "Name\nAsh", acs_year=number) for number in range(130)]
+    population_load_job(spark, write_inputs(tmp_path, census_files=offered), lake)
+    verdicts = rows_of(lake.read(catalog.CENSUS_VERDICTS), "file_name", "status")
+    assert verdicts == sorted((file["file_name"], "missing_columns") for file in offered)
 
 
 def test_the_job_loads_the_first_valid_file_of_each_year(spark, tmp_path, files):
@@ -115,12 +173,25 @@ def test_a_year_is_loaded_once_and_only_counts_when_complete(
     assert rows_of(areas, "neighborhood_name", "total_population") == [("Ash", 10), ("Oak", 6)]
 
 
-def test_files_are_read_from_a_drop_folder(spark, tmp_path):
+def test_files_are_read_from_a_drop_folder(spark, tmp_path, caplog):
     (tmp_path / "areas_2023_00017.csv").write_text(f'{BOM}{HEADER}\nAsh,"1,200"', encoding="utf-8")
     (tmp_path / "notes.csv").write_text(f"{HEADER}\nElm,1", encoding="utf-8")
-    loaded = population_load_job(spark, str(tmp_path), csv_dir=str(tmp_path))
+    loaded = population_load_job(spark, str(tmp_path), csv_path=str(tmp_path))
     columns = "neighborhood_name", "acs_year", "total_population", "file_name"
     assert rows_of(loaded, *columns) == [("Ash", 2023, 1200, "areas_2023_00017.csv")]
+    assert "notes.csv is refused: no_year" in caplog.text
+
+
+def test_a_file_is_loaded_under_its_stated_year(spark, tmp_path, lake, caplog):
+    (tmp_path / "sheet_1999.csv").write_text(f"Trees,{HEADER}\n7,Ash,12", encoding="utf-8")
+    assert census_file_landing(spark, "", lake, f"{tmp_path}/lost.csv", 2024).isEmpty()
+    assert "lost.csv is refused: absent" in caplog.text
+    landed = census_file_landing(spark, "", lake, f"{tmp_path}/sheet_1999.csv", 2024)
+    assert rows_of(landed, "acs_year", "header", "cell") == [
+        (2024, "Neighborhood Name", "Ash"),
+        (2024, "Total Population", "12"),
+        (2024, "Trees", "7"),
+    ]
 
 
 def test_silver_can_be_run_for_one_year(spark, tmp_path):

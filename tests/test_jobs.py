@@ -9,6 +9,7 @@ from sirenlake.audits.star import fact_link_audit
 from sirenlake.feeds import CALLS, CRIME
 from sirenlake.lake import catalog
 from sirenlake.lake.marks import Mark
+from sirenlake.lake.table import UnbuiltTableError
 from sirenlake.layers import bronze
 from sirenlake.operators.frames import literal_rows
 from sirenlake.plans import loads, refresh
@@ -16,7 +17,11 @@ from sirenlake.plans.call_facts import fact_calls_merge, reenrich_calls
 from sirenlake.plans.cold_start import build
 from sirenlake.plans.corrections import CORRECTED_CRIME, apply_corrections
 from sirenlake.plans.incremental import incremental_layer_run
+from sirenlake.plans.population import FILE_COLUMNS
 from sirenlake.plans.replay import replay_held
+from sirenlake.plans.rollover import census_year_rollover, roll_over
+from sirenlake.plans.single_tables import fact_crime
+from sirenlake.reports.offenses import top_categories
 from sirenlake.sources.inputs import INPUT_SCHEMAS, Inputs
 from tests.compare import PlainSql, rows_of
 from tests.records import add_file, at, call, census_row, crime, read_table, write_inputs, written
@@ -73,10 +78,52 @@ def test_a_build_survives_stops_and_then_loads_only_what_is_new(
         expected.check(f"bronze_{feed.name}", loads.read_bronze(lake, feed).drop("payload"))
     for spec in catalog.MAIN_TABLES:
         if spec not in catalog.BRONZE.values():
-            expected.check(spec.name, lake.read(spec).drop("delivery_id"))
+            expected.check(spec.name, lake.read(spec).drop("delivery_id", *FILE_COLUMNS))
 
-    reports = refresh.refresh_calls(lake) + refresh.refresh_crime_star(lake, inputs)
+    versions = [lake.table(spec).snapshot().version for spec in catalog.MAIN_TABLES]
+    reports = refresh.refresh_calls(lake) + refresh.refresh_crime(lake, inputs)
     assert {(report.processed, report.skipped) for report in reports} == {(0, 0)}
+    assert [lake.table(spec).snapshot().version for spec in catalog.MAIN_TABLES] == versions
+
+
+def test_a_file_that_appears_late_reaches_the_facts(spark, tmp_path, lake):
+    inputs = Inputs(spark, write_inputs(tmp_path))
+    for deliveries in ([call(10)], [call(5), call(11)]):
+        add_file(tmp_path, CALLS.input_table, deliveries)
+        refresh.land_new(lake, CALLS, inputs)
+        refresh.refresh_calls(lake)
+    assert rows_of(lake.read(catalog.FACT_CALLS), "event_id") == [("C10",), ("C11",), ("C5",)]
+
+
+def test_a_report_names_the_table_that_was_never_built(spark, tmp_path, lake):
+    fact_crime(spark, write_inputs(tmp_path, crime_reports=[crime(1)]), lake)
+    with pytest.raises(UnbuiltTableError, match="crime_by_category_month has never been built"):
+        top_categories(spark, lake.root)
+
+
+def test_a_new_census_year_changes_figures_but_moves_no_call(spark, tmp_path, lake):
+    census = [
+        census_row(1, "Ash", acs_year=2023),
+        census_row(2, "Elm", acs_year=2023),
+        census_row(3, "Ash", total_population="20,000"),
+        census_row(4, "Oak"),
+    ]
+    folder = write_inputs(
+        tmp_path,
+        census_rows=census,
+        dispatch_calls=[call(1, latitude="47.7")],
+        crime_reports=[crime(2), crime(3)],
+        area_bridge=[{"src_area": "HILL", "dst_area": "Ash"}],
+        fallback_centroids=[{"area": "Oak", "lat": 47.7, "lon": -122.3}],
+    )
+    assert rows_of(census_year_rollover(spark, folder, lake)) == [
+        ("Ash", "updated", 2024, 20_000, None, 2, 1.0, 1, 0.5, 10_000, 2.0, 1.0),
+        ("Elm", "kept", 2023, 10_000, None, 0, 0.0, 0, 0.0, 10_000, 0.0, 0.0),
+        ("Oak", "new", 2024, 10_000, None, 0, 0.0, 0, 0.0, None, None, None),
+    ]
+    add_file(tmp_path, "census_rows", [census_row(5, "Yew")])
+    roll_over(lake, Inputs(spark, folder), 2024)
+    assert lake.read(catalog.SILVER_POPULATION).count() == len(census)
 
 
 def test_an_earlier_delivery_that_is_loaded_late_corrects_every_layer(lake):
@@ -102,11 +149,14 @@ def test_an_earlier_delivery_that_is_loaded_late_corrects_every_layer(lake):
     assert rows_of(lake.read(catalog.CALLS_BY_HOUR_DAY)) == [(2, 7, 2)]
 
 
-def test_a_mark_from_an_earlier_system_decides_by_time(lake):
-    land(lake, CALLS, call(1), call(2), call(3))
+@pytest.mark.parametrize("refresh_first", [False, True])
+def test_an_adopted_mark_gives_the_same_rows_whichever_job_starts_first(lake, refresh_first):
     lake.marks.save("silver", CALLS, Mark(at(2)))
-    refresh.refresh_silver(lake, CALLS)
-    assert rows_of(lake.read(catalog.SILVER[CALLS]), "event_id") == [("C3",)]
+    if refresh_first:
+        refresh.refresh_silver(lake, CALLS)
+    land(lake, CALLS, call(1), call(2), call(3))
+    assert refresh.refresh_silver(lake, CALLS).old_mark == at(2)
+    assert rows_of(lake.read(catalog.SILVER[CALLS]), "event_id") == [("C1",), ("C2",), ("C3",)]
 
 
 def test_a_layer_run_from_its_new_marks_processes_nothing(spark, tmp_path, lake):
@@ -160,6 +210,7 @@ def test_a_repair_writes_only_when_it_can_change_something(spark, tmp_path, lake
 def test_the_link_audit_finds_missing_and_outdated_areas(spark, tmp_path, lake):
     calls = [stored_call("A"), stored_call("B", neighborhood_name="Old Town")]
     inputs = Inputs(spark, write_inputs(tmp_path, stored_call_facts=calls))
+    refresh.refresh_crime_star(lake, inputs)
     loads.adopt_call_facts(lake, inputs.read("stored_call_facts"))
     found = fact_link_audit(spark, lake.root).where("fact_table = 'fact_calls'")
     assert rows_of(found, "facts", "without_key", "dangling") == [(2, 1, 1)]

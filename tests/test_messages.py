@@ -7,10 +7,11 @@ import pytest
 from sirenlake.audits.messages import decode_messages, message_field_drift
 from sirenlake.feeds import CALLS
 from sirenlake.lake import catalog
+from sirenlake.lake.store import Lake
 from sirenlake.operators.frames import literal_rows
 from sirenlake.plans.extract import lake_topics, source_extract_publish
 from sirenlake.sources.topics import from_kafka
-from sirenlake.streaming.landing import start_landing, stream_bronze_landing
+from sirenlake.streaming.landing import publish_and_land, start_landing, stream_bronze_landing
 from tests.compare import rows_of
 from tests.records import add_file, as_message, at, call, message, write_inputs, written
 
@@ -45,6 +46,32 @@ def test_fields_are_read_as_text_and_the_last_of_a_name_counts(spark, tmp_path):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+def test_numbers_keep_every_digit(spark, tmp_path):
+    values = ["47.10", "-1.2e2", "47.123456789012345678", "1.10", "1.1", "-0", '[1.50,{"a":"2.0"}]']
+    payloads = [f'{{"a": "\\": 1.0,", "incident_number" : {value} }}' for value in values]
+    payloads += ['{"incident_number": 01}', '{"incident_number": 1.}', '{"a": 1, 2: 3}']
+    decoded = rows_of(decode_messages(spark, log_of(tmp_path, payloads)))
+    assert [(status, key) for _, _, status, key, *_ in decoded] == [
+        *[("missing_field", value) for value in values],
+        *[("corrupt", None)] * 3,
+    ]
+
+
+def test_the_version_with_the_earliest_record_time_is_published_first_and_kept(spark, tmp_path):
+    versions = {"late": written(9), "first": f"{written(8)}Z", "tied": written(8)}
+    calls = [
+        call(100 * rank + key, incident_number=f"C{key}", datetime=time, type=version)
+        for rank, (version, time) in enumerate(versions.items())
+        for key in range(100)
+    ]
+    folder = write_inputs(tmp_path, dispatch_calls=calls[::-1] + calls[:50])
+    lakes = [Lake.scratch(spark), Lake.scratch(spark)]
+    for lake in lakes:
+        assert rows_of(publish_and_land(spark, folder, lake), "type") == [("first",)] * 100
+    one, other = (rows_of(lake.read(catalog.BRONZE[CALLS])) for lake in lakes)
+    assert one == other
+
+
 def test_drift_counts_a_repeated_field_once(spark, tmp_path):
     payloads = ['{"type":"a","type":null}', '{"type":null,"type":"b","Type":{}}', "{}", "[]"]
     drift = message_field_drift(spark, log_of(tmp_path, payloads))

@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from sirenlake.operators import lookup, materialize
 from sirenlake.operators.components import connected_components
 from sirenlake.operators.frames import literal_rows, totals
 from sirenlake.operators.nearest import with_nearest
@@ -15,7 +16,6 @@ from sirenlake.operators.proximity import Reach, events_in_reach
 from sirenlake.operators.ranking import with_position
 from sirenlake.operators.rules import DuplicateKeyError, count_unique
 from sirenlake.operators.running import previous_max, running_total
-from sirenlake.operators.sieve import sieve
 from sirenlake.operators.spacing import keep_spaced
 from tests.compare import assert_same_rows, rows_of
 from tests.records import at
@@ -171,11 +171,15 @@ def test_positions_run_across_ranges(spark):
     assert numbered == [(n, 1000 - n) for n in range(1000)]
 
 
-def test_the_sieve_keeps_every_wanted_row_and_few_others(spark):
-    large = spark.range(1_000_000).selectExpr("string(id) AS name", "id % 5 = 0 AS wanted")
-    passed = dict(rows_of(sieve(large, large.where("wanted"), ["name"]).groupBy("wanted").count()))
-    assert passed[True] == 200_000
-    assert passed.get(False, 0) < 800
+@pytest.mark.parametrize("broadcast_limit", [materialize.BROADCAST_LIMIT_BYTES, 0])
+def test_a_lookup_spreads_a_hot_key(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 50)
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    doubles = lookup.Lookup.of(spark.range(500).selectExpr("id AS key", "2 * id AS double"))
+    keys = [(number if number % 3 else 0, number) for number in range(900)]
+    expected = [(key, number, 2 * key if key < 500 else None) for key, number in keys]
+    assert rows_of(doubles.join(rows, "left")) == sorted(expected)
 
 
 def test_a_repeated_key_is_reported(spark):

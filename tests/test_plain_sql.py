@@ -6,6 +6,7 @@ from sirenlake import plain_sql, registry
 from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
 from sirenlake.plans import cold_start
+from sirenlake.plans.population import FILE_COLUMNS
 from sirenlake.plans.views import DerivedTables, StoredTables
 from sirenlake.sources.inputs import Inputs
 from tests.compare import PlainSql, assert_same_rows, rows_of
@@ -30,8 +31,8 @@ def test_readers_on_the_lake(spark, sample_lake, sample_sql, name):
 
 @pytest.mark.parametrize("spec", catalog.MAIN_TABLES, ids=lambda spec: spec.name)
 def test_tables_of_a_full_build(sample_lake, sample_sql, spec):
-    internal = "payload" if spec.layer == "bronze" else "delivery_id"
-    sample_sql.check(spec.name, sample_lake.read(spec).drop(internal))
+    internal = ["payload", *FILE_COLUMNS] if spec.layer == "bronze" else ["delivery_id"]
+    sample_sql.check(spec.name, sample_lake.read(spec).drop(*internal))
 
 
 @pytest.mark.parametrize(

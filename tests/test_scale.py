@@ -1,19 +1,22 @@
 """Properties of the plans and of the session that matter on a large cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from sirenlake import registry
 from sirenlake.analytics import addresses, links
-from sirenlake.feeds import CALLS
+from sirenlake.feeds import CALLS, FEEDS
 from sirenlake.functions.times import Period
 from sirenlake.lake import catalog
+from sirenlake.lake.table import stored
 from sirenlake.layers import facts
 from sirenlake.plans.views import DerivedTables
 from sirenlake.reports.offenses import top_categories
-from sirenlake.reports.summary import period_summary
+from sirenlake.reports.summary import period_records, period_summary
 from sirenlake.session import shared_folder
 from tests.compare import rows_of
 
@@ -42,13 +45,44 @@ def test_placing_calls_in_areas_neither_shuffles_them_nor_leaves_the_jvm(sample_
     assert not re.search("hashpartitioning|NestedLoop|Cartesian|Python", plan)
 
 
-def test_a_table_without_revisions_is_a_plain_scan(sample_lake, plan_of):
+def test_a_table_is_a_plain_scan(sample_lake, plan_of):
     assert not re.search("Join|Exchange", plan_of(sample_lake.read(catalog.FACT_CRIME)))
 
 
-def test_a_period_reaches_the_scan(spark, sample_lake, plan_of):
-    plan = plan_of(period_summary(spark, sample_lake.root, Period.of_year(2024)))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(call_datetime", plan)
+def test_a_merge_shuffles_its_batch_and_not_the_table(spark, sample_lake, plan_of):
+    batch = spark.range(10**9).selectExpr("string(id) AS event_id")
+    with sample_lake.table(catalog.FACT_CALLS).snapshot().matching(batch.hint("merge")) as matched:
+        plan = plan_of(matched.select("event_id", stored("_digest")))
+    assert "SortMergeJoin" in plan
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert "ReadSchema: struct<event_id:string,_digest:bigint>" in plan
+
+
+def test_a_month_is_read_without_the_files_of_other_months(spark, sample_lake):
+    for report in (period_summary, period_records):
+        files = report(spark, sample_lake.root, Period.of_month(2024, 12)).inputFiles()
+        assert set(re.findall(r"period=([^/]+)", " ".join(files))) == {"2024-12"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["period_kpis", "period_summary", "period_records", "gold_table_counts"],
+        *["fact_link_audit", "area_assignment_agreement", "calls_crime_daily_correlation"],
+    ],
+)
+def test_a_report_on_the_input_scans_each_feed_once(
+    spark, sample_dir, sample_sql, monkeypatch, name
+):
+    frame_type, computed = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: computed.append(rows) or checkpoint(rows)
+    )
+    result = registry.all_queries()[name](spark, sample_dir)
+    sample_sql.check(name, result)
+    scans = Counter(file for frame in [*computed, result] for file in frame.inputFiles())
+    assert {n for file, n in scans.items() if any(f.input_table in file for f in FEEDS)} == {1}
 
 
 def test_a_ranking_does_not_sort_everything(spark, sample_lake, plan_of):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from sirenlake import registry
 from sirenlake.feeds import CALLS, CRIME, FEEDS
 from sirenlake.lake import catalog
+from sirenlake.lake.table import Snapshot
 from sirenlake.sources.inputs import INPUT_SCHEMAS, Inputs
 from sirenlake.streaming.service import Schedule, Service, continuous_medallion_service
 from tests.compare import PlainSql, rows_of
@@ -28,6 +29,7 @@ from tests.records import (
 # Each stream with a table whose commit is made to fail once.
 STOPS = {
     "stream_bronze_landing": "bronze_calls",
+    "landing_quality_counts": "bronze_crime",
     "stream_messages_to_heatmap": "live_heatmap",
     "stream_area_call_windows": "area_call_windows",
     "stream_crime_trend": "live_crime_trend",
@@ -97,6 +99,33 @@ def test_shuffled_batches_with_a_stop(spark, data_root, tmp_path, lake, fail_nex
         PlainSql(folder).check(name, stream(spark, folder, lake))
 
 
+@pytest.mark.parametrize("name", ["stream_repeat_address_alerts", "stream_shooting_call_match"])
+def test_a_small_batch_reads_only_the_days_it_affects(spark, tmp_path, lake, monkeypatch, name):
+    day = 24 * 60
+    calls = [call(number, datetime=written(number * day // 2)) for number in range(60)]
+    shooting = {"shooting_type_group": "Shooting"}
+    crimes = [crime(n, report_date_time=written(n * day + 750), **shooting) for n in range(30)]
+    folder = write_inputs(tmp_path, dispatch_calls=calls, crime_reports=crimes)
+    stream = registry.all_queries()[name]
+    stream(spark, folder, lake)
+
+    days = set()
+
+    def noting(method):
+        def noted(snapshot, *arguments, **options):
+            if snapshot.table.spec.layer == "state":
+                days.update(path.rpartition("=")[2] for path in snapshot.folders)
+            return method(snapshot, *arguments, **options)
+
+        return noted
+
+    for method in (Snapshot.read, Snapshot.by_key):
+        monkeypatch.setattr(Snapshot, method.__name__, noting(method))
+    add_file(tmp_path, CALLS.input_table, [call(99, datetime=written(29 * day + 730))])
+    PlainSql(folder).check(name, stream(spark, folder, lake))
+    assert {"2025-03-30"} <= days <= {"2025-03-29", "2025-03-30"}
+
+
 def census_sheet(*areas):
     text = "\n".join(["Neighborhood Name,Total Population", *[f'"{area}",10000' for area in areas]])
     return {"file_name": "areas.csv", "acs_year": 2024, "uploaded_at": at(0), "csv_text": text}

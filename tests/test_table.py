@@ -1,4 +1,4 @@
-"""Keyed tables: merging, history, compaction, failed writes and counts that follow a table."""
+"""Keyed tables: merging, layout, compaction, failed writes and counts that follow a table."""
 
 import random
 from collections import Counter
@@ -7,24 +7,25 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from sirenlake.lake import table as table_module
 from sirenlake.lake.counts import refresh_counts
 from sirenlake.lake.journal import Journal
 from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.table import stored
-from sirenlake.operators import materialize
 from sirenlake.operators.frames import count_by, literal_rows
 from sirenlake.operators.rules import DuplicateKeyError
 from tests.compare import rows_of
 from tests.records import at
 
 ITEMS = TableSpec("test", "items", "made_up", ("name",), "name string, size int")
+DATED = replace(ITEMS, schema=f"{ITEMS.schema}, time timestamp", dated_by="time")
 SIZES = TableSpec("test", "sizes", "items", ("size",), "size int, items bigint")
 
 
 @pytest.fixture
 def items(spark):
-    return lambda **sizes: literal_rows(spark, sizes.items(), ITEMS.schema)
+    """Rows whose time lies in the month that has the number of their size."""
+    time = F.expr("make_timestamp(2025, size, 1, 0, 0, 0)")
+    return lambda **sizes: literal_rows(spark, sizes.items(), ITEMS.schema).withColumn("time", time)
 
 
 def test_an_unwritten_table_is_empty_but_has_its_columns(lake):
@@ -32,19 +33,30 @@ def test_an_unwritten_table_is_empty_but_has_its_columns(lake):
     assert lake.read(ITEMS).isEmpty()
 
 
-@pytest.mark.parametrize("broadcast_limit", [materialize.BROADCAST_LIMIT_BYTES, 0])
-def test_a_merge_keeps_only_the_creation_time(lake, items, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(table_module, "LARGE_TABLE_ROWS", 0)
-    monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    replace(lake, run_time=at(0)).table(ITEMS).merge(items(a=1, b=2))
-    table = replace(lake, run_time=at(5)).table(ITEMS)
-    assert table.merge(items(b=None, c=3)) == 2
+@pytest.mark.parametrize("spec", [ITEMS, DATED])
+def test_a_merge_keeps_only_the_creation_time(lake, items, spec):
+    replace(lake, run_time=at(0)).table(spec).merge(items(a=1, b=2))
+    table = replace(lake, run_time=at(5)).table(spec)
+    assert table.merge(items(a=1, b=None, c=3)) == 2
     assert rows_of(table.read(lineage=True), "name", "size", "_created_at", "_updated_at") == [
         ("a", 1, at(0), at(0)),
         ("b", None, at(0), at(5)),
         ("c", 3, at(5), at(5)),
     ]
-    assert len(table.snapshot().loads) == (2 if broadcast_limit else 1)
+    assert table.merge(table.read()) == 0
+    assert table.snapshot().version == 2
+
+
+def test_a_merge_rewrites_only_the_months_in_which_a_row_changes(lake, items):
+    table = lake.table(DATED)
+    table.merge(items(a=1, b=2, c=2, d=3))
+    january, february, march = table.snapshot().folders
+    table.merge(items(a=1, b=4, e=3))
+    assert {january, february, march} & set(table.snapshot().folders) == {january, march}
+    assert rows_of(table.read(), "name", "size") == [
+        ("a", 1), ("b", 4), ("c", 2), ("d", 3), ("e", 3)
+    ]
+    assert table.unused_folders(keep_versions=1) == [f"{table.location}/{february}"]
 
 
 def test_inserting_known_keys_commits_nothing(lake, items):
@@ -55,11 +67,12 @@ def test_inserting_known_keys_commits_nothing(lake, items):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_a_checked_table_refuses_a_write_that_repeats_a_key(lake, items):
-    table = lake.table(replace(ITEMS, check_key=True))
+@pytest.mark.parametrize("spec", [ITEMS, DATED])
+def test_a_checked_table_refuses_a_write_that_repeats_a_key(lake, items, spec):
+    table = lake.table(replace(spec, check_key=True))
     with pytest.raises(DuplicateKeyError):
         table.merge(items(a=1).union(items(a=2)))
-    assert table.is_new()
+    assert table.snapshot().version == 0
 
 
 def test_conditions_and_values_see_the_stored_row(lake, items):
@@ -101,21 +114,20 @@ def test_two_writers_cannot_commit_the_same_version(spark, tmp_path):
     assert other.read(11) == {"by": "one"}
 
 
-def test_random_merges_with_compaction_match_a_dictionary(lake, items, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LOADS", 3)
-    monkeypatch.setattr(table_module, "LARGE_TABLE_ROWS", 70)
+def test_random_merges_with_compaction_match_a_dictionary(lake, items):
     chance = random.Random(7)
-    table, sizes = lake.table(ITEMS), lake.table(SIZES)
-    model = {f"k{n}": n % 4 for n in range(60)}
+    table, sizes = lake.table(DATED), lake.table(SIZES)
+    model = {f"k{n}": n % 4 + 1 for n in range(60)}
     table.merge(items(**model))
 
     for step in range(12):
         batch = {f"k{chance.randrange(55, 65)}": chance.choice([None, 1, 5, 6]) for _ in range(6)}
         table.merge(items(**batch), remove_if=F.isnull("size"))
         model = {name: size for name, size in (model | batch).items() if size is not None}
-        assert rows_of(table.read()) == sorted(model.items())
-        assert len(table.snapshot().loads) <= 4
+        if step % 4 == 3:
+            table.compact()
+            assert len(table.snapshot().folders) == len(set(model.values()))
+        assert rows_of(table.read(), "name", "size") == sorted(model.items())
         if step % 3 == 2:
             refresh_counts(sizes, table, lambda rows: count_by(rows, "size", name="items"))
             assert rows_of(sizes.read()) == sorted(Counter(model.values()).items())
-    assert table.snapshot().loads[0].version == 1
