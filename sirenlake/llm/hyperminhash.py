@@ -19,7 +19,8 @@ MANTISSA_BITS = 10
 _EXACT_FLOAT_BITS = 53
 
 # How often the minima of two unrelated sets of one size have equal registers, times 2^mantissa.
-_COLLISION_RATE = 0.169919487159739
+# It is the integral of their squared density times the width of a register's range.
+_COLLISION_RATE = 1 / (8 * np.log(2))
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ class ShingleSets:
 
     def digests(self) -> np.ndarray:
         """128 bits for each set that are equal for equal sets, as two columns."""
-        sums = [arrays.segment_sums(part, self.bounds) for part in (self.hashes, arrays.mix(self.hashes))]
-        return np.stack(sums, axis=1)
+        halves = self.hashes, arrays.mix(self.hashes)
+        return np.stack([arrays.segment_sums(half, self.bounds) for half in halves], axis=1)
 
     def sketches(self) -> np.ndarray:
         """One row of registers for each set."""
@@ -58,7 +59,8 @@ class ShingleSets:
         mantissa = ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int32)
         registers = np.zeros((len(self.bounds) - 1, BUCKETS), dtype=np.uint16)
         leading_zeros = _EXACT_FLOAT_BITS - bit_length
-        registers[owners[smallest], buckets[smallest]] = leading_zeros + 1 << MANTISSA_BITS | mantissa
+        packed = (leading_zeros + 1) << MANTISSA_BITS | mantissa
+        registers[owners[smallest], buckets[smallest]] = packed
         return registers
 
 
