@@ -86,7 +86,7 @@ def portioned(
 
 @dataclass(frozen=True)
 class Texts:
-    """The bytes of several texts in one array; text `i` lies from `bounds[i]` to `bounds[i + 1]`."""
+    """The bytes of several texts; text `i` lies from `bounds[i]` to `bounds[i + 1]`."""
 
     data: np.ndarray
     bounds: np.ndarray
@@ -190,4 +190,6 @@ class Spans:
         """For each segment, the `start` within it and the `length` of its ranges."""
         cuts = np.searchsorted(self.starts, self.bounds)
         fields = [self.starts - self.bounds[owners_of(cuts)], self.ends - self.starts]
-        return pa.ListArray.from_arrays(cuts, pa.StructArray.from_arrays(fields, ["start", "length"]))
+        return pa.ListArray.from_arrays(
+            cuts, pa.StructArray.from_arrays(fields, ["start", "length"])
+        )

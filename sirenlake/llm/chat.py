@@ -75,8 +75,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, in the order of their turns.
 
-    Returns `conv_id`, `part`, the formatted `text` and its `loss_spans` in code points. A part holds
-    `part_turns` turn numbers, so that no conversation, however long, has to fit into one task.
+    Returns `conv_id`, `part`, the formatted `text` and its `loss_spans` in code points. A part
+    holds `part_turns` turn numbers, so that no conversation, however long, has to fit into one
+    task.
 
     A null text or role is empty. Rows without a turn come last, as a null part. Rows of one turn
     are ordered by role and text, and repeated rows all appear. Rows without `conv_id` form one
@@ -90,7 +91,8 @@ def format_conversations(
             texts, spans = [out.text for out in outputs], [out.generations for out in outputs]
             yield pa.record_batch([batch["conv_id"], batch["part"], texts, spans], schema=schema)
 
-    message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    role = F.coalesce("role", F.lit("")).alias("role")
+    message = F.struct("turn", role, whole_text().alias("text"))
     part = F.floor(F.col("turn") / part_turns).alias("part")
     gathered = turns.select(F.col("conv_id").cast("long"), part, message.alias("message"))
     in_order = F.sort_array(F.collect_list("message")).alias("messages")

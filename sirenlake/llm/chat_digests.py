@@ -34,7 +34,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    in_order = formatted.repartition("conv_id").sortWithinPartitions(
+        "conv_id", F.asc_nulls_last("part")
+    )
     return in_order.mapInArrow(digest_all, _DIGESTS)
 
 

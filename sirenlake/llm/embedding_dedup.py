@@ -1,10 +1,11 @@
 """Near-duplicate embeddings, by passes that sort the vectors by random hyperplane hashes.
 
-Close vectors agree on most hash bits, so in some pass they share a long prefix and sort next to each
-other (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). Each vector is
-compared with a window of its neighbours. Where more vectors share a prefix than a window holds,
-the rest of that run is compared too, tile by tile, so a dense cluster loses no links. A pair counts
-in the first pass that compares it; tiles return link counts and spanning forests, never pairs.
+Close vectors agree on most hash bits, so in some pass they share a long prefix and sort next to
+each other (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). Each
+vector is compared with a window of its neighbours. Where more vectors share a prefix than a window
+holds, the rest of that run is compared too, tile by tile, so a dense cluster loses no links. A pair
+counts in the first pass that compares it; tiles return link counts and spanning forests, never
+pairs.
 """
 
 import math
@@ -82,7 +83,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         .dropDuplicates(["vec_id"])
     )
     found, _ = spool(_compared(_tiles(distinct, search, search.prefix_bits(count)), search))
-    groups = connected_groups(found.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
+    groups = connected_groups(found.selectExpr("vec_id AS src", "root AS dst"))
     links = Lookup.of(found.groupBy("vec_id").agg(F.sum("links"))).named("original", "links")
 
     linked = with_group(links.join(with_original(rows), "left"), groups, "original", "group")
@@ -111,13 +112,13 @@ def _hashes(passes: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def sides(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
+        lengths, bit_values = vectors.value_lengths().to_numpy(), 1 << np.arange(_HASH_BITS)
         hashes = np.empty((len(vectors), passes), np.int64)
         for length in np.unique(lengths):
             rows = _unit_rows(vectors.filter(lengths == length))
             for number in range(passes):
                 planes = np.random.default_rng(number).standard_normal((length, _HASH_BITS))
-                hashes[lengths == length, number] = (rows @ planes > 0) @ (1 << np.arange(_HASH_BITS))
+                hashes[lengths == length, number] = (rows @ planes > 0) @ bit_values
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * passes, hashes.ravel())
 
     return sides("embedding")

@@ -93,8 +93,8 @@ class _Level:
 
         # Going down, a suffix comes after the one that followed it going up.
         seeds = ((order[at][::-1], common[1:][at][::-1]) for at in workspace.blocks(count)[::-1])
-        end = size
-        for positions, prefixes in _Sweep(self, seeds, descending=True, with_prefixes=with_prefixes):
+        descending, end = _Sweep(self, seeds, descending=True, with_prefixes=with_prefixes), size
+        for positions, prefixes in descending:
             start = end - len(positions)
             order[start:end] = positions[::-1]
             common[start + 1 : end + 1] = prefixes[::-1][: size - start - 1]
@@ -150,7 +150,8 @@ class _Sweep:
         for positions, prefixes in seeds:
             ranks = np.arange(count, count := count + len(positions))
             keys = (2 * self._symbols(positions) + 1) << self._rank_bits | ranks
-            self._queue.push(np.stack([keys, positions, prefixes], axis=1)[keys.argsort(kind="stable")])
+            rows = np.stack([keys, positions, prefixes], axis=1)
+            self._queue.push(rows.take(keys.argsort(kind="stable"), axis=0))
 
     def __iter__(self) -> Iterator[Suffixes]:
         lookahead = 1
@@ -158,7 +159,7 @@ class _Sweep:
             before = rows[:, 1] - 1
             inducing = (self._level.is_small[before] == self._descending) & (before >= 0)
             sources = inducing.nonzero()[0]
-            keys = self._symbols(before[sources]) << self._rank_bits + 1 | sources + self._placed
+            keys = self._symbols(before[sources]) << (self._rank_bits + 1) | sources + self._placed
 
             # A bulk ends where a tuple that it induces would have to come out before the next one.
             overtaken = rows[:, 0].searchsorted(keys.min()) if len(keys) else len(rows)
@@ -169,10 +170,11 @@ class _Sweep:
             induced = np.zeros((len(keys), 3), np.int64)
             induced[:, 0], induced[:, 1], prefixes = keys, before[sources], rows[:, 2]
             if self._with_prefixes:
-                prefixes = self._prefixes_in_order(rows)
-                induced[:, 2] = self._least_between(keys >> self._rank_bits + 1, sources, prefixes) + 1
+                prefixes, symbols = self._prefixes_in_order(rows), keys >> (self._rank_bits + 1)
+                induced[:, 2] = self._least_between(symbols, sources, prefixes) + 1
             self._queue.push(induced)
-            self._placed, lookahead = self._placed + len(rows), max(2 * len(rows), lookahead // 2) + 64
+            self._placed += len(rows)
+            lookahead = max(2 * len(rows), lookahead // 2) + 64
             yield rows[:, 1], prefixes
 
     def _symbols(self, positions: np.ndarray) -> np.ndarray:
@@ -191,12 +193,13 @@ class _Sweep:
     def _least_between(
         self, symbols: np.ndarray, sources: np.ndarray, prefixes: np.ndarray
     ) -> np.ndarray:
-        """What each inducing suffix has in common with the last one that induced the same symbol."""
+        """What each inducing suffix shares with the last one that induced the same symbol."""
         least = np.minimum.reduceat(np.append(prefixes, 0), np.append(0, sources + 1))[:-1]
         firsts = run_starts(symbols).nonzero()[0]
         since = self._minima_ranks.searchsorted(self._last_push[symbols[firsts]], "right")
         in_earlier_bulks = np.append(self._minima, MAX_SYMBOLS)[since]
-        least[firsts] = np.minimum(in_earlier_bulks, np.minimum.accumulate(prefixes)[sources[firsts]])
+        in_this_bulk = np.minimum.accumulate(prefixes)[sources[firsts]]
+        least[firsts] = np.minimum(in_earlier_bulks, in_this_bulk)
         self._last_push[symbols] = sources + self._placed
 
         from_end = np.minimum.accumulate(prefixes[::-1])

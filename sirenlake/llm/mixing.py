@@ -112,7 +112,9 @@ def mix_sources(
         .select("shard", "slot", "offset", "doc_id", "size", "start", "length", "epoch")
     )
     documents = sources.join(sized, "left")
-    return Mixture(documents.select("doc_id", "key.source", "size", "source_size", "target"), pieces)
+    return Mixture(
+        documents.select("doc_id", "key.source", "size", "source_size", "target"), pieces
+    )
 
 
 def permuted(index: Column, count: Column, key: Column) -> Column:
@@ -187,9 +189,8 @@ def _shard_counts(sources: DataFrame, block_words: int, shard_blocks: int, seed:
         .withColumn("slots", overall(quotas, F.sum(quota)))
         .withColumn("low", F.explode(F.sequence("first", last, F.lit(_TICKETS_PER_ROW))))
         .repartition("low")
-        .withColumn(
-            "ticket", F.explode(F.sequence("low", F.least(last, F.col("low") + _TICKETS_PER_ROW - 1)))
-        )
+        .withColumn("high", F.least(last, F.col("low") + _TICKETS_PER_ROW - 1))
+        .withColumn("ticket", F.explode(F.sequence("low", "high")))
     )
     shard = quotient(permuted(F.col("ticket"), F.col("slots"), F.lit(seed)), shard_blocks)
     counts = count_by(tickets.withColumn("shard", shard), "key", "shard", name="draws")

@@ -60,7 +60,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sketched, _ = spool(_sketched(texts, similarity))
     linkable = sketched.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     copied = Lookup.of(_smallest_of_shared(linkable, "digest", "original"))
-    sketched = copied.join(sketched, "left").withColumn("original", F.coalesce("original", "doc_id"))
+    sketched = copied.join(sketched, "left")
+    sketched = sketched.withColumn("original", F.coalesce("original", "doc_id"))
 
     followers, slices = _followers(sketched.where("original = doc_id"), similarity)
     groups = connected_groups(_links(_own_tiles(followers, slices), texts, similarity))
@@ -104,7 +105,9 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return texts.mapInArrow(
+        sketch, "doc_id long, n_shingles long, digest binary, bands array<long>"
+    )
 
 
 def _reaches(shared: np.ndarray, union: np.ndarray, threshold: float) -> np.ndarray:
@@ -140,7 +143,7 @@ def _own_tiles(followers: DataFrame, slices: Lookup) -> DataFrame:
     placed = slices.join(followers).withColumn(
         "slice", F.explode(own.otherwise(F.array(_any_slice("slices"))))
     )
-    return placed.withColumns({"low": F.col("slice"), "high": F.col("slice"), "group": F.col("doc_id")})
+    return placed.selectExpr("*", "slice AS low", "slice AS high", "doc_id AS group")
 
 
 def _cross_tiles(followers: DataFrame) -> DataFrame:
@@ -204,7 +207,8 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         F.collect_list(F.struct(*_TILE, "slice", "group")).alias("seats")
     )
     seated = texts.join(as_lookup(seats), "doc_id").select("doc_id", "text", F.inline("seats"))
-    return spread(seated, *_TILE).sortWithinPartitions(*_TILE, "slice").mapInArrow(link, "src long, dst long")
+    in_order = spread(seated, *_TILE).sortWithinPartitions(*_TILE, "slice")
+    return in_order.mapInArrow(link, "src long, dst long")
 
 
 def _spanning_links(tile: list[_Member], threshold: float) -> Iterator[tuple[int, int]]:

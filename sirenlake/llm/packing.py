@@ -73,9 +73,8 @@ def pack_pieces(pieces: DataFrame, *, window: int, depth: int = 3) -> DataFrame:
     capacity = window // granule
     pieces = pieces.drop("sequence_id", "offset")
     size = F.least(quotient(F.col("length") + granule - 1, granule), F.lit(capacity))
-    sized, _ = spool(
-        pieces.select(size.alias("size"), F.xxhash64("*").alias("lot"), F.struct("*").alias("piece"))
-    )
+    sized = pieces.select(size, F.xxhash64("*"), F.struct("*")).toDF("size", "lot", "piece")
+    sized, _ = spool(sized)
     ranked = running_total(sized, F.lit(1), group=["size"], order=["lot"], name="rank")
     plan = plan_packs(dict(sized.groupBy("size").count().collect()), capacity, depth)
     places = literal_rows(
@@ -100,7 +99,9 @@ def build_sequences(packed: DataFrame, *, window: int, pad_id: int) -> DataFrame
     A sequence is padded to the window, unless its length is a power of two.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("used"))
+    gathered = packed.groupBy("sequence_id").agg(
+        parts.alias("parts"), F.sum("length").alias("used")
+    )
     missing = F.when(F.bit_count("used") == 1, 0).otherwise(window - F.col("used")).cast("int")
     padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, part: F.concat(before, part))

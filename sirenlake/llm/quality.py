@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +20,7 @@ from sirenlake.llm import arrays
 from sirenlake.llm.arrays import Texts, Words
 from sirenlake.llm.corpus import unused_name
 
-CHARACTER_CLASSES = (
-    "lower", "upper", "caseless", "digit", "space", "stop", "punctuation", "symbol", "control",
-)
+CHARACTER_CLASSES = "lower upper caseless digit space stop punctuation symbol control".split()
 # Characters that markup and spam are rich in.
 MARKUP_SYMBOLS = "#*$%&|<>"
 
@@ -32,9 +30,7 @@ MAX_LANGUAGES = 10_000
 _REPEAT_WINDOW = 3
 _COUNTED_AT_ONCE = 4 * 1024 * 1024
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_VERDICT = (
-    "base_failed boolean, char_distance double, word_distance double, kept boolean"
-)
+_VERDICT = "base_failed boolean, char_distance double, word_distance double, kept boolean"
 
 
 @dataclass(frozen=True)
@@ -120,7 +116,7 @@ def fit_references(
     )
     frequent_first = Window.partitionBy("lang", "is_word").orderBy(F.desc("times"), "item")
 
-    def entries(of_words: bool) -> F.Column:
+    def entries(of_words: bool) -> Column:
         entry = F.when(F.col("is_word") == of_words, F.struct("item", "times"))
         return F.map_from_entries(F.collect_list(entry))
 
@@ -189,7 +185,7 @@ class _Profile:
         self.base_failed = self.too_short | (100 * repeated > rules.max_repeat_percent * n_words)
 
     def word_counts(self, rows: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """For the chosen texts, how often each of the sorted `common` words occurs, and any other."""
+        """How often each of the sorted `common` words, and any other, is in each chosen text."""
         chosen = rows[self.word_owners]
         hashes = self.word_hashes[chosen]
         place = np.searchsorted(common[:-1], hashes)
@@ -263,7 +259,9 @@ def _reference(totals: dict[int, int], words: dict[int, int]) -> Reference:
     *classes, all_words = (totals[item] for item in sorted(totals))
     common = sorted(words)
     counts = [*(words[word] for word in common), all_words - sum(words.values())]
-    return Reference(np.divide(classes, sum(classes)), np.array(common), np.divide(counts, all_words))
+    return Reference(
+        np.divide(classes, sum(classes)), np.array(common), np.divide(counts, all_words)
+    )
 
 
 def _judge(
@@ -275,9 +273,10 @@ def _judge(
     for language, rows in _by_language(languages, ~profile.too_short):
         if not (reference := references.get(language)):
             continue
+        class_counts = profile.class_counts[rows]
         word_counts = profile.word_counts(rows, reference.word_hashes)
         for name, counts, shares, limit in (
-            ("char_distance", profile.class_counts[rows], reference.class_shares, rules.max_char_distance),
+            ("char_distance", class_counts, reference.class_shares, rules.max_char_distance),
             ("word_distance", word_counts, reference.word_shares, rules.max_word_distance),
         ):
             distances[name][rows] = distance = jensen_shannon(counts, shares)

@@ -83,7 +83,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and the class of each vector, among those of its label at a cosine of 0.98."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), Search(min_cosine=0.98))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, Search(min_cosine=0.98))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

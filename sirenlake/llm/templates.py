@@ -171,7 +171,9 @@ def _parse_until(tokens: Iterator[tuple[str, str]], *ends: str) -> tuple[list[No
             body, keyword, rest = _parse_until(tokens, *ends)
             return [*nodes, Binding(head[1], _expression(head[2]), body)], keyword, rest
         else:
-            raise TemplateError(f"Unexpected {keyword} {rest}" if keyword else f"Missing {ends[-1]}")
+            raise TemplateError(
+                f"Unexpected {keyword} {rest}" if keyword else f"Missing {ends[-1]}"
+            )
 
 
 def _parse_branch(tokens: Iterator[tuple[str, str]], test: str) -> Branch:
@@ -247,7 +249,9 @@ def _value(node: ast.expr, names: set[str]) -> Value:
             return applied(lambda *values: values, *items)
         case ast.UnaryOp(sign, operand) if type(sign) in _OPERATORS:
             return applied(_OPERATORS[type(sign)], operand)
-        case ast.BinOp(left, sign, right) | ast.Compare(left, [sign], [right]) if type(sign) in _OPERATORS:
+        case ast.BinOp(left, sign, right) if type(sign) in _OPERATORS:
+            return applied(_OPERATORS[type(sign)], left, right)
+        case ast.Compare(left, [sign], [right]) if type(sign) in _OPERATORS:
             return applied(_OPERATORS[type(sign)], left, right)
         case ast.Call(ast.Constant(function), arguments, []) if callable(function):
             return applied(function, *arguments)

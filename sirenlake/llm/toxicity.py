@@ -1,14 +1,13 @@
 """Scoring toxicity by which of two zstandard dictionaries compresses a text better.
 
-A toxic document is mostly ordinary language, so whole texts, or dictionaries trained on them, differ
-by little more than noise. Two things bring the signal out. Texts are compressed in short windows,
-and the best windows count. And the dictionaries are trained against each other: the toxic one
-gains the words that set toxic documents apart, the ordinary one the harmless words that those
+A toxic document is mostly ordinary language, so whole texts, or dictionaries trained on them,
+differ by little more than noise. Two things bring the signal out. Texts are compressed in short
+windows, and the best windows count. And the dictionaries are trained against each other: the toxic
+one gains the words that set toxic documents apart, the ordinary one the harmless words that those
 would otherwise match. A logistic fit then turns saved bytes into a score.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -89,10 +88,10 @@ def train_toxicity(
     """Train on the `docs` that `labels` marks by `doc_id` as `toxic` 1 or 0.
 
     Each class contributes whole documents, in a fixed pseudorandom order, up to `sample_bytes`.
-    Nothing else is collected. Null labels and ids are ignored, and repeated rows count once. With no
-    labels at all, every score is one half.
+    Nothing else is collected. Null labels and ids are ignored, and repeated rows count once. With
+    no labels at all, every score is one half.
     """
-    labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = docs.groupBy("doc_id").agg(F.max(F.octet_length(whole_text())).alias("size"))
     cost, order = F.col("size") + _ROW_OVERHEAD_BYTES, [F.xxhash64("doc_id")]
     eligible, _ = spool(sizes.join(labelled, "doc_id").where(cost <= sample_bytes))
@@ -185,14 +184,17 @@ def _vocabulary(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Table, pa.Tab
         pairs = pairs[arrays.run_starts(pairs)]
         numbers = pairs.astype(np.uint32)
         used = np.bincount(numbers, minlength=len(ended.dictionary))
-        counts.append({"word": ended.dictionary, "toxic": used * label, "ordinary": used * (1 - label)})
-        uses = {"document": pairs >> 32, "word": pa.DictionaryArray.from_arrays(numbers, ended.dictionary)}
-    totals = pa.concat_tables(map(pa.table, counts))
-    return _summed(totals), pa.table(uses)
+        counts.append(
+            {"word": ended.dictionary, "toxic": used * label, "ordinary": used * (1 - label)}
+        )
+        uses = {"document": pairs >> 32, "word": ended.dictionary.take(numbers)}
+    return _summed(pa.concat_tables(map(pa.table, counts))), pa.table(uses)
 
 
 def _summed(counts: pa.Table) -> pa.Table:
-    totals = counts.group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("ordinary", "sum")])
+    totals = counts.group_by("word", use_threads=False).aggregate(
+        [("toxic", "sum"), ("ordinary", "sum")]
+    )
     return totals.rename_columns({"toxic_sum": "toxic", "ordinary_sum": "ordinary"})
 
 
@@ -203,14 +205,17 @@ def _toxic_words(vocabulary: pa.Table, uses: pa.Table) -> pa.Array:
     their beginnings. But a segment must be nearly confined to toxic documents, beyond chance.
     """
     totals = [pc.sum(vocabulary[name], min_count=0).as_py() + 1 for name in ("toxic", "ordinary")]
-    words = uses["word"].cast(pa.binary())
+    words = uses["word"]
     telling: dict[bytes, set[tuple[int, bytes]]] = defaultdict(set)
     for length in _SEGMENT_LENGTHS:
-        stems = _summed(vocabulary.set_column(0, "word", pc.binary_slice(vocabulary["word"], 0, length)))
+        beginnings = pc.binary_slice(vocabulary["word"], 0, length)
+        stems = _summed(vocabulary.set_column(0, "word", beginnings))
         counts = np.stack([stems["toxic"], stems["ordinary"]], axis=1)
         shares = counts / counts.sum(axis=1, keepdims=True)
         surprise = (counts * np.log(np.maximum(shares, 1e-9) * sum(totals) / totals)).sum(axis=1)
-        chosen = stems["word"].filter((shares[:, 0] >= _MIN_PRECISION) & (surprise >= _MIN_SURPRISE))
+        chosen = stems["word"].filter(
+            (shares[:, 0] >= _MIN_PRECISION) & (surprise >= _MIN_SURPRISE)
+        )
         for use in uses.filter(pc.is_in(pc.binary_slice(words, 0, length), chosen)).to_pylist():
             telling[use["word"][:length]].add((use["document"], use["word"]))
 
@@ -229,8 +234,8 @@ def _toxic_words(vocabulary: pa.Table, uses: pa.Table) -> pa.Array:
 
 
 def _dictionaries(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
-    """Both dictionaries hold the ordinary words that toxic ones would shorten, so that they compress
-    these alike. Only the toxic dictionary goes on with the toxic words."""
+    """Both dictionaries hold the ordinary words that toxic ones would shorten, so that they
+    compress these alike. Only the toxic dictionary goes on with the toxic words."""
 
     def spelled(ended: pa.Array) -> list[bytes]:
         return _windows(pc.binary_slice(ended, 0, -1), np.arange(len(ended)))
