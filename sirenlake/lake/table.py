@@ -217,19 +217,19 @@ class Table:
                     effects, count=F.count("*"), folders=F.collect_set("_folder")
                 )
 
+        kept, added = current, []
         if not searched.folders:
-            touched = searched
-            folders, count = self._write(effects, current)
-        else:
-            touched = replace(current, folders=tuple(searched.folders[n] for n in found["folders"]))
+            added, count = self._write(effects, current)
+        elif count := found["count"]:
+            changed = {searched.folders[index] for index in found["folders"]}
+            touched = searched.only(lambda folder: folder in changed or not self.spec.dated_by)
             unchanged = touched.read(lineage=True).join(effects, list(self.spec.key), "left_anti")
             rewritten = effects.where("NOT _remove").select(*unchanged.columns).union(unchanged)
-            count = found["count"]
-            folders = self._write(rewritten, current)[0] if count else []
+            kept, (added, _) = current.without(touched), self._write(rewritten, current)
 
         source_version = current.source_version if source_version is None else source_version
         if count or not current.version or source_version != current.source_version:
-            self._commit(replace(current.without(touched), source_version=source_version), folders)
+            self._commit(replace(kept, source_version=source_version), added)
         return count
 
     def compact(self) -> None:
@@ -249,7 +249,8 @@ class Table:
         newest = self._commits.latest()
         versions = range(newest, max(newest - keep_versions, 0), -1)
         used = {folder for version in versions for folder in self.snapshot(version).folders}
-        loads = [name for name in Folder(self.spark, self.location).names() if name != "commits"]
+        names = Folder(self.spark, self.location).names()
+        loads = [name for name in names if name.startswith("load-")]
         present = [folder for load in loads for folder in self._folders_in(load) or [load]]
         return [f"{self.location}/{folder}" for folder in present if folder not in used]
 

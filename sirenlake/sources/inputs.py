@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake.feeds import CENSUS_HEADERS, FEEDS
 from sirenlake.session import prepare
+from sirenlake.sources.folders import Folder
 
 MICRO_BATCH_BYTES = 64 * 1024**3
 
@@ -49,6 +50,8 @@ class Inputs:
 
     def stream(self, table: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files; a backlog comes in batches of about `batch_bytes`."""
+        if not Folder(self.spark, self.folder).exists(f"{table}.parquet"):
+            raise FileNotFoundError(f"{self.folder} has no table {table}")
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         # As a glob, the path may name a single file as well as a folder.
         path = f"{self.folder}/{{{table}.parquet}}"

@@ -92,8 +92,12 @@ class Service:
             self.stop()
 
     def catch_up(self) -> None:
-        """Process everything that has arrived so far, and end with all tables in agreement."""
-        for start in (self._start_landing, self._start_call_refresh, self._start_crime_refresh):
+        """Process everything that has arrived so far, and end with all tables in agreement.
+
+        Calls need the areas that the crime job makes, and its rates need the calls.
+        """
+        calls, crime = self._start_call_refresh, self._start_crime_refresh
+        for start in (self._start_landing, crime, calls, crime):
             start(None).awaitTermination()
 
     def _start_landing(self, every: timedelta | None) -> StreamingQuery:

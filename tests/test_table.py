@@ -59,6 +59,15 @@ def test_a_merge_rewrites_only_the_months_in_which_a_row_changes(lake, items):
     assert table.unused_folders(keep_versions=1) == [f"{table.location}/{february}"]
 
 
+def test_a_small_table_stays_one_folder(lake, items):
+    table = lake.table(ITEMS)
+    for batch in (items(a=1), items(b=2), items(b=3)):
+        table.merge(batch)
+    table.merge(items(a=1), source_version=7)
+    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+    assert (len(table.snapshot().folders), table.snapshot().source_version) == (1, 7)
+
+
 def test_inserting_known_keys_commits_nothing(lake, items):
     table = lake.table(ITEMS)
     table.insert_new(items(a=1))
