@@ -7,7 +7,7 @@ are solved in the same way. Names are scrambled in between, so that even a chain
 shrinks by a constant factor at each level.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.corpus import quotient
@@ -56,16 +56,17 @@ def _smallest_nearby(links: DataFrame, count: int) -> DataFrame:
         .withColumn("slice", quotient(F.monotonically_increasing_id(), LINKS_PER_SLICE))
         .repartition(slices, "slice")
     )
-    src, dst = F.col("src"), F.col("dst")
-    both_ways = F.inline(F.array(F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst"))))
-    smallest = F.min(F.least(src, dst)).over(Window.partitionBy("slice", "src")).alias("smallest")
+    both_ways = "inline(array((src, dst), (dst AS src, src AS dst)))"
+    smallest = "min(least(src, dst)) OVER (PARTITION BY slice, src) AS smallest"
     for _ in range(_REWIRINGS):
-        larger = links.select("slice", both_ways).select("*", smallest).where(dst > src)
-        smaller = larger.select("slice", dst.alias("src"), F.col("smallest").alias("dst"))
-        links = smaller.select("*", smallest).select(
-            "slice",
-            F.when(dst == F.col("smallest"), src).otherwise(dst).alias("src"),
-            F.col("smallest").alias("dst"),
+        # Each node hands its larger neighbours to the smallest one, and then its smaller ones.
+        links = (
+            links.selectExpr("slice", both_ways)
+            .selectExpr("*", smallest)
+            .where("dst > src")
+            .selectExpr("slice", "dst AS src", "smallest AS dst")
+            .selectExpr("*", smallest)
+            .selectExpr("slice", "IF(dst = smallest, src, dst) AS src", "smallest AS dst")
         )
-    offers = links.select(F.explode(F.array(src, dst)).alias("node"), dst)
-    return offers.groupBy("node").agg(F.min(dst).alias("group"))
+    offers = links.selectExpr("explode(array(src, dst)) AS node", "dst")
+    return offers.groupBy("node").agg(F.min("dst").alias("group"))
