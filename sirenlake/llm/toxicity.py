@@ -3,12 +3,14 @@
 A toxic document is mostly ordinary language, so whole texts, or dictionaries trained on them,
 differ by little more than noise. Two things bring the signal out. Texts are compressed in short
 windows, and the best windows count. And the dictionaries are trained against each other: the toxic
-one gains the words that set toxic documents apart, the ordinary one the harmless words that those
-would otherwise match. A logistic fit then turns saved bytes into a score.
+one gains the words that set toxic documents apart, the ordinary one the beginnings that harmless
+words share with those. A logistic fit then turns saved bytes into a score.
 """
 
+from bisect import bisect
 from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from sirenlake.operators.running import running_total
 WINDOW_WORDS = 8
 
 _BEST_WINDOWS = 3
-_CONTENT_BYTES = 48 * 1024
+_CONTENT_BYTES = 96 * 1024
 _WORD_END = b"    "
 _BLANK = b"\n"
 _SEGMENT_LENGTHS = (4, 5, 6, 7, 8, 10, 32)
@@ -35,6 +37,9 @@ _MIN_SURPRISE = 10.0
 _HITS_WANTED = 4
 _ROW_OVERHEAD_BYTES = 256
 
+# What saved bytes count for when there are too few labels to tell.
+_PRIOR_WEIGHTS = (0.0, *[0.5] * _BEST_WINDOWS)
+
 # zstandard stores very short input as it is and seeks no match in its last bytes.
 _PADDING = bytes(24)
 _COMPRESSION = {
@@ -54,7 +59,7 @@ class ToxicityModel:
 
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, ...] = (0.0,) * (_BEST_WINDOWS + 1)
+    weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the chance that it is toxic."""
@@ -160,7 +165,8 @@ def _windows(words: pa.Array, starts: np.ndarray) -> list[bytes]:
     lengths = np.diff(ended.bounds)
     place = arrays.ranges(np.zeros_like(lengths), lengths).view(np.uint64)
     chained = np.append(np.uint64(0), np.cumsum(arrays.mix(place << 8 | ended.data)))
-    spelled = (chained[1:] - np.repeat(chained[ended.bounds[:-1]], lengths) >> 56).astype(np.uint8)
+    within_word = chained[1:] - np.repeat(chained[ended.bounds[:-1]], lengths)
+    spelled = arrays.mix(within_word).astype(np.uint8)
     return Texts(spelled, ended.bounds[np.append(starts, len(words))]).to_arrow().to_pylist()
 
 
@@ -234,24 +240,24 @@ def _toxic_words(vocabulary: pa.Table, uses: pa.Table) -> pa.Array:
 
 
 def _dictionaries(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
-    """Both dictionaries hold the ordinary words that toxic ones would shorten, so that they
-    compress these alike. Only the toxic dictionary goes on with the toxic words."""
+    """The toxic dictionary holds the toxic words. The ordinary one holds, in the same places, as
+    much of each as any harmless word begins with, so that both compress harmless words alike."""
 
     def spelled(ended: pa.Array) -> list[bytes]:
         return _windows(pc.binary_slice(ended, 0, -1), np.arange(len(ended)))
 
     vocabulary, uses = _vocabulary(texts, is_toxic)
     harmless = vocabulary.filter(pc.field("ordinary") >= pc.field("toxic"))
-    harmless = harmless.sort_by([("ordinary", "descending"), ("word", "ascending")])
-    harmless, toxic = harmless["word"].combine_chunks(), _toxic_words(vocabulary, uses)
-    content = b"".join(spelled(toxic.filter(pc.invert(pc.is_in(toxic, harmless)))))[:_CONTENT_BYTES]
+    harmless = sorted(spelled(harmless["word"].combine_chunks()))
 
-    def pair(shared: bytes) -> ToxicityModel:
-        return ToxicityModel(shared + content + _BLANK * 8, shared + _BLANK * (len(content) + 8))
+    def harmless_part(word: bytes) -> bytes:
+        place = bisect(harmless, word)
+        shared = [commonprefix([word, near]) for near in harmless[max(place - 1, 0) : place + 1]]
+        return max(shared, key=len, default=b"").ljust(len(word), _BLANK)
 
-    candidates = spelled(harmless)
-    mistaken = np.flatnonzero(pair(b"").savings(candidates) > 0)
-    return pair(b"".join(candidates[word] for word in mistaken)[:_CONTENT_BYTES])
+    toxic = spelled(_toxic_words(vocabulary, uses))
+    contents = (b"".join(words)[:_CONTENT_BYTES] for words in (toxic, map(harmless_part, toxic)))
+    return ToxicityModel(*(content + _BLANK * len(_PADDING) for content in contents))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -259,11 +265,11 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _logistic_fit(evidence: np.ndarray, outcome: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Weighted logistic regression by Newton's method, with a slight pull towards zero."""
+    """Weighted logistic regression by Newton's method, with a slight pull towards the prior."""
     weights, ridge = np.zeros(evidence.shape[1]), 0.1 * np.eye(evidence.shape[1])
     for _ in range(50):
         chance = _logistic(evidence @ weights)
-        slope = evidence.T @ (counts * (outcome - chance)) - ridge @ weights
+        slope = evidence.T @ (counts * (outcome - chance)) - ridge @ (weights - _PRIOR_WEIGHTS)
         curvature = (evidence.T * counts * chance * (1 - chance)) @ evidence + ridge
         weights += np.linalg.solve(curvature, slope)
     return weights
