@@ -107,16 +107,14 @@ def _log_problems(validated: DataFrame) -> None:
         logger.warning("%s %s (%d such files in census_verdicts)", example, kind, files)
 
 
-def _offered_files(
-    spark: SparkSession, data_dir: str, csv_path: str | None, acs_year: int | None
-) -> DataFrame:
+def _offered_files(inputs: Inputs, csv_path: str | None, acs_year: int | None) -> DataFrame:
     if not csv_path:
         if acs_year is not None:
             raise ValueError("A census year can only be stated for the file in csv_path")
-        return Inputs(spark, data_dir).read("census_files")
+        return inputs.read("census_files")
     if acs_year is None:
-        return census_csv.read_census_folder(spark, csv_path)
-    return census_csv.read_census_file(spark, csv_path, acs_year)
+        return census_csv.read_census_folder(inputs.spark, csv_path)
+    return census_csv.read_census_file(inputs.spark, csv_path, acs_year)
 
 
 def census_file_landing(
@@ -132,7 +130,7 @@ def census_file_landing(
     anyone has a use for it.
     """
     lake = lake or Lake.scratch(spark)
-    load_census_files(lake, _offered_files(spark, data_dir, csv_path, acs_year))
+    load_census_files(lake, _offered_files(Inputs(spark, data_dir), csv_path, acs_year))
     return lake.read(catalog.BRONZE_POPULATION).select(
         *bronze.CENSUS_KEY, F.inline("cells"), "total_population", "file_name"
     )
@@ -151,7 +149,7 @@ def population_load_job(
     year in their names. Returns the demographics dimension, with the file of each area's figures.
     """
     lake = lake or Lake.scratch(spark)
-    load_census_files(lake, _offered_files(spark, data_dir, csv_path, acs_year))
+    load_census_files(lake, _offered_files(Inputs(spark, data_dir), csv_path, acs_year))
     areas = lake.read(catalog.DIM_DEMOGRAPHICS)
     return areas.join(lake.read(catalog.CENSUS_LOADS), "acs_year", "left").select(
         *areas.columns, "file_name"

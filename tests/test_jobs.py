@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from sirenlake.audits.star import fact_link_audit
 from sirenlake.feeds import CALLS, CRIME
@@ -26,6 +27,9 @@ from sirenlake.sources.inputs import INPUT_SCHEMAS, Inputs
 from tests.compare import PlainSql, rows_of
 from tests.records import add_file, at, call, census_row, crime, read_table, write_inputs, written
 
+# Landing runs as a stream, which wraps the error that stops it.
+STOPPED = (InterruptedError, StreamingQueryException)
+
 ONE_AREA = {
     "census_rows": [census_row(1, "Ash")],
     "fallback_centroids": [{"area": "Ash", "lat": 47.0, "lon": -122.0}],
@@ -60,7 +64,7 @@ def test_a_build_survives_stops_and_then_loads_only_what_is_new(
     def build_through(*stops):
         for stop in stops:
             fail_next_commit(stop)
-            with pytest.raises(InterruptedError, match=stop):
+            with pytest.raises(STOPPED, match=f"stopped before committing {stop}"):
                 build(lake, inputs)
         build(lake, inputs)
 
