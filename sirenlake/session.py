@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from sirenlake.sources.folders import Folder
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _REQUIRED_SETTINGS = {
@@ -74,8 +76,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Name an unused folder inside the shared folder. It lasts until the application ends."""
+    work = Folder(spark, f"{shared_folder(spark)}/work")
+    work.create_temporary()
+    return f"{work.location}/{purpose}-{uuid.uuid4().hex}"
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Spark's Hadoop client. It can add files but never removes any."""
+    """A folder reached through Spark's Hadoop client."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
@@ -22,6 +22,12 @@ class Folder:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._hadoop_path(self.location))
 
+    def create_temporary(self) -> None:
+        """Make the folder, to be removed when the application ends. One that exists is left be."""
+        path = self._hadoop_path(self.location)
+        if not self._files.exists(path) and self._files.mkdirs(path):
+            self._files.deleteOnExit(path)
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._path(name))
