@@ -9,6 +9,7 @@ remains is only a candidate: the suffix structures decide.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,64 @@ from sirenlake.llm.parcels import PARCELS, columns, deal, unpack
 
 # `windows` consecutive windows of a document, of which the first begins at `start`.
 STRETCHES = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.uint8()})
-# Stretches with an equal window have the same `home` shard and `tag`, which digest their anchor.
-CANDIDATES = pa.schema([*STRETCHES, ("home", pa.int32()), ("tag", pa.uint32())])
+# Stretches with an equal window have the same `home` shard.
+CANDIDATES = STRETCHES.append(pa.field("home", pa.int32()))
 
-_ANCHORED = CANDIDATES.append(pa.field("shared", pa.bool_()))
+# Hashing every position is fastest in portions whose working arrays fit the processor's cache.
+ANCHORED_AT_ONCE = 128 * 1024
+
+# Home and tag together digest the anchor. Where they collide, a stretch is a needless candidate.
+_ANCHORED = pa.schema([*CANDIDATES, ("tag", pa.uint32()), ("shared", pa.bool_())])
+_PLACE = ("doc_id", "start")
 _MAX_STRETCH = 64
 _POSITION_MASK = np.uint64(2**31 - 1)
 
-# From texts to the hash of the piece at each position, and the bounds of the texts' positions.
-PieceHasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+class Stretches(NamedTuple):
+    """For each stretch: its text's row, its first window there, the number of its windows, their
+    anchor, and whether the anchor's piece occurs more than once in it."""
+
+    row: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
+    is_periodic: np.ndarray
+
+
+@dataclass(frozen=True)
+class Anchoring:
+    """Anchors of `piece` symbols for windows of `window` symbols.
+
+    `hasher` gives the hash of the piece at each position of some texts, and each text's bounds.
+    """
+
+    hasher: Callable[[pa.Array, int], tuple[np.ndarray, np.ndarray]]
+    window: int
+    piece: int
+
+    def stretches(self, texts: pa.Array) -> Stretches:
+        """Cut the windows of the texts into runs of bounded length that have one anchor."""
+        hashes, bounds = self.hasher(texts, self.piece)
+        least = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
+        covered = self.piece
+        while covered < self.window:
+            step = min(covered - self.piece + 1, self.window - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+
+        def anchor(windows: np.ndarray) -> np.ndarray:
+            return hashes[least[windows] & _POSITION_MASK]
+
+        moves = np.flatnonzero(least[1:] != least[:-1]) + 1
+        window_ends = np.maximum(bounds[1:] - self.window + 1, bounds[:-1])
+        cuts = np.concatenate([moves[anchor(moves) != anchor(moves - 1)], bounds, window_ends])
+        cuts.sort(kind="stable")
+        row = np.searchsorted(bounds[:-1], cuts[:-1], "right") - 1
+        parts = np.where(cuts[:-1] < window_ends[row], -(-np.diff(cuts) // _MAX_STRETCH), 0)
+        run = arrays.owners_of(arrays.bounds_of(parts))
+        low = cuts[run] + arrays.ranges(np.zeros_like(parts), parts) * _MAX_STRETCH
+        high, row = np.minimum(low + _MAX_STRETCH, cuts[run + 1]), row[run]
+        is_periodic = least[low] != least[high - 1]
+        return Stretches(row, low - bounds[row], high - low, anchor(low), is_periodic)
 
 
 @dataclass(frozen=True)
@@ -72,24 +122,29 @@ class ShardedTexts:
 
         def on_shard(docs: pa.Table, sent: pa.Table) -> pa.Table:
             [docs] = docs.sort_by("doc_id").combine_chunks().to_batches()
-            return pa.Table.from_batches(visit(docs, unpack(sent, records).sort_by("doc_id")), result)
+            # Parcels arrive in any order, and a retried task must decide as its first attempt did.
+            received = unpack(sent, records).sort_by([(name, "ascending") for name in _PLACE])
+            return pa.Table.from_batches(visit(docs, received), result)
 
         any_id = F.coalesce("doc_id", F.xxhash64("text"))
         shards = self.texts.withColumn("shard", self.sharding.of(any_id)).groupBy("shard")
         return shards.cogroup(parcels.groupBy("shard")).applyInArrow(on_shard, schema)
 
-    def candidates(self, hasher: PieceHasher, window: int, piece: int, *, within: bool) -> DataFrame:
+    def candidates(self, anchoring: Anchoring, *, within: bool) -> DataFrame:
         """Parcels of `CANDIDATES`, addressed to their documents: the stretches whose anchor occurs
         in another document or, with `within`, anywhere else."""
         sharding = self.sharding
 
+        def anchored(docs: pa.RecordBatch) -> pa.RecordBatch:
+            row, start, windows, anchor, is_periodic = anchoring.stretches(docs["text"])
+            home, tag = arrays.mix(anchor) % sharding.count, anchor.astype(np.uint32)
+            values = [docs["doc_id"].take(row), start, windows, home, tag, is_periodic & within]
+            return pa.record_batch(values, schema=_ANCHORED)
+
         def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                parts = [
-                    _anchored(part, hasher, window, piece, within, sharding)
-                    for part in arrays.portioned([batch])
-                ]
-                yield _announced(pa.concat_batches(parts), within, sharding)
+                parts = map(anchored, arrays.portioned([batch], ANCHORED_AT_ONCE))
+                yield _announced(pa.concat_batches(list(parts)), within, sharding)
 
         def answer(parcels: pa.Table) -> pa.Table:
             stretches = unpack(parcels, _ANCHORED)
@@ -109,7 +164,7 @@ def with_records(
     for part in arrays.portioned([docs]):
         own = part["doc_id"].fill_null(0).to_numpy()
         first = np.searchsorted(ids, own)
-        counts = (np.searchsorted(ids, own, "right") - first) * np.asarray(part["doc_id"].is_valid())
+        counts = np.where(part["doc_id"].is_valid(), np.searchsorted(ids, own, "right") - first, 0)
         rows = arrays.owners_of(arrays.bounds_of(counts))
         yield part, records.take(arrays.ranges(first, counts)), rows
 
@@ -119,35 +174,8 @@ def extents(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each stretch begins and where its last window ends, among a portion's positions."""
     start, windows = columns(stretches, "start", "windows")
-    low = bounds[rows] + start
-    return np.minimum(low, bounds[rows + 1]), np.minimum(low + windows + window - 1, bounds[rows + 1])
-
-
-def _anchored(
-    docs: pa.RecordBatch, hasher: PieceHasher, window: int, piece: int, within: bool, sharding: Sharding
-) -> pa.RecordBatch:
-    hashes, bounds = hasher(docs["text"])
-    least, covered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), piece
-    while covered < window:
-        step = min(covered - piece + 1, window - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-    last_windows = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    changes = np.flatnonzero(least[1:] != least[:-1]) + 1
-    changes = changes[hashes[least[changes] & _POSITION_MASK] != hashes[least[changes - 1] & _POSITION_MASK]]
-    cuts = np.sort(np.concatenate([changes, bounds, last_windows]), kind="stable")
-    row = np.searchsorted(bounds[:-1], cuts[:-1], "right") - 1
-    parts = np.where(cuts[:-1] < last_windows[row], -(-np.diff(cuts) // _MAX_STRETCH), 0)
-    run = arrays.owners_of(arrays.bounds_of(parts))
-    low = cuts[run] + arrays.ranges(np.zeros_like(parts), parts) * _MAX_STRETCH
-    high, row = np.minimum(low + _MAX_STRETCH, cuts[run + 1]), row[run]
-
-    anchor = hashes[least[low] & _POSITION_MASK]
-    home, tag = arrays.mix(anchor) % sharding.count, anchor.astype(np.uint32)
-    # In periodic text the anchor moves on to an equal piece while its value stays the same.
-    repeats_inside = (least[low] != least[high - 1]) & within
-    values = [docs["doc_id"].take(row), low - bounds[row], high - low, home, tag, repeats_inside]
-    return pa.record_batch(values, schema=_ANCHORED)
+    low, text_end = bounds[rows] + start, bounds[rows + 1]
+    return np.minimum(low, text_end), np.minimum(low + windows + window - 1, text_end)
 
 
 def _shared(stretches: pa.RecordBatch, within: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ _HEAD_OVERGROWTH = 4
 class Workspace:
     """An array or queue may hold `resident_bytes` in memory; scans take `block` items at a time."""
 
-    resident_bytes: int = 48 * 1024 * 1024
+    resident_bytes: int = 128 * 1024 * 1024
     block: int = 1 << 17
 
     def blocks(self, size: int, weight: int = 1) -> list[slice]:

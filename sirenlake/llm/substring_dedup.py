@@ -3,8 +3,9 @@
 Suffixes are dealt to groups by their first words. A prefix too frequent for one task is lengthened
 until it fits, so each group holds whole subtrees of the corpus's suffix tree and is built on its
 own, top down, reading ever longer ranges of its suffixes (Mansour, Allam, Skiadopoulos and Kalnis,
-"ERA", 2011). An internal node as deep as the window is a repeat, and its leaves are where it occurs.
-Suffixes travel as one 64-bit hash for each range, and those certain to be unique stay behind.
+"ERA", 2011). An internal node as deep as the window is a repeat, and its leaves are where it
+occurs. Suffixes travel as one 64-bit hash for each range, and those certain to be unique stay
+behind.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm import arrays
-from sirenlake.llm.anchors import CANDIDATES, STRETCHES, ShardedTexts, extents, with_records
+from sirenlake.llm.anchors import (
+    CANDIDATES,
+    STRETCHES,
+    Anchoring,
+    ShardedTexts,
+    extents,
+    with_records,
+)
 from sirenlake.llm.arrays import Spans, Texts
 from sirenlake.llm.parcels import PARCELS, columns, deal, unpack
 from sirenlake.operators.materialize import spool_measured
@@ -47,16 +55,12 @@ def dedup_passages(
     share a `doc_id` are taken for copies, which repeat each other. Other columns are ignored.
     """
     corpus = ShardedTexts(docs, shard_bytes)
-    sharding, piece = corpus.sharding, -(-window // 4)
+    sharding = corpus.sharding
     depths = (*(depth for depth in _BRANCH_DEPTHS if depth < window), window)
     partition = PrefixPartition.fit(corpus.texts, depths, groups=sharding.count)
     edges = [f"edge_{depth}" for depth in depths]
     suffixes = pa.schema([*STRETCHES, ("settled", pa.bool_()), *((e, pa.uint64()) for e in edges)])
 
-    def piece_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Texts.of(texts).words()
-        return arrays.window_hashes(words.hashes(), piece), words.bounds
-
     def send_suffixes(docs: pa.RecordBatch, found: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         parts = [_suffixes(*part, depths) for part in with_records(docs, found)]
         doc_id, start, *labels = map(np.concatenate, zip(*parts))
@@ -80,7 +84,7 @@ def dedup_passages(
     def remove(docs: pa.RecordBatch, repeated: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (_without(*part, window) for part in with_records(docs, repeated))
 
-    candidates = corpus.candidates(piece_hashes, window, piece, within=True)
+    candidates = corpus.candidates(Anchoring(_piece_hashes, window, -(-window // 4)), within=True)
     grouped = corpus.meet(candidates, CANDIDATES, send_suffixes, PARCELS).groupBy("shard")
     return corpus.meet(grouped.applyInArrow(search, PARCELS), STRETCHES, remove, _RESULT)
 
@@ -143,12 +147,19 @@ class PrefixPartition:
         return (chosen % self.groups).view(np.int64)
 
 
-def edge_labels(hashes: np.ndarray, starts: np.ndarray, depths: tuple[int, ...]) -> list[np.ndarray]:
+def edge_labels(
+    hashes: np.ndarray, starts: np.ndarray, depths: tuple[int, ...]
+) -> list[np.ndarray]:
     """For each depth, the hash of the words of each suffix since the depth before."""
     spans = zip((0, *depths), depths)
     return [arrays.window_hashes(hashes, high - low)[starts + low] for low, high in spans]
 
 
+def _piece_hashes(texts: pa.Array, piece: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Texts.of(texts).words()
+    return arrays.window_hashes(words.hashes(), piece), words.bounds
+
+
 def _prefixes(labels: list[np.ndarray]) -> Iterator[np.ndarray]:
     return accumulate(labels, lambda prefix, label: arrays.mix(prefix) + label)
 

@@ -13,16 +13,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sirenlake.llm import arrays
-from sirenlake.llm.anchors import CANDIDATES, STRETCHES, ShardedTexts, extents, with_records
+from sirenlake.llm.anchors import (
+    ANCHORED_AT_ONCE,
+    CANDIDATES,
+    STRETCHES,
+    Anchoring,
+    ShardedTexts,
+    extents,
+    with_records,
+)
 from sirenlake.llm.arrays import Spans, Texts
 from sirenlake.llm.external import Tape, Workspace
 from sirenlake.llm.induced_sort import suffix_array
 from sirenlake.llm.parcels import PARCELS, columns, deal, unpack_in_parts
 
 # The fragment is null where an earlier document is already known to hold all of it.
-_FRAGMENTS = pa.schema([*STRETCHES, ("tag", pa.uint32()), ("fragment", pa.binary())])
+_FRAGMENTS = STRETCHES.append(pa.field("fragment", pa.binary()))
 _END, _SEPARATOR, _FIRST_BYTE = np.arange(3, dtype=np.uint16)
-_SLOTS_PER_FRAGMENT = 128
+_SLOTS_PER_ANCHOR = 64
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, length long>>, kept binary"
 
 
@@ -30,26 +38,21 @@ def dedup_bytes(
     docs: DataFrame,
     *,
     window: int = 50,
-    shard_bytes: int = 8 * 1024 * 1024,
+    shard_bytes: int = 12 * 1024 * 1024,
     workspace: Workspace = Workspace(),
 ) -> DataFrame:
     """Remove each byte under a string of `window` bytes that a smaller `doc_id` also holds.
 
-    Returns for each row `doc_id`, `n_bytes`, the maximal removed `spans` and the `kept` bytes, which
-    may end inside a character. Texts are UTF-8, and strings are judged on the input. A repeat within
-    one document stays, as do texts shorter than the window.
+    Returns for each row `doc_id`, `n_bytes`, the maximal removed `spans` and the `kept` bytes,
+    which may end inside a character. Texts are UTF-8, and strings are judged on the input. A repeat
+    within one document stays, as do texts shorter than the window.
 
     A null text is empty. A row without `doc_id` loses nothing and affects no other. Rows that share
     a `doc_id` are taken for copies of one document and lose the same spans. Other columns are
     ignored.
     """
     corpus = ShardedTexts(docs, shard_bytes)
-    sharding, piece = corpus.sharding, (window + 1) // 2 // 8 * 8 or min(window, 8)
-
-    def piece_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = Texts.of(texts)
-        eights = arrays.mix(arrays.eight_bytes_at(texts.data) << 8 * max(8 - piece, 0))
-        return arrays.window_hashes(eights, -(-piece // 8), spacing=8), texts.bounds
+    sharding = corpus.sharding
 
     def send_fragments(docs: pa.RecordBatch, found: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         cut = pa.concat_batches([_cut(*part, window) for part in with_records(docs, found)])
@@ -57,7 +60,7 @@ def dedup_bytes(
         _, number, earliest = _distinct(cut)
         settled = doc_id > earliest[number]
         fragments = cut["fragment"].take(pa.array(np.arange(len(cut)), mask=settled))
-        records = cut.drop_columns(["home", "fragment"]).append_column("fragment", fragments)
+        records = cut.select(STRETCHES.names).append_column("fragment", fragments)
         yield deal(records, np.where(settled, sharding.of(doc_id), home))
 
     def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,12 +72,26 @@ def dedup_bytes(
     def remove(docs: pa.RecordBatch, repeated: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (_without(*part, window) for part in with_records(docs, repeated))
 
-    candidates = corpus.candidates(piece_hashes, window, piece, within=False)
+    candidates = corpus.candidates(_anchoring(window, share=0.5), within=False)
     fragments = corpus.meet(candidates, CANDIDATES, send_fragments, PARCELS)
-    return corpus.meet(fragments.groupBy("shard").applyInArrow(search, PARCELS), STRETCHES, remove, _RESULT)
+    repeated = fragments.groupBy("shard").applyInArrow(search, PARCELS)
+    return corpus.meet(repeated, STRETCHES, remove, _RESULT)
+
+
+def _anchoring(window: int, share: float) -> Anchoring:
+    """Anchors of about this share of the window, in steps of eight bytes."""
 
+    def piece_hashes(texts: pa.Array, piece: int) -> tuple[np.ndarray, np.ndarray]:
+        texts = Texts.of(texts)
+        eights = arrays.mix(arrays.eight_bytes_at(texts.data) << 8 * max(8 - piece, 0))
+        return arrays.window_hashes(eights, -(-piece // 8), spacing=8), texts.bounds
 
-def _cut(docs: pa.RecordBatch, found: pa.RecordBatch, rows: np.ndarray, window: int) -> pa.RecordBatch:
+    return Anchoring(piece_hashes, window, int(window * share) // 8 * 8 or min(window, 8))
+
+
+def _cut(
+    docs: pa.RecordBatch, found: pa.RecordBatch, rows: np.ndarray, window: int
+) -> pa.RecordBatch:
     texts = Texts.of(docs["text"])
     low, high = extents(found, rows, texts.bounds, window)
     fragments = Texts(texts.data[arrays.ranges(low, high - low)], arrays.bounds_of(high - low))
@@ -82,7 +99,7 @@ def _cut(docs: pa.RecordBatch, found: pa.RecordBatch, rows: np.ndarray, window:
 
 
 def _distinct(records: pa.RecordBatch) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """The distinct fragments, the number of each record's one, and the earliest document of each."""
+    """The distinct fragments, each record's index in them, and the earliest document of each."""
     encoded = records["fragment"].dictionary_encode()
     number = encoded.indices.to_numpy()
     earliest = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
@@ -96,8 +113,11 @@ class _Shard:
     def __init__(self, window: int, workspace: Workspace) -> None:
         self._window, self._workspace = window, workspace
         self._bytes, self._size, self._count = Tape(workspace, np.uint8), 0, 0
-        # Rows of (offset, length, earliest document, tag), and of (stretch..., fragment number).
-        self._fragments, self._stretches = Tape(workspace, np.int64), Tape(workspace, np.int64)
+        # Rows of (offset, length, earliest document), of (doc_id, start, fragment number) and of
+        # (fragment number, anchor).
+        self._fragments, self._stretches, self._anchors = (
+            Tape(workspace, np.int64) for _ in range(3)
+        )
 
     def add(self, records: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Keep each fragment once, for its earliest document, and yield the later copies."""
@@ -107,23 +127,27 @@ class _Shard:
         copied = records["doc_id"].to_numpy() > earliest[number]
         yield records.select(STRETCHES.names).filter(copied)
 
-        offsets, tags = self._size + fragments.bounds, np.empty_like(earliest)
-        tags[number] = records["tag"]
-        stretches = np.stack([*columns(records, *STRETCHES.names), self._count + number], axis=1)
+        texts, long_anchors = fragments.to_arrow(), _anchoring(self._window, share=0.8)
+        for rows in arrays.portions(texts, 3 * ANCHORED_AT_ONCE):
+            found = long_anchors.stretches(texts[rows])
+            owners = self._count + rows.start + found.row
+            self._anchors.append(np.stack([owners, found.anchor.view(np.int64)], axis=1))
+        offsets = self._size + fragments.bounds
+        stretches = np.stack([*columns(records, "doc_id", "start"), self._count + number], axis=1)
         self._bytes.append(fragments.data)
-        self._fragments.append(np.stack([offsets[:-1], np.diff(offsets), earliest, tags], axis=1))
+        self._fragments.append(np.stack([offsets[:-1], np.diff(offsets), earliest], axis=1))
         self._stretches.append(stretches[~copied])
         self._size, self._count = offsets[-1], self._count + len(earliest)
 
     def search(self) -> Iterator[pa.RecordBatch]:
         """The parts of the kept stretches whose windows an earlier document holds as well."""
-        fragments = self._fragments.finish().reshape(-1, 4)
+        fragments = self._fragments.finish().reshape(-1, 3)
         text, starts = self._joined(fragments)
         is_late = _late_windows(text, starts, fragments[:, 2], self._window, self._workspace)
 
-        stretches = self._stretches.finish().reshape(-1, 4)
+        stretches = self._stretches.finish().reshape(-1, 3)
         for block in self._workspace.blocks(len(stretches), weight=self._window):
-            doc_id, start, _, number = stretches[block].T
+            doc_id, start, number = stretches[block].T
             windows = np.maximum(starts[number + 1] - starts[number] - self._window, 0)
             row = arrays.owners_of(arrays.bounds_of(windows))
             step = arrays.ranges(np.zeros_like(windows), windows)
@@ -136,19 +160,21 @@ class _Shard:
     def _joined(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text to be sorted, and where each fragment starts in it.
 
-        A fragment that has its anchor to itself can share no window with another and is left out.
+        A fragment that shares no long anchor can share no window either, and is left out.
         """
         workspace, data = self._workspace, self._bytes.finish()
-        blocks = workspace.blocks(len(fragments), weight=self._window)
-        rivals = workspace.zeros(_SLOTS_PER_FRAGMENT * len(fragments), np.uint8)
-        for block in blocks:
-            slots, counts = np.unique(fragments[block, 3] % len(rivals), return_counts=True)
-            rivals[slots] = np.minimum(rivals[slots] + counts, 2)
+        owners, anchors = self._anchors.finish().reshape(-1, 2).T
+        seen = workspace.zeros(_SLOTS_PER_ANCHOR * len(anchors), np.uint8)
+        for block in workspace.blocks(len(anchors)):
+            slots, counts = np.unique(anchors[block] % len(seen), return_counts=True)
+            seen[slots] = np.minimum(seen[slots] + counts, 2)
+        is_contested = workspace.zeros(len(fragments), bool)
+        for block in workspace.blocks(len(anchors)):
+            is_contested[owners[block][seen[anchors[block] % len(seen)] > 1]] = True
 
         text, starts = Tape(workspace, np.uint16), workspace.zeros(len(fragments) + 1, np.int64)
-        for block in blocks:
-            offset, length, _, tag = fragments[block].T
-            contested = rivals[tag % len(rivals)] > 1
+        for block in workspace.blocks(len(fragments), weight=self._window):
+            (offset, length, _), contested = fragments[block].T, is_contested[block]
             starts[1:][block] = starts[block.start] + np.cumsum((length + 1) * contested)
             symbols = data[arrays.ranges(offset[contested], length[contested])] + _FIRST_BYTE
             text.append(np.insert(symbols, np.cumsum(length[contested]), _SEPARATOR))
@@ -169,7 +195,8 @@ def _late_windows(
             joined = np.append(common[block.start : block.stop + 1] >= window, False)
             members = np.flatnonzero((joined[:-1] | joined[1:])[: block.stop - block.start])
             opens, positions = ~joined[members], order[block][members]
-            yield count + np.cumsum(opens), positions, owners[starts.searchsorted(positions, "right") - 1]
+            fragments = starts.searchsorted(positions, "right") - 1
+            yield count + np.cumsum(opens), positions, owners[fragments]
             count += opens.sum()
 
     earliest = workspace.zeros(len(text) // 2 + 1, np.int64)
