@@ -19,6 +19,7 @@ from sirenlake.operators.materialize import as_lookup, spool
 
 MAX_VOTERS = 31
 
+_NORMAL_WORD = r"[\p{L}\p{N}\p{M}]+"
 _BITS = 64
 _LINES_PER_SLICE = 1024
 
@@ -41,7 +42,9 @@ def dedup_lines(
     occurrences, _ = spool(fingerprint_lines(texts))
     lines, count = spool(
         occurrences.groupBy("line", "simhash").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "position")).alias("first")
+            F.count("*").alias("copies"),
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("position", "doc_id").alias("position"),
         )
     )
     members, _ = spool(_bucket_members(lines, block_masks(max_distance, count), max_distance))
@@ -56,7 +59,7 @@ def dedup_lines(
 
 def normal_words(line: Column) -> Column:
     """The runs of letters, marks and digits of a line, in lower case."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(_NORMAL_WORD), 0)
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     hashes = F.transform(normal_words(F.col("raw")), lambda word: F.xxhash64(word))
     lines = with_costly_columns(lines, {"hashes": hashes}).where(F.array_size("hashes") > 0)
     voters = F.slice(F.sort_array(F.array_distinct("hashes")), 1, MAX_VOTERS)
-    lines = with_costly_columns(lines, {"line": F.xxhash64("hashes"), "voters": voters})
+    lines = lines.withColumns({"line": F.xxhash64("hashes"), "voters": voters})
     return lines.select("doc_id", "position", "line", F.expr(_majority_sql()).alias("simhash"))
 
 
@@ -83,8 +86,14 @@ def _majority_sql() -> str:
     head_start = f"({MAX_VOTERS} - (size(voters) >> 1)) * {every_byte}"
 
     def majorities(bit: int) -> str:
-        votes = (f"(nvl(get(voters, {n}), 0L) >> {bit} & {every_byte})" for n in range(MAX_VOTERS))
-        return f"((({head_start} + {' + '.join(votes)}) >> {carry} & {every_byte}) << {bit})"
+        votes = [
+            f"(coalesce(get(voters, {n}), 0L) >> {bit} & {every_byte})" for n in range(MAX_VOTERS)
+        ]
+        return f"(({total([head_start, *votes])} >> {carry} & {every_byte}) << {bit})"
+
+    def total(terms: list[str]) -> str:
+        half = len(terms) // 2
+        return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
 
     return " | ".join(map(majorities, range(8)))
 
@@ -109,12 +118,22 @@ def _bucket_members(lines: DataFrame, masks: list[int], max_distance: int) -> Da
     the line with the most copies."""
     buckets = F.array(*[F.col("simhash").bitwiseAND(mask) for mask in masks])
     placed = lines.withColumn("bucket", F.explode(buckets))
-    shared = (
-        placed.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_count(F.bit_xor("simhash")).alias("distance"))
-        .where((F.col("size") > 2) | (F.col("size") == 2) & (F.col("distance") <= max_distance))
+    summary = placed.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.min("simhash").alias("least"),
+        F.max("simhash").alias("greatest"),
+        F.bit_xor("simhash").alias("parity"),
     )
-    one = F.struct("copies", "line", "simhash", "first").alias("one")
+
+    # Most buckets fill by chance, with two or three lines, and then these values give every pair.
+    def is_close(one: str, other: str) -> str:
+        return f"bit_count({one} ^ {other}) <= {max_distance}"
+
+    shared = summary.where(
+        f"size > 3 OR size > 1 AND {is_close('least', 'greatest')}"
+        f" OR size = 3 AND ({is_close('parity', 'least')} OR {is_close('parity', 'greatest')})"
+    )
+    one = F.struct("copies", "line", "simhash", "doc_id", "position").alias("one")
     members, _ = spool(
         Lookup.of(shared.select("bucket", "size")).join(placed).select("bucket", "size", one)
     )
@@ -152,7 +171,7 @@ def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
 def _close(pairs: DataFrame, max_distance: int) -> DataFrame:
     """The distinct pairs, as `ends`, whose fingerprints are within the distance."""
     one, other = F.col("one"), F.col("other")
-    ends = [F.struct(f"{end}.line", f"{end}.first.*") for end in ("one", "other")]
+    ends = [end.dropFields("copies", "simhash") for end in (one, other)]
     return (
         pairs.where(one.line != other.line)
         .where(F.bit_count(one.simhash.bitwiseXOR(other.simhash)) <= max_distance)
@@ -182,45 +201,52 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
         F.col("ends")[0].line.alias("src"), F.col("ends")[1].line.alias("dst")
     )
     both = forms.named("dst", "other").join(forms.named("src", "one").join(ends))
-    return both.where(_similar(F.col("one"), F.col("other"), min_similarity)).select("src", "dst")
+    return _similar_pairs(both, min_similarity).select("src", "dst")
 
 
-def _similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether few enough character edits turn one normal form into the other.
+def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs in which few enough character edits turn the normal form `one` into `other`.
 
-    Rewriting the words that differ place by place is one way to edit. Where that is cheap enough,
-    the quadratic search for the best way is not needed.
+    Words that both begin or end with need no edit and are left out. Rewriting the rest word by word
+    is one way to edit; where that is cheap enough, the quadratic search for the best is not needed.
     """
 
     def longer(a: Column, b: Column) -> Column:
         return F.greatest(F.length(a), F.length(b))
 
+    one, other = F.col("one"), F.col("other")
     allowed = F.floor(longer(one, other) * (1 - F.lit(min_similarity).cast("decimal(9, 8)")))
-    rewrites = F.zip_with(
-        F.split(one, " "),
-        F.split(other, " "),
-        lambda a, b: F.when(a == b, 0).otherwise(longer(a, b) + 1),
+    pairs = pairs.withColumns(
+        {"allowed": allowed.cast("int"), "one": F.split(one, " "), "other": F.split(other, " ")}
     )
+    # One equal word stays at each end, so that no space goes uncounted.
+    start = F.greatest(F.array_position(F.zip_with(one, other, F.equal_null), False) - 1, F.lit(1))
+    for _ in ("front", "back"):
+        pairs = with_costly_columns(pairs, {"start": start.cast("int")})
+        rest = {end: F.reverse(F.slice(end, "start", F.size(end))) for end in ("one", "other")}
+        pairs = pairs.withColumns(rest).drop("start")
+
+    rewrites = F.zip_with(one, other, lambda a, b: F.when(a == b, 0).otherwise(longer(a, b) + 1))
     upper_bound = F.aggregate(rewrites, F.lit(0), lambda total, cost: total + cost)
-    distance = F.call_function("levenshtein", one, other, allowed.cast("int"))
-    return (upper_bound <= allowed) | (distance >= 0)
+    joined = [F.concat_ws(" ", words) for words in (one, other)]
+    is_similar = (upper_bound <= F.col("allowed")) | (
+        F.call_function("levenshtein", *joined, "allowed") >= 0
+    )
+    return with_costly_columns(pairs, {"is_similar": is_similar}).where("is_similar")
 
 
 def _surplus(occurrences: DataFrame, lines: DataFrame, groups: Lookup) -> DataFrame:
     """Per document, the positions of its lines that are not the first of their group."""
-    repeated, _ = spool(
+    repeated = Lookup.of(
         groups.named("line", "group")
-        .join(lines.select("line", "copies", "first"), "left")
+        .join(lines.select("line", "copies"), "left")
         .where((F.col("copies") > 1) | F.isnotnull("group"))
+        .select("line", F.coalesce("group", "line").alias("group"))
     )
-    firsts = repeated.groupBy(F.coalesce("group", "line")).agg(F.min("first").alias("first"))
-    return (
-        Lookup.of(repeated.select("line"))
-        .join(occurrences.select("line", "doc_id", "position"))
-        .join(firsts.select("first.*"), ["doc_id", "position"], "left_anti")
-        .groupBy("doc_id")
-        .agg(F.collect_set("position"))
-    )
+    grouped = repeated.join(occurrences.select("line", "doc_id", "position"))
+    firsts = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "position")).alias("first"))
+    later = grouped.join(firsts.select("first.*"), ["doc_id", "position"], "left_anti")
+    return later.groupBy("doc_id").agg(F.collect_set("position"))
 
 
 def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
