@@ -1,41 +1,47 @@
 """Tokenising many texts with a `tokenizers` file, encoding each distinct word only once."""
 
 import json
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from sirenlake.llm.arrays import Texts, bounds_of, portions
+from sirenlake.llm.arrays import Texts, bounds_of, portions, segment_sums
 
 _IDS = pa.large_list(pa.uint32())
 _MAX_REMEMBERED_BYTES = 48 * 1024 * 1024
-_CALL_BYTES = 4096
+_CALL_BYTES = 65_536
+
+# How every byte-level tokenizer splits a text before it merges bytes.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The bytes of line feed, printable ASCII and U+00C0 to U+023F, which all Unicode versions agree on.
+_LATIN_BYTES = {0x0A, *range(0x20, 0x7F), *range(0x80, 0xC0), *range(0xC3, 0xC9)}
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for batches of texts.
 
     A byte-level tokenizer never lets a token run from a visible character into the white space
-    after it. Texts are cut there into words, whose ids are remembered. Any other kind of tokenizer
-    gets the texts whole.
+    after it. Texts are cut there into words, whose ids are remembered. New words in Latin letters
+    go through `tiktoken` with the same vocabulary, which is five times as fast. Any other kind of
+    tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        parsed = json.loads(definition)
+        self._latin = _LatinWords(parsed) if _is_plain_byte_level(parsed) else None
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text; a null text has none."""
         texts = Texts.of(texts)
-        if not self._by_word:
+        if self._latin is None:
             return self._encode_each(texts.to_arrow())
         cuts = _word_cuts(texts)
         words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
@@ -48,26 +54,17 @@ class Encoder:
         known = pc.index_in(self._words, words)
         place[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
 
-        # Words with a space before them and none after them cannot affect each other, so many of
-        # them go through the tokenizer as one text.
         missing = np.flatnonzero(place < 0)
-        chainable = _is_chainable(Texts.of(words.take(missing)))
-        chained, single = words.take(missing[chainable]), words.take(missing[~chainable])
-        in_order = np.concatenate([missing[chainable], missing[~chainable]])
+        is_latin = self._latin.accepts(words.take(missing))
+        latin, others = words.take(missing[is_latin]), words.take(missing[~is_latin])
+        in_order = np.concatenate([missing[is_latin], missing[~is_latin]])
         place[in_order] = len(self._words) + np.arange(len(missing))
 
-        ids = pa.concat_arrays([self._ids, self._encode_chained(chained), self._encode_each(single)])
+        ids = pa.concat_arrays([self._ids, self._latin.encode(latin), self._encode_each(others)])
         if self._words.nbytes + self._ids.nbytes < _MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, chained, single]), ids
+            self._words, self._ids = pa.concat_arrays([self._words, latin, others]), ids
         return ids.take(place)
 
-    def _encode_chained(self, words: pa.Array) -> pa.LargeListArray:
-        texts = Texts.of(words)
-        calls = [rows.start for rows in portions(words, _CALL_BYTES)] + [len(words)]
-        ids = self._encode_each(Texts(texts.data, texts.bounds[calls]).to_arrow()).values
-        token_bounds = bounds_of(self._token_bytes[ids.to_numpy()])
-        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, texts.bounds), ids)
-
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
         encode = self._tokenizer.encode_batch_fast
         ids = [
@@ -77,10 +74,54 @@ class Encoder:
         return pa.array(ids, _IDS)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+class _LatinWords:
+    """Encodes many words at a time, by the vocabulary of a plain byte-level tokenizer."""
+
+    def __init__(self, definition: dict) -> None:
+        # A vocabulary spells visible Latin-1 bytes as themselves and the others from U+0100 on.
+        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        to_bytes = dict(enumerate(hidden, start=256))
+        vocabulary = definition["model"]["vocab"].items()
+        ranks = {token.translate(to_bytes).encode("latin-1"): rank for token, rank in vocabulary}
+        self._encoding = tiktoken.Encoding(
+            "", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        begins_added_token = {ord(token["content"][0]) for token in definition["added_tokens"]}
+        self._is_foreign = ~np.isin(np.arange(256), list(_LATIN_BYTES - begins_added_token))
+
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        """Whether each word is Latin and, beginning with a space and ending without, can stand
+        next to any other without affecting it."""
+        texts = Texts.of(words)
+        first, last = texts.bounds[:-1], texts.bounds[1:] - 1
+        spaced = texts.is_space()[first] & _ends_visibly(texts.data)[last]
+        return spaced & (segment_sums(self._is_foreign[texts.data], texts.bounds) == 0)
+
+    def encode(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each accepted word."""
+        texts = Texts.of(words)
+        calls = [rows.start for rows in portions(words, _CALL_BYTES)] + [len(words)]
+        joined = Texts(texts.data, texts.bounds[calls]).to_arrow().to_pylist()
+        encoded = (self._encoding.encode_ordinary(text.decode()) for text in joined)
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), texts.bounds)
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether texts are split by `_PIECES` alone, and tokens are numbered as they are merged."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    merges = (
+        pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges", [])
+    )
+    merged = [model["vocab"].get("".join(pair), -1) for pair in merges]
     return (
-        definition.get("normalizer") is None
+        len(merged) > 0
+        and all(earlier < later for earlier, later in pairwise([-1, *merged]))
+        and not model.get("dropout")
+        and definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -106,7 +147,3 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     cuts[1:-1] = _ends_visibly(texts.data)[:-1] & texts.is_space()[1:]
     cuts[texts.bounds] = True
     return np.flatnonzero(cuts)
-
-
-def _is_chainable(words: Texts) -> np.ndarray:
-    return words.is_space()[words.bounds[:-1]] & _ends_visibly(words.data)[words.bounds[1:] - 1]
