@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its job, so executors need not have this package installed.
+# Task code travels with its job, so executors need not have this package installed. For that,
+# no function or class that a task uses may refer to the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -57,7 +57,7 @@ def dedup_passages(
     corpus = ShardedTexts(docs, shard_bytes)
     sharding = corpus.sharding
     depths = (*(depth for depth in _BRANCH_DEPTHS if depth < window), window)
-    partition = PrefixPartition.fit(corpus.texts, depths, groups=sharding.count)
+    partition = fit_partition(corpus.texts, depths, groups=sharding.count)
     edges = [f"edge_{depth}" for depth in depths]
     suffixes = pa.schema([*STRETCHES, ("settled", pa.bool_()), *((e, pa.uint64()) for e in edges)])
 
@@ -113,32 +113,6 @@ class PrefixPartition:
     frequent: np.ndarray
     groups: int
 
-    @classmethod
-    def fit(cls, texts: DataFrame, depths: tuple[int, ...], groups: int) -> "PrefixPartition":
-        """Count the prefixes of all suffixes of the corpus, at every depth in one pass.
-
-        A batch reports only prefixes that have half the limiting share in it. Whatever goes
-        unreported adds up to less than half the limit.
-        """
-        share = max(_PREFIX_SHARE_OF_GROUP / groups, _LEAST_PREFIX_SHARE)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in arrays.portioned(batches):
-                words = Texts.of(batch["text"]).words()
-                starts, _ = arrays.window_starts(words.bounds, depths[-1])
-                yield pa.record_batch({"prefix": pa.nulls(1, pa.int64()), "times": [len(starts)]})
-                for prefixes in _prefixes(edge_labels(words.hashes(), starts, depths[:-1])):
-                    found, times = np.unique(prefixes.view(np.int64), return_counts=True)
-                    often = times > share / 2 * len(starts)
-                    yield pa.record_batch({"prefix": found[often], "times": times[often]})
-
-        counted = texts.mapInArrow(count, "prefix long, times long")
-        totals, measured = spool_measured(
-            counted.groupBy("prefix").agg(F.sum("times").alias("times")), suffixes=F.max("times")
-        )
-        frequent = totals.dropna().where(F.col("times") > share * (measured["suffixes"] or 0))
-        return cls(frequent.toArrow()["prefix"].to_numpy().view(np.uint64), groups)
-
     def groups_of(self, labels: list[np.ndarray]) -> np.ndarray:
         """The group of each suffix."""
         chosen, *longer = _prefixes(labels)
@@ -147,6 +121,32 @@ class PrefixPartition:
         return (chosen % self.groups).view(np.int64)
 
 
+def fit_partition(texts: DataFrame, depths: tuple[int, ...], groups: int) -> PrefixPartition:
+    """Count the prefixes of all suffixes of the corpus, at every depth in one pass.
+
+    A batch reports only prefixes that have half the limiting share in it. Whatever goes
+    unreported adds up to less than half the limit.
+    """
+    share = max(_PREFIX_SHARE_OF_GROUP / groups, _LEAST_PREFIX_SHARE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.portioned(batches):
+            words = Texts.of(batch["text"]).words()
+            starts, _ = arrays.window_starts(words.bounds, depths[-1])
+            yield pa.record_batch({"prefix": pa.nulls(1, pa.int64()), "times": [len(starts)]})
+            for prefixes in _prefixes(edge_labels(words.hashes(), starts, depths[:-1])):
+                found, times = np.unique(prefixes.view(np.int64), return_counts=True)
+                often = times > share / 2 * len(starts)
+                yield pa.record_batch({"prefix": found[often], "times": times[often]})
+
+    counted = texts.mapInArrow(count, "prefix long, times long")
+    totals, measured = spool_measured(
+        counted.groupBy("prefix").agg(F.sum("times").alias("times")), suffixes=F.max("times")
+    )
+    frequent = totals.dropna().where(F.col("times") > share * (measured["suffixes"] or 0))
+    return PrefixPartition(frequent.toArrow()["prefix"].to_numpy().view(np.uint64), groups)
+
+
 def edge_labels(
     hashes: np.ndarray, starts: np.ndarray, depths: tuple[int, ...]
 ) -> list[np.ndarray]:

@@ -16,7 +16,7 @@ from sirenlake.llm import external
 from sirenlake.llm.arrays import Texts, window_starts
 from sirenlake.llm.external import DiskQueue, Workspace
 from sirenlake.llm.induced_sort import suffix_array
-from sirenlake.llm.substring_dedup import PrefixPartition, dedup_passages, edge_labels
+from sirenlake.llm.substring_dedup import dedup_passages, edge_labels, fit_partition
 from sirenlake.llm.suffix_dedup import dedup_bytes
 from tests.compare import records_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
@@ -115,7 +115,7 @@ def test_no_text_at_all(spark, dedup, rows):
 def test_a_frequent_prefix_is_lengthened_until_the_groups_are_even(spark):
     texts = [" ".join(f"hot w{doc}x{n}" for n in range(500)) for doc in range(20)]
     depths = (1, 3, 8, 35)
-    partition = PrefixPartition.fit(documents(spark, enumerate(texts)), depths, groups=10)
+    partition = fit_partition(documents(spark, enumerate(texts)), depths, groups=10)
     words = Texts.of(pa.array(texts)).words()
     starts, _ = window_starts(words.bounds, 35)
     sizes = np.bincount(partition.groups_of(edge_labels(words.hashes(), starts, depths)))
