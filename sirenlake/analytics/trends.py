@@ -88,13 +88,13 @@ def calls_crime_daily_correlation(spark: SparkSession, data_dir: str) -> DataFra
     Quiet days add nothing to the sums that the correlation is made of, so they need no rows.
     """
     tables = open_tables(spark, data_dir)
-    crime_days = tables.crime_counts(day_number=_day_number("time"))
+    crime_days = tables.crime_counts(day=F.struct("neighborhood", _day_number("time")))
     (calls, call_span), (crimes, crime_span) = run_together(
         spark,
         lambda: _with_day_span(
             count_by(tables.fact_calls, _AREA, _day_number("call_datetime"), name="total_911_calls")
         ),
-        lambda: _with_day_span(crime_days),
+        lambda: _with_day_span(crime_days.select("*", "day.*").drop("day")),
     )
     ends = [day for day in (*call_span.values(), *crime_span.values()) if day is not None]
     days = F.lit(max(ends) - min(ends) + 1 if ends else 0).cast("bigint")

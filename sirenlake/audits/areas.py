@@ -32,8 +32,8 @@ def bridge_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_assignment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each neighborhood's crimes fall by nearest centroid, and whether the bridge agrees."""
     tables = open_tables(spark, data_dir)
-    crimes = tables.crime_counts(position=F.struct("latitude", "longitude"))
-    crimes = crimes.select("neighborhood", "position.*", "crime_count")
+    crimes = tables.crime_counts(place=F.struct("neighborhood", "latitude", "longitude"))
+    crimes = crimes.select("place.*", "crime_count")
     placed = with_nearest(crimes, area_centers(tables.dim_neighborhood), "nearest_area")
     pair = ["neighborhood", "nearest_area"]
     counts = placed.groupBy(*pair).agg(*totals("crime_count")).where(F.isnotnull("nearest_area"))

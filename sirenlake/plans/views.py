@@ -33,6 +33,8 @@ from sirenlake.settings import DEFAULT_RUN_TIME
 from sirenlake.sources.folders import Folder
 from sirenlake.sources.inputs import Inputs
 
+_POSITION = ("latitude", "longitude")
+
 
 class DerivedTables:
     """The tables as a full load of the input folder would leave them, without storing them."""
@@ -65,17 +67,18 @@ class DerivedTables:
         return silver.passed(self.checked(feed)).select(*catalog.SILVER[feed].types)
 
     def crime_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
-        """The period's crimes and shootings, in rows that each have one `neighborhood` and one
-        value of every group. A combination of values can have several rows."""
-        crimes = _with_groups(self.silver_crime, CRIME, period, groups)
-        self.location_counts = _by_location(crimes, ["in_period", *groups], [])
-        return self.location_counts.where("in_period")
+        """The period's `crime_count` and `shooting_count` per group."""
+        crimes = _at_two_grains(self.silver_crime, CRIME, period, groups, LOCATION_PARTS)
+        counts = _by_location(crimes, ["is_grouped", *groups], [])
+        self.location_counts = counts.where("NOT is_grouped")
+        return counts.where("is_grouped").select(*groups, "crime_count", "shooting_count")
 
     def call_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
-        """The period's `calls`, in rows that each have one value of every group."""
-        calls = _with_groups(self.silver_calls, CALLS, period, groups)
-        self._call_positions = _by_position(calls, ["in_period", *groups])
-        return self._call_positions.where("in_period")
+        """The period's `calls` per group."""
+        calls = _at_two_grains(self.silver_calls, CALLS, period, groups, _POSITION)
+        counts = _by_position(calls, ["is_grouped", *groups])
+        self._call_positions = counts.where("NOT is_grouped")
+        return counts.where("is_grouped").select(*groups, "calls")
 
     def crimes_in(self, period: Period, *columns: str) -> DataFrame:
         """Some columns, the key among them, of the period's silver crimes."""
@@ -224,16 +227,22 @@ class DerivedTables:
         return aggregates.calls_by_area(self.area_call_counts, F.col("calls"))
 
 
-def _with_groups(
-    rows: DataFrame, feed: Feed, period: Period, groups: dict[str, Column]
+def _with_groups(rows: DataFrame, feed: Feed, groups: dict[str, Column]) -> DataFrame:
+    """Add the groups, whose expressions may call the incident's time `time`."""
+    return rows.withColumn("time", F.col(feed.clean_time)).withColumns(groups)
+
+
+def _at_two_grains(
+    rows: DataFrame, feed: Feed, period: Period, groups: dict[str, Column], place: Sequence[str]
 ) -> DataFrame:
-    """Add the groups, which may call the incident's time `time`, and `in_period`.
+    """Each row with only its place and, if it lies in the period, again with only its groups.
 
-    Outside the period the groups are null, so those rows collapse when they are counted.
+    Like grouping sets, one aggregation then counts both ways without forming their product.
     """
-    inside = {name: F.when(period.holds("time"), group) for name, group in groups.items()}
-    timed = rows.withColumn("time", F.col(feed.clean_time))
-    return timed.withColumns({"in_period": period.holds("time"), **inside})
+    grains = F.when(period.holds("time"), F.lit([False, True])).otherwise(F.lit([False]))
+    doubled = _with_groups(rows, feed, groups).withColumn("is_grouped", F.explode(grains))
+    shown = {name: F.col("is_grouped") == (name in groups) for name in (*place, *groups)}
+    return doubled.withColumns({name: F.when(shown[name], F.col(name)) for name in shown})
 
 
 def _by_location(crimes: DataFrame, also_by: Sequence[str], details: Sequence[str]) -> DataFrame:
@@ -243,7 +252,7 @@ def _by_location(crimes: DataFrame, also_by: Sequence[str], details: Sequence[st
 
 
 def _by_position(calls: DataFrame, also_by: Sequence[str]) -> DataFrame:
-    return materialize(count_by(calls, "latitude", "longitude", *also_by, name="calls"))
+    return materialize(count_by(calls, *_POSITION, *also_by, name="calls"))
 
 
 def _stored(spec: TableSpec) -> cached_property:
@@ -283,13 +292,13 @@ class StoredTables:
         return stack([self.lake.read(catalog.SILVER[feed]), cleaned.drop("verdict")])
 
     def crime_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
-        """The period's crimes and shootings per `neighborhood` and group."""
-        crimes = _with_groups(self.crimes_in(period, "*"), CRIME, period, groups)
-        return crimes.groupBy("neighborhood", *groups).agg(*aggregates.crime_counts())
+        """The period's `crime_count` and `shooting_count` per group."""
+        crimes = _with_groups(self.crimes_in(period, "*"), CRIME, groups)
+        return crimes.groupBy(*groups).agg(*aggregates.crime_counts())
 
     def call_counts(self, period: Period = Period(), **groups: Column) -> DataFrame:
         """The period's `calls` per group."""
-        calls = _with_groups(self.calls_in(period), CALLS, period, groups)
+        calls = _with_groups(self.calls_in(period), CALLS, groups)
         return count_by(calls, *groups, name="calls")
 
     def crimes_in(self, period: Period, *columns: str) -> DataFrame:
