@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenlake.llm.corpus import SPACE, WORD, quotient, unused_name, whole_text, word_count
+from sirenlake.llm.corpus import SPACE, WORD, quotient, spread, unused_name, whole_text, word_count
 from sirenlake.operators.frames import count_by, overall, with_costly_columns
 from sirenlake.operators.lookup import Lookup
 from sirenlake.operators.materialize import spool
 from sirenlake.operators.running import running_total
 
 _SHUFFLE_ROUNDS = 32
-_TICKETS_PER_ROW = 65_536
+_TICKETS_PER_LOT = 8192
 
 
 @dataclass(frozen=True)
@@ -105,8 +105,10 @@ def mix_sources(
 
     counts = _shard_counts(sources.table, block_words, shard_blocks, seed)
     slots = _slots(sources.join(counts), block_words, seed)
+    # Spark sizes the slots by the few counts that they unfold from, and would broadcast them.
     pieces = (
-        slots.join(_block_contents(distinct, block_words, seed), ["key", "block"])
+        slots.hint("merge")
+        .join(_block_contents(distinct, block_words, seed), ["key", "block"])
         .withColumn("length", F.least("length", F.col("words_left") - F.col("offset")))
         .where(F.col("length") > 0)
         .select("shard", "slot", "offset", "doc_id", "size", "start", "length", "epoch")
@@ -184,14 +186,13 @@ def _shard_counts(sources: DataFrame, block_words: int, shard_blocks: int, seed:
         "key", (whole_passes + _blocks_in(words % size, block_words)).alias("quota")
     )
     last = F.col("first") + quota - 1
-    tickets = (
+    lots = (
         _total_before(quotas, quota, [F.col("key")], "first")
         .withColumn("slots", overall(quotas, F.sum(quota)))
-        .withColumn("low", F.explode(F.sequence("first", last, F.lit(_TICKETS_PER_ROW))))
-        .repartition("low")
-        .withColumn("high", F.least(last, F.col("low") + _TICKETS_PER_ROW - 1))
-        .withColumn("ticket", F.explode(F.sequence("low", "high")))
+        .withColumn("low", F.explode(F.sequence("first", last, F.lit(_TICKETS_PER_LOT))))
     )
+    in_lot = F.sequence("low", F.least(last, F.col("low") + _TICKETS_PER_LOT - 1))
+    tickets = spread(lots, "low").withColumn("ticket", F.explode(in_lot))
     shard = quotient(permuted(F.col("ticket"), F.col("slots"), F.lit(seed)), shard_blocks)
     counts = count_by(tickets.withColumn("shard", shard), "key", "shard", name="draws")
     return running_total(counts, F.col("draws"), group=["key"], order=["shard"], name="drawn")
@@ -200,13 +201,21 @@ def _shard_counts(sources: DataFrame, block_words: int, shard_blocks: int, seed:
 def _slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """For each `slot` of each `shard`: a source's `block`, and the `words_left` of its target."""
     size, index = F.col("source_size"), F.col("index")
-    per_pass, full_blocks = _blocks_in(size, block_words), quotient(size, block_words)
-    draws = counts.withColumn(
-        "draw", F.explode(F.sequence(F.col("drawn") - F.col("draws"), F.col("drawn") - 1))
-    ).withColumns({"epoch": quotient("draw", per_pass), "index": F.col("draw") % per_pass})
+    per_pass, full_blocks = _blocks_in(size, block_words), F.col("full_blocks")
+    numbers = F.sequence(F.col("drawn") - F.col("draws"), F.col("drawn") - 1)
+    epoch = quotient("draw", per_pass)
+    draws = with_costly_columns(
+        spread(counts, "shard").withColumn("draw", F.explode(numbers)),
+        {
+            "epoch": epoch,
+            "index": F.col("draw") % per_pass,
+            "full_blocks": quotient(size, block_words),
+            "permutation": F.xxhash64("key", epoch, F.lit(seed)),
+        },
+    )
 
     # A short block at the end of a source stays last, so the words before any draw are known.
-    shuffled = permuted(index, full_blocks, F.xxhash64("key", "epoch", F.lit(seed)))
+    shuffled = permuted(index, full_blocks, F.col("permutation"))
     interleaved = Window.partitionBy("shard").orderBy(
         F.xxhash64("key", "draw", F.lit(seed)), "key", "draw"
     )
