@@ -1,60 +1,63 @@
 """Removing lines that repeat across a corpus, exactly or nearly. DataFrame operations only.
 
-Each distinct line gets a 64-bit SimHash. Cut into blocks, two fingerprints that differ in at most
-k bits agree on all but k blocks, so equality joins on block combinations find every such pair
-(Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). Only fingerprints
-are shuffled; the text of a line is fetched when its edit distance has to be checked.
+Edit distance decides whether two lines are alike, and is checked for lines that share a bucket.
+A short line lies in a bucket for each way of deleting as many characters as may be edited, which
+misses no pair. A longer one lies in a bucket for each band of the MinHashes of all its character
+n-grams (Broder, "On the resemblance and containment of documents", 1997).
 """
 
-from itertools import combinations
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.corpus import spread, unused_name
 from sirenlake.llm.groups import connected_groups, extended, with_group
-from sirenlake.operators.frames import with_costly_columns
+from sirenlake.operators.frames import count_by, with_costly_columns
 from sirenlake.operators.lookup import Lookup
-from sirenlake.operators.materialize import as_lookup, spool
-
-MAX_VOTERS = 31
+from sirenlake.operators.materialize import as_lookup, key_set, spool
 
 _NORMAL_WORD = r"[\p{L}\p{N}\p{M}]+"
-_BITS = 64
 _LINES_PER_SLICE = 1024
 
+# The longest lines that are bucketed by deletions, and by 4-grams. All others use 6-grams.
+_SHORT_CHARS, _MEDIUM_CHARS = 14, 39
+
+# The MinHashes are taken seed by seed, so that their aggregate is small enough to be compiled.
+_SEEDS, _HASHES_PER_SEED, _HASHES_PER_BAND = 6, 15, 3
+
+# A sketch has one number for each seed, with one hexadecimal digit of each of its MinHashes.
+_SKETCH = [f"sketch{seed}" for seed in range(_SEEDS)]
+
 
-def dedup_lines(
-    docs: DataFrame, *, max_distance: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of every group of similar lines: the first, by `doc_id` and position.
 
     Lines are compared in normal form: their runs of letters and digits, in lower case, joined by
-    one space. Two are linked if their SimHashes differ in at most `max_distance` bits and one minus
-    their edit distance over the greater length is at least `min_similarity`.
+    one space. Two are linked if one minus their edit distance over the greater length is at least
+    `min_similarity`. No other pair is ever linked. Equal lines, and similar ones of up to 14
+    characters, are always found. A longer pair is found about 98 times in 100 if it shares half of
+    its n-grams, and 999 in 1,000 at 60 percent; one with an edit in most words is often missed.
 
     Returns every row of `docs` with the remaining `text`, and with `n_lines` and `n_removed_lines`,
     which replace columns of these names. Lines without a letter or digit always stay. A null text
     stays null and has no lines. A row without `doc_id` is left as it is and affects no other. Rows
     that share a `doc_id` are taken for copies of one document and lose the same lines.
     """
-    texts = docs.select("doc_id", "text").dropna()
-    occurrences, _ = spool(fingerprint_lines(texts))
-    lines, count = spool(
-        occurrences.groupBy("line", "simhash").agg(
-            F.count("*").alias("copies"),
-            F.min("doc_id").alias("doc_id"),
-            F.min_by("position", "doc_id").alias("position"),
-        )
+    slack = 1 - Decimal(f"{min_similarity:.8f}")
+    occurrences, _ = spool(_normal_lines(docs.select("doc_id", "text").dropna()))
+    lines = occurrences.groupBy("line").agg(
+        F.count("*").alias("copies"), F.first("form").alias("form")
     )
-    members, _ = spool(_bucket_members(lines, block_masks(max_distance, count), max_distance))
+    fingerprints, _ = spool(_fingerprints(lines, slack))
+    members, _ = spool(_bucket_members(fingerprints))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return _verified(_close(pairs, max_distance), texts, min_similarity)
+        return _verified(_close(pairs, slack), occurrences, slack)
 
     groups = connected_groups(links(members.select("one", F.col("leader").alias("other"))))
     groups = extended(groups, links(_unsettled_pairs(members, groups)))
-    return _without_lines(docs, _surplus(occurrences, lines, groups))
+    return _without_lines(docs, _surplus(occurrences, groups))
 
 
 def normal_words(line: Column) -> Column:
@@ -62,82 +65,99 @@ def normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_NORMAL_WORD), 0)
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """Per line with a word: `doc_id`, `position`, a digest `line` of its normal form, `simhash`.
-
-    All words are hashed, and the distinct ones with the smallest hashes vote. Similar lines thus
-    pick the same voters from anywhere in them, and common words cannot make all long lines alike.
-    """
+def _normal_lines(texts: DataFrame) -> DataFrame:
+    """Per line with a word: `doc_id`, `position`, its normal `form` and a digest of it, `line`."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-    hashes = F.transform(normal_words(F.col("raw")), lambda word: F.xxhash64(word))
-    lines = with_costly_columns(lines, {"hashes": hashes}).where(F.array_size("hashes") > 0)
-    voters = F.slice(F.sort_array(F.array_distinct("hashes")), 1, MAX_VOTERS)
-    lines = lines.withColumns({"line": F.xxhash64("hashes"), "voters": voters})
-    return lines.select("doc_id", "position", "line", F.expr(_majority_sql()).alias("simhash"))
+    lines = with_costly_columns(lines, {"form": F.concat_ws(" ", normal_words(F.col("raw")))})
+    return lines.where("form <> ''").drop("raw").withColumn("line", F.xxhash64("form"))
 
 
-def _majority_sql() -> str:
-    """The bits that more than half of the `voters` have, as one expression without a loop.
+def _allowed_edits(length: Column, slack: Decimal) -> Column:
+    return F.floor(length * F.lit(slack)).cast("int")
 
-    One sum counts the votes for eight bits, each in a byte of its own. Every count has a head start
-    with which it reaches the carry bit just if it is a majority.
-    """
-    every_byte, carry = f"{0x0101010101010101}L", MAX_VOTERS.bit_length()
-    head_start = f"({MAX_VOTERS} - (size(voters) >> 1)) * {every_byte}"
 
-    def majorities(bit: int) -> str:
-        votes = [
-            f"(coalesce(get(voters, {n}), 0L) >> {bit} & {every_byte})" for n in range(MAX_VOTERS)
-        ]
-        return f"(({total([head_start, *votes])} >> {carry} & {every_byte}) << {bit})"
+def _fingerprints(lines: DataFrame, slack: Decimal) -> DataFrame:
+    """The `buckets` and the description (`one`) of each distinct `line`, per size of `gram`.
 
-    def total(terms: list[str]) -> str:
-        half = len(terms) // 2
-        return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
+    A pair meets under the size that suits its longer line, so a line also takes the sizes of the
+    longer ones that it may be similar to. Size 0 stands for deletions.
+    """
+    lines, length = lines.withColumn("length", F.length("form")), F.col("length")
 
-    return " | ".join(map(majorities, range(8)))
+    def reaches(chars: int) -> Column:
+        return length >= chars - int(chars * slack)
 
+    grams = F.array(
+        F.when(reaches(_SHORT_CHARS + 1) & (length <= _MEDIUM_CHARS), 4),
+        F.when(reaches(_MEDIUM_CHARS + 1), 6),
+    )
+    banded = _by_bands(lines.withColumn("gram", F.explode(F.array_compact(grams))))
+    short = _by_deletions(lines.where(length <= _SHORT_CHARS).withColumn("gram", F.lit(0)), slack)
+    one = F.struct("copies", "line", "length", *_SKETCH).alias("one")
+    return banded.unionByName(short).select("line", "gram", "buckets", one)
 
-def block_masks(max_distance: int, line_count: int) -> list[int]:
-    """Bit masks, under at least one of which any two fingerprints within the distance are equal.
 
-    More lines get more and smaller blocks, which makes the masks wider and keeps chance meetings
-    rare. The pairs that are found do not depend on that.
-    """
-    blocks = max_distance + 1
-    while _BITS * (blocks - max_distance) // blocks <= line_count.bit_length():
-        blocks += 1
-    edges = [_BITS * block // blocks for block in range(blocks + 1)]
-    singles = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    masks = map(sum, combinations(singles, blocks - max_distance))
-    return [mask - (mask >> (_BITS - 1) << _BITS) for mask in masks]
+def _by_deletions(lines: DataFrame, slack: Decimal) -> DataFrame:
+    """Replace `form` by a bucket for all that its allowed deletions leave, and a blank sketch."""
 
+    def one_less(form: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(form) + 1)
+        return F.transform(places, lambda place: F.overlay(form, F.lit(""), place, F.lit(1)))
 
-def _bucket_members(lines: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Each line (`one`) of each `bucket` that may hold a link, with its `size` and its `leader`,
-    the line with the most copies."""
-    buckets = F.array(*[F.col("simhash").bitwiseAND(mask) for mask in masks])
-    placed = lines.withColumn("bucket", F.explode(buckets))
-    summary = placed.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("simhash").alias("least"),
-        F.max("simhash").alias("greatest"),
-        F.bit_xor("simhash").alias("parity"),
+    allowed = _allowed_edits(F.col("length"), slack)
+    remains = F.aggregate(
+        F.array_repeat(F.lit(0), allowed),
+        F.array("form").cast("array<string>"),
+        lambda forms, _: F.array_distinct(F.flatten(F.transform(forms, one_less))),
     )
-
-    # Most buckets fill by chance, with two or three lines, and then these values give every pair.
-    def is_close(one: str, other: str) -> str:
-        return f"bit_count({one} ^ {other}) <= {max_distance}"
-
-    shared = summary.where(
-        f"size > 3 OR size > 1 AND {is_close('least', 'greatest')}"
-        f" OR size = 3 AND ({is_close('parity', 'least')} OR {is_close('parity', 'greatest')})"
+    buckets = F.transform(remains, lambda form: F.xxhash64(form))
+    blank = dict.fromkeys(_SKETCH, F.lit(0).cast("long"))
+    return lines.withColumns({"buckets": buckets, **blank}).drop("form")
+
+
+def _by_bands(lines: DataFrame) -> DataFrame:
+    """Replace `form` by a bucket for each band of the MinHashes of its n-grams, and a sketch."""
+    keys = [name for name in lines.columns if name != "form"]
+    # With four bytes to every character, an n-gram is cut out without counting up to it.
+    margin = "repeat(' ', gram - 1)"
+    wide = F.expr(f"encode(concat({margin}, form, {margin}), 'UTF-32')")
+    hashes = (
+        "transform(sequence(1, length(wide) - 4 * gram + 1, 4),"
+        " at -> xxhash64(substring(wide, at, 4 * gram)))"
     )
-    one = F.struct("copies", "line", "simhash", "doc_id", "position").alias("one")
-    members, _ = spool(
-        Lookup.of(shared.select("bucket", "size")).join(placed).select("bucket", "size", one)
+    hashed = with_costly_columns(lines, {"wide": wide})
+    hashed = with_costly_columns(hashed, {"hashes": F.expr(hashes)})
+    grams = (
+        hashed.selectExpr(*keys, "hashes", f"explode(sequence(0, {_SEEDS - 1})) AS seed")
+        .selectExpr(*keys, "seed", "explode(hashes) AS h")
+        .selectExpr(*keys, "seed", "xxhash64(h ^ seed) >>> 1 AS h")
     )
-    return Lookup.of(members.groupBy("bucket").agg(F.max("one").alias("leader"))).join(members)
+
+    # Each way of flipping the four leading bits puts other n-grams first.
+    names = [f"min{number}" for number in range(_HASHES_PER_SEED)]
+    least = [F.expr(f"min(h ^ {n << 59}L) AS {name}") for n, name in enumerate(names)]
+    count = _HASHES_PER_SEED // _HASHES_PER_BAND
+    bands = [F.xxhash64("seed", F.lit(band), *names[band::count]) for band in range(count)]
+    digits = " | ".join(f"((({name} >> 8) & 15) << {4 * n})" for n, name in enumerate(names))
+    sketch = [F.expr(f"max(IF(seed = {n}, digits, 0)) AS {name}") for n, name in enumerate(_SKETCH)]
+    return (
+        grams.groupBy(*keys, "seed")
+        .agg(*least)
+        .withColumns({"bands": F.array(*bands), "digits": F.expr(digits)})
+        .groupBy(*keys)
+        .agg(F.flatten(F.collect_list("bands")).alias("buckets"), *sketch)
+    )
+
+
+def _bucket_members(fingerprints: DataFrame) -> DataFrame:
+    """Each line (`one`) of each `bucket` that may hold a link, with its `size` and its `leader`,
+    the line with the most copies."""
+    placed = fingerprints.select("line", "gram", F.explode("buckets").alias("bucket"))
+    shared = as_lookup(count_by(placed, "bucket", name="size").where("size > 1"))
+    members = placed.join(shared, "bucket").join(fingerprints.drop("buckets"), ["line", "gram"])
+    members, _ = spool(members.select("bucket", "size", "one"))
+    leaders, _ = spool(members.groupBy("bucket").agg(F.max("one").alias("leader")))
+    return members.join(leaders, "bucket")
 
 
 def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
@@ -168,43 +188,37 @@ def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
     )
 
 
-def _close(pairs: DataFrame, max_distance: int) -> DataFrame:
-    """The distinct pairs, as `ends`, whose fingerprints are within the distance."""
+def _close(pairs: DataFrame, slack: Decimal) -> DataFrame:
+    """The distinct pairs, as `ends`, whose lengths allow a link and that did not meet by chance:
+    a third of the digits of their sketches agree."""
     one, other = F.col("one"), F.col("other")
-    ends = [end.dropFields("copies", "simhash") for end in (one, other)]
+
+    def unequal_digits(name: str) -> Column:
+        bits = f"(one.{name} ^ other.{name})"
+        folded = " | ".join(f"({bits} >> {shift})" for shift in range(4))
+        return F.expr(f"bit_count(({folded}) & {int('1' * _HASHES_PER_SEED, 16)})")
+
+    allowed = _allowed_edits(F.greatest(one.length, other.length), slack)
     return (
         pairs.where(one.line != other.line)
-        .where(F.bit_count(one.simhash.bitwiseXOR(other.simhash)) <= max_distance)
-        .select(F.sort_array(F.array(*ends)).alias("ends"))
+        .where(sum(map(unequal_digits, _SKETCH)) <= _SEEDS * _HASHES_PER_SEED * 2 // 3)
+        .where(F.abs(one.length - other.length) <= allowed)
+        .select(F.sort_array(F.array(one.line, other.line)).alias("ends"))
         .distinct()
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, occurrences: DataFrame, slack: Decimal) -> DataFrame:
     """The pairs, as `src` and `dst`, whose normal forms are similar enough."""
     pairs, _ = spool(pairs)
-    wanted = (
-        pairs.select(F.inline("ends"))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("line", "position")).alias("wanted"))
-    )
-    split = with_costly_columns(
-        texts.join(as_lookup(wanted), "doc_id"), {"raw": F.split("text", "\n")}
-    )
-    picked = F.transform(
-        "wanted",
-        lambda at: F.struct(at.line, F.concat_ws(" ", normal_words(F.get("raw", at.position)))),
-    )
-    forms = Lookup.of(split.select(F.inline(picked).alias("line", "form")))
-
-    ends = spread(pairs, "ends").select(
-        F.col("ends")[0].line.alias("src"), F.col("ends")[1].line.alias("dst")
-    )
+    wanted = occurrences.join(key_set(pairs.selectExpr("explode(ends) AS line"), ["line"]), "line")
+    forms = Lookup.of(wanted.groupBy("line").agg(F.first("form").alias("form")))
+    ends = spread(pairs, "ends").selectExpr("ends[0] AS src", "ends[1] AS dst")
     both = forms.named("dst", "other").join(forms.named("src", "one").join(ends))
-    return _similar_pairs(both, min_similarity).select("src", "dst")
+    return _similar_pairs(both, slack).select("src", "dst")
 
 
-def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, slack: Decimal) -> DataFrame:
     """The pairs in which few enough character edits turn the normal form `one` into `other`.
 
     Words that both begin or end with need no edit and are left out. Rewriting the rest word by word
@@ -215,9 +229,9 @@ def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
         return F.greatest(F.length(a), F.length(b))
 
     one, other = F.col("one"), F.col("other")
-    allowed = F.floor(longer(one, other) * (1 - F.lit(min_similarity).cast("decimal(9, 8)")))
+    allowed = _allowed_edits(longer(one, other), slack)
     pairs = pairs.withColumns(
-        {"allowed": allowed.cast("int"), "one": F.split(one, " "), "other": F.split(other, " ")}
+        {"allowed": allowed, "one": F.split(one, " "), "other": F.split(other, " ")}
     )
     # One equal word stays at each end, so that no space goes uncounted.
     start = F.greatest(F.array_position(F.zip_with(one, other, F.equal_null), False) - 1, F.lit(1))
@@ -235,11 +249,11 @@ def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     return with_costly_columns(pairs, {"is_similar": is_similar}).where("is_similar")
 
 
-def _surplus(occurrences: DataFrame, lines: DataFrame, groups: Lookup) -> DataFrame:
+def _surplus(occurrences: DataFrame, groups: Lookup) -> DataFrame:
     """Per document, the positions of its lines that are not the first of their group."""
     repeated = Lookup.of(
         groups.named("line", "group")
-        .join(lines.select("line", "copies"), "left")
+        .join(count_by(occurrences, "line", name="copies"), "left")
         .where((F.col("copies") > 1) | F.isnotnull("group"))
         .select("line", F.coalesce("group", "line").alias("group"))
     )

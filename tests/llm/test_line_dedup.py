@@ -6,10 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
-import xxhash
 
-from sirenlake.llm import line_dedup
-from sirenlake.llm.line_dedup import block_masks, dedup_lines
+from sirenlake.llm.line_dedup import dedup_lines
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable
 
@@ -18,12 +16,6 @@ def normal_form(line):
     return " ".join(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def simhash(normal):
-    hashes = {xxhash.xxh64_intdigest(word.encode(), seed=42) for word in normal.split(" ")}
-    voters = np.sort(np.array(list(hashes), np.uint64).view(np.int64))[: line_dedup.MAX_VOTERS]
-    return 2 * (voters[:, None] >> np.arange(64) & 1).sum(axis=0) > len(voters)
-
-
 def edit_distance(one, other):
     steps = np.arange(len(other) + 1)
     row, letters = steps, np.array(list(other))
@@ -33,14 +25,13 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def expected_texts(texts, max_distance):
+def expected_texts(texts, chars_per_edit=5):
     forms = {normal_form(line) for text in texts if text for line in text.split("\n")} - {""}
-    hashes = {form: simhash(form) for form in forms}
     links = [
         (one, other)
-        for one, other in combinations(forms, 2)
-        if (hashes[one] != hashes[other]).sum() <= max_distance
-        and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        for one, other in combinations(sorted(forms, key=len), 2)
+        if chars_per_edit * (len(other) - len(one)) <= len(other)
+        and chars_per_edit * edit_distance(one, other) <= len(other)
     ]
     group, seen = smallest_reachable(forms, links), set()
 
@@ -56,7 +47,7 @@ def test_against_all_pairs(spark):
     originals = [prose(chance, chance.randint(20, 60)) for _ in range(12)]
     lines = [edited(chance, chance.choice(originals), chance.randrange(3)) for _ in range(150)]
     lines += [f"the {line}" for line in originals] + [f"** {line.upper()}!\r" for line in originals]
-    # The same words in another order have the same SimHash, but are too many edits apart.
+    # The same words in another order share many n-grams, but are too many edits apart.
     lines += [" ".join(reversed(line.split())) for line in originals]
     lines += ["la " * times for times in range(1, 30)] + ["", "---", "Read more"] * 20
     chance.shuffle(lines)
@@ -65,7 +56,7 @@ def test_against_all_pairs(spark):
 
     docs = documents(spark, [*enumerate(texts), (7, texts[7]), (None, texts[0])])
     result = dedup_lines(docs)
-    links, expected = expected_texts(texts, max_distance=3)
+    links, expected = expected_texts(texts)
     assert len(links) > 100
     rows = [*enumerate(expected), (7, expected[7]), (None, texts[0])]
     assert_same_rows(result.select("doc_id", "text"), rows)
@@ -82,10 +73,22 @@ def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("line_count", [0, 10**6, 10**11])
-def test_some_mask_spares_any_three_bits(line_count):
-    chance, masks = random.Random(3), block_masks(3, line_count)
-    assert min((mask % 2**64).bit_count() for mask in masks) >= line_count.bit_length()
-    for _ in range(2000):
-        flipped = sum(1 << bit for bit in chance.sample(range(64), 3))
-        assert any(mask & flipped == 0 for mask in masks)
+def test_one_changed_letter_is_found_at_any_length(spark):
+    chance = random.Random(3)
+    lines = ["".join(chance.choices("abcdefgé日本", k=size)) for size in range(5, 50)]
+    lines += [prose(chance, size) for size in range(3, 60, 3)]
+    # The typing errors are made up for the test.
+    typos = [f"{line[: len(line) // 2]}q{line[len(line) // 2 + 1 :]}" for line in lines]
+    texts = ["\n".join(own) for own in (lines, typos, [f"{line}q" for line in lines])]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert rows_of(result, "doc_id", "text") == [(0, texts[0]), (1, ""), (2, "")]
+
+
+@pytest.mark.parametrize(("min_similarity", "chars_per_edit"), [(0.8, 5), (0.75, 4)])
+def test_short_lines_against_all_pairs(spark, min_similarity, chars_per_edit):
+    chance = random.Random(4)
+    texts = ["".join(chance.choices("abé", k=chance.randint(1, 14))) for _ in range(300)]
+    links, expected = expected_texts(texts, chars_per_edit)
+    assert len(links) > 20
+    result = dedup_lines(documents(spark, enumerate(texts)), min_similarity=min_similarity)
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected)))
