@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
+import xxhash
 
 from sirenlake.llm.line_dedup import dedup_lines
 from tests.compare import assert_same_rows, rows_of
@@ -92,3 +93,12 @@ def test_short_lines_against_all_pairs(spark, min_similarity, chars_per_edit):
     assert len(links) > 20
     result = dedup_lines(documents(spark, enumerate(texts)), min_similarity=min_similarity)
     assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+
+
+def test_no_sample_of_words_stands_for_a_long_line(spark):
+    words = prose(random.Random(5), 600).split()
+    by_hash = sorted(set(words), key=lambda word: xxhash.xxh64_intdigest(word.encode(), 42) ^ 2**63)
+    # Made-up typing errors, in just the words with the smallest signed hashes.
+    changed = [f"{word}q" if word in by_hash[:31] else word for word in words]
+    result = dedup_lines(documents(spark, enumerate(map(" ".join, (words, changed)))))
+    assert rows_of(result, "doc_id", "n_removed_lines") == [(0, 0), (1, 1)]
