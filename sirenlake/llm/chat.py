@@ -5,13 +5,15 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sirenlake.llm.corpus import whole_text
-from sirenlake.llm.templates import Rendering, Scope, compile_template
+from sirenlake.llm.templates import Rendering, Scope, compile_in_parts, compile_template
+from sirenlake.operators.frames import count_by
+from sirenlake.operators.materialize import as_lookup
 
 CONTROL_STRINGS = {
     "begin": "<s>",
@@ -55,6 +57,10 @@ class ChatFormat:
 
     def compile(self) -> Callable[[Scope], Rendering]:
         """The template as a function. It may call `escape`, `strip`, `upper`, `lower` and `len`."""
+        return compile_template(self.template, {"messages"}, self.constants())
+
+    def constants(self) -> Scope:
+        """All that the template knows by name, apart from `messages`."""
         if any(len(control) < 2 or "\\" in control for control in self.controls.values()):
             raise ValueError("A control string needs two characters or more, and no backslash")
         starts = [f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls.values()]
@@ -66,8 +72,7 @@ class ChatFormat:
 
         functions = {"escape": escape, "strip": str.strip, "upper": str.upper, "lower": str.lower}
         flags = {"add_generation_prompt": self.add_generation_prompt}
-        constants = {**functions, "len": len, **flags, **self.controls}
-        return compile_template(self.template, {"messages"}, constants)
+        return {**functions, "len": len, **flags, **self.controls}
 
 
 def format_conversations(
@@ -77,26 +82,47 @@ def format_conversations(
 
     Returns `conv_id`, `part`, the formatted `text` and its `loss_spans` in code points. A part
     holds `part_turns` turn numbers, so that no conversation, however long, has to fit into one
-    task.
+    task. In order, the parts add up to exactly the text of the whole conversation; spans count from
+    the start of their part. A template that uses `messages` for more than one plain loop, as in
+    `messages[0]`, needs them all at once and gets each conversation as a single part 0.
 
     A null text or role is empty. Rows without a turn come last, as a null part. Rows of one turn
     are ordered by role and text, and repeated rows all appear. Rows without `conv_id` form one
     conversation. Other columns are ignored; no rows give no conversations.
     """
-    render, schema = chat_format.compile(), to_arrow_schema(StructType.fromDDL(_FORMATTED))
+    whole, schema = chat_format.compile(), to_arrow_schema(StructType.fromDDL(_FORMATTED))
+    in_parts = compile_in_parts(chat_format.template, "messages", chat_format.constants())
+
+    def render(part: dict) -> Rendering:
+        if part["total"] is None:
+            return whole({"messages": part["messages"]})
+        return in_parts(part["messages"], part["offset"], part["total"])
 
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outputs = [render({"messages": messages}) for messages in batch["messages"].to_pylist()]
+            outputs = [render(part) for part in batch.to_pylist()]
             texts, spans = [out.text for out in outputs], [out.generations for out in outputs]
             yield pa.record_batch([batch["conv_id"], batch["part"], texts, spans], schema=schema)
 
     role = F.coalesce("role", F.lit("")).alias("role")
     message = F.struct("turn", role, whole_text().alias("text"))
-    part = F.floor(F.col("turn") / part_turns).alias("part")
-    gathered = turns.select(F.col("conv_id").cast("long"), part, message.alias("message"))
-    in_order = F.sort_array(F.collect_list("message")).alias("messages")
-    return gathered.groupBy("conv_id", "part").agg(in_order).mapInArrow(render_all, _FORMATTED)
+    part = F.floor(F.col("turn") / part_turns) if in_parts else F.lit(0).cast("long")
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part"))
+    ranked = F.struct(F.isnull("turn"), message.alias("message"))
+    keyed = turns.select(key.alias("key"), ranked.alias("ranked"))
+    in_order = F.sort_array(F.collect_list("ranked"))["message"].alias("messages")
+    parts = keyed.groupBy("key").agg(in_order).join(as_lookup(_places(keyed)), "key", "left")
+    return parts.select("key.*", "messages", "offset", "total").mapInArrow(render_all, _FORMATTED)
+
+
+def _places(keyed: DataFrame) -> DataFrame:
+    """Per part of a split conversation, the number of messages before it and in all the parts."""
+    conversation = Window.partitionBy("key.conv_id")
+    so_far = F.sum("size").over(conversation.orderBy(F.asc_nulls_last("key.part")))
+    places = count_by(keyed, "key", name="size").withColumns(
+        {"offset": so_far - F.col("size"), "total": F.sum("size").over(conversation)}
+    )
+    return places.where("size < total").drop("size")
 
 
 def unescape(text: str) -> str:

@@ -16,7 +16,7 @@ values that it is given.
 import ast
 import operator
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -103,6 +103,9 @@ class Rendering:
         return "".join(self.parts)
 
 
+PartRenderer = Callable[[Sequence, int, int], Rendering]
+
+
 def compile_template(
     source: str, variables: set[str], constants: Scope
 ) -> Callable[[Scope], Rendering]:
@@ -120,6 +123,40 @@ def compile_template(
     return render
 
 
+def compile_in_parts(source: str, variable: str, constants: Scope) -> PartRenderer | None:
+    """Turn a template into a function of some items of `variable`, their offset and the total.
+
+    The outputs for consecutive parts add up to that for the whole list. Returns None unless the
+    template's only use of the list is one loop, outside all other blocks.
+    """
+    nodes = fold(parse(source), constants)
+    _block(nodes, {variable})
+    for place, node in enumerate(nodes):
+        match node:
+            case Loop(name, ast.Name(looped)) if looped == variable:
+                break
+    else:
+        return None
+    try:
+        opening, closing = _block(nodes[:place], set()), _block(nodes[place + 1 :], set())
+        body = _block(node.body, {name, "loop"})
+    except TemplateError:
+        # The whole template did compile, so the name that is missing here is the list's.
+        return None
+
+    def render(items: Sequence, offset: int, total: int) -> Rendering:
+        output = Rendering()
+        if offset == 0:
+            opening({}, output)
+        for index, item in enumerate(items, start=offset + 1):
+            body({name: item, "loop": _loop_state(index, total)}, output)
+        if offset + len(items) == total:
+            closing({}, output)
+        return output
+
+    return render
+
+
 def parse(source: str) -> list[Node]:
     """The syntax tree of a template."""
     return _parse_until(_tokens(source), "")[0]
@@ -308,8 +345,7 @@ def _step(node: Node, names: set[str]) -> Step:
 
             def step(scope: Scope, output: Rendering) -> None:
                 for index, item in enumerate(items := value(scope), start=1):
-                    loop = {"index": index, "first": index == 1, "last": index == len(items)}
-                    body({**scope, name: item, "loop": loop}, output)
+                    body({**scope, name: item, "loop": _loop_state(index, len(items))}, output)
 
         case Generation():
             body = _block(node.body, names)
@@ -322,5 +358,9 @@ def _step(node: Node, names: set[str]) -> Step:
     return step
 
 
+def _loop_state(index: int, total: int) -> Scope:
+    return {"index": index, "first": index == 1, "last": index == total}
+
+
 def _as_text(value: Any) -> str:
     return "" if value is None else str(value)

@@ -109,11 +109,40 @@ def test_odd_rows(spark, part_turns):
     ]
     formatted = format_conversations(turns_of(spark, rows), part_turns=part_turns)
     spelled = f"\n\nassistant\ntwice\nassistant\ntwice\nuser\ntie\nassistant\n{long}\nuser\nlast\n"
-    assert rows_of(conversation_digests(formatted).drop("formatted_chars")) == [
-        (1, 6, sha256(spelled), 10 + len(long), sha256(f"twicetwice{long}")),
-        (None, 1, sha256("user\n\n"), 0, sha256("")),
+    messages = [{"role": rows[n][2] or "", "text": rows[n][3] or ""} for n in (5, 3, 4, 2, 1, 0)]
+    whole = ChatFormat().compile()({"messages": messages}).text
+    assert rows_of(conversation_digests(formatted)) == [
+        (1, 6, sha256(spelled), 10 + len(long), sha256(f"twicetwice{long}"), len(whole)),
+        (None, 1, sha256("user\n\n"), 0, sha256(""), len("<s>[INST][/INST]")),
     ]
 
 
+@pytest.mark.parametrize(
+    ("template", "part_count"),
+    [
+        (ChatFormat().template, 4),
+        ("<{% for m in messages %}{{ [loop.index, loop.first, loop.last] }}{% endfor %}>", 4),
+        ("{% for m in messages %}{{ messages[loop.index - 2].text }}{% endfor %}", 1),
+        ("{{ len(messages) }}{% for m in messages %}{{ m.text }}{% endfor %}", 1),
+        ("{% for m in messages %}{{ m.text }}{% endfor %}" * 2, 1),
+        ("{% generation %}{% for m in messages %}{{ m.text }}{% endfor %}{% endgeneration %}", 1),
+    ],
+)
+def test_parts_add_up_to_the_whole_conversation(spark, template, part_count):
+    numbers = [-1, 0, 4095, 4096, 4097, None]
+    turns = [(n, role, f"t{n}") for n, role in zip(numbers, ["user", "assistant"] * 3)]
+    chat_format = ChatFormat(template, add_generation_prompt=True)
+    whole = chat_format.compile()({"messages": [{"role": r, "text": t} for _, r, t in turns]})
+    rows = [(conv_id, *turn) for conv_id in (1, None) for turn in turns]
+    formatted = format_conversations(turns_of(spark, rows), chat_format).collect()
+    for conv_id in (1, None):
+        parts = [part for part in formatted if part.conv_id == conv_id]
+        parts.sort(key=lambda part: (part.part is None, part.part))
+        assert "".join(part.text for part in parts) == whole.text
+        learned = [part.text[start:end] for part in parts for start, end in part.loss_spans]
+        assert learned == [whole.text[start:end] for start, end in whole.generations]
+        assert len(parts) == part_count
+
+
 def test_no_conversations(spark):
     assert conversation_digests(format_conversations(turns_of(spark, []))).isEmpty()
