@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm.corpus import read_table
+from sirenlake.llm.divergence import audit_sources
 from sirenlake.llm.embedding_dedup import Search, near_duplicate_vectors
+from sirenlake.llm.fill_in_middle import fill_in_middle, restored
 from sirenlake.llm.line_dedup import dedup_lines
 from sirenlake.llm.mixing import mix_sources
 from sirenlake.llm.near_dedup import Similarity, near_duplicates
 from sirenlake.llm.packing import cut_pieces, pack_pieces
 from sirenlake.llm.quality import score_quality
+from sirenlake.llm.quality_classifier import classify_quality, train_quality
 from sirenlake.llm.substring_dedup import dedup_passages
 from sirenlake.llm.suffix_dedup import dedup_bytes
 from sirenlake.llm.toxicity import score_toxicity, train_toxicity
@@ -96,6 +99,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the output and of its way back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(docs).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its ten most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, by rules that have not seen the labels of a quarter of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = classify_quality(docs, model, threshold=0.7)
+    objections = F.array_join("objections", "; ").alias("objections")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", objections)
+
+
 def _removed() -> Column:
     total = F.aggregate("spans.length", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
     return total.alias("n_removed")

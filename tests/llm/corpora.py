@@ -2,10 +2,15 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake import plain_sql
 from sirenlake.operators.frames import literal_rows
 
 SYLLABLES = "ka lo mi ra su ten vor ul é ßa ño dex pri gon bat hy".split()
@@ -17,6 +22,8 @@ CLASHING_NAMES = """line position group gone raw words wanted whole key size sha
 
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "\N{NO-BREAK SPACE}", "\0", "日本 \N{POLICE CAR}", "\n"]
 
+_DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string"})
+
 
 def words(chance: random.Random, count: int) -> list[str]:
     """Invented prose: rare words of a few syllables between some very common ones."""
@@ -64,3 +71,23 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
         low, high = sorted([root(one), root(other)])
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def write_documents(folder: Path, rows: Iterable[tuple]) -> str:
+    """Make a folder whose `documents` are rows of `doc_id`, `text`, `lang` and `source`."""
+    records = [dict(zip(_DOCUMENTS.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, _DOCUMENTS), folder / "documents.parquet")
+    return str(folder)
+
+
+def sample_documents(folder: Path) -> list[tuple]:
+    """The `documents` of a folder, as `write_documents` takes them."""
+    table = pq.read_table(folder / "documents.parquet", columns=_DOCUMENTS.names)
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def stated_rows(name: str, folder: str) -> list[tuple]:
+    """The rows that the named SQL statement gives for the `documents` of a folder."""
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
+    return database.execute(plain_sql.statement(name)).fetchall()
