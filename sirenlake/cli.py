@@ -4,27 +4,32 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from sirenlake import registry
-from sirenlake.feeds import CALLS, CRIME
+from sirenlake.feeds import FEEDS, feed_named
 from sirenlake.functions.times import Period
+from sirenlake.lake.spec import Quarantine
 from sirenlake.lake.store import Lake
-from sirenlake.lake.table import KEPT_VERSIONS
 from sirenlake.operators.frames import literal_rows
 from sirenlake.plans import refresh
 from sirenlake.plans.extract import lake_topics
 from sirenlake.plans.incremental import LOAD_REPORT_SCHEMA
+from sirenlake.serving.gold import publish_gold
 from sirenlake.session import build_session
 from sirenlake.sources.inputs import Inputs
-from sirenlake.sources.topics import KafkaTopics
-from sirenlake.streaming.service import Service
+from sirenlake.sources.topics import KafkaTopics, MessageLog
+from sirenlake.streaming.landing import IN_BULK, Batching
+from sirenlake.streaming.service import Schedule, Service
 
 # Options of `run` that are handed to the parameter of the same name.
-_QUERY_OPTIONS = ("period", "count", "neighborhoods", "categories", "acs_year", "csv_path")
+_QUERY_OPTIONS = (
+    *("period", "count", "neighborhoods", "categories", "acs_year", "csv_path"),
+    *("table", "where", "columns", "limit", "feed", "keys"),
+)
 _CELL_WIDTH = 40
 
 
@@ -49,12 +54,19 @@ def parse_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def parse_seconds(text: str) -> timedelta:
+    """Read a number of seconds."""
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
+    feeds = [feed.name for feed in FEEDS]
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, if spark-submit does not set it")
     loading = argparse.ArgumentParser(add_help=False, parents=[session])
     loading.add_argument("--data", required=True, help="folder of input tables, or a lake to read")
     loading.add_argument("--run-time", type=parse_time, help="run as of this time; default: now")
+    loading.add_argument("--database", help="keep the gold tables current in this SQL database")
     topics = argparse.ArgumentParser(add_help=False, parents=[loading])
     topics.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka cluster")
 
@@ -73,14 +85,24 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--categories", nargs="*", help="for trend lines; none means all")
     run.add_argument("--acs-year", type=int, help="the census year to clean, or of --csv-path")
     run.add_argument("--csv-path", help="a census CSV file, or a folder of files named by year")
+    run.add_argument("--table", help="the gold table to read")
+    run.add_argument("--where", help="SQL condition on its rows")
+    run.add_argument("--columns", nargs="+", help="its columns to return; default: all")
+    run.add_argument("--limit", type=int, help="the most rows to return; default: all")
+    run.add_argument("--feed", choices=feeds, help="where to look keys up; default: in both")
+    run.add_argument("--keys", nargs="+", help="incident numbers or offense ids to look up")
 
     again = commands.add_parser("refresh", parents=[loading], help="load a feed's new deliveries")
-    again.add_argument("feed", choices=[CALLS.name, CRIME.name])
+    again.add_argument("feed", choices=feeds)
     again.add_argument("--lake", required=True, help="lake to write to")
 
     serve = commands.add_parser("serve", parents=[topics], help="keep a lake current")
     serve.add_argument("--lake", required=True, help="lake to write to")
     serve.add_argument("--published", action="store_true", help="read the lake's topic folders")
+    serve.add_argument("--max-rows", type=int, default=IN_BULK.max_rows, help="per topic and batch")
+    seconds = {"type": parse_seconds, "metavar": "SECONDS"}
+    serve.add_argument("--max-age", **seconds, default=IN_BULK.max_age, help="between two batches")
+    serve.add_argument("--replay-memory", **seconds, help="drop copies of so recent messages early")
 
     show = commands.add_parser("show", parents=[session], help="look into a stored table")
     show.add_argument("table", choices=sorted(registry.all_tables()), metavar="TABLE")
@@ -89,12 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--columns", nargs="+", help="lineage columns can be named too")
     show.add_argument("--rows", type=int, default=20)
 
-    compact = commands.add_parser("compact", parents=[session], help="merge a lake's small folders")
-    compact.add_argument("--lake", required=True)
-
-    unused = commands.add_parser("unused", parents=[session], help="list folders safe to expire")
-    unused.add_argument("--lake", required=True)
-    unused.add_argument("--keep-versions", type=int, default=KEPT_VERSIONS)
+    names = commands.add_parser("catalog", parents=[session], help="name the gold tables for SQL")
+    names.add_argument("--lake", required=True)
+    names.add_argument("--database", required=True, help="the database of Spark's catalog to use")
     return parser
 
 
@@ -109,13 +128,14 @@ def _unusable_options(arguments: argparse.Namespace) -> list[str]:
     """The given options that the chosen query would ignore."""
     accepted = inspect.signature(registry.all_queries()[arguments.name]).parameters
     usable = {name: name in accepted for name in (*_QUERY_OPTIONS, "lake")}
-    usable |= {"kafka": "topics" in accepted, "run_time": arguments.lake is not None}
+    has_lake = arguments.lake is not None
+    usable |= {"kafka": "topics" in accepted, "run_time": has_lake, "database": has_lake}
     given = [name for name in usable if getattr(arguments, name) is not None]
     return [f"--{name.replace('_', '-')}" for name in given if not usable[name]]
 
 
 def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
-    return Lake(spark, arguments.lake, arguments.run_time or datetime.now(UTC))
+    return Lake(spark, arguments.lake, arguments.run_time or datetime.now(UTC), arguments.database)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -135,44 +155,30 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake, inputs = _lake(spark, arguments), Inputs(spark, arguments.data)
-    if arguments.feed == CALLS.name:
-        refresh.land_new(lake, CALLS, inputs)
-        reports = refresh.refresh_calls(lake)
-    else:
-        refresh.land_new(lake, CRIME, inputs)
-        reports = refresh.refresh_crime(lake, inputs)
+    reports = refresh.refresh_feed(lake, feed_named(arguments.feed), inputs)
     literal_rows(spark, reports, LOAD_REPORT_SCHEMA).show(truncate=False)
 
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake, inputs = Lake(spark, arguments.lake), Inputs(spark, arguments.data)
+    lake, inputs = _lake(spark, arguments), Inputs(spark, arguments.data)
     if arguments.kafka:
-        log = KafkaTopics(spark, arguments.kafka).stream()
-    elif arguments.published:
-        log = lake_topics(lake).stream()
+        topics = KafkaTopics(spark, arguments.kafka)
     else:
-        log = inputs.stream("topic_messages")
-    Service(lake, inputs, log, clock=lambda: arguments.run_time or datetime.now(UTC)).run()
+        topics = lake_topics(lake) if arguments.published else MessageLog(inputs)
+    schedule = Schedule(Batching(arguments.max_rows, arguments.max_age, arguments.replay_memory))
+    Service(lake, inputs, topics, schedule, lambda: arguments.run_time or datetime.now(UTC)).run()
 
 
 def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    spec = registry.all_tables()[arguments.table]
-    rows = Lake(spark, arguments.lake).table(spec).built().read(lineage=True)
-    shown = rows.where(arguments.where).select(*(arguments.columns or spec.types))
+    lake, spec = Lake(spark, arguments.lake), registry.all_tables()[arguments.table]
+    lake.table(spec.table if isinstance(spec, Quarantine) else spec).built()
+    rows = lake.read(spec, lineage=True)
+    shown = rows.where(arguments.where).select(*(arguments.columns or lake.read(spec).columns))
     shown.show(arguments.rows, truncate=_CELL_WIDTH)
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake = Lake(spark, arguments.lake)
-    for spec in registry.all_tables().values():
-        lake.table(spec).compact()
-
-
-def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake = Lake(spark, arguments.lake)
-    for spec in registry.all_tables().values():
-        for folder in lake.table(spec).unused_folders(arguments.keep_versions):
-            print(folder)
+def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(*publish_gold(Lake(spark, arguments.lake, database=arguments.database)), sep="\n")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -192,7 +198,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         "refresh": _refresh,
         "serve": _serve,
         "show": _show,
-        "compact": _compact,
-        "unused": _unused,
+        "catalog": _catalog,
     }
     commands[arguments.command](build_session(arguments.master), arguments)

@@ -83,6 +83,12 @@ CRIME = Feed(
 
 FEEDS = (CALLS, CRIME)
 
+
+def feed_named(name: str) -> Feed:
+    """The feed with that short name; raises `KeyError` if there is none."""
+    return {feed.name: feed for feed in FEEDS}[name]
+
+
 # The cells of a census record, each with the header it has in the yearly CSV sheet.
 CENSUS_HEADERS = {
     "neighborhood_name": "Neighborhood Name",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_FIELD = "_end_of_text"
 
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 _MAY_HOLD_NUMBER = r'"\s*+:\s*+[-\d\[{]'
 # Everything up to the next value that is a number, strings skipped whole, and that number.
 _UP_TO_NUMBER = (
@@ -20,17 +21,13 @@ def json_struct(text: Column, fields: Sequence[str]) -> Column:
     """The given fields of a JSON object as text; of a repeated name the last counts.
 
     Null unless the text is exactly one complete JSON object. Numbers keep every digit as written.
-    Spark would pass them through a double, so they go through the parser as strings, between marks
-    that are made from the text's hash and are taken off again.
     """
-    has_numbers, mark = text.rlike(_MAY_HOLD_NUMBER), F.format_string("<%x>", F.xxhash64(text))
-    as_string = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
-    marked = F.when(has_numbers, F.regexp_replace(text, _UP_TO_NUMBER, as_string)).otherwise(text)
+    has_numbers = text.rlike(_MAY_HOLD_NUMBER)
+    marked = F.when(has_numbers, _with_marked_numbers(text)).otherwise(text)
     columns = ", ".join(f"{name} string" for name in (*fields, _END_FIELD))
 
     def unmarked(record: Column) -> Column:
-        marks = F.concat(F.lit('"?'), mark, F.lit('"?'))
-        values = [F.regexp_replace(record[name], marks, "").alias(name) for name in fields]
+        values = [_without_marks(record[name], _mark(text)).alias(name) for name in fields]
         plain = record.dropFields(_END_FIELD)
         return F.when(has_numbers & record.isNotNull(), F.struct(*values)).otherwise(plain)
 
@@ -45,6 +42,52 @@ def json_entries(text: Column) -> Column:
     return F.map_entries(_single_object(text, "map<string, string>"))
 
 
+def array_of_objects(text: Column) -> Column:
+    """The text of each element of a JSON array, compact and with its numbers as written.
+
+    Null unless the text is exactly one complete array that holds nothing but objects.
+    """
+
+    def elements(array: Column) -> Column:
+        stamp = F.xxhash64(text).cast("string")
+        pair = F.concat(F.lit("["), array, F.lit(',["'), stamp, F.lit('"]]'))
+        return _with_value(
+            F.from_json(pair, "array<array<string>>", _STANDARD_JSON),
+            lambda both: F.when(F.get(F.get(both, 1), 0) == stamp, F.get(both, 0)),
+        )
+
+    # With all strings emptied, none of them can be taken for an object.
+    outlines = elements(F.regexp_replace(text, _STRING, '""'))
+    has_only_objects = F.forall(outlines, lambda outline: outline.startswith("{"))
+
+    def objects(mark: Column) -> Column:
+        marked = elements(_with_marked_numbers(text))
+        return F.transform(marked, lambda element: _without_marks(element, mark))
+
+    return F.when(text.rlike(r"^\s*\[") & has_only_objects, _with_value(_mark(text), objects))
+
+
+def other_fields(text: Column, known: Sequence[str]) -> Column:
+    """The top-level fields of a JSON object that are not `known`, as one variant."""
+    fields = F.try_parse_json(text).try_cast("map<string, variant>")
+    return F.to_variant_object(F.map_filter(fields, lambda name, _: ~name.isin(*known)))
+
+
+def _mark(text: Column) -> Column:
+    return F.format_string("<%x>", F.xxhash64(text))
+
+
+def _with_marked_numbers(text: Column) -> Column:
+    """Spark would pass numbers through a double, so they go through the parser as strings, between
+    marks that are made from the text's hash."""
+    as_string = F.concat(F.lit('$1"'), _mark(text), F.lit("$2"), _mark(text), F.lit('"'))
+    return F.regexp_replace(text, _UP_TO_NUMBER, as_string)
+
+
+def _without_marks(part: Column, mark: Column) -> Column:
+    return F.regexp_replace(part, F.concat(F.lit('"?'), mark, F.lit('"?')), "")
+
+
 def _single_object(text: Column, object_type: str) -> Column:
     """Parse the text, refusing anything after the object, which from_json alone would ignore.
 

@@ -1,7 +1,8 @@
 """The tables of the lake."""
 
 from sirenlake.feeds import CALLS, CENSUS_OPTIONAL_CELLS, CRIME, FEEDS, Feed
-from sirenlake.lake.spec import TableSpec
+from sirenlake.lake.counters import CounterSpec
+from sirenlake.lake.spec import Quarantine, TableSpec
 
 
 def _text_columns(names: tuple[str, ...]) -> str:
@@ -13,7 +14,15 @@ def _delivery_columns(feed: Feed) -> str:
     return f"{feed.key} string, delivery_id bigint, {details}, ingested_at timestamp"
 
 
-# Bronze: records as they were delivered. `payload` keeps the whole message, if there was one.
+def _rejects(feed: Feed) -> str:
+    return f"{_delivery_columns(feed)}, reason string"
+
+
+# Bronze: records as they were delivered.
+
+# Beside its known fields a record keeps its JSON text, if it had one, the JSON page that it came
+# in, if any, and as one object all its fields that the feed does not name.
+ORIGIN_COLUMNS = ("payload", "page", "unknown_fields")
 
 BRONZE = {
     feed: TableSpec(
@@ -21,21 +30,22 @@ BRONZE = {
         f"bronze_{feed.name}",
         source=feed.input_table,
         key=(feed.key,),
-        schema=f"{_delivery_columns(feed)}, last_seen_at timestamp, payload string",
-        dated_by="ingested_at",
+        schema=f"""{_delivery_columns(feed)}, last_seen_at timestamp, payload string, page string,
+            unknown_fields variant""",
+        grows=True,
     )
     for feed in FEEDS
 }
 
-# Deliveries of keys that were already landed; they move last-seen without rewriting the wide row.
+# Later arrivals of keys that were already landed; they move last-seen without rewriting any row.
 SIGHTINGS = {
     feed: TableSpec(
         "bronze",
         f"{feed.name}_sightings",
         source=feed.input_table,
-        key=(feed.key,),
+        key=(feed.key, "seen_at"),
         schema=f"{feed.key} string, seen_at timestamp",
-        dated_by="seen_at",
+        grows=True,
     )
     for feed in FEEDS
 }
@@ -51,14 +61,15 @@ BRONZE_POPULATION = TableSpec(
         cells array<struct<header:string,cell:string>>""",
 )
 
-# The latest verdict on every census file that was offered, loaded or not.
+# What became of every census file that was offered. `year` is `acs_year` as text, or 'unstated'.
 CENSUS_VERDICTS = TableSpec(
     "bronze",
     "census_verdicts",
     source="census_files",
     key=("file_name", "year"),
-    schema="""file_name string, year string, status string, row_count bigint,
-        missing_required string, missing_expected string""",
+    schema="""file_name string, year string, acs_year int, verdict string, status string,
+        row_count bigint, missing_required string, missing_expected string, rows_inserted bigint,
+        rows_dropped bigint, rows_repeated bigint""",
 )
 
 CENSUS_LOADS = TableSpec(
@@ -66,29 +77,60 @@ CENSUS_LOADS = TableSpec(
     "census_loads",
     source="census_files",
     key=("acs_year",),
-    schema="acs_year int, file_name string, row_count bigint, status string",
+    schema="""acs_year int, file_name string, row_count bigint, rows_inserted bigint,
+        rows_dropped bigint, status string""",
 )
 
 # A message that cannot land, once for each batch that brought `copies` of it.
-REJECTED_MESSAGES = TableSpec(
-    "bronze",
-    "rejected_messages",
-    source="topic_messages",
-    key=("topic", "message_id", "batch_id"),
-    schema="""topic string, message_id bigint, batch_id bigint, received_at timestamp,
-        reason string, payload string, copies bigint""",
-    dated_by="received_at",
-)
+REJECTED_MESSAGES = {
+    feed: TableSpec(
+        "bronze",
+        f"{feed.name}_rejected_messages",
+        source=feed.topic,
+        key=("batch_id", "message_id"),
+        schema="""topic string, message_id bigint, batch_id bigint, received_at timestamp,
+            reason string, payload string, copies bigint""",
+        grows=True,
+    )
+    for feed in FEEDS
+}
 
-LANDING_QUALITY = TableSpec(
-    "bronze",
+# What each JSON page held: lines that are no JSON, and records by whether they can land.
+PAGES = {
+    feed: TableSpec(
+        "bronze",
+        f"{feed.name}_pages",
+        source=feed.topic,
+        key=("page",),
+        schema="""page string, received_at timestamp, corrupt bigint, missing_field bigint,
+            unreadable_time bigint, ok bigint""",
+        grows=True,
+    )
+    for feed in FEEDS
+}
+
+# What a page could not land: a `record` that fails a check, or a line, as `corrupt_record`.
+REJECTED_LINES = {
+    feed: TableSpec(
+        "bronze",
+        f"{feed.name}_rejected_lines",
+        source=feed.topic,
+        key=("page", "position"),
+        schema="page string, position bigint, reason string, record string, corrupt_record string",
+        grows=True,
+    )
+    for feed in FEEDS
+}
+
+# The landing checks of each batch. They are saved before its progress, and so are always complete.
+LANDING_QUALITY = CounterSpec(
     "landing_quality",
-    source="topic_messages",
-    key=("batch_id", "topic"),
-    schema="""batch_id bigint, topic string, total bigint, corrupt bigint, missing bigint,
-        duplicates bigint, unreadable_time bigint, passed bigint, range_warnings bigint""",
+    ("total", "corrupt", "missing", "duplicates", "unreadable_time", "passed", "range_warnings"),
 )
 
+# What Spark reports of each batch once its progress is saved.
+STREAM_COUNTERS = CounterSpec("stream_counters", ("consumed", "rejected", "state_rows", "millis"))
+
 # Silver: typed records that pass all rules, and beside them those that do not.
 
 SILVER = {
@@ -100,6 +142,7 @@ SILVER = {
         schema="""event_id string, call_datetime timestamp, event_type string, address string,
             latitude double, longitude double, ingested_at timestamp, delivery_id bigint""",
         dated_by="call_datetime",
+        rejects=_rejects(CALLS),
     ),
     CRIME: TableSpec(
         "silver",
@@ -114,20 +157,11 @@ SILVER = {
             sector string, beat string, neighborhood string, census_block_2020 string,
             reporting_area string, ingested_at timestamp, delivery_id bigint""",
         dated_by="report_date_time",
+        rejects=_rejects(CRIME),
     ),
 }
 
-QUARANTINE = {
-    feed: TableSpec(
-        "silver",
-        f"{feed.name}_quarantine",
-        source=BRONZE[feed].name,
-        key=(feed.key,),
-        schema=f"{_delivery_columns(feed)}, reason string",
-        dated_by="ingested_at",
-    )
-    for feed in FEEDS
-}
+QUARANTINE = {feed: Quarantine(f"{feed.name}_quarantine", SILVER[feed]) for feed in FEEDS}
 
 _POPULATION_COLUMNS = """neighborhood_name string, acs_year int, total_population bigint,
     median_age double, male_pct double, female_pct double, white_pct double, black_pct double,

@@ -1,5 +1,6 @@
 """Marks: where each incremental load of a feed stopped."""
 
+import json
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sirenlake.feeds import FEEDS, Feed
 from sirenlake.functions.times import from_micros
-from sirenlake.lake.journal import Journal
 from sirenlake.settings import FIRST_FETCH_MARK, FIRST_LOAD_MARK
+from sirenlake.sources.folders import Folder
 
 # The bronze mark is the latest record time fetched from the source. The others are the latest
 # arrival time that was cleaned or turned into facts.
@@ -28,29 +29,24 @@ class Mark:
         mark_at: The latest time that the load covered.
         rows_loaded: The rows it processed.
         status: 'init' before the first load, 'complete' after one.
-        source_version: The version of the stored table that it read, if it read one. Unlike a
-            time, a version also catches rows that were landed out of order.
     """
 
     mark_at: datetime
     rows_loaded: int | None = 0
     status: str | None = "init"
-    source_version: int | None = None
 
 
 class Marks:
-    """The marks of a lake. Each has its own history, so concurrent jobs never share a file."""
+    """The marks of a lake. Each is a file of its own, so concurrent jobs never share one."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        self._location = location
+        self._folder = Folder(spark, location)
 
     def find(self, layer: str, feed: Feed) -> Mark | None:
         """The saved mark, if there is one."""
-        journal = self._journal(layer, feed)
-        if not (number := journal.latest()):
+        if not self._folder.exists(name := _file_name(layer, feed)):
             return None
-        entry = journal.read(number)
+        entry = json.loads(self._folder.read(name))
         return Mark(**entry | {"mark_at": datetime.fromisoformat(entry["mark_at"])})
 
     def get(self, layer: str, feed: Feed) -> Mark:
@@ -59,8 +55,8 @@ class Marks:
 
     def save(self, layer: str, feed: Feed, mark: Mark) -> None:
         """Record a mark. Call this only after the rows it covers are written."""
-        journal = self._journal(layer, feed)
-        journal.write(journal.latest() + 1, asdict(mark) | {"mark_at": mark.mark_at.isoformat()})
+        entry = asdict(mark) | {"mark_at": mark.mark_at.isoformat()}
+        self._folder.put_text(_file_name(layer, feed), json.dumps(entry))
 
     def create(self, layer: str, feed: Feed, mark: Mark | None = None) -> None:
         """Save the given mark, or the layer's first, unless a mark is already saved."""
@@ -76,5 +72,6 @@ class Marks:
             mark_at = from_micros(row.micros) or FIRST_MARKS[row.layer]
             self.create(row.layer, feeds[row.feed], Mark(mark_at, row.rows_loaded, row.status))
 
-    def _journal(self, layer: str, feed: Feed) -> Journal:
-        return Journal(self._spark, f"{self._location}/{layer}_{feed.name}")
+
+def _file_name(layer: str, feed: Feed) -> str:
+    return f"{layer}_{feed.name}.json"

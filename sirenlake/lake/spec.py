@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 
 MONTHLY, DAILY = "yyyy-MM", "yyyy-MM-dd"
 
-# Every stored row says where it came from, when it was first and last written, and by which write.
+# The partitions of rows without a time, and of records that a table keeps in quarantine.
+UNDATED, REJECTED = "undated", "rejected"
+
+# Every stored row says where it came from, when it was first and last written, and by which load.
 # The digest of its values lets a merge skip an equal row without reading them.
 LINEAGE_TYPES = {
     "_source": "string",
     "_created_at": "timestamp",
     "_updated_at": "timestamp",
-    "_version": "bigint",
-    "_change": "string",
+    "_load": "string",
     "_digest": "bigint",
 }
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a DDL list, in order."""
+    return dict(column.split() for column in re.split(r",\s", schema))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """What a stored table is.
@@ -32,9 +39,10 @@ class TableSpec:
         key: The non-null columns that identify a row.
         schema: Its columns, as a DDL list.
         check_key: Whether every write is checked for repeated keys before it is committed.
-        dated_by: For a table that grows with the incidents, the time that partitions it. Such a
-            table is also bucketed by its key. Any other is small and is rewritten whole.
+        grows: Whether it grows with the incidents. Any other table is rewritten whole.
+        dated_by: The time that partitions it, if it is read by period. Such a table also grows.
         grain: Whether a partition is a month or a day.
+        rejects: The DDL columns that it keeps of rejected records, if it has a `Quarantine`.
     """
 
     layer: str
@@ -43,29 +51,56 @@ class TableSpec:
     key: tuple[str, ...]
     schema: str
     check_key: bool = False
+    grows: bool = False
     dated_by: str | None = None
     grain: str = MONTHLY
+    rejects: str | None = None
 
     def period_of(self, time: Column | str) -> Column:
         """The name of the partition that holds a time."""
-        return F.coalesce(F.date_format(time, self.grain), F.lit("undated"))
+        return F.coalesce(F.date_format(time, self.grain), F.lit(UNDATED))
+
+    @property
+    def partition(self) -> Column:
+        """The name of the partition that holds a row."""
+        period = self.period_of(self.dated_by) if self.dated_by else F.lit(UNDATED)
+        return F.nvl2("_rejected", F.lit(REJECTED), period) if self.rejects else period
+
+    @property
+    def is_large(self) -> bool:
+        """Whether writes add folders to the table, and other tables can follow its changes."""
+        return self.grows or bool(self.dated_by)
 
     @cached_property
     def types(self) -> dict[str, str]:
         """The type of each column, in order."""
-        return dict(column.split() for column in re.split(r",\s", self.schema))
+        return column_types(self.schema)
 
     @property
     def value_columns(self) -> list[str]:
         """The columns outside the key."""
         return [name for name in self.types if name not in self.key]
 
-    @property
+    @cached_property
     def stored_types(self) -> dict[str, str]:
         """The type of each column in the files, lineage included."""
-        return self.types | LINEAGE_TYPES
+        if not self.rejects:
+            return self.types | LINEAGE_TYPES
+        return self.types | {"_rejected": f"struct<{self.rejects}>"} | LINEAGE_TYPES
 
     @property
     def stored_schema(self) -> str:
         """`stored_types` as a DDL column list."""
         return ", ".join(f"{name} {kind}" for name, kind in self.stored_types.items())
+
+
+@dataclass(frozen=True)
+class Quarantine:
+    """The records that a table has rejected: its rows whose struct `_rejected` is not null.
+
+    They lie in a partition of that table, so one pass writes both kinds of row, and a record whose
+    verdict changes moves over in a single commit.
+    """
+
+    name: str
+    table: TableSpec

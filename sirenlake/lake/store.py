@@ -1,24 +1,40 @@
-"""The lake: a folder of tables and marks, opened for one run."""
+"""The lake: a folder of tables, marks and counters, opened for one run."""
 
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirenlake.lake import sql_names
+from sirenlake.lake.counters import Counters, CounterSpec
 from sirenlake.lake.marks import Marks
-from sirenlake.lake.spec import TableSpec
-from sirenlake.lake.table import Table
+from sirenlake.lake.spec import Quarantine, TableSpec
+from sirenlake.lake.table import Snapshot, Table
 from sirenlake.session import new_work_folder, prepare
 from sirenlake.settings import DEFAULT_RUN_TIME
+from sirenlake.sources.folders import Folder
+
+
+def is_lake(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds stored tables, as opposed to input tables."""
+    return any(map(Folder(spark, folder).exists, ("bronze", "silver", "gold")))
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables under `root`. `run_time` stamps written rows and decides what is future-dated."""
+    """The tables under `root`.
+
+    Attributes:
+        run_time: Stamps written rows and decides what is future-dated.
+        database: If named, every write to a gold table also brings the table of that name in this
+            database of Spark's catalog up to date.
+    """
 
     spark: SparkSession
     root: str
     run_time: datetime = DEFAULT_RUN_TIME
+    database: str | None = None
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:
@@ -32,17 +48,34 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table; it is empty until something is written."""
-        return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec, self.run_time)
+        location = f"{self.root}/{spec.layer}/{spec.name}"
+        publish = self.sql_name if self.database and spec.layer == "gold" else None
+        return Table(self.spark, location, spec, self.run_time, publish)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The current rows of a table."""
-        return self.table(spec).read()
+    def read(self, spec: TableSpec | Quarantine, lineage: bool = False) -> DataFrame:
+        """The current rows of a table, optionally with when and from where each came."""
+        if isinstance(spec, Quarantine):
+            return self.table(spec.table).snapshot().rejected(lineage)
+        return self.table(spec).read(lineage)
+
+    def sql_name(self, snapshot: Snapshot) -> str:
+        """The name under which Spark's catalog shows a built table, entering it if need be.
+
+        Without a `database`, one is named after the lake's location.
+        """
+        root = Folder(self.spark, self.root).absolute()
+        database = self.database or f"sirenlake_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+        return sql_names.publish(snapshot, database, f"{root}/catalog")
 
     @property
     def marks(self) -> Marks:
         """Where the incremental loads stopped."""
         return Marks(self.spark, f"{self.root}/marks")
 
+    def counters(self, spec: CounterSpec) -> Counters:
+        """The stored counters of one kind."""
+        return Counters(self.spark, f"{self.root}/counters/{spec.name}", spec)
+
     def stream_checkpoint(self, name: str) -> str:
         """The folder in which the named streaming query keeps its progress."""
         return f"{self.root}/checkpoints/{name}"

@@ -1,165 +1,173 @@
-"""Keyed tables as partitioned, bucketed Parquet behind one commit pointer.
+"""Keyed tables as folders of plain Parquet behind one pointer file.
 
-A write goes to a new folder, and then one small file names the folders that make up the table; a
-job that stops in between leaves the table as it was. Reading is a plain scan of those folders. A
-merge joins its batch to the stored keys bucket by bucket, adds the new rows, and rewrites only the
-folders in which a row changes.
+A write, called a load, fills a hidden folder and takes effect when that is renamed; a job that
+stops earlier leaves the table as it was. The pointer names the folders that make up the table, and
+reading is a plain scan of those. A load of a large table has up to three parts: the `new` rows, the
+`old` ones that they displace, and the `same` rows that shared a folder with those. Later layers
+read the first two as an ordinary file stream.
 """
 
+import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import partial
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.times import Period
-from sirenlake.lake import buckets
-from sirenlake.lake.journal import Journal
-from sirenlake.lake.spec import TableSpec
-from sirenlake.operators.frames import no_rows
-from sirenlake.operators.materialize import materialize_measured
+from sirenlake.lake.spec import LINEAGE_TYPES, REJECTED, TableSpec
+from sirenlake.operators.frames import no_rows, stack
+from sirenlake.operators.keys import KeySet
+from sirenlake.operators.materialize import Meter, as_lookup, materialize_measured
 from sirenlake.operators.rules import count_unique
 from sirenlake.sources.folders import Folder
 
-KEPT_VERSIONS = 100
+POINTER = "current.json"
 
-INSERTED, UPDATED = "inserted", "updated"
+# A load spreads a period over up to so many folders, of which a changed row rewrites one.
+_PIECES = 64
+_FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -5), '/', 4)"
 
-# The `stored` values that `Table.merge` needs of rows that have been matched beforehand.
-MATCH_COLUMNS = ("_folder", "_created_at", "_digest")
+# Each row group gets the smallest Bloom filter, from 1 KiB to 1 MiB, that suits its keys.
+_BLOOM_FILTER_SIZES = 11
 
 
 class UnbuiltTableError(LookupError):
     """A query needs a table that no job has written yet."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote the table during this write, which has therefore not taken effect."""
+
+
 def stored(column: str) -> Column:
     """The value that the table holds for a row's key, for use in `Table.merge`; null if none."""
     return F.col(f"_stored_{column}")
 
 
-def _period_of(folder: str) -> str:
-    return folder.partition("/period=")[2]
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.split("-")[1])
+def period_of(folder: str) -> str:
+    """The partition that one of a table's folders belongs to."""
+    return folder.partition("/period=")[2].partition("/")[0]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table as one write left it. DataFrames taken from it are not affected by later writes."""
+    """A table as it is now. DataFrames taken from it are not affected by later writes.
+
+    Attributes:
+        load: The last load, None if there has been none.
+        folders: The folders that hold the rows.
+        batch: The last micro-batch that was added to the table's counts.
+        has_old_rows: Whether any row has ever been updated or removed.
+    """
 
     table: "Table"
-    buckets: int
-    version: int = 0
+    load: str | None = None
     folders: tuple[str, ...] = ()
-    source_version: int = 0
+    batch: int | None = None
+    has_old_rows: bool = False
 
     def read(self, lineage: bool = False) -> DataFrame:
         """One row per key, optionally with the columns that say when and from where it came."""
-        spark, spec = self.table.spark, self.table.spec
-        if not self.folders:
-            return no_rows(spark, spec.stored_types if lineage else spec.types)
-        paths = [f"{self.table.location}/{folder}" for folder in self.folders]
-        return spark.read.schema(spec.stored_schema if lineage else spec.schema).parquet(*paths)
+        rows = self.only(lambda folder: period_of(folder) != REJECTED).scan()
+        return rows.selectExpr(*self.table.spec.types, *LINEAGE_TYPES if lineage else [])
+
+    def rejected(self, lineage: bool = False) -> DataFrame:
+        """The records in the table's quarantine."""
+        rows = self.within([REJECTED]).scan()
+        return rows.selectExpr("_rejected.*", *LINEAGE_TYPES if lineage else [])
 
     def during(self, period: Period) -> DataFrame:
         """The rows of a dated table that lie in the period; other folders are not even listed."""
-        overlapping = self.only(lambda folder: period.overlaps(_period_of(folder)))
+        overlapping = self.only(lambda folder: period.overlaps(period_of(folder)))
         return overlapping.read().where(period.holds(self.table.spec.dated_by))
 
-    def written_after(self, version: int) -> DataFrame:
-        """The rows, with their lineage, that a later version has inserted or updated."""
-        later = self.only(lambda folder: _version_of(folder) > version)
-        return later.read(lineage=True).where(F.col("_version") > version)
-
-    def displaced_after(self, version: int) -> DataFrame:
-        """The rows of an earlier version that have since been updated or removed."""
-        earlier = self.table.snapshot(version)
-        carried_over = self.without(earlier).read(lineage=True).where(F.col("_version") <= version)
-        rewritten = earlier.without(self).read(lineage=True)
-        return rewritten.join(carried_over, list(self.table.spec.key), "left_anti")
-
     def within(self, periods: Collection[str] | None) -> "Snapshot":
         """The part that lies in the named periods; all of it for None."""
-        return self.only(lambda folder: periods is None or _period_of(folder) in periods)
+        return self.only(lambda folder: periods is None or period_of(folder) in periods)
 
     def starting(self, periods: Collection[str]) -> "Snapshot":
         """The part from the earliest of the named periods on; nothing if there are none."""
         first = min(periods, default=None)
-        return self.only(lambda folder: first is not None and _period_of(folder) >= first)
+        return self.only(lambda folder: first is not None and period_of(folder) >= first)
 
-    def without(self, other: "Snapshot") -> "Snapshot":
-        """The part whose folders the other snapshot lacks."""
-        others = set(other.folders)
-        return self.only(lambda folder: folder not in others)
+    def holding(self, keys: KeySet) -> "Snapshot":
+        """The part in the folders that hold any of the keys; found by reading the key alone."""
+        found = keys.select_from(self._located()).agg(F.collect_set("_folder")).collect()[0][0]
+        return self.only(set(found).__contains__)
 
     def only(self, is_wanted: Callable[[str], bool]) -> "Snapshot":
         """The part in some of the folders."""
         return replace(self, folders=tuple(filter(is_wanted, self.folders)))
 
-    @contextmanager
-    def by_key(self) -> Iterator[DataFrame]:
-        """The rows, with the index of each one's `_folder`, for use inside the `with` block.
+    def scan(self) -> DataFrame:
+        """All that the files hold."""
+        spark, spec = self.table.spark, self.table.spec
+        if not self.folders:
+            return no_rows(spark, spec.stored_types)
+        paths = [f"{self.table.location}/{folder}" for folder in self.folders]
+        return spark.read.schema(spec.stored_schema).parquet(*paths, recursiveFileLookup=True)
 
-        Joining or grouping those of a dated table by its key needs no shuffle.
+    def matching(self, rows: DataFrame, keys: KeySet | None, how: str = "left") -> DataFrame:
+        """Join the rows to their `stored` values. Only the stored columns then used are read.
+
+        Given the rows' `keys`, only the stored rows that match take part in the join.
         """
-        table = self.table
-        if table.spec.dated_by and self.folders:
-            place = table.location, self.folders
-            with buckets.opened(table.spark, table.spec, self.buckets, *place) as rows:
-                yield rows
-        else:
-            yield self.read(lineage=True).withColumn("_folder", F.lit(0))
+        held, key = self._located(), list(self.table.spec.key)
+        if keys and self.folders:
+            held = keys.select_from(held)
+        renamed = [f"{name} AS _stored_{name}" for name in held.columns]
+        return rows.join(held.selectExpr(*key, *renamed), key, how)
 
-    @contextmanager
-    def matching(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The given rows with the `stored` values of their keys, for use inside the `with` block.
+    def _located(self) -> DataFrame:
+        folder = _FOLDER_OF_ROW if self.folders else "string(NULL)"
+        return self.scan().selectExpr("*", f"{folder} AS _folder")
 
-        Only the stored columns that are then used are read.
-        """
-        spec = self.table.spec
-        if "_stored__folder" in rows.columns:
-            yield rows
-            return
-        if spec.dated_by and self.folders:
-            typed = {name: F.col(name).cast(spec.types[name]) for name in spec.key}
-            rows = rows.withColumns(typed).repartition(self.buckets, *spec.key)
-        with self.by_key() as held:
-            renamed = [f"{name} AS _stored_{name}" for name in held.columns]
-            yield rows.join(held.selectExpr(*spec.key, *renamed), list(spec.key), "left")
+
+@dataclass(frozen=True)
+class _Load:
+    """One write: its name, and the choices that `Table.merge` describes."""
+
+    update_if: Column | bool = True
+    remove_if: Column | bool = False
+    values: Mapping[str, Column] | None = None
+    batch: int | None = None
+    meter: Meter | None = None
+    name: str = field(default_factory=lambda: f"load-{uuid.uuid4().hex[:16]}")
 
 
 class Table:
     """A stored table with a unique key. It takes one writer at a time and any number of readers."""
 
     def __init__(
-        self, spark: SparkSession, location: str, spec: TableSpec, run_time: datetime
+        self,
+        spark: SparkSession,
+        location: str,
+        spec: TableSpec,
+        run_time: datetime,
+        after_commit: Callable[[Snapshot], object] | None = None,
     ) -> None:
         self.spark = spark
-        self.location = Folder(spark, location).absolute()
         self.spec = spec
-        self.commit_folder = f"{self.location}/commits"
+        self._home = Folder(spark, location)
+        self.location = self._home.absolute()
         self._run_time = run_time
-        self._commits = Journal(spark, self.commit_folder)
+        self._after_commit = after_commit
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The table now, or as an earlier version; version 0 is the empty table."""
-        version = self._commits.latest() if version is None else version
-        if not version:
-            return Snapshot(self, buckets.default_buckets(self.spark))
-        entry = self._commits.read(version)
-        return Snapshot(self, **entry | {"version": version, "folders": tuple(entry["folders"])})
+    def snapshot(self) -> Snapshot:
+        """The table now; empty if nothing was ever written."""
+        if not self._home.exists(POINTER):
+            return Snapshot(self)
+        pointer = json.loads(self._home.read(POINTER))
+        entry = pointer["after" if self._home.exists(pointer["after"]["load"]) else "before"]
+        return Snapshot(self, **entry | {"folders": tuple(entry["folders"])})
 
     def built(self) -> Snapshot:
         """The table now; raises `UnbuiltTableError` unless it was written, even if with no rows."""
-        if not (current := self.snapshot()).version:
+        if not (current := self.snapshot()).load:
             raise UnbuiltTableError(f"{self.spec.name} has never been built in {self.location}")
         return current
 
@@ -167,18 +175,28 @@ class Table:
         """The current rows; none if nothing was ever written."""
         return self.snapshot().read(lineage)
 
+    def stream(self) -> DataFrame:
+        """The rows that each load of a large table adds, and with `_is_old` those it displaces."""
+        reader = self.spark.readStream.schema(f"{self.spec.stored_schema}, _is_old boolean")
+        rows = reader.parquet(f"{self.location}/load-*/part={{new,old}}", recursiveFileLookup=True)
+        return rows.where(F.isnull("_rejected")) if self.spec.rejects else rows
+
     def periods_of(self, rows: DataFrame, times: Column) -> set[str]:
         """The periods of this table in which any of the rows' `times`, an array, lies."""
         periods = rows.select(F.explode(F.transform(times, self.spec.period_of))).distinct()
         return {period for (period,) in periods.collect()}
 
-    def replace(self, rows: DataFrame, source_version: int = 0) -> int:
-        """Make the rows the table's whole content, and return their number."""
-        emptied = replace(self.snapshot(), folders=(), source_version=source_version)
-        with emptied.matching(rows) as unmatched:
-            folders, count = self._write(self._effects(unmatched, emptied), emptied)
-        self._commit(emptied, folders)
-        return count
+    def create(self) -> None:
+        """Count the table as built, even if it has never been given a row."""
+        if not (current := self.snapshot()).load:
+            self._home.create(draft := self._home.draft_name())
+            self._commit(draft, current, replace(current, load=_Load().name))
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Make the rows a small table's whole content; returns the number of keys that change."""
+        if self.spec.is_large:
+            raise ValueError(f"{self.spec.name} is too large to be replaced whole")
+        return self._rewrite(rows, self.snapshot(), _Load(batch=batch), remove_others=True)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet, and return their number."""
@@ -191,122 +209,166 @@ class Table:
         update_if: Column | bool = True,
         remove_if: Column | bool = False,
         values: Mapping[str, Column] | None = None,
-        source_version: int | None = None,
         periods: Collection[str] | None = None,
+        batch: int | None = None,
+        meter: Meter | None = None,
     ) -> int:
         """Insert, update or remove one stored row per given row, keeping creation times.
 
         Args:
             rows: At most one row per key. The expressions below see them and `stored` values.
+                Their keys are read in a pass of their own, so store them first if they are costly.
             update_if: Whether a row replaces the stored row of its key. An equal one never does.
             remove_if: Whether the key should not be in the table; it outranks `update_if`.
             values: Columns to compute instead of taking them from `rows`.
-            source_version: The version of another table that this write catches up with. It is
-                saved in the same step as the rows.
-            periods: If known, the only periods in which the keys can be stored.
+            periods: If known, the only periods in which the keys can be stored; none if all keys
+                are known to be new.
+            batch: The number of a micro-batch that must not be applied twice. It is saved in the
+                same step as the rows.
+            meter: Aggregates over all given rows of a large table, evaluated along the way.
 
         Returns:
             The number of keys inserted, updated or removed.
         """
         current = self.snapshot()
-        searched = current.within(periods)
-        with searched.matching(rows) as matched:
-            effects = self._effects(matched, current, update_if, remove_if, values)
-            if searched.folders:
-                effects, found = materialize_measured(
-                    effects, count=F.count("*"), folders=F.collect_set("_folder")
-                )
-
-        kept, added = current, []
-        if not searched.folders:
-            added, count = self._write(effects, current)
-        elif count := found["count"]:
-            changed = {searched.folders[index] for index in found["folders"]}
-            touched = searched.only(lambda folder: folder in changed or not self.spec.dated_by)
-            unchanged = touched.read(lineage=True).join(effects, list(self.spec.key), "left_anti")
-            rewritten = effects.where("NOT _remove").select(*unchanged.columns).union(unchanged)
-            kept, (added, _) = current.without(touched), self._write(rewritten, current)
-
-        source_version = current.source_version if source_version is None else source_version
-        if count or not current.version or source_version != current.source_version:
-            self._commit(replace(kept, source_version=source_version), added)
-        return count
-
-    def compact(self) -> None:
-        """Rewrite each period that many small writes have spread over several folders as one."""
-        current = self.snapshot()
-        pieces = Counter(map(_period_of, current.folders))
-        scattered = current.within({period for period, count in pieces.items() if count > 1})
-        if scattered.folders:
-            folders, _ = self._write(scattered.read(lineage=True), current)
-            self._commit(current.without(scattered), folders)
-
-    def unused_folders(self, keep_versions: int = KEPT_VERSIONS) -> list[str]:
-        """Folders that none of the newest versions reads: rewritten or never finished.
-
-        They are safe to expire while no job is writing and no reader lags further behind.
-        """
-        newest = self._commits.latest()
-        versions = range(newest, max(newest - keep_versions, 0), -1)
-        used = {folder for version in versions for folder in self.snapshot(version).folders}
-        names = Folder(self.spark, self.location).names()
-        loads = [name for name in names if name.startswith("load-")]
-        present = [folder for load in loads for folder in self._folders_in(load) or [load]]
-        return [f"{self.location}/{folder}" for folder in present if folder not in used]
-
-    def _effects(
-        self,
-        matched: DataFrame,
-        current: Snapshot,
-        update_if: Column | bool = True,
-        remove_if: Column | bool = False,
-        values: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """The rows that change the table, as they will be stored, with `_remove` and `_folder`."""
-        is_stored, values = stored("_folder").isNotNull(), dict(values or {})
+        if batch is not None and batch == current.batch:
+            return 0
+        load = _Load(update_if, remove_if, values, current.batch if batch is None else batch, meter)
+        if not self.spec.is_large:
+            return self._rewrite(rows, current, load)
+
+        searched, keys = current.within(periods), None
+        if searched.folders:
+            keys = KeySet.of(rows.select(*self.spec.key))
+            searched = searched.holding(keys)
+        judged = self._judged(searched.matching(rows, keys), load)
+        return (self._revise if searched.folders else self._append)(judged, current, load)
+
+    def _judged(self, matched: DataFrame, load: _Load) -> DataFrame:
+        """The rows as they would be stored, with `_remove` and whether that `_changes` anything."""
+        values = dict(load.values or {})
         created_at = values.pop("_created_at", F.lit(self._run_time))
         stamped = matched.withColumns(
             {
-                "_update": F.lit(update_if) | ~is_stored,
-                "_remove": F.lit(remove_if).eqNullSafe(True),
+                "_update": F.lit(load.update_if).eqNullSafe(True),
+                "_remove": F.lit(load.remove_if).eqNullSafe(True),
                 "_source": F.lit(self.spec.source),
                 "_created_at": F.coalesce(stored("_created_at"), created_at),
                 "_updated_at": F.lit(self._run_time),
-                "_version": F.lit(current.version + 1),
-                "_change": F.when(is_stored, UPDATED).otherwise(INSERTED),
+                "_load": F.lit(load.name),
                 **values,
             }
         )
-        typed = {name: f"CAST({name} AS {kind})" for name, kind in self.spec.stored_types.items()}
-        content = "".join(f", {typed[name]}, isnull({name})" for name in self.spec.value_columns)
-        typed |= {"_digest": f"xxhash64(0{content})", "_folder": "_stored__folder"}
-        is_new_content = f"(_stored__digest IS NULL OR _stored__digest <> {typed['_digest']})"
-        return stamped.where(
-            f"IF(_remove, _stored__folder IS NOT NULL, _update AND {is_new_content})"
-        ).selectExpr(*[f"{value} AS {name}" for name, value in typed.items()], "_remove")
-
-    def _write(self, rows: DataFrame, current: Snapshot) -> tuple[list[str], int]:
-        """Write the rows for the next version; returns their folders and their number."""
-        spec, load = self.spec, f"load-{current.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows, location = rows.selectExpr(*spec.stored_types), f"{self.location}/{load}"
-        checked = partial(count_unique, key=spec.key, table_name=spec.name)
-        if spec.dated_by:
-            with buckets.written(rows, spec, current.buckets, location) as written:
-                count = checked(written) if spec.check_key else written.count()
+        types = self.spec.stored_types
+        typed = {name: f"CAST({name} AS {kind})" for name, kind in types.items()}
+        hashed = [name for name in types if name not in LINEAGE_TYPES and types[name] != "variant"]
+        content = ", ".join(f"{typed[name]}, isnull({name})" for name in hashed)
+        typed["_digest"] = f"xxhash64({content})"
+        differs = "_update AND _digest <> _stored__digest"
+        changes = F.expr(f"IF(_stored__digest IS NULL, NOT _remove, _remove OR {differs})")
+        as_stored = stamped.withColumns({name: F.expr(value) for name, value in typed.items()})
+        return as_stored.withColumn("_changes", changes)
+
+    def _rewrite(
+        self, rows: DataFrame, current: Snapshot, load: _Load, remove_others: bool = False
+    ) -> int:
+        """Write all of a small table anew, as one folder."""
+        is_given, spec = F.isnotnull("_is_given"), self.spec
+        load = replace(
+            load,
+            update_if=is_given & load.update_if,
+            remove_if=F.when(is_given, load.remove_if).otherwise(remove_others),
+        )
+        given = rows.withColumn("_is_given", F.lit(True))
+        matched = current.matching(given, None, "full" if current.folders else "left")
+        changes, draft = Meter(count=F.count_if("_changes")), self._home.draft_name()
+        kept = [f"IF(_changes, {name}, _stored_{name}) AS {name}" for name in spec.stored_types]
+        judged = changes.attach(self._judged(matched, load))
+        judged.where("NOT _remove").selectExpr(*kept).write.parquet(f"{self.location}/{draft}/rows")
+
+        count = changes.values["count"]
+        if count or not current.load or load.batch != current.batch:
+            self._check_key(f"{draft}/rows")
+            rewritten = Snapshot(self, load.name, (f"{load.name}/rows",), load.batch)
+            self._commit(draft, current, rewritten)
+        else:
+            self._home.discard(draft)
+        return count
+
+    def _append(self, judged: DataFrame, current: Snapshot, load: _Load) -> int:
+        """Add rows of which none is stored, in one pass."""
+        changes, gathered = Meter(count=F.count_if("_changes")), self._gathered(judged)
+        measured = changes.attach(load.meter.attach(gathered) if load.meter else gathered)
+        draft = self._write(measured.where("_changes").withColumn("part", F.lit("new")))
+        if (count := changes.values["count"]) or not current.load:
+            self._commit_parts(draft, current, current, load)
         else:
-            observed = Observation()
-            rows.observe(observed, F.count("*").alias("rows")).write.parquet(location)
-            count = observed.get["rows"]
-            if spec.check_key:
-                checked(self.spark.read.schema(rows.schema).parquet(location))
-        return self._folders_in(load) if count else [], count
-
-    def _folders_in(self, load: str) -> list[str]:
-        if not self.spec.dated_by:
-            return [load]
-        names = Folder(self.spark, f"{self.location}/{load}").names()
-        return [f"{load}/{name}" for name in names if name.startswith("period=")]
-
-    def _commit(self, kept: Snapshot, added: list[str]) -> None:
-        entry = {"buckets": kept.buckets, "source_version": kept.source_version}
-        self._commits.write(kept.version + 1, entry | {"folders": [*kept.folders, *added]})
+            self._home.discard(draft)
+        return count
+
+    def _revise(self, judged: DataFrame, current: Snapshot, load: _Load) -> int:
+        """Add the new and changed rows, and rewrite the folders in which a row changes."""
+        columns, key = list(self.spec.stored_types), list(self.spec.key)
+        judged = load.meter.attach(judged) if load.meter else judged
+        effects, found = materialize_measured(
+            judged.where("_changes").select(*columns, "_remove", stored("_folder")),
+            count=F.count("*"),
+            folders=F.collect_set(stored("_folder")),
+        )
+        if not found["count"]:
+            return 0
+        parts = [effects.where("NOT _remove").select(*columns, F.lit("new").alias("part"))]
+        kept = current
+        if touched := set(found["folders"]):
+            displaced = effects.where(stored("_folder").isNotNull())
+            marks = as_lookup(displaced.select(*key, F.lit("old").alias("part")))
+            rest = current.only(touched.__contains__).scan().join(marks, key, "left")
+            parts.append(rest.select(*columns, "part").fillna("same", "part"))
+            kept = replace(current.only(lambda folder: folder not in touched), has_old_rows=True)
+        self._commit_parts(self._write(self._gathered(stack(parts))), current, kept, load)
+        return found["count"]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `period`, and bring a period's rows together in tasks of even size."""
+        rows = rows.withColumn("period", self.spec.partition)
+        return rows.hint("rebalance", "period") if self.spec.dated_by else rows
+
+    def _write(self, rows: DataFrame) -> str:
+        """Write rows by their `part` and `period` into a draft, in order of their key."""
+        draft, folder, key = self._home.draft_name(), ("part", "period", "piece"), self.spec.key
+        options = {
+            "parquet.bloom.filter.adaptive.enabled": True,
+            f"parquet.bloom.filter.enabled#{key[0]}": True,
+            f"parquet.bloom.filter.candidates.number#{key[0]}": _BLOOM_FILTER_SIZES,
+        }
+        added = "part = 'old' AS _is_old", f"spark_partition_id() % {_PIECES} AS piece"
+        placed = rows.selectExpr(*self.spec.stored_types, "part", "period", *added)
+        writer = placed.sortWithinPartitions(*folder, *key).write.options(**options)
+        writer.parquet(f"{self.location}/{draft}", partitionBy=list(folder))
+        return draft
+
+    def _check_key(self, folder: str) -> None:
+        if self.spec.check_key and self._home.exists(folder):
+            reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True)
+            count_unique(reader.parquet(f"{self.location}/{folder}"), self.spec.key, self.spec.name)
+
+    def _commit_parts(self, draft: str, before: Snapshot, kept: Snapshot, load: _Load) -> None:
+        self._check_key(f"{draft}/part=new")
+        written = self._home.matches(f"{draft}/part={{new,same}}/period=*/piece=*")
+        folders = (*kept.folders, *[folder.replace(draft, load.name) for folder in written])
+        after = replace(kept, load=load.name, folders=folders, batch=load.batch)
+        self._commit(draft, before, after)
+
+    def _commit(self, draft: str, before: Snapshot, after: Snapshot) -> None:
+        """Point at the load, then reveal it. Until that rename the pointer's `before` holds, so
+        readers of the table and of its stream get a load in the same instant."""
+
+        def entry(snapshot: Snapshot) -> dict[str, Any]:
+            return {name: value for name, value in vars(snapshot).items() if name != "table"}
+
+        if self.snapshot().load != before.load:
+            raise ConcurrentWriteError(f"Another job has written {self.location} in the meantime")
+        self._home.put_text(POINTER, json.dumps({"before": entry(before), "after": entry(after)}))
+        self._home.publish(draft, after.load)
+        if self._after_commit:
+            self._after_commit(after)

@@ -7,6 +7,9 @@ from sirenlake.functions.numbers import rate_per_10k
 from sirenlake.layers.dimensions import AREA_FIGURES
 from sirenlake.operators.frames import count_by, totals
 
+# What `crime_trend_monthly` reads of a crime.
+TREND_COLUMNS = ("neighborhood", "offense_category", "report_date_time", "is_shooting")
+
 
 def crime_counts() -> list[Column]:
     """The aggregates `crime_count` and `shooting_count` of a group of crimes."""

@@ -20,6 +20,7 @@ OK = "ok"
 CORRUPT = "corrupt"
 MISSING_FIELD = "missing_field"
 UNREADABLE_TIME = "unreadable_time"
+FAILURES = (CORRUPT, MISSING_FIELD, UNREADABLE_TIME)
 
 CENSUS_KEY = ("neighborhood_name", "acs_year")
 

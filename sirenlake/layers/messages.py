@@ -40,11 +40,12 @@ def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return decoded.withColumns(shared).withColumn("status", status)
 
 
-def usable_deliveries(decoded: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's messages that can land, in the shape of `bronze.usable` and with their `payload`."""
+def usable_deliveries(decoded: DataFrame, feed: Feed, *also: str) -> DataFrame:
+    """A feed's messages that can land, as `bronze.usable` has them, with `payload` and `also`."""
     return decoded.where((F.col("topic") == feed.topic) & (F.col("status") == OK)).select(
         F.col("message_id").alias("delivery_id"),
         F.col("received_at").alias("ingested_at"),
         *[f"{feed.name}.{field}" for field in feed.fields],
         "payload",
+        *also,
     )

@@ -12,6 +12,23 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
+class Meter:
+    """Named aggregates that are evaluated while rows pass, in a job that runs anyway."""
+
+    def __init__(self, **measures: Column) -> None:
+        self._measures = [measure.alias(name) for name, measure in measures.items()]
+        self._observation = Observation()
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The same rows, measured. Attach after the last shuffle, where no retry counts twice."""
+        return rows.observe(self._observation, *self._measures)
+
+    @property
+    def values(self) -> dict[str, Any]:
+        """The aggregates; waits until the rows have been computed."""
+        return self._observation.get
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared checkpoint folder, for use in several places."""
     shared_folder(rows.sparkSession)
@@ -20,9 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    meter = Meter(**measures)
+    return materialize(meter.attach(rows)), meter.values
 
 
 def spool(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -37,11 +53,10 @@ def spool(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def spool_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `spool`, and evaluate aggregates over the rows in the same pass."""
-    spark, observation = rows.sparkSession, Observation()
+    spark, meter = rows.sparkSession, Meter(**measures)
     folder = new_work_folder(spark, "rows")
-    named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *named).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
+    meter.attach(rows).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), meter.values
 
 
 def row_bytes(columns: Sequence[str]) -> Column:

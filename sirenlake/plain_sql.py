@@ -22,14 +22,15 @@ def has_statement(name: str) -> bool:
     return name in _texts()
 
 
-def statement(name: str) -> str:
-    """One self-contained SELECT for the named result."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _in_order_of_use(name))
+def statement(name: str, **own_texts: str) -> str:
+    """One self-contained SELECT for the named result. `own_texts` add or replace statements."""
+    texts = _texts() | own_texts
+    steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in _in_order_of_use(name, texts))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _in_order_of_use(name: str) -> list[str]:
-    lines = [line for line in _texts()[name].splitlines() if line.startswith(_USES)]
+def _in_order_of_use(name: str, texts: dict[str, str]) -> list[str]:
+    lines = [line for line in texts[name].splitlines() if line.startswith(_USES)]
     used = [other.strip() for line in lines for other in line.removeprefix(_USES).split(",")]
-    earlier = [step for other in used for step in _in_order_of_use(other)]
+    earlier = [step for other in used for step in _in_order_of_use(other, texts)]
     return [*dict.fromkeys(earlier), name]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sirenlake.feeds import CALLS
 from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
-from sirenlake.lake.table import UPDATED
+from sirenlake.lake.table import Snapshot
 from sirenlake.operators.materialize import materialize
 from sirenlake.plans import loads
 from sirenlake.plans.incremental import load_past_mark
@@ -16,14 +16,14 @@ from sirenlake.plans.views import DerivedTables, start_job
 from sirenlake.session import run_together
 
 
-def _adopt(lake: Lake, tables: DerivedTables) -> int:
-    """Copy `stored_call_facts` in while the areas are worked out; returns the table's version."""
+def _adopt(lake: Lake, tables: DerivedTables) -> Snapshot:
+    """Copy `stored_call_facts` in while the areas are worked out; returns the table after."""
     run_together(
         lake.spark,
         lambda: loads.adopt_call_facts(lake, tables.inputs.read("stored_call_facts")),
         lambda: tables.dim_neighborhood,
     )
-    return lake.table(catalog.FACT_CALLS).snapshot().version
+    return lake.table(catalog.FACT_CALLS).snapshot()
 
 
 def fact_calls_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -40,8 +40,8 @@ def fact_calls_merge(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     step = partial(loads.load_call_facts, lake, dim_neighborhood=tables.dim_neighborhood)
     load_past_mark(lake, "gold", CALLS, changes, step)
 
-    offered = changes.select("event_id", F.lit(UPDATED).alias("action"))
-    written = F.when(F.col("_version") > before, F.col("_change"))
+    was_stored = before.read().select("event_id", F.lit("updated").alias("action"))
+    offered = changes.select("event_id").join(was_stored, "event_id", "left").fillna("inserted")
     merged = lake.table(catalog.FACT_CALLS).read(lineage=True)
     return merged.join(offered, "event_id", "left").select(
         "event_id",
@@ -52,7 +52,7 @@ def fact_calls_merge(spark: SparkSession, data_dir: str, lake: Lake | None = Non
         "longitude",
         "neighborhood_name",
         F.col("_created_at").alias("created_at"),
-        F.coalesce(written, "action", F.lit("kept")).alias("action"),
+        F.coalesce("action", F.lit("kept")).alias("action"),
     )
 
 
@@ -61,6 +61,7 @@ def reenrich_calls(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     lake, tables = start_job(spark, data_dir, lake)
     before = _adopt(lake, tables)
     loads.repair_call_areas(lake, tables.dim_neighborhood)
-    calls = lake.table(catalog.FACT_CALLS).read(lineage=True)
-    repaired = (F.col("_version") > before).alias("repaired")
+    after = lake.table(catalog.FACT_CALLS).snapshot()
+    calls = after.read(lineage=True)
+    repaired = ((F.col("_load") == after.load) & (after.load != before.load)).alias("repaired")
     return calls.select("event_id", "latitude", "longitude", "neighborhood_name", repaired)

@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.feeds import FEEDS, Feed
+from sirenlake.feeds import CALLS, CRIME, Feed
 from sirenlake.lake import catalog
 from sirenlake.lake.spec import TableSpec
-from sirenlake.lake.store import Lake
+from sirenlake.lake.store import Lake, is_lake
 from sirenlake.operators.frames import literal_rows
 from sirenlake.operators.rules import count_unique
 from sirenlake.plans import population, refresh
@@ -28,15 +28,28 @@ def build(lake: Lake, inputs: Inputs, census_rows: DataFrame | None = None) -> N
         refresh.land_new(lake, feed, inputs)
         refresh.refresh_silver(lake, feed)
 
-    run_together(
-        lake.spark,
-        partial(population.load_census_rows, lake, census_rows),
-        *[partial(through_silver, feed) for feed in FEEDS],
-    )
-    refresh.refresh_crime_facts(lake, inputs)
-    refresh.repair_calls(lake)
-    refresh.refresh_call_facts(lake)
-    refresh.refresh_area_rates(lake)
+    def through_crime_facts() -> None:
+        through_silver(CRIME)
+        refresh.refresh_crime_facts(lake)
+
+    def through_call_facts() -> None:
+        refresh.refresh_areas(lake, inputs)
+        refresh.repair_calls(lake)
+        refresh.refresh_call_facts(lake)
+
+    together = partial(run_together, lake.spark)
+    census = partial(population.load_census_rows, lake, census_rows)
+    together(census, through_crime_facts, partial(through_silver, CALLS))
+    together(through_call_facts, partial(refresh.refresh_trends, lake))
+    together(partial(refresh.refresh_heatmap, lake), partial(refresh.refresh_area_rates, lake))
+
+
+def built_lake(spark: SparkSession, folder: str) -> Lake:
+    """The lake in a folder or, if that holds input tables, a scratch lake built from them."""
+    if is_lake(spark, folder):
+        return Lake(spark, folder)
+    build(lake := Lake.scratch(spark), Inputs(spark, folder))
+    return lake
 
 
 def verified_row_counts(lake: Lake) -> DataFrame:
@@ -46,10 +59,9 @@ def verified_row_counts(lake: Lake) -> DataFrame:
     """
 
     def verified(spec: TableSpec) -> tuple[str, str, int]:
-        if spec.check_key:
-            return spec.name, spec.layer, lake.read(spec).count()
-        with lake.table(spec).snapshot().by_key() as rows:
-            return spec.name, spec.layer, count_unique(rows, spec.key, spec.name)
+        rows = lake.read(spec)
+        count = rows.count() if spec.check_key else count_unique(rows, spec.key, spec.name)
+        return spec.name, spec.layer, count
 
     counts = run_together(lake.spark, *[partial(verified, spec) for spec in catalog.MAIN_TABLES])
     return literal_rows(lake.spark, counts, "table_name string, layer string, row_count bigint")

@@ -5,6 +5,7 @@ Bronze keeps what was first reported. This table keeps what the police say now.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from sirenlake.lake.table import stored
 from sirenlake.layers import bronze, silver
 from sirenlake.settings import DEFAULT_CUTOFFS
 from sirenlake.sources.inputs import Inputs
+from sirenlake.streaming.changes import Changes, follow
 
 _CONTENT_COLUMNS = """delivery_id bigint, report_date_time timestamp, offense_category string,
     neighborhood string, is_shooting boolean, latitude double, longitude double"""
@@ -52,16 +54,14 @@ def passing_deliveries(deliveries: DataFrame, run_time: datetime) -> DataFrame:
 
 def apply_corrections(lake: Lake, deliveries: DataFrame) -> None:
     """Upsert a load of deliveries. Loads may overlap, repeat and come in any order."""
-    versions, corrected = lake.table(CRIME_VERSIONS), lake.table(CORRECTED_CRIME)
     passing = passing_deliveries(deliveries, lake.run_time)
-    versions.insert_new(passing.select(*CRIME_VERSIONS.types).distinct())
+    lake.table(CRIME_VERSIONS).insert_new(passing.select(*CRIME_VERSIONS.types).distinct())
+    follow(lake, CRIME_VERSIONS, CORRECTED_CRIME, partial(_apply_versions, lake))
 
-    known, applied = versions.snapshot(), corrected.snapshot().source_version
-    if known.version == applied:
-        return
+
+def _apply_versions(lake: Lake, versions: Changes) -> None:
     per_offense = (
-        known.written_after(applied)
-        .groupBy("offense_id")
+        versions.added.groupBy("offense_id")
         .agg(
             F.max_by(F.struct(*_CONTENT), F.struct(*bronze.ARRIVAL_ORDER)).alias("latest"),
             F.min("ingested_at").alias("created_at"),
@@ -78,7 +78,7 @@ def apply_corrections(lake: Lake, deliveries: DataFrame) -> None:
         "updated_at": F.greatest("updated_at", stored("updated_at")),
         "deliveries": F.col("deliveries") + F.zeroifnull(stored("deliveries")),
     }
-    corrected.merge(per_offense, values=values, source_version=known.version)
+    lake.table(CORRECTED_CRIME).merge(per_offense, values=values, batch=versions.batch)
 
 
 def crime_corrections_upsert(

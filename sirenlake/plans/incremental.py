@@ -1,7 +1,7 @@
 """Incremental loads: take the rows past a saved mark, write them, and only then move the mark."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from sirenlake.feeds import CALLS, CRIME, FEEDS, Feed
 from sirenlake.lake.marks import Mark
+from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.store import Lake
-from sirenlake.lake.table import Table
-from sirenlake.operators.frames import literal_rows, stack
+from sirenlake.operators.frames import literal_rows
 from sirenlake.operators.materialize import materialize
 from sirenlake.plans import loads
 from sirenlake.plans.loads import Progress
 from sirenlake.plans.views import DerivedTables, start_job
 from sirenlake.session import run_together
+from sirenlake.streaming.changes import Changes, follow
 
 logger = logging.getLogger(__name__)
 
-# Writes the given rows. It returns its progress, unless it simply processes all of them.
-Step = Callable[[DataFrame], Progress | None]
+# Writes the given rows.
+Step = Callable[[DataFrame], Progress]
 
 
 class LoadReport(NamedTuple):
@@ -48,46 +49,49 @@ def load_past_mark(lake: Lake, layer: str, feed: Feed, source: DataFrame, step:
     """Run `step` on the rows of `source` that arrived after the layer's mark."""
     mark = lake.marks.get(layer, feed)
     rows = source.where(F.col("ingested_at") > mark.mark_at)
-    return _finish(lake, layer, feed, step(rows) or Progress.of_all(rows), source_version=None)
+    return _saved(lake, feed, _report(layer, feed, mark, [step(rows)]))
 
 
-def load_changes(lake: Lake, layer: str, feed: Feed, source: Table, step: Step) -> LoadReport:
-    """Run `step` on what has been written to a stored table since the layer last read it.
+def load_changes(
+    lake: Lake,
+    feed: Feed,
+    source: TableSpec,
+    target: TableSpec,
+    step: Step,
+    columns: Sequence[str] | None = None,
+) -> LoadReport:
+    """Run `step` on the rows of a stored table that have changed since `target` last followed it.
 
-    Only the version read last decides, never an arrival time, so a late row cannot be missed. A
-    mark taken over from another system knows no version of this table, and all of it is read.
+    The stream's checkpoint says which those are, however late they arrived. The mark of the
+    target's layer is moved along for those who watch it, but never filters.
     """
-    mark, now = lake.marks.get(layer, feed), source.snapshot()
-    if mark.source_version == now.version:
-        return _report(layer, feed, mark, Progress())
-    since = mark.source_version or 0
-    rows = now.written_after(since)
-    if since:
-        gone = now.displaced_after(since).join(rows, list(source.spec.key), "left_anti")
-        rows = stack([rows, gone.withColumn("withdrawn", F.lit(True))]).fillna(False, "withdrawn")
-    return _finish(lake, layer, feed, step(rows) or Progress.of_all(rows), now.version)
-
-
-def _finish(
-    lake: Lake, layer: str, feed: Feed, progress: Progress, source_version: int | None
-) -> LoadReport:
-    report = _report(layer, feed, lake.marks.get(layer, feed), progress)
-    mark = Mark(report.new_mark, report.processed, "complete", source_version)
-    lake.marks.save(layer, feed, mark)
-    logger.info("%s %s: processed %d, mark at %s", layer, feed.name, report.processed, mark.mark_at)
+    mark, batches = lake.marks.get(target.layer, feed), []
+
+    def process(changes: Changes) -> None:
+        batches.append(step(changes.latest()))
+        _saved(lake, feed, _report(target.layer, feed, mark, batches))
+
+    follow(lake, source, target, process, columns)
+    return _report(target.layer, feed, mark, batches)
+
+
+def _saved(lake: Lake, feed: Feed, report: LoadReport) -> LoadReport:
+    layer, processed = report.layer, report.processed
+    lake.marks.save(layer, feed, Mark(report.new_mark, processed, "complete"))
+    logger.info("%s %s: processed %d, mark at %s", layer, feed.name, processed, report.new_mark)
     return report
 
 
-def _report(layer: str, feed: Feed, mark: Mark, progress: Progress) -> LoadReport:
+def _report(layer: str, feed: Feed, mark: Mark, batches: Sequence[Progress]) -> LoadReport:
     old = mark.mark_at
     return LoadReport(
         layer=layer,
         feed=feed.name,
         old_mark=old,
-        processed=progress.processed,
-        skipped=progress.skipped,
-        new_mark=max(old, progress.last_processed or old),
-        scanned_through=max(old, progress.last_scanned or old),
+        processed=sum(batch.processed for batch in batches),
+        skipped=sum(batch.skipped for batch in batches),
+        new_mark=max([old, *[batch.last_processed or old for batch in batches]]),
+        scanned_through=max([old, *[batch.last_scanned or old for batch in batches]]),
     )
 
 
@@ -122,8 +126,6 @@ def _resume_facts(lake: Lake, tables: DerivedTables, feed: Feed) -> LoadReport:
     }
 
     def step(rows: DataFrame) -> Progress:
-        rows = materialize(rows)
-        writers[feed](rows)
-        return Progress.of_all(rows)
+        return writers[feed](materialize(rows))
 
     return load_past_mark(lake, "gold", feed, tables.cleaned(feed), step)

@@ -3,19 +3,21 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import Feed
+from sirenlake.functions.json_text import other_fields
 from sirenlake.functions.numbers import is_finite
 from sirenlake.functions.times import from_micros
 from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
-from sirenlake.lake.table import MATCH_COLUMNS, stored
+from sirenlake.lake.table import Table, stored
 from sirenlake.layers import bronze, dimensions, facts, silver
-from sirenlake.operators.materialize import materialize, materialize_measured
+from sirenlake.operators.keys import KeySet
+from sirenlake.operators.materialize import Meter, materialize, materialize_measured
 from sirenlake.session import run_together
 
 logger = logging.getLogger(__name__)
@@ -31,109 +33,128 @@ class Progress:
     last_scanned: datetime | None = None
 
     @staticmethod
-    def measures(is_processed: Column) -> dict[str, Column]:
-        """The aggregates from which `from_measures` makes a `Progress`."""
+    def meter(is_processed: Column) -> Meter:
+        """Measures what `of` needs."""
         arrival = F.unix_micros("ingested_at")
-        return {
-            "processed": F.count_if(is_processed),
-            "skipped": F.count_if(~is_processed),
-            "last_processed": F.max(F.when(is_processed, arrival)),
-            "last_scanned": F.max(arrival),
-        }
+        return Meter(
+            processed=F.count_if(is_processed),
+            skipped=F.count_if(~is_processed),
+            last_processed=F.max(F.when(is_processed, arrival)),
+            last_scanned=F.max(arrival),
+        )
 
     @classmethod
-    def from_measures(cls, values: dict[str, Any]) -> "Progress":
-        """The progress that the evaluated `measures` describe."""
+    def of(cls, meter: Meter) -> "Progress":
+        """The progress of the load that took the meter along."""
+        values = meter.values
         times = from_micros(values["last_processed"]), from_micros(values["last_scanned"])
         return cls(values["processed"], values["skipped"], *times)
 
-    @classmethod
-    def of_all(cls, rows: DataFrame) -> "Progress":
-        """The progress of a load that processes every one of the rows."""
-        named = [measure.alias(name) for name, measure in cls.measures(F.lit(True)).items()]
-        return cls.from_measures(rows.agg(*named).first().asDict())
-
 
 def is_removal(rows: DataFrame) -> Column:
     """Whether a row stands for a key that has been `withdrawn` from the layer below."""
     return F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
 
 
-def _arrived_before_stored() -> Column:
-    """For a merge: whether a row arrived before the one that is stored under its key."""
-    held = [stored(name).alias(name) for name in bronze.ARRIVAL_ORDER]
-    return F.struct(*bronze.ARRIVAL_ORDER) < F.struct(*held)
-
-
-def land(lake: Lake, feed: Feed, usable_deliveries: DataFrame) -> int:
+def land(
+    lake: Lake,
+    feed: Feed,
+    usable_deliveries: DataFrame,
+    *,
+    keep_landed: bool = False,
+    meter: Meter | None = None,
+) -> int:
     """Land each key once, as its first delivery; further deliveries only move last-seen.
 
-    "First" is by arrival time, not by load, so the way deliveries are split into loads and the
-    order of those loads do not matter. Returns the number of rows written.
+    "First" is by arrival time, so the way deliveries are split into loads and the order of those
+    loads do not matter. With `keep_landed`, what an earlier load has landed stays even if this one
+    holds an earlier delivery. `meter` sees this load's first delivery of each key. Returns the
+    number of rows written.
     """
     table = lake.table(catalog.BRONZE[feed])
     firsts = bronze.first_deliveries(usable_deliveries, feed)
-    from_messages = "payload" in firsts.columns
-    origin = {"_source": F.lit(feed.topic)} if from_messages else {"payload": F.lit(None)}
-
-    if (current := table.snapshot()).folders:
-        needed = map(stored, (*bronze.ARRIVAL_ORDER, "last_seen_at", *MATCH_COLUMNS))
-        with current.matching(firsts) as matched:
-            firsts = materialize(matched.select(*firsts.columns, *needed))
-        seen_at = F.greatest("last_seen_at", stored("last_seen_at")).alias("seen_at")
-        again = firsts.where(F.col("last_seen_at") != stored("last_seen_at"))
-        lake.table(catalog.SIGHTINGS[feed]).merge(
-            again.select(feed.key, seen_at), update_if=F.col("seen_at") > stored("seen_at")
-        )
-
-    landed = table.merge(firsts, update_if=_arrived_before_stored(), values=origin)
+    if table.snapshot().folders:
+        firsts = materialize(meter.attach(firsts) if meter else firsts)
+        landed = _land_among_stored(lake, feed, table, firsts, keep_landed)
+    else:
+        landed = table.merge(firsts, values=_origin(feed, firsts), meter=meter)
     logger.info("%s: landed %d records", table.spec.name, landed)
     return landed
 
 
-def read_bronze(lake: Lake, feed: Feed) -> DataFrame:
-    """The feed's bronze table, with `last_seen_at` brought up to date from later sightings."""
+def _origin(feed: Feed, deliveries: DataFrame) -> dict[str, Column]:
+    """The source of the deliveries, and those of `catalog.ORIGIN_COLUMNS` that they lack."""
+    given = deliveries.columns
+    values = {name: F.lit(None) for name in catalog.ORIGIN_COLUMNS if name not in given}
+    if "payload" in given:
+        unknown = other_fields(F.col("payload"), feed.fields)
+        return values | {"_source": F.lit(feed.topic), "unknown_fields": unknown}
+    if "unknown_json" in given:
+        return values | {"unknown_fields": F.try_parse_json("unknown_json")}
+    return values
+
+
+def _land_among_stored(
+    lake: Lake, feed: Feed, table: Table, firsts: DataFrame, keep_landed: bool
+) -> int:
+    """Look the keys up once. Unless a stored row must give way, the rest is only appended."""
+    held = [stored(name).alias(name) for name in bronze.ARRIVAL_ORDER]
+    is_earlier = F.struct(*bronze.ARRIVAL_ORDER) < F.struct(*held)
+    seen_at = F.when(F.col("last_seen_at") > stored("last_seen_at"), F.col("last_seen_at"))
+
+    keys, values = KeySet.of(firsts.select(feed.key)), _origin(feed, firsts)
+    matched = table.snapshot().matching(firsts, keys, "inner")
+    known, found = materialize_measured(
+        matched.select(feed.key, seen_at.alias("seen_at"), is_earlier.alias("is_earlier")),
+        later=F.count("seen_at"),
+        earlier=F.count_if("is_earlier"),
+    )
+    if found["earlier"] and not keep_landed:
+        values["last_seen_at"] = F.greatest("last_seen_at", stored("last_seen_at"))
+        writes = [partial(table.merge, firsts, update_if=is_earlier, values=values)]
+    else:
+        new = firsts.join(keys.sized(known.select(feed.key)), feed.key, "left_anti")
+        writes = [partial(table.merge, new, values=values, periods=())]
+    if found["later"]:
+        sightings = lake.table(catalog.SIGHTINGS[feed])
+        writes.append(partial(sightings.insert_new, known.where(F.isnotnull("seen_at"))))
+    return run_together(lake.spark, *writes)[0]
+
+
+def read_bronze(lake: Lake, feed: Feed, keys: KeySet | None = None) -> DataFrame:
+    """The feed's bronze rows, all or those of some keys, with `last_seen_at` brought up to date."""
+    landed, sightings = lake.read(catalog.BRONZE[feed]), lake.read(catalog.SIGHTINGS[feed])
+    if keys:
+        landed, sightings = keys.select_from(landed), keys.select_from(sightings)
+    latest = sightings.groupBy(feed.key).agg(F.max("seen_at").alias("seen_at"))
     return (
-        lake.read(catalog.BRONZE[feed])
-        .join(lake.read(catalog.SIGHTINGS[feed]), feed.key, "left")
+        landed.join(latest, feed.key, "left")
         .withColumn("last_seen_at", F.greatest("last_seen_at", "seen_at"))
         .drop("seen_at")
     )
 
 
 def load_silver(lake: Lake, feed: Feed, landed: DataFrame) -> Progress:
-    """Check landed records and put each into either the silver table or the quarantine.
-
-    A record whose verdict has changed leaves the table that it was in. Silver is written first, so
-    a stop in between cannot lose a record that is being released from quarantine.
-    """
+    """Check landed records, and in the same pass write each to silver or to its quarantine."""
     passes = F.isnull("reason")
-    records = landed.select(*feed.fields, *bronze.ARRIVAL_ORDER)
-    checked, measured = materialize_measured(
-        silver.check(records, feed, lake.run_time).withColumn("raw", F.when(~passes, F.col("raw"))),
-        **Progress.measures(passes),
-    )
-    raw = checked.select(
-        F.col(feed.clean_key).alias(feed.key),
-        *[f"raw.{field}" for field in feed.details],
-        *bronze.ARRIVAL_ORDER,
-        "reason",
-    )
-    lake.table(catalog.SILVER[feed]).merge(checked.drop("raw"), remove_if=~passes)
-    lake.table(catalog.QUARANTINE[feed]).merge(raw, remove_if=passes)
+    checked = silver.check(landed.select(*feed.fields, *bronze.ARRIVAL_ORDER), feed, lake.run_time)
+    key, *details = [f"raw.{field}" for field in (feed.key, *feed.details)]
+    rejected = F.when(~passes, F.struct(key, "delivery_id", *details, "ingested_at", "reason"))
+    meter = Progress.meter(passes)
+    lake.table(catalog.SILVER[feed]).merge(checked, values={"_rejected": rejected}, meter=meter)
 
-    progress = Progress.from_measures(measured)
+    progress = Progress.of(meter)
     logger.info("%s: processed %d, skipped %d", feed.name, progress.processed, progress.skipped)
     return progress
 
 
-def load_crime_facts(lake: Lake, crimes: DataFrame) -> None:
-    """Upsert the facts of new or changed silver crimes."""
-    table = lake.table(catalog.FACT_CRIME)
-    table.merge(facts.with_crime_keys(crimes), remove_if=is_removal(crimes))
+def _load_facts(table: Table, rows: DataFrame) -> Progress:
+    meter = Progress.meter(F.lit(True))
+    table.merge(rows, remove_if=is_removal(rows), meter=meter)
+    return Progress.of(meter)
 
 
-def load_crime_star(lake: Lake, crimes: DataFrame) -> None:
+def load_crime_star(lake: Lake, crimes: DataFrame) -> Progress:
     """Add the crimes' new locations and offense types, then their facts, so no key dangles."""
     present = crimes.where(~is_removal(crimes))
     run_together(
@@ -141,13 +162,13 @@ def load_crime_star(lake: Lake, crimes: DataFrame) -> None:
         lambda: lake.table(catalog.DIM_LOCATION).insert_new(dimensions.locations(present)),
         lambda: lake.table(catalog.DIM_OFFENSE).insert_new(dimensions.offenses(present)),
     )
-    load_crime_facts(lake, crimes)
+    return _load_facts(lake.table(catalog.FACT_CRIME), facts.with_crime_keys(crimes))
 
 
-def load_call_facts(lake: Lake, calls: DataFrame, dim_neighborhood: DataFrame) -> None:
+def load_call_facts(lake: Lake, calls: DataFrame, dim_neighborhood: DataFrame) -> Progress:
     """Upsert the facts of new or changed silver calls, each with its nearest area."""
-    table = lake.table(catalog.FACT_CALLS)
-    table.merge(facts.with_call_keys(calls, dim_neighborhood), remove_if=is_removal(calls))
+    placed = facts.with_call_keys(calls, dim_neighborhood)
+    return _load_facts(lake.table(catalog.FACT_CALLS), placed)
 
 
 def adopt_call_facts(lake: Lake, stored_call_facts: DataFrame) -> None:

@@ -1,7 +1,9 @@
 """Loading census figures, from CSV files or records up to the demographics dimension."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
 from sirenlake.lake.table import stored
 from sirenlake.layers import bronze, dimensions, silver
+from sirenlake.operators.frames import count_by
 from sirenlake.operators.materialize import materialize, materialize_measured
 from sirenlake.operators.ranking import first_per_key
 from sirenlake.session import run_together
-from sirenlake.sources import census_csv
+from sirenlake.sources import census_csv, census_scan
 from sirenlake.sources.inputs import Inputs
 
 logger = logging.getLogger(__name__)
@@ -75,27 +78,72 @@ def load_census_rows(lake: Lake, census_rows: DataFrame) -> Tally:
 
 
 def load_census_files(lake: Lake, files: DataFrame) -> Tally:
+    """Like `load_census_sheets`, for sheets that come as rows of the table `census_files`."""
+    return _load_offered(lake, census_csv.validate(files), census_csv.records)
+
+
+def load_census_sheets(lake: Lake, sheets: Sequence[census_scan.Sheet]) -> Tally:
     """Load the first valid file of every year that is not loaded yet, and mark the year complete.
 
-    The verdict on every file is stored in `CENSUS_VERDICTS`. A refused one holds up no other.
+    A refused file holds up no other. The verdict on every file is stored last, so that none says
+    'loaded' before its year is.
     """
-    offered = materialize(census_csv.validate(files))
-    year = F.coalesce(F.col("acs_year").cast("string"), F.lit("unstated"))
-    lake.table(catalog.CENSUS_VERDICTS).merge(offered.withColumn("year", year))
-    _log_problems(offered)
+    validated = census_scan.validate(lake.spark, sheets)
+    return _load_offered(lake, validated, partial(census_scan.records, sheets))
 
-    years = lake.table(catalog.CENSUS_LOADS)
+
+def _load_offered(
+    lake: Lake, validated: DataFrame, records_of: Callable[[DataFrame], DataFrame]
+) -> Tally:
+    offered, years, tally = materialize(validated), lake.table(catalog.CENSUS_LOADS), Tally(0, 0)
+    _log_problems(offered)
     valid = offered.where(F.col("status") == "ok").join(years.read(), "acs_year", "left_anti")
     chosen, measured = materialize_measured(
         first_per_key(valid, ["acs_year"], ["uploaded_at", "file_name"]), files=F.count("*")
     )
-    if not measured["files"]:
-        return Tally(read=0, loaded=0)
-    tally = load_census_rows(lake, census_csv.records(chosen))
-    years.insert_new(chosen.withColumn("status", F.lit("complete")))
+    if measured["files"]:
+        records = materialize(records_of(chosen))
+        tally = load_census_rows(lake, records)
+        years.insert_new(_completed_years(lake, records))
+    verdicts = _verdicts(offered, years.read())
+    lake.table(catalog.CENSUS_VERDICTS).merge(verdicts, update_if=stored("verdict") != "loaded")
     return tally
 
 
+def _completed_years(lake: Lake, records: DataFrame) -> DataFrame:
+    """The rows inserted are counted in bronze, which is right after a restart as well."""
+    file = ["acs_year", "file_name"]
+    inserted = count_by(lake.read(catalog.BRONZE_POPULATION), *file, name="rows_inserted")
+    return (
+        bronze.check_census(records)
+        .groupBy(*file)
+        .agg(F.count("*").alias("row_count"), F.count("reason").alias("rows_dropped"))
+        .join(inserted, file, "left")
+        .fillna(0, "rows_inserted")
+        .withColumn("status", F.lit("complete"))
+    )
+
+
+def _verdicts(offered: DataFrame, years: DataFrame) -> DataFrame:
+    counts = ["rows_inserted", "rows_dropped"]
+    loaded = years.select("acs_year", "file_name", *counts)
+    verdict = F.when(F.col("status") != "ok", "refused").when(F.isnull("rows_inserted"), "skipped")
+    added = {
+        "year": F.coalesce(F.col("acs_year").cast("string"), F.lit("unstated")),
+        "verdict": verdict.otherwise("loaded"),
+        "rows_repeated": F.expr("row_count - rows_inserted - rows_dropped"),
+    }
+    judged = offered.join(loaded, ["acs_year", "file_name"], "left").withColumns(added)
+    return judged.fillna(0, [*counts, "rows_repeated"])
+
+
+def stored_verdicts(lake: Lake) -> DataFrame:
+    """What became of every census file ever offered, with the file that did load its year."""
+    verdicts = lake.read(catalog.CENSUS_VERDICTS).drop("year")
+    years = lake.read(catalog.CENSUS_LOADS).selectExpr("acs_year", "file_name AS year_loaded_from")
+    return verdicts.join(years, "acs_year", "left").select(*verdicts.columns, "year_loaded_from")
+
+
 def _log_problems(validated: DataFrame) -> None:
     """Warn once for each kind of problem, of which there are few however many files have them."""
     problem = F.expr(
@@ -107,14 +155,32 @@ def _log_problems(validated: DataFrame) -> None:
         logger.warning("%s %s (%d such files in census_verdicts)", example, kind, files)
 
 
-def _offered_files(inputs: Inputs, csv_path: str | None, acs_year: int | None) -> DataFrame:
-    if not csv_path:
-        if acs_year is not None:
-            raise ValueError("A census year can only be stated for the file in csv_path")
-        return inputs.read("census_files")
-    if acs_year is None:
-        return census_csv.read_census_folder(inputs.spark, csv_path)
-    return census_csv.read_census_file(inputs.spark, csv_path, acs_year)
+def _load_from(lake: Lake, data_dir: str, csv_path: str | None, acs_year: int | None) -> None:
+    if csv_path and acs_year is None:
+        load_census_sheets(lake, census_scan.open_folder(lake.spark, csv_path))
+    elif csv_path:
+        load_census_sheets(lake, [census_scan.open_sheet(lake.spark, csv_path, acs_year)])
+    elif acs_year is None:
+        load_census_files(lake, Inputs(lake.spark, data_dir).read("census_files"))
+    else:
+        raise ValueError("A census year can only be stated for the file in csv_path")
+
+
+def census_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    csv_path: str | None = None,
+    acs_year: int | None = None,
+) -> DataFrame:
+    """Load census sheets as `population_load_job` does, and say what became of every file.
+
+    A file is 'refused' for its `status`, 'skipped' because another has loaded its year, or
+    'loaded'. A loaded one's records were inserted, dropped as unusable, or repeats of a name.
+    """
+    lake = lake or Lake.scratch(spark)
+    _load_from(lake, data_dir, csv_path, acs_year)
+    return stored_verdicts(lake)
 
 
 def census_file_landing(
@@ -130,7 +196,7 @@ def census_file_landing(
     anyone has a use for it.
     """
     lake = lake or Lake.scratch(spark)
-    load_census_files(lake, _offered_files(Inputs(spark, data_dir), csv_path, acs_year))
+    _load_from(lake, data_dir, csv_path, acs_year)
     return lake.read(catalog.BRONZE_POPULATION).select(
         *bronze.CENSUS_KEY, F.inline("cells"), "total_population", "file_name"
     )
@@ -149,7 +215,7 @@ def population_load_job(
     year in their names. Returns the demographics dimension, with the file of each area's figures.
     """
     lake = lake or Lake.scratch(spark)
-    load_census_files(lake, _offered_files(Inputs(spark, data_dir), csv_path, acs_year))
+    _load_from(lake, data_dir, csv_path, acs_year)
     areas = lake.read(catalog.DIM_DEMOGRAPHICS)
     return areas.join(lake.read(catalog.CENSUS_LOADS), "acs_year", "left").select(
         *areas.columns, "file_name"

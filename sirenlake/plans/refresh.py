@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sirenlake.feeds import CALLS, CRIME, Feed
 from sirenlake.functions.times import Period
 from sirenlake.lake import catalog
-from sirenlake.lake.counts import refresh_counts
 from sirenlake.lake.store import Lake
 from sirenlake.layers import aggregates, bronze, dimensions
 from sirenlake.operators.frames import stack
@@ -20,51 +19,58 @@ from sirenlake.plans.incremental import LoadReport, load_changes
 from sirenlake.plans.views import start_job
 from sirenlake.session import run_together
 from sirenlake.settings import DEFAULT_CUTOFFS
-from sirenlake.sources.inputs import Inputs
-from sirenlake.streaming.runner import start_query
+from sirenlake.sources.inputs import MICRO_BATCH_BYTES, Inputs
+from sirenlake.streaming.changes import refresh_counts
+from sirenlake.streaming.runner import catch_up
 
 
-def land_new(lake: Lake, feed: Feed, inputs: Inputs) -> None:
-    """Land the feed's input files that no earlier run has landed, however old their rows are."""
-    deliveries = bronze.usable(inputs.stream(feed.input_table), feed)
+def land_new(lake: Lake, feed: Feed, inputs: Inputs, keep_landed: bool = False) -> None:
+    """Land the feed's input files that no earlier run has landed, however old their rows are.
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        loads.land(lake, feed, batch)
+    Each file is read with its own columns, so a field that the source adds is kept from its first
+    file on. With `keep_landed`, a key of an earlier run keeps its content even if a new file holds
+    an earlier delivery; all new files are then one batch, within which the earliest delivery wins.
+    """
+
+    def process(files: DataFrame, _batch_id: int) -> None:
+        deliveries = inputs.deliveries(feed, [path for (path,) in files.collect()])
+        loads.land(lake, feed, bronze.usable(deliveries, feed), keep_landed=keep_landed)
 
-    start_query(lake, catalog.BRONZE[feed].name, deliveries, process).awaitTermination()
+    files = inputs.stream_files(feed.input_table, None if keep_landed else MICRO_BATCH_BYTES)
+    catch_up(lake, catalog.BRONZE[feed].name, files, process)
 
 
 def refresh_silver(lake: Lake, feed: Feed) -> LoadReport:
     """Clean what has been landed since the last run."""
-    step = partial(loads.load_silver, lake, feed)
-    return load_changes(lake, "silver", feed, lake.table(catalog.BRONZE[feed]), step)
+    step, columns = partial(loads.load_silver, lake, feed), (*feed.fields, *bronze.ARRIVAL_ORDER)
+    return load_changes(lake, feed, catalog.BRONZE[feed], catalog.SILVER[feed], step, columns)
 
 
 def refresh_call_facts(lake: Lake) -> LoadReport:
-    """Turn newly cleaned calls into facts, and bring the hour-by-weekday counts up to date."""
+    """Turn newly cleaned calls into facts."""
     areas = lake.read(catalog.DIM_NEIGHBORHOOD)
     step = partial(loads.load_call_facts, lake, dim_neighborhood=areas)
-    report = load_changes(lake, "gold", CALLS, lake.table(catalog.SILVER[CALLS]), step)
-    counts, calls = lake.table(catalog.CALLS_BY_HOUR_DAY), lake.table(catalog.FACT_CALLS)
-    refresh_counts(counts, calls, aggregates.calls_by_hour_day)
-    return report
+    return load_changes(lake, CALLS, catalog.SILVER[CALLS], catalog.FACT_CALLS, step)
 
 
-def refresh_crime_facts(lake: Lake, inputs: Inputs) -> LoadReport:
-    """Turn newly cleaned crimes into dimensions and facts, then update areas and monthly counts."""
+def refresh_heatmap(lake: Lake) -> None:
+    """Bring the hour-by-weekday counts up to date with the call facts."""
+    counts, counter = catalog.CALLS_BY_HOUR_DAY, aggregates.calls_by_hour_day
+    refresh_counts(lake, catalog.FACT_CALLS, counts, counter, [CALLS.clean_time])
+
+
+def refresh_crime_facts(lake: Lake) -> LoadReport:
+    """Turn newly cleaned crimes into locations, offense types and facts."""
     step = partial(loads.load_crime_star, lake)
-    report = load_changes(lake, "gold", CRIME, lake.table(catalog.SILVER[CRIME]), step)
-    run_together(lake.spark, partial(refresh_areas, lake, inputs), partial(_refresh_trends, lake))
+    report = load_changes(lake, CRIME, catalog.SILVER[CRIME], catalog.FACT_CRIME, step)
+    for dimension in (catalog.DIM_LOCATION, catalog.DIM_OFFENSE):
+        lake.table(dimension).create()
     return report
 
 
 def refresh_areas(lake: Lake, inputs: Inputs) -> None:
     """Store the bridge as it is now, and upsert the areas with their figures and centroids."""
-    bridge = lake.table(catalog.AREA_BRIDGE)
-    pairs = inputs.read("area_bridge").distinct().withColumn("listed", F.lit(True))
-    bridge.merge(
-        pairs.join(bridge.read(), list(bridge.spec.key), "full"), remove_if=F.isnull("listed")
-    )
+    lake.table(catalog.AREA_BRIDGE).replace(inputs.read("area_bridge").distinct())
     areas = dimensions.neighborhoods(
         lake.read(catalog.DIM_DEMOGRAPHICS),
         lake.read(catalog.DIM_LOCATION),
@@ -74,18 +80,19 @@ def refresh_areas(lake: Lake, inputs: Inputs) -> None:
     lake.table(catalog.DIM_NEIGHBORHOOD).merge(areas)
 
 
-def _refresh_trends(lake: Lake) -> None:
-    trend = lake.table(catalog.CRIME_TREND_MONTHLY)
-    refresh_counts(trend, lake.table(catalog.FACT_CRIME), aggregates.crime_trend_monthly)
-    by_category = lake.table(catalog.CRIME_BY_CATEGORY_MONTH)
-    refresh_counts(by_category, trend, aggregates.crime_by_category_month)
+def refresh_trends(lake: Lake) -> None:
+    """Bring both monthly crime counts up to date with the crime facts."""
+    trend, counter = catalog.CRIME_TREND_MONTHLY, aggregates.crime_trend_monthly
+    refresh_counts(lake, catalog.FACT_CRIME, trend, counter, aggregates.TREND_COLUMNS)
+    by_category = aggregates.crime_by_category_month(lake.read(trend))
+    lake.table(catalog.CRIME_BY_CATEGORY_MONTH).replace(by_category)
 
 
 def refresh_area_rates(lake: Lake) -> None:
     """Upsert both per-capita tables and the safety profile, from counts rather than from facts."""
-    call_counts = lake.table(catalog.CALLS_BY_AREA)
-    refresh_counts(call_counts, lake.table(catalog.FACT_CALLS), aggregates.calls_by_area)
-    calls = call_counts.read()
+    counts, counter = catalog.CALLS_BY_AREA, aggregates.calls_by_area
+    refresh_counts(lake, catalog.FACT_CALLS, counts, counter, ["neighborhood_name"])
+    calls = lake.read(counts)
     crimes = aggregates.crimes_by_area(
         lake.read(catalog.CRIME_TREND_MONTHLY), lake.read(catalog.AREA_BRIDGE)
     )
@@ -101,12 +108,16 @@ def refresh_area_rates(lake: Lake) -> None:
 
 def refresh_calls(lake: Lake) -> list[LoadReport]:
     """One run of the call job: silver, facts and the hour-by-weekday counts."""
-    return [refresh_silver(lake, CALLS), refresh_call_facts(lake)]
+    reports = [refresh_silver(lake, CALLS), refresh_call_facts(lake)]
+    refresh_heatmap(lake)
+    return reports
 
 
 def refresh_crime_star(lake: Lake, inputs: Inputs) -> list[LoadReport]:
     """The part of the crime job that leaves the calls alone: silver, dimensions, facts, trends."""
-    return [refresh_silver(lake, CRIME), refresh_crime_facts(lake, inputs)]
+    reports = [refresh_silver(lake, CRIME), refresh_crime_facts(lake)]
+    run_together(lake.spark, partial(refresh_areas, lake, inputs), partial(refresh_trends, lake))
+    return reports
 
 
 def repair_calls(lake: Lake) -> loads.Repair:
@@ -122,6 +133,16 @@ def refresh_crime(lake: Lake, inputs: Inputs) -> list[LoadReport]:
     return reports
 
 
+def refresh_feed(lake: Lake, feed: Feed, inputs: Inputs) -> list[LoadReport]:
+    """Land a feed's new input files and run its job; what a scheduler calls.
+
+    A file that appears late adds its new keys and moves last-seen forward. Records that were landed
+    before keep their content, so facts that have been reported stay as they are.
+    """
+    land_new(lake, feed, inputs, keep_landed=True)
+    return refresh_calls(lake) if feed == CALLS else refresh_crime(lake, inputs)
+
+
 def _stages(deliveries: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
     """Number the runs from 1, each with the deliveries that have arrived since the run before."""
     periods = [Period(*ends) for ends in pairwise([None, *sorted(cutoffs), None])]
@@ -143,7 +164,7 @@ def calls_refresh_job(
     lake.table(catalog.DIM_NEIGHBORHOOD).merge(tables.dim_neighborhood)
 
     results = []
-    for run, deliveries in _stages(tables.usable(CALLS), cutoffs):
+    for run, deliveries in _stages(tables.with_all_fields(CALLS), cutoffs):
         loads.land(lake, CALLS, deliveries)
         refresh_calls(lake)
         placed = lake.read(catalog.FACT_CALLS).where(F.isnotnull("neighborhood_name"))
@@ -175,7 +196,7 @@ def crime_refresh_job(
     )
 
     profiles = []
-    for run, deliveries in _stages(tables.usable(CRIME), cutoffs):
+    for run, deliveries in _stages(tables.with_all_fields(CRIME), cutoffs):
         loads.land(lake, CRIME, deliveries)
         refresh_crime(lake, tables.inputs)
         profiles.append(lake.read(catalog.SAFETY_PROFILE).withColumn("run", F.lit(run)))

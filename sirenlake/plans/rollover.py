@@ -23,7 +23,7 @@ def roll_over(lake: Lake, inputs: Inputs, acs_year: int) -> None:
     refresh.refresh_areas(lake, inputs)
     refresh.repair_calls(lake)
     refresh.refresh_area_rates(lake)
-    loaded = acs_year, None, tally.read, "complete"
+    loaded = acs_year, None, tally.read, tally.loaded, None, "complete"
     years.insert_new(literal_rows(lake.spark, [loaded], catalog.CENSUS_LOADS.schema))
 
 

@@ -32,15 +32,15 @@ def _replaced(lake: Lake, spec: TableSpec, rows: DataFrame) -> DataFrame:
 def bronze_calls(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land each emergency call once, as its first usable delivery."""
     lake, tables = start_job(spark, data_dir, lake)
-    loads.land(lake, CALLS, tables.usable(CALLS))
-    return loads.read_bronze(lake, CALLS).drop("payload")
+    loads.land(lake, CALLS, tables.with_all_fields(CALLS))
+    return loads.read_bronze(lake, CALLS).drop(*catalog.ORIGIN_COLUMNS)
 
 
 def bronze_crime(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land each offense once, as its first usable delivery."""
     lake, tables = start_job(spark, data_dir, lake)
-    loads.land(lake, CRIME, tables.usable(CRIME))
-    return loads.read_bronze(lake, CRIME).drop("payload")
+    loads.land(lake, CRIME, tables.with_all_fields(CRIME))
+    return loads.read_bronze(lake, CRIME).drop(*catalog.ORIGIN_COLUMNS)
 
 
 def bronze_population(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -67,7 +67,8 @@ def silver_crime(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
 def crime_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the rejected crimes with their raw fields, and list the first rule that each fails."""
     lake, tables = start_job(spark, data_dir, lake)
-    rejected = _upserted(lake, catalog.QUARANTINE[CRIME], tables.crime_quarantine)
+    loads.load_silver(lake, CRIME, tables.landed(CRIME))
+    rejected = lake.read(catalog.QUARANTINE[CRIME])
     return rejected.select("offense_id", "delivery_id", "ingested_at", "reason")
 
 

@@ -17,7 +17,7 @@ from sirenlake.feeds import CALLS, CRIME, Feed
 from sirenlake.functions.times import Period
 from sirenlake.lake import catalog
 from sirenlake.lake.spec import TableSpec
-from sirenlake.lake.store import Lake
+from sirenlake.lake.store import Lake, is_lake
 from sirenlake.layers import aggregates, bronze, dimensions, facts, silver
 from sirenlake.layers.dimensions import (
     LOCATION_DETAILS,
@@ -30,7 +30,6 @@ from sirenlake.operators.materialize import materialize
 from sirenlake.operators.ranking import first_per_key
 from sirenlake.session import run_together
 from sirenlake.settings import DEFAULT_RUN_TIME
-from sirenlake.sources.folders import Folder
 from sirenlake.sources.inputs import Inputs
 
 _POSITION = ("latitude", "longitude")
@@ -49,6 +48,10 @@ class DerivedTables:
         """All deliveries of the feed that can land."""
         return bronze.usable(self.inputs.read(feed.input_table), feed)
 
+    def with_all_fields(self, feed: Feed) -> DataFrame:
+        """`usable` with the fields that the feed does not name, as landing needs it."""
+        return bronze.usable(self.inputs.deliveries(feed), feed)
+
     def landed(self, feed: Feed) -> DataFrame:
         """The delivery that bronze keeps of each key."""
         return first_per_key(self.usable(feed), [feed.key], bronze.ARRIVAL_ORDER)
@@ -284,7 +287,7 @@ class StoredTables:
 
     def checked(self, feed: Feed) -> DataFrame:
         """The feed's silver and quarantined records together, cleaned and with their `reason`."""
-        held = self.lake.table(catalog.QUARANTINE[feed]).built().read()
+        held = self.lake.table(catalog.SILVER[feed]).built().rejected()
         cleaned = silver.check(
             held.withColumnRenamed("reason", "verdict"), feed, self.lake.run_time
         )
@@ -338,7 +341,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 
     Using a table that a lake has never been given raises `UnbuiltTableError`.
     """
-    if any(map(Folder(spark, data_dir).exists, ("bronze", "silver", "gold"))):
+    if is_lake(spark, data_dir):
         return StoredTables(Lake(spark, data_dir))
     return DerivedTables(spark, data_dir)
 

@@ -9,11 +9,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from sirenlake.lake.spec import TableSpec
+from sirenlake.lake.spec import Quarantine, TableSpec
 
 Query = Callable[..., DataFrame]
 
-PACKAGES = ("plans", "streaming", "reports", "audits", "analytics", "models")
+PACKAGES = ("plans", "streaming", "serving", "reports", "audits", "analytics", "models")
 
 
 def _modules(package: str) -> list[ModuleType]:
@@ -38,12 +38,13 @@ def all_queries() -> dict[str, Query]:
     return {name: query for package in PACKAGES for name, query in queries_in(package).items()}
 
 
-def all_tables() -> dict[str, TableSpec]:
+def all_tables() -> dict[str, TableSpec | Quarantine]:
     """Every table that some job stores: those of the catalog, and those that jobs declare."""
     modules = [module for package in ("lake", *PACKAGES) for module in _modules(package)]
     values = [value for module in modules for value in vars(module).values()]
     per_feed = [spec for value in values if isinstance(value, dict) for spec in value.values()]
-    return {spec.name: spec for spec in values + per_feed if isinstance(spec, TableSpec)}
+    specs = [spec for spec in values + per_feed if isinstance(spec, TableSpec | Quarantine)]
+    return {spec.name: spec for spec in specs}
 
 
 def _is_query(member: object) -> bool:

@@ -15,6 +15,8 @@ from sirenlake.sources.folders import Folder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 _REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot key in a join of two large sides is split even if that costs another shuffle.
@@ -25,14 +27,23 @@ _REQUIRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A top-k per group is cut before its shuffle for any k, so that no task sorts a whole group.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
-    # The catalog entries of bucketed folders live for one job and need no statistics.
-    "spark.sql.hive.gatherFastStats": "false",
+    # Streams remember every key, which only a store on disk can hold. A batch then uploads its
+    # changes instead of the store's files, and all stores of an executor share one memory budget.
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Of a name that a JSON object repeats, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 _RECOMMENDED_SETTINGS = {
     # These two let recurring jobs and streams reuse the code that Spark has generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Each streaming query runs in a pool of its own, and the pools take turns.
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,21 +1,18 @@
 """Yearly census sheets: CSV files whose columns differ in presence and order from file to file.
 
-Spark's CSV reader applies one header to all the files of a read. Here each file is a row with its
-text instead, which is cut into records for Spark's `from_csv`. Any number of files is thus checked
-and read by its own header in one job.
+This module checks sheets and names their cells. It also cuts up those that come as texts in the
+table `census_files`, for Spark's `from_csv`. Sheets that lie in files are read by `census_scan`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import CENSUS_FIGURE_CELLS, CENSUS_HEADERS, CENSUS_REQUIRED_CELLS
-from sirenlake.operators.frames import literal_rows, with_costly_columns
+from sirenlake.operators.frames import with_costly_columns
 from sirenlake.operators.materialize import materialize_measured
 from sirenlake.operators.rules import Rule, first_failure
-from sirenlake.sources.folders import Folder
-from sirenlake.sources.inputs import INPUT_SCHEMAS
 
 _FILE_RULES = (
     Rule("absent", "is_absent"),
@@ -33,24 +30,6 @@ _END_OF_RECORD = "\ufdd0end of record"
 _CSV_OPTIONS = {"escape": '"'}
 
 
-def read_census_file(spark: SparkSession, path: str, acs_year: int) -> DataFrame:
-    """The file at `path`, whatever its name, as a row of `census_files` for the stated year."""
-    if Folder(spark, path).exists("."):
-        return _as_census_files(spark.read.format("binaryFile").load(path), F.lit(acs_year))
-    absent = path.rpartition("/")[2], acs_year, None, None
-    return literal_rows(spark, [absent], INPUT_SCHEMAS["census_files"])
-
-
-def read_census_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of `census_files` for each CSV file of a drop folder.
-
-    The year is the first group of four digits in the file name. Without one the file is refused.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
-    year = F.regexp_extract("_metadata.file_name", r"(?<!\d)\d{4}(?!\d)", 0).try_cast("int")
-    return _as_census_files(files, year)
-
-
 def validate(files: DataFrame) -> DataFrame:
     """Replace each file's text by its `status`, its size in records and columns, the headers it
     lacks, and the `header` and `rows` of cells that `records` reads."""
@@ -68,26 +47,33 @@ def validate(files: DataFrame) -> DataFrame:
         "rows": F.transform(body, lambda line: _cells(line, width)),
         "row_count": F.size(body).cast("bigint"),
     }
-    return (
-        split.withColumns(cells)
-        .withColumns(
-            {
-                "column_count": F.size(F.array_distinct("header")),
-                "missing_required": _missing_headers(CENSUS_REQUIRED_CELLS),
-                "missing_expected": _missing_headers(CENSUS_FIGURE_CELLS),
-            }
-        )
-        .withColumn("status", F.coalesce(first_failure(_FILE_RULES), F.lit("ok")))
-        .drop("lines", "is_absent")
-    )
+    return with_status(split.withColumns(cells).drop("lines"))
+
+
+def with_status(files: DataFrame) -> DataFrame:
+    """Judge files by their `header`, their `row_count` and whether each `is_absent`."""
+    described = {
+        "column_count": F.size(F.array_distinct("header")),
+        "missing_required": _missing_headers(CENSUS_REQUIRED_CELLS),
+        "missing_expected": _missing_headers(CENSUS_FIGURE_CELLS),
+    }
+    status = F.coalesce(first_failure(_FILE_RULES), F.lit("ok"))
+    return files.withColumns(described).withColumn("status", status).drop("is_absent")
+
+
+def _with_own_rows(files: DataFrame) -> DataFrame:
+    return files.select("*", F.posexplode("rows").alias("row_id", "row"))
 
 
-def records(validated: DataFrame) -> DataFrame:
+def records(
+    validated: DataFrame, with_rows: Callable[[DataFrame], DataFrame] = _with_own_rows
+) -> DataFrame:
     """The records of validated files as rows of `census_rows`, with their `file_name` and `cells`.
 
     `row_id` is the place in the file. Absent columns and the end of a short record are null; of a
     repeated header the last column counts. `cells` has every non-empty cell under a named header,
-    known or not, with all line breaks as line feeds.
+    known or not, with all line breaks as line feeds. `with_rows` pairs each file with every `row`
+    of cells that it holds, and its `row_id`.
     """
 
     def place(header: Column) -> Column:
@@ -103,9 +89,7 @@ def records(validated: DataFrame) -> DataFrame:
         "known": F.transform(F.lit(list(CENSUS_HEADERS.values())), place),
         "named": F.transform(names, lambda n: F.struct(n.alias("header"), place(n).alias("place"))),
     }
-    rows = with_costly_columns(validated, columns).select(
-        "file_name", "acs_year", *columns, F.posexplode("rows").alias("row_id", "row")
-    )
+    rows = with_rows(with_costly_columns(validated, columns))
     return rows.select(
         F.col("row_id").cast("bigint"),
         "acs_year",
@@ -115,15 +99,6 @@ def records(validated: DataFrame) -> DataFrame:
     )
 
 
-def _as_census_files(files: DataFrame, acs_year: Column) -> DataFrame:
-    return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        acs_year.alias("acs_year"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-
-
 def _cells(line: Column, width: int) -> Column:
     """The cells of a record, as far as a header of `width` columns reaches."""
     names = [f"cell_{place}" for place in range(width + 1)]

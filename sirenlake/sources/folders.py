@@ -1,26 +1,35 @@
 """Small control files on whatever file system the cluster uses."""
 
+import re
 import uuid
+from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it, so that none of it is taken for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through Spark's Hadoop client."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        configuration = spark._jsc.hadoopConfiguration()
-        self._files = self._hadoop_path(location).getFileSystem(configuration)
+        self._files = self._hadoop_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._drafts: set[str] = set()
 
     def absolute(self) -> str:
         """The location with its file system and full path, which means the same to every reader."""
         return self._files.makeQualified(self._hadoop_path(self.location)).toString()
 
-    def create(self) -> None:
-        """Make the folder, unless it exists."""
-        self._files.mkdirs(self._hadoop_path(self.location))
+    def create(self, name: str = ".") -> None:
+        """Make the folder, or one inside it, unless it exists."""
+        self._files.mkdirs(self._path(name))
 
     def create_temporary(self) -> None:
         """Make the folder, to be removed when the application ends. One that exists is left be."""
@@ -38,33 +47,64 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(".")))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def matches(self, glob: str) -> list[str]:
+        """The sorted paths inside the folder that fit a glob."""
+        pattern = self._hadoop_path(f"{literal_path(self.location)}/{glob}")
+        paths = [item.getPath().toString() for item in self._files.globStatus(pattern) or []]
+        return sorted("/".join(path.split("/")[-1 - glob.count("/") :]) for path in paths)
+
+    def plain_path(self, name: str) -> str:
+        """The full path of a file within its file system."""
+        return self._files.makeQualified(self._path(name)).toUri().getPath()
+
+    def modified_at(self, name: str) -> datetime:
+        """When a file was last written."""
+        millis = self._files.getFileStatus(self._path(name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def read(self, name: str, max_bytes: int = 2**30) -> bytes:
+        """The content of a small file, or the beginning of a large one."""
         stream = self._files.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(max_bytes))
         finally:
             stream.close()
 
-    def add_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all."""
+    def put_text(self, name: str, text: str) -> None:
+        """Set the content of a file in one step, so that readers see the old text or the new."""
         draft = self.draft_name()
+        if self._files.getUri().getScheme() == "file":
+            # Hadoop would swap a local file and its checksum in several steps.
+            written = Path(self.plain_path(draft))
+            written.parent.mkdir(parents=True, exist_ok=True)
+            written.write_text(text, encoding="utf-8")
+            written.replace(written.with_name(name))
+            return
         stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._path(draft), self._path(name), options)
 
-    @staticmethod
-    def draft_name() -> str:
+    def draft_name(self) -> str:
         """An unused name that Spark's readers skip."""
-        return f"_draft-{uuid.uuid4().hex}"
+        self._drafts.add(name := f"_draft-{uuid.uuid4().hex}")
+        return name
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name; raises `FileExistsError` if that is taken."""
         if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"Another writer has already published {self.location}/{name}")
 
+    def discard(self, draft: str) -> None:
+        """Remove a draft that this very object has named; raises `KeyError` for anything else."""
+        self._drafts.remove(draft)
+        self._files.delete(self._path(draft), True)
+
     def _path(self, name: str) -> object:
         return self._hadoop_path(f"{self.location}/{name}")

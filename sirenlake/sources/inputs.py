@@ -1,12 +1,17 @@
 """The input tables: one Parquet file or folder per table, named `<table>.parquet`."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sirenlake.feeds import CENSUS_HEADERS, FEEDS
+from sirenlake.feeds import CENSUS_HEADERS, FEEDS, Feed
+from sirenlake.operators.frames import stack
 from sirenlake.session import prepare
-from sirenlake.sources.folders import Folder
+from sirenlake.sources.folders import Folder, literal_path
 
 MICRO_BATCH_BYTES = 64 * 1024**3
 
@@ -32,10 +37,21 @@ INPUT_SCHEMAS = {
     "load_marks": "layer string, feed string, mark_at timestamp, rows_loaded bigint, status string",
 }
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def file_stream_options(
+    max_bytes: int | None = MICRO_BATCH_BYTES, max_files: int | None = None
+) -> dict[str, str | int]:
+    """The options of a file stream whose backlog comes in batches of `max_files`, or else bytes."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    return {"maxFileAge": "36500d"} | (limit if max_files or max_bytes else {})
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads the input tables of a folder with fixed schemas, so nothing has to be inferred."""
+    """Reads the input tables of a folder with fixed types for all known columns."""
 
     spark: SparkSession
     folder: str
@@ -48,12 +64,45 @@ class Inputs:
         reader = self.spark.read.schema(INPUT_SCHEMAS[table])
         return reader.parquet(f"{self.folder}/{table}.parquet")
 
-    def stream(self, table: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-        """The table as a stream of its files; a backlog comes in batches of about `batch_bytes`."""
+    def deliveries(self, feed: Feed, files: Sequence[str] = ()) -> DataFrame:
+        """A feed's table, or the given files of it, without losing any column.
+
+        Where a file has further columns, their non-null values are the JSON object `unknown_json`.
+        """
+        known = StructType.fromDDL(INPUT_SCHEMAS[feed.input_table])
+        paths = list(map(literal_path, files)) or [f"{self.folder}/{feed.input_table}.parquet"]
+        try:
+            found = self.spark.read.parquet(*paths, mergeSchema=True).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            # The files disagree on the type of a column, so they are read apart.
+            listed = self.spark.read.load(paths, "binaryFile").select("path")
+            files = sorted(files or [path for (path,) in listed.collect()])
+            halves = files[: len(files) // 2], files[len(files) // 2 :]
+            return stack(self.deliveries(feed, half) for half in halves)
+
+        unknown = [field for field in found if field.name.lower() not in known.names]
+        rows = self.spark.read.schema(StructType(known.fields + unknown)).parquet(*paths)
+        if not unknown:
+            return rows
+        values = F.struct(*["`" + field.name.replace("`", "``") + "`" for field in unknown])
+        options = {"ignoreNullFields": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+        return rows.select(*known.names, F.to_json(values, options).alias("unknown_json"))
+
+    def stream(self, table: str) -> DataFrame:
+        """The rows of the table's files as a stream."""
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
+        return reader.options(**file_stream_options()).parquet(self._glob(table))
+
+    def stream_files(self, table: str, max_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
+        """The `path` of each of the table's files as a stream, which reads none of them."""
+        options = file_stream_options(max_bytes) | {"recursiveFileLookup": True}
+        files = self.spark.readStream.load(self._glob(table), "binaryFile", _FILE_SCHEMA, **options)
+        return files.select("path")
+
+    def _glob(self, table: str) -> str:
+        """As a glob, the path of a stream may name a single file as well as a folder."""
         if not Folder(self.spark, self.folder).exists(f"{table}.parquet"):
             raise FileNotFoundError(f"{self.folder} has no table {table}")
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
-        # As a glob, the path may name a single file as well as a folder.
-        path = f"{self.folder}/{{{table}.parquet}}"
-        # By default Spark would ignore a file that is a week older than the newest it has seen.
-        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
+        return f"{self.folder}/{{{table}.parquet}}"

@@ -9,26 +9,33 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sirenlake.feeds import FEEDS, Feed
-from sirenlake.functions.times import lenient_time
+from sirenlake.feeds import Feed
+from sirenlake.functions.times import Period, lenient_time
 from sirenlake.operators.running import running_total
 from sirenlake.sources.folders import Folder
-from sirenlake.sources.inputs import MICRO_BATCH_BYTES
+from sirenlake.sources.inputs import Inputs, file_stream_options
+
+ROWS_PER_FILE = 1_000_000
 
 _ENVELOPE = "message_id bigint, topic string, received_at timestamp, payload string"
 _POSITION_BITS = 40
 
 
-class Topics(Protocol):
+class TopicSource(Protocol):
+    """Something from which the feeds' messages can be read."""
+
+    def stream(self, topic: str, max_rows: int) -> DataFrame:
+        """One topic's messages from the earliest on, in batches of at most `max_rows`."""
+
+
+class Topics(TopicSource, Protocol):
     """A carrier of the feeds' messages."""
 
     def publish(self, topic: str, messages: DataFrame, sent_at: datetime) -> None:
         """Send messages from `encode`, so that those of one key are received in their order."""
 
-    def stream(self) -> DataFrame:
-        """All messages of the feeds' topics, from the earliest on."""
-
 
 def encode(records: DataFrame, feed: Feed) -> DataFrame:
     """One message per record: its `key`, as `value` a JSON object of its non-null fields, and its
@@ -40,35 +47,61 @@ def encode(records: DataFrame, feed: Feed) -> DataFrame:
     return numbered.drop("order")
 
 
+@dataclass(frozen=True)
+class MessageLog:
+    """The input table `topic_messages`, whose files hold all topics, or a period of it."""
+
+    inputs: Inputs
+    received: Period = Period()
+
+    def stream(self, topic: str, max_rows: int) -> DataFrame:
+        """Files of unknown length cannot be limited by rows, so batches are limited by bytes."""
+        is_wanted = (F.col("topic") == topic) & self.received.holds("received_at")
+        return self.inputs.stream("topic_messages").where(is_wanted)
+
+
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as folders of Parquet files, which hold each JSON message beside its id and time."""
+    """Topics as folders of Parquet files, which hold each JSON message beside its id and time.
+
+    No file holds more than `rows_per_file` messages, so a limit on files is a limit on rows.
+    """
 
     spark: SparkSession
     root: str
+    rows_per_file: int = ROWS_PER_FILE
 
     def publish(self, topic: str, messages: DataFrame, sent_at: datetime) -> None:
-        """Write the messages under a hidden name, then reveal all of them with one rename.
+        """Add messages, each received when it was sent.
 
         A message id is the number of its batch followed by its position, so ids rise in the order
         of publication and are the same whenever the same records are published.
         """
-        folder = Folder(self.spark, f"{self.root}/{topic}")
-        batch = sum(name.startswith("batch-") for name in folder.names())
-        draft = folder.draft_name()
-        messages.select(
-            (F.col("position") + (batch << _POSITION_BITS)).alias("message_id"),
+        first_id = self._batches(topic) << _POSITION_BITS
+        log = messages.select(
+            (F.col("position") + first_id).alias("message_id"),
             F.lit(topic).alias("topic"),
             F.lit(sent_at).alias("received_at"),
             F.col("value").alias("payload"),
-        ).write.parquet(f"{folder.location}/{draft}")
-        folder.publish(draft, f"batch-{batch:07d}")
+        )
+        self.append(topic, log)
+
+    def append(self, topic: str, log: DataFrame) -> None:
+        """Write messages that have their ids under a hidden name, then reveal all in one rename."""
+        folder = Folder(self.spark, f"{self.root}/{topic}")
+        draft = folder.draft_name()
+        writer = log.to(StructType.fromDDL(_ENVELOPE)).write
+        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(f"{folder.location}/{draft}")
+        folder.publish(draft, f"batch-{self._batches(topic):07d}")
+
+    def stream(self, topic: str, max_rows: int) -> DataFrame:
+        """A batch takes as many whole files as cannot exceed `max_rows`, and at least one."""
+        options = file_stream_options(max_files=max(max_rows // self.rows_per_file, 1))
+        reader = self.spark.readStream.schema(_ENVELOPE).options(**options)
+        return reader.parquet(f"{self.root}/{topic}/batch-*", recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """The published messages, each received when it was sent."""
-        Folder(self.spark, self.root).create()
-        reader = self.spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
-        return reader.schema(_ENVELOPE).parquet(self.root, recursiveFileLookup=True)
+    def _batches(self, topic: str) -> int:
+        return len(Folder(self.spark, f"{self.root}/{topic}").matches("batch-*"))
 
 
 @dataclass(frozen=True)
@@ -77,7 +110,6 @@ class KafkaTopics:
 
     spark: SparkSession
     bootstrap_servers: str
-    batch_messages: int = 50_000_000
 
     def publish(self, topic: str, messages: DataFrame, sent_at: datetime) -> None:
         """Send the messages at least once; landing absorbs the repeats of a failed attempt."""
@@ -85,13 +117,13 @@ class KafkaTopics:
         in_order = messages.repartition("key").sortWithinPartitions("position")
         in_order.select("key", "value").write.format("kafka").options(**options).save()
 
-    def stream(self) -> DataFrame:
-        """The feeds' messages; the reading query's checkpoint keeps the offsets."""
+    def stream(self, topic: str, max_rows: int) -> DataFrame:
+        """The topic's messages; the reading query's checkpoint keeps the offsets."""
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
-            "subscribe": ",".join(feed.topic for feed in FEEDS),
+            "subscribe": topic,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": self.batch_messages,
+            "maxOffsetsPerTrigger": max_rows,
         }
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 

@@ -1,6 +1,7 @@
 """Alerts for addresses that call again and again."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from sirenlake.lake.spec import DAILY, TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.layers import bronze
 from sirenlake.operators.frames import stack
-from sirenlake.operators.materialize import as_lookup
+from sirenlake.operators.materialize import as_lookup, materialize
 from sirenlake.operators.running import running_total
 from sirenlake.operators.spacing import keep_spaced
 from sirenlake.sources.inputs import Inputs
+from sirenlake.streaming.changes import Changes, follow
 from sirenlake.streaming.runner import start_query
 from sirenlake.streaming.state import cleaned, first_deliveries, history_spec, record
 
@@ -105,20 +107,16 @@ def revised_alerts(calls: DataFrame, changed: DataFrame, alerts: DataFrame) -> D
     return fresh.join(in_doubt, list(ADDRESS_ALERTS.key), "full")
 
 
-def _update_alerts(lake: Lake) -> None:
+def _update_alerts(lake: Lake, calls: Changes) -> None:
     alerts, state = lake.table(ADDRESS_ALERTS), lake.table(_CALL_ADDRESSES).snapshot()
-    since = alerts.snapshot().source_version
-    if since == state.version:
-        return
-    if since:
-        changed = stack([state.written_after(since), state.displaced_after(since)])
-        changed = addressed(changed.where("passes"))
+    if alerts.snapshot().load:
+        changed = addressed(stack([calls.added, calls.removed]).where("passes"))
         counted_from = F.array(F.col("call_datetime") - COUNTING_SPAN)
-        recent = state.starting(state.table.periods_of(changed, counted_from))
-        rows = revised_alerts(addressed(recent.read().where("passes")), changed, alerts.read())
+        recent = state.starting(state.table.periods_of(changed, counted_from)).read()
+        revised = revised_alerts(addressed(recent.where("passes")), changed, alerts.read())
+        alerts.merge(materialize(revised), remove_if=F.isnull("alert_number"))
     else:
-        rows = address_alerts(addressed(state.read().where("passes")))
-    alerts.merge(rows, remove_if=F.isnull("alert_number"), source_version=state.version)
+        alerts.merge(address_alerts(addressed(state.read().where("passes"))))
 
 
 def start_alerts(
@@ -129,7 +127,7 @@ def start_alerts(
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         record(lake.table(_CALL_ADDRESSES), batch)
-        _update_alerts(lake)
+        follow(lake, _CALL_ADDRESSES, ADDRESS_ALERTS, partial(_update_alerts, lake))
 
     earliest = first_deliveries(calls, _CALL_ADDRESSES)
     return start_query(lake, ADDRESS_ALERTS.name, earliest, process, every)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sirenlake.feeds import CALLS, CRIME
 from sirenlake.functions.numbers import exact_rate_per_10k
 from sirenlake.lake import catalog
-from sirenlake.lake.counts import count_differences, refresh_counts
 from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.lake.table import stored
@@ -20,6 +20,7 @@ from sirenlake.operators.materialize import materialize
 from sirenlake.plans.corrections import passing_deliveries
 from sirenlake.plans.views import start_job
 from sirenlake.sources.inputs import Inputs
+from sirenlake.streaming.changes import Changes, follow, refresh_counts
 from sirenlake.streaming.runner import start_query
 from sirenlake.streaming.state import (
     cleaned,
@@ -69,11 +70,11 @@ def start_heatmap(lake: Lake, log: DataFrame, every: timedelta | None = None) ->
     """Start keeping `LIVE_HEATMAP` current from a stream of raw messages."""
     deliveries = messages.usable_deliveries(messages.decode(log, [CALLS]), CALLS)
     calls = cleaned(lake, CALLS, deliveries).select(*_CALL_TIMES.types)
-    state, heatmap = lake.table(_CALL_TIMES), lake.table(LIVE_HEATMAP)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        record(state, batch)
-        refresh_counts(heatmap, state, _heatmap_counts)
+        record(lake.table(_CALL_TIMES), batch)
+        counted = "passes", "call_datetime"
+        refresh_counts(lake, _CALL_TIMES, LIVE_HEATMAP, _heatmap_counts, counted)
 
     earliest = first_deliveries(calls, _CALL_TIMES)
     return start_query(lake, LIVE_HEATMAP.name, earliest, process, every)
@@ -88,11 +89,11 @@ def start_crime_trend(
 ) -> StreamingQuery:
     """Start keeping `LIVE_CRIME_TREND` current; a correction moves its offense to the new group."""
     crimes = passing_deliveries(deliveries, lake.run_time).select(*_LATEST_OFFENSES.types)
-    state, trend = lake.table(_LATEST_OFFENSES), lake.table(LIVE_CRIME_TREND)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        record(state, batch)
-        refresh_counts(trend, state, aggregates.crime_trend_monthly)
+        record(lake.table(_LATEST_OFFENSES), batch)
+        counting = aggregates.crime_trend_monthly, aggregates.TREND_COLUMNS
+        refresh_counts(lake, _LATEST_OFFENSES, LIVE_CRIME_TREND, *counting)
 
     latest = last_deliveries(crimes, _LATEST_OFFENSES)
     return start_query(lake, LIVE_CRIME_TREND.name, latest, process, every)
@@ -105,11 +106,11 @@ def start_area_windows(
     calls = cleaned(lake, CALLS, bronze.usable(deliveries, CALLS)).select(
         "event_id", *bronze.ARRIVAL_ORDER, "passes", "call_datetime", "latitude", "longitude"
     )
-    state = lake.table(_CALL_AREAS)
+    state, update = lake.table(_CALL_AREAS), partial(_update_windows, lake, dim_neighborhood)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         record(state, batch, enrich=lambda rows: facts.with_area(rows, dim_neighborhood))
-        _update_windows(lake, dim_neighborhood)
+        follow(lake, _CALL_AREAS, AREA_CALL_WINDOWS, update)
 
     earliest = first_deliveries(calls, _CALL_AREAS)
     return start_query(lake, AREA_CALL_WINDOWS.name, earliest, process, every)
@@ -123,12 +124,9 @@ def _window_counts(calls: DataFrame) -> DataFrame:
     return counts.selectExpr("neighborhood_name", "window.start AS window_start", "call_count")
 
 
-def _update_windows(lake: Lake, dim_neighborhood: DataFrame) -> None:
-    windows, calls = lake.table(AREA_CALL_WINDOWS), lake.table(_CALL_AREAS).snapshot()
-    since = windows.snapshot().source_version
-    if since == calls.version:
-        return
-    differences = materialize(count_differences(calls, since, _window_counts, windows.spec.key))
+def _update_windows(lake: Lake, dim_neighborhood: DataFrame, calls: Changes) -> None:
+    windows = lake.table(AREA_CALL_WINDOWS)
+    differences = materialize(calls.differences(_window_counts, windows.spec.key))
     residents = dim_neighborhood.select("neighborhood_name", "total_population")
     total = F.col("call_count") + F.zeroifnull(stored("call_count"))
     windows.merge(
@@ -139,7 +137,7 @@ def _update_windows(lake: Lake, dim_neighborhood: DataFrame) -> None:
             "call_count": total,
             "calls_per_10k": exact_rate_per_10k(total, F.col("total_population")),
         },
-        source_version=calls.version,
+        batch=calls.batch,
         periods=windows.periods_of(differences, F.array("window_start")),
     )
 

@@ -1,6 +1,12 @@
-"""Landing the message topics in the bronze tables."""
+"""Landing the message topics in the bronze tables.
 
-from datetime import timedelta
+Each topic has a query, a checkpoint, a scheduler pool and tables of its own. So one keeps landing
+while the other fails or works off a backlog, and neither can save the other's progress.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,42 +14,175 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.feeds import FEEDS, Feed
+from sirenlake.functions.times import Period
 from sirenlake.lake import catalog
 from sirenlake.lake.store import Lake
 from sirenlake.layers import bronze, messages
 from sirenlake.operators.frames import count_by, literal_rows, stack, totals
-from sirenlake.operators.materialize import materialize
+from sirenlake.operators.materialize import Meter, materialize_measured
+from sirenlake.operators.variants import leaves
 from sirenlake.plans import loads
 from sirenlake.plans.extract import lake_topics, source_extract_publish
 from sirenlake.session import run_together
 from sirenlake.sources.inputs import Inputs
+from sirenlake.sources.topics import MessageLog, TopicSource
+from sirenlake.streaming.monitor import observed
 from sirenlake.streaming.runner import start_query
 
-QUERY_NAME = "landing"
+# A backfill comes before the first batch of a stream.
+BACKFILL_BATCH = -1
+DEFAULT_STREAM_START = datetime(2025, 11, 1, tzinfo=UTC)
 
 _KEPT_MEASURES = ("landed", "range_warning")
 
 
-def land_messages(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    """Land a batch's records, quarantine its other messages and record its quality counts."""
-    decoded = materialize(messages.decode(batch))
-    records = decoded.withColumns({"batch_id": F.lit(batch_id), "delivery_id": F.col("message_id")})
-    failing = records.where(F.col("status") != bronze.OK).withColumnRenamed("status", "reason")
-    *described, copies = catalog.REJECTED_MESSAGES.types
-    rejected = count_by(failing, *described, name=copies)
-    quality = bronze.batch_quality(records, catalog.LANDING_QUALITY.key)
-    deliveries = {feed: messages.usable_deliveries(decoded, feed) for feed in FEEDS}
-    run_together(
-        lake.spark,
-        *[partial(loads.land, lake, feed, deliveries[feed]) for feed in FEEDS],
-        partial(lake.table(catalog.REJECTED_MESSAGES).insert_new, rejected),
-        partial(lake.table(catalog.LANDING_QUALITY).merge, quality),
+@dataclass(frozen=True)
+class Batching:
+    """How a topic is cut into batches.
+
+    Attributes:
+        max_rows: The most messages in a batch.
+        max_age: How long a running query lets messages wait before it writes a batch, however
+            small. It writes one batch in that time, so `max_rows` must exceed what arrives in it.
+        replay_memory: If set, a copy of a message that was consumed within this time is dropped
+            before bronze is searched for its key. It must stay set, or unset, for a checkpoint.
+    """
+
+    max_rows: int = 500
+    max_age: timedelta = timedelta(seconds=60)
+    replay_memory: timedelta | None = None
+
+
+IN_BULK = Batching(max_rows=50_000_000)
+
+
+@dataclass(frozen=True)
+class MessageBatch:
+    """The decoded messages of one topic and batch, stored once and counted on the way."""
+
+    feed: Feed
+    batch_id: int
+    decoded: DataFrame
+    statuses: dict[str, int]
+
+    @classmethod
+    def of(cls, feed: Feed, decoded: DataFrame, batch_id: int) -> "MessageBatch":
+        """Read a batch of `decoded_messages`."""
+        counts = {
+            status: F.count_if(F.col("is_counted") & (F.col("status") == status))
+            for status in (bronze.OK, *bronze.FAILURES)
+        }
+        return cls(feed, batch_id, *materialize_measured(decoded, **counts))
+
+    def land(self, lake: Lake) -> None:
+        """Land the records, quarantine the other messages, and then save the quality counts."""
+        feed, total, usable = self.feed, sum(self.statuses.values()), self.statuses[bronze.OK]
+        if not total:
+            return
+        warnings = F.zeroifnull(F.sum(bronze.range_warnings()))
+        kept = Meter(passed=F.count("*"), range_warnings=warnings)
+        deliveries = messages.usable_deliveries(self.decoded, feed).dropna(subset="payload")
+        writes = [partial(loads.land, lake, feed, deliveries, meter=kept)]
+        if usable < total:
+            writes.append(partial(self._quarantine, lake))
+        run_together(lake.spark, *writes)
+
+        lake.counters(catalog.LANDING_QUALITY).save(
+            self.batch_id,
+            feed.topic,
+            total=total,
+            corrupt=self.statuses[bronze.CORRUPT],
+            missing=self.statuses[bronze.MISSING_FIELD],
+            unreadable_time=self.statuses[bronze.UNREADABLE_TIME],
+            duplicates=usable - kept.values["passed"],
+            **kept.values,
+        )
+
+    def _quarantine(self, lake: Lake) -> None:
+        table = lake.table(catalog.REJECTED_MESSAGES[self.feed])
+        failing = self.decoded.where(F.col("status") != bronze.OK).withColumns(
+            {"batch_id": F.lit(self.batch_id), "reason": F.col("status")}
+        )
+        *described, copies = table.spec.types
+        table.insert_new(count_by(failing, *described, name=copies))
+
+
+def decoded_messages(
+    log: DataFrame, feed: Feed, replay_memory: timedelta | None = None
+) -> DataFrame:
+    """A topic's messages, decoded. Usable ones land if they have a `payload`.
+
+    With a `replay_memory`, usable messages come twice: each copy without its payload, as what
+    `is_counted`, and only the first with it. The memory runs on the time of the batch, not on any
+    time of a message, so it stays bounded and yet no message is ever too late.
+    """
+    decoded = messages.decode(log, [feed])
+    counted = (observed(decoded, feed) if log.isStreaming else decoded).withColumn(
+        "is_counted", F.lit(True)
+    )
+    if replay_memory is None:
+        return counted
+    fresh = (
+        log.withColumn("consumed_at", F.current_timestamp())
+        .withWatermark("consumed_at", f"{replay_memory // timedelta(milliseconds=1)} milliseconds")
+        .dropDuplicatesWithinWatermark(["message_id"])
+        .drop("consumed_at")
     )
+    is_usable = F.col("status") == bronze.OK
+    landing = messages.decode(fresh, [feed]).where(is_usable).withColumn("is_counted", F.lit(False))
+    bare = counted.drop(feed.name).withColumn("payload", F.when(~is_usable, F.col("payload")))
+    return stack([landing, bare])
+
+
+def start_landing(
+    lake: Lake,
+    feed: Feed,
+    topics: TopicSource,
+    batching: Batching = Batching(),
+    *,
+    keep_running: bool = False,
+    attempt: Callable[[Callable[[Lake], None]], None] | None = None,
+) -> StreamingQuery:
+    """Start landing one feed's topic, until it has caught up unless it should `keep_running`.
+
+    `attempt` can take over running each batch's writes on a lake, for example to retry them.
+    """
+
+    def process(decoded: DataFrame, batch_id: int) -> None:
+        batch = MessageBatch.of(feed, decoded, batch_id)
+        if attempt:
+            attempt(batch.land)
+        else:
+            batch.land(lake)
+
+    log = topics.stream(feed.topic, batching.max_rows)
+    decoded = decoded_messages(log, feed, batching.replay_memory)
+    every = batching.max_age if keep_running else None
+    return start_query(lake, f"{feed.name}_landing", decoded, process, every)
+
+
+def land_topics(lake: Lake, topics: TopicSource, batching: Batching = IN_BULK) -> None:
+    """Land all that both topics hold now. If one fails, the other still finishes first."""
+    queries = [start_landing(lake, feed, topics, batching) for feed in FEEDS]
+    run_together(lake.spark, *[query.awaitTermination for query in queries])
 
 
-def start_landing(lake: Lake, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Start landing a stream of messages."""
-    return start_query(lake, QUERY_NAME, log, partial(land_messages, lake), every)
+def topic_status(lake: Lake, feed: Feed, offered: int) -> DataFrame:
+    """One row on how far a topic with so many messages has been landed.
+
+    The figures come from bronze, and from the counters that `monitor.storing_counters` has saved.
+    """
+    counters = lake.counters(catalog.STREAM_COUNTERS).read().where(F.col("topic") == feed.topic)
+    contributions = [
+        counters.selectExpr("consumed", "rejected", "1 AS batches"),
+        loads.read_bronze(lake, feed).selectExpr(
+            "1 AS bronze_rows", "int(last_seen_at > ingested_at) AS seen_again"
+        ),
+    ]
+    figures = "rejected", "bronze_rows", "seen_again", "batches"
+    waiting = (offered - F.col("consumed")).alias("waiting")
+    summed = stack(contributions).agg(*totals("consumed", *figures))
+    return summed.select(F.lit(feed.topic).alias("topic"), "consumed", waiting, *figures)
 
 
 def landed_messages(lake: Lake) -> DataFrame:
@@ -67,10 +206,44 @@ def stream_bronze_landing(
 ) -> DataFrame:
     """Land all messages that `topic_messages` holds now, and return the ones that bronze keeps."""
     lake = lake or Lake.scratch(spark)
-    start_landing(lake, Inputs(spark, data_dir).stream("topic_messages")).awaitTermination()
+    land_topics(lake, MessageLog(Inputs(spark, data_dir)))
     return landed_messages(lake)
 
 
+def unknown_field_values(lake: Lake) -> DataFrame:
+    """Every value that bronze holds outside the feeds' known fields, with its path and kind.
+
+    A single one is read with `variant_get(unknown_fields, '$.geo.zones[0]', 'int')`.
+    """
+
+    def fields(feed: Feed) -> DataFrame:
+        landed = lake.read(catalog.BRONZE[feed]).withColumnRenamed(feed.key, "record_key")
+        return landed.select(F.lit(feed.topic).alias("topic"), "record_key", "unknown_fields")
+
+    return leaves(stack(map(fields, FEEDS)), "unknown_fields")
+
+
+def bronze_unknown_fields(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    stream_start: datetime = DEFAULT_STREAM_START,
+) -> DataFrame:
+    """Land `topic_messages`, and list the values of all fields that no schema names.
+
+    The history before `stream_start` is backfilled as a batch, and a stream takes over from there.
+    """
+    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, data_dir)
+    history = inputs.read("topic_messages").where(F.col("received_at") < stream_start)
+
+    def backfill(feed: Feed) -> None:
+        MessageBatch.of(feed, decoded_messages(history, feed), BACKFILL_BATCH).land(lake)
+
+    run_together(spark, *[partial(backfill, feed) for feed in FEEDS])
+    land_topics(lake, MessageLog(inputs, Period(start=stream_start)))
+    return unknown_field_values(lake)
+
+
 def publish_and_land(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish both feeds' new records in time order, land them, and return what bronze keeps.
 
@@ -78,7 +251,7 @@ def publish_and_land(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """
     lake = lake or Lake.scratch(spark)
     source_extract_publish(spark, data_dir, lake)
-    start_landing(lake, lake_topics(lake).stream()).awaitTermination()
+    land_topics(lake, lake_topics(lake))
 
     def records(feed: Feed) -> DataFrame:
         shared = {feed.key: "record_key", feed.time_field: "time_text"}
@@ -99,12 +272,12 @@ def landing_quality_counts(
     rows are the rejected messages, each with the number of times it came.
     """
     lake = lake or Lake.scratch(spark)
-    start_landing(lake, Inputs(spark, data_dir).stream("topic_messages")).awaitTermination()
-    reasons = (bronze.CORRUPT, bronze.MISSING_FIELD, bronze.UNREADABLE_TIME)
-    rejected = lake.read(catalog.REJECTED_MESSAGES)
+    land_topics(lake, MessageLog(Inputs(spark, data_dir)))
+    reasons = bronze.FAILURES
+    rejected = stack(lake.read(catalog.REJECTED_MESSAGES[feed]) for feed in FEEDS)
     landed = stack(lake.table(catalog.BRONZE[feed]).read(lineage=True) for feed in FEEDS)
     contributions = [
-        lake.read(catalog.LANDING_QUALITY).select("topic", "total"),
+        lake.counters(catalog.LANDING_QUALITY).read().select("topic", "total"),
         rejected.selectExpr("topic", *[f"IF(reason = '{r}', copies, 0) AS {r}" for r in reasons]),
         landed.select("_source", F.lit(1), bronze.range_warnings()).toDF("topic", *_KEPT_MEASURES),
     ]

@@ -1,6 +1,7 @@
 """Matching reported shootings with the emergency calls made nearby just before."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from sirenlake.operators.frames import stack, totals
 from sirenlake.operators.materialize import key_set, materialize
 from sirenlake.operators.proximity import BOX, Reach, events_in_reach
 from sirenlake.sources.inputs import Inputs
+from sirenlake.streaming.changes import Changes, follow
 from sirenlake.streaming.runner import start_query
 from sirenlake.streaming.state import cleaned, first_deliveries, history_spec, record
 
@@ -63,21 +65,18 @@ def match_calls(shootings: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def _update_matches(lake: Lake) -> None:
+def _update_matches(lake: Lake, changes: Changes) -> None:
     """Match again the shootings that have changed, or near which a call has."""
     matches, incidents = lake.table(SHOOTING_CALL_MATCHES), lake.table(_INCIDENTS).snapshot()
-    since = matches.snapshot().source_version
-    if since == incidents.version:
-        return
-    is_crime = F.col("feed") == CRIME.name
-    former = incidents.displaced_after(since).where("takes_part")
-    changed = stack([incidents.written_after(since).where("takes_part"), former])
+    is_built, is_crime = bool(matches.snapshot().load), F.col("feed") == CRIME.name
+    former = changes.removed.where("takes_part")
+    changed = stack([changes.added.where("takes_part"), former])
     around = F.array(F.col("time") - MATCH.look_back, F.col("time") + MATCH.look_back)
-    days = incidents.table.periods_of(changed, around) if since else None
+    days = incidents.table.periods_of(changed, around) if is_built else None
     current = incidents.within(days).read().where("takes_part")
     shootings, calls = current.where(is_crime), current.where(~is_crime)
 
-    if since:
+    if is_built:
         stirred = key_set(MATCH.with_home_box(changed, "time"), BOX)
         affected = MATCH.with_touched_boxes(shootings, "time").join(stirred, BOX, "left_semi")
         shootings = materialize(affected.drop(*BOX).distinct())
@@ -86,13 +85,13 @@ def _update_matches(lake: Lake) -> None:
     searched = key_set(MATCH.with_touched_boxes(shootings, "time"), BOX)
     calls = MATCH.with_home_box(calls, "time").join(searched, BOX, "left_semi")
 
-    withdrawn = former.where(is_crime).join(shootings, "record_key", "left_anti")
-    matches.merge(
-        stack([match_calls(shootings, calls), withdrawn.selectExpr("record_key AS offense_id")]),
-        remove_if=F.isnull("matched_calls"),
-        source_version=incidents.version,
-        periods=matches.periods_of(stack([shootings, former]), F.array("time")) if since else None,
-    )
+    rows, periods = match_calls(shootings, calls), None
+    if is_built:
+        withdrawn = former.where(is_crime).join(shootings, "record_key", "left_anti")
+        withdrawn = withdrawn.selectExpr("record_key AS offense_id").distinct()
+        rows = materialize(stack([rows, withdrawn]))
+        periods = matches.periods_of(stack([shootings, former]), F.array("time"))
+    matches.merge(rows, remove_if=F.isnull("matched_calls"), periods=periods)
 
 
 def _positions(lake: Lake, feed: Feed, deliveries: DataFrame, wanted: Column) -> DataFrame:
@@ -118,7 +117,7 @@ def start_matching(
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         record(lake.table(_INCIDENTS), batch)
-        _update_matches(lake)
+        follow(lake, _INCIDENTS, SHOOTING_CALL_MATCHES, partial(_update_matches, lake))
 
     earliest = first_deliveries(stack(sides), _INCIDENTS)
     return start_query(lake, SHOOTING_CALL_MATCHES.name, earliest, process, every)

@@ -7,28 +7,70 @@ failure. Every batch function here can be repeated without harm, which makes the
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.lake.store import Lake
 
+BatchFunction = Callable[[DataFrame, int], None]
+
+POOL_PROPERTY = "spark.scheduler.pool"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def start_query(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    every: timedelta | None = None,
+    lake: Lake, name: str, stream: DataFrame, process: BatchFunction, every: timedelta | None = None
 ) -> StreamingQuery:
     """Call `process` with each micro-batch and its number, resuming from the saved progress.
 
     With `every`, the query keeps running at that interval. Without, it ends once it has caught up.
+    Unless its caller is in a scheduler pool, the query gets one of its own, so that under fair
+    scheduling the backlog of one query does not hold up another.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", lake.stream_checkpoint(name))
-        .foreachBatch(process)
-    )
+    is_adaptive = lake.spark.conf.get(_ADAPTIVE)
+
+    def process_adaptively(batch: DataFrame, batch_id: int) -> None:
+        """A stateful stream turns adaptive execution off, but the writes here are batch jobs."""
+        settings = batch.sparkSession.conf
+        of_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, is_adaptive)
+        try:
+            process(batch, batch_id)
+        finally:
+            settings.set(_ADAPTIVE, of_stream)
+
+    checkpoint = lake.stream_checkpoint(name)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process_adaptively)
     if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+
+    context = lake.spark.sparkContext
+    pool = context.getLocalProperty(POOL_PROPERTY)
+    context.setLocalProperty(POOL_PROPERTY, pool or name)
+    try:
+        return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
+    finally:
+        context.setLocalProperty(POOL_PROPERTY, pool)
+
+
+def catch_up(lake: Lake, name: str, stream: DataFrame, process: BatchFunction) -> None:
+    """Process what is new in a stream as one step of a batch job, raising what `process` raises."""
+    failures: list[Exception] = []
+
+    def noting_failures(batch: DataFrame, batch_id: int) -> None:
+        try:
+            process(batch, batch_id)
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
+    query = start_query(lake, name, stream, noting_failures)
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as wrapped:
+        raise next(iter(failures), wrapped) from None
+    finally:
+        query.stop()

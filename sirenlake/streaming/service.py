@@ -1,7 +1,7 @@
 """The whole pipeline as one application: landing and both refresh jobs, side by side.
 
-Each job is a streaming query over its own input, on its own trigger: landing over the messages, and
-a refresh over the commits of the tables that it reads and over the census files. A job with nothing
+Each job is a streaming query over its own input, on its own trigger: landing over one topic, and a
+refresh over the files that the tables below it gain and over the census files. A job with nothing
 new does not run. Spark starts a query's next batch only when the last one has ended, so a job never
 has two active runs.
 """
@@ -11,21 +11,24 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sirenlake.feeds import CALLS, CRIME
+from sirenlake.feeds import CALLS, CRIME, FEEDS
 from sirenlake.lake import catalog
 from sirenlake.lake.spec import TableSpec
 from sirenlake.lake.store import Lake
 from sirenlake.operators.frames import stack
 from sirenlake.plans import population, refresh
 from sirenlake.plans.cold_start import verified_row_counts
-from sirenlake.sources.folders import Folder
+from sirenlake.session import run_together
 from sirenlake.sources.inputs import Inputs
-from sirenlake.streaming import landing
+from sirenlake.sources.topics import MessageLog, TopicSource
+from sirenlake.streaming.landing import IN_BULK, Batching, start_landing
+from sirenlake.streaming.monitor import storing_counters
 from sirenlake.streaming.runner import start_query
 
 logger = logging.getLogger(__name__)
@@ -37,7 +40,7 @@ _CENSUS = "census_files"
 class Schedule:
     """How often each job runs, and how a failed run is retried before the service gives up."""
 
-    landing: timedelta = timedelta(minutes=1)
+    landing: Batching = IN_BULK
     calls: timedelta = timedelta(minutes=5)
     crime: timedelta = timedelta(hours=1)
     retries: int = 3
@@ -45,19 +48,19 @@ class Schedule:
 
 
 class Service:
-    """Keeps a lake current from a stream of messages and the census files of an input folder."""
+    """Keeps a lake current from the message topics and the census files of an input folder."""
 
     def __init__(
         self,
         lake: Lake,
         inputs: Inputs,
-        log: DataFrame,
+        topics: TopicSource,
         schedule: Schedule = Schedule(),
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ) -> None:
         self._lake = lake
         self._inputs = inputs
-        self._log = log
+        self._topics = topics
         self._schedule = schedule
         self._clock = clock
         # The call job adds call facts and the crime job repairs them; they take turns.
@@ -66,10 +69,10 @@ class Service:
         self._queries: list[StreamingQuery] = []
 
     def start(self) -> list[StreamingQuery]:
-        """Start the three jobs on their schedules. They run until they are stopped or give up."""
+        """Start all jobs on their schedules. Each runs until it is stopped or gives up."""
         self._stopping.clear()
         self._queries = [
-            self._start_landing(self._schedule.landing),
+            *self._start_landings(keep_running=True),
             self._start_call_refresh(self._schedule.calls),
             self._start_crime_refresh(self._schedule.crime),
         ]
@@ -82,14 +85,14 @@ class Service:
             query.stop()
 
     def run(self) -> None:
-        """Run until a job is stopped or fails for good, then stop the others."""
-        streams = self._lake.spark.streams
-        streams.resetTerminated()
-        self.start()
-        try:
-            streams.awaitAnyTermination()
-        finally:
-            self.stop()
+        """Run, storing the streams' counters, until a job is stopped or fails for good."""
+        with storing_counters(self._lake):
+            try:
+                queries = self.start()
+                while not any(query.awaitTermination(1) for query in queries):
+                    pass
+            finally:
+                self.stop()
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, and end with all tables in agreement.
@@ -97,21 +100,31 @@ class Service:
         Calls need the areas that the crime job makes, and its rates need the calls.
         """
         calls, crime = self._start_call_refresh, self._start_crime_refresh
-        for start in (self._start_landing, crime, calls, crime):
+        with storing_counters(self._lake):
+            landings = self._start_landings(keep_running=False)
+            run_together(self._lake.spark, *[query.awaitTermination for query in landings])
+        for start in (crime, calls, crime):
             start(None).awaitTermination()
 
-    def _start_landing(self, every: timedelta | None) -> StreamingQuery:
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self._attempt("landing", lambda lake: landing.land_messages(lake, batch, batch_id))
-
-        return start_query(self._lake, landing.QUERY_NAME, self._log, process, every)
+    def _start_landings(self, keep_running: bool) -> list[StreamingQuery]:
+        return [
+            start_landing(
+                self._lake,
+                feed,
+                self._topics,
+                self._schedule.landing,
+                keep_running=keep_running,
+                attempt=partial(self._attempt, f"{feed.name}_landing"),
+            )
+            for feed in FEEDS
+        ]
 
     def _start_call_refresh(self, every: timedelta | None) -> StreamingQuery:
         def refresh_calls(lake: Lake, _changed: set[str]) -> None:
             with self._call_facts:
                 refresh.refresh_calls(lake)
 
-        landings = self._commits(catalog.BRONZE[CALLS])
+        landings = self._news(catalog.BRONZE[CALLS])
         return self._start_refresh("call_refresh", landings, refresh_calls, every)
 
     def _start_crime_refresh(self, every: timedelta | None) -> StreamingQuery:
@@ -125,16 +138,12 @@ class Service:
             refresh.refresh_area_rates(lake)
 
         sheets = self._inputs.stream(_CENSUS).select(F.lit(_CENSUS).alias("changed"))
-        news = stack([sheets, *map(self._commits, (catalog.BRONZE[CRIME], catalog.FACT_CALLS))])
+        news = stack([sheets, *map(self._news, (catalog.BRONZE[CRIME], catalog.FACT_CALLS))])
         return self._start_refresh("crime_refresh", news, refresh_crime, every)
 
-    def _commits(self, spec: TableSpec) -> DataFrame:
-        """A stream that names the table as `changed` for each write that is committed to it."""
-        spark, location = self._lake.spark, self._lake.table(spec).commit_folder
-        Folder(spark, location).create()
-        return spark.readStream.text(location, wholetext=True).select(
-            F.lit(spec.name).alias("changed")
-        )
+    def _news(self, spec: TableSpec) -> DataFrame:
+        """A stream that names the table as `changed` whenever rows come or go."""
+        return self._lake.table(spec).stream().select(F.lit(spec.name).alias("changed"))
 
     def _start_refresh(
         self,
@@ -173,5 +182,5 @@ def continuous_medallion_service(
     """
     lake, inputs = lake or Lake.scratch(spark), Inputs(spark, data_dir)
     lake.marks.adopt(inputs.read("load_marks"))
-    Service(lake, inputs, inputs.stream("topic_messages"), clock=lambda: lake.run_time).catch_up()
+    Service(lake, inputs, MessageLog(inputs), clock=lambda: lake.run_time).catch_up()
     return verified_row_counts(lake)

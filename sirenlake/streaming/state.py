@@ -1,8 +1,9 @@
 """What a stream remembers of each incident.
 
 Spark's state store keeps the first or the last delivery of every key. A key can return months
-later, so this state never expires. Each batch's winners also go to a history table that is laid out
-by time, from which results are brought up to date without reading the periods that did not change.
+later, so this state never expires; it lies in RocksDB, on the executors' disks. Each batch's
+winners also go to a history table that is laid out by time, from which results are brought up to
+date without reading the periods that did not change.
 """
 
 from collections.abc import Callable, Sequence

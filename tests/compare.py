@@ -47,28 +47,46 @@ def _nearly(value: Any) -> Any:
     return value
 
 
+def scan_metric(frame: DataFrame, metric: str) -> int:
+    """Run the frame, and sum one of Spark's own metrics over all its file scans."""
+    settings = frame.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", False)
+    try:
+        (fresh := frame.select("*")).collect()
+        leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    finally:
+        settings.unset("spark.sql.adaptive.enabled")
+    nodes = map(leaves.apply, range(leaves.size()))
+    scans = [node for node in nodes if "parquet" in node.nodeName()]
+    return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
 class PlainSql:
     """Runs the library's plain SQL statements in DuckDB over an input folder."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, *other_tables: str) -> None:
         self._database = duckdb.connect()
-        for table in INPUT_SCHEMAS:
+        for table in (*INPUT_SCHEMAS, *other_tables):
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             self._database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
 
     def records(self, name: str) -> list[dict[str, Any]]:
         """The rows of the named result as dictionaries."""
-        columns, rows = self._run(name)
+        columns, rows = self._run(plain_sql.statement(name))
         return [dict(zip(columns, row, strict=True)) for row in rows]
 
     def check(self, name: str, frame: DataFrame) -> None:
         """The frame has the columns and rows of the named result."""
-        columns, rows = self._run(name)
+        self.check_statement(plain_sql.statement(name), frame)
+
+    def check_statement(self, statement: str, frame: DataFrame) -> None:
+        """The frame has the columns and rows that the statement selects."""
+        columns, rows = self._run(statement)
         assert frame.columns == columns
         assert_same_rows(frame, rows)
 
-    def _run(self, name: str) -> tuple[list[str], list[tuple]]:
-        cursor = self._database.execute(plain_sql.statement(name))
+    def _run(self, statement: str) -> tuple[list[str], list[tuple]]:
+        cursor = self._database.execute(statement)
         columns = [column[0] for column in cursor.description]
         return columns, [tuple(map(_in_utc, row)) for row in cursor.fetchall()]

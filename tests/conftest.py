@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sirenlake.lake.store import Lake
+from sirenlake.lake.table import POINTER
 from sirenlake.plans.cold_start import build
 from sirenlake.session import build_session
 from sirenlake.sources.folders import Folder
@@ -59,16 +60,28 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 @pytest.fixture
 def fail_next_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Make the next commit of each named table or mark fail, as if the job had stopped there."""
+    """Make the next commit of each named table or mark fail, as if the job had stopped there.
+
+    A table stops at the worst moment: its pointer has moved, but its load is still hidden.
+    """
     pending: list[str] = []
-    publish = Folder.publish
+    publish, put_text = Folder.publish, Folder.put_text
 
-    def publish_or_fail(folder: Folder, draft: str, name: str) -> None:
+    def fail_if_pending(folder: Folder, name: str) -> None:
         for target in pending:
-            if target in folder.location.split("/"):
+            if target in [*folder.location.split("/"), name.removesuffix(".json")]:
                 pending.remove(target)
                 raise InterruptedError(f"stopped before committing {target}")
+
+    def publish_or_fail(folder: Folder, draft: str, name: str) -> None:
+        fail_if_pending(folder, name)
         publish(folder, draft, name)
 
+    def put_or_fail(folder: Folder, name: str, text: str) -> None:
+        if name != POINTER:
+            fail_if_pending(folder, name)
+        put_text(folder, name, text)
+
     monkeypatch.setattr(Folder, "publish", publish_or_fail)
+    monkeypatch.setattr(Folder, "put_text", put_or_fail)
     return lambda *targets: pending.extend(targets)

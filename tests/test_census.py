@@ -15,10 +15,13 @@ from sirenlake.plans.population import (
     FILE_COLUMNS,
     Tally,
     census_file_landing,
+    census_verdicts,
     load_census_files,
+    load_census_sheets,
     population_load_job,
+    stored_verdicts,
 )
-from sirenlake.sources import census_csv
+from sirenlake.sources import census_csv, census_scan
 from sirenlake.sources.inputs import Inputs
 from tests.compare import PlainSql, assert_same_rows, rows_of
 from tests.records import add_file, at, census_row, read_table, write_inputs
@@ -194,6 +197,68 @@ def test_a_file_is_loaded_under_its_stated_year(spark, tmp_path, lake, caplog):
     ]
 
 
+def as_sheets(spark, folder, files):
+    for file in files:
+        path = folder / file["file_name"]
+        if file["csv_text"] is not None:
+            path.write_bytes(file["csv_text"].encode())
+        yield census_scan.open_sheet(spark, str(path), file["acs_year"], file["uploaded_at"])
+
+
+def test_the_csv_source_reads_files_as_python_does(spark, tmp_path, files):
+    files = [*files[:60], census_file(0, f"{HEADER}\nAsh,1") | {"file_name": "a [b]+%20*.txt"}]
+    files = [file | {"acs_year": number} for number, file in enumerate(files)]
+    sheets = list(as_sheets(spark, tmp_path, files))
+    validated = census_scan.validate(spark, sheets)
+    columns = "status", "row_count", "column_count", "missing_required", "missing_expected"
+    assert_same_rows(validated.select("file_name", *columns), map(verdict, files))
+
+    rows = [row.values() for file in files for row in parse(file)[1]]
+    expected = [tuple(None if cell == "" else cell for cell in row) for row in rows]
+    found = census_scan.records(sheets, validated).drop(*FILE_COLUMNS)
+    assert_same_rows(found.replace("", None), expected)
+
+
+def test_a_large_sheet_is_scanned_by_record_with_one_read_per_header(spark, tmp_path, capsys):
+    large = "\n".join([HEADER, *[f"Area {number},5" for number in range(200_000)]])
+    texts = [large, f"{HEADER}\nAsh,1", f"Trees,{HEADER}\n7,Elm,2"]
+    files = [census_file(number, text) for number, text in enumerate(texts)]
+    rows = census_scan.scan(spark, list(as_sheets(spark, tmp_path, files)))
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 2
+    sizes = rows.selectExpr("count(*)", "max(length(array_join(row, '')))")
+    assert rows_of(sizes) == [(200_002, len("Area 1999995"))]
+
+
+def test_what_became_of_each_file(spark, tmp_path, lake, fail_next_commit):
+    files = [
+        census_file(1, "Neighborhood Name\nAsh"),
+        census_file(2, f"{HEADER}\nAsh,N\n Ash ,1\nAsh,2\n,3\n\nElm,4"),
+        census_file(3, f"{HEADER}\nOak,1") | {"uploaded_at": at(2)},
+        census_file(4, HEADER),
+        census_file(5, None, acs_year=2025),
+        census_file(6, f"{HEADER}\nAsh,0", acs_year=2020),
+    ]
+    sheets = list(as_sheets(spark, tmp_path, files))
+    fail_next_commit("census_loads")
+    with pytest.raises(InterruptedError):
+        load_census_sheets(lake, sheets)
+    assert stored_verdicts(lake).isEmpty()
+
+    for offered in (sheets, sheets[::-1]):
+        load_census_sheets(lake, offered)
+        assert rows_of(stored_verdicts(lake).drop("missing_required", "missing_expected")) == [
+            ("f1", 2024, "refused", "missing_columns", 1, 0, 0, 0, "f2"),
+            ("f2", 2024, "loaded", "ok", 5, 2, 2, 1, "f2"),
+            ("f3", 2024, "skipped", "ok", 1, 0, 0, 0, "f2"),
+            ("f4", 2024, "refused", "empty", 0, 0, 0, 0, "f2"),
+            ("f5", 2025, "refused", "absent", 0, 0, 0, 0, None),
+            ("f6", 2020, "loaded", "ok", 1, 0, 1, 0, "f6"),
+        ]
+    from_texts = census_verdicts(spark, write_inputs(tmp_path, census_files=files))
+    assert rows_of(from_texts) == rows_of(stored_verdicts(lake))
+
+
 def test_silver_can_be_run_for_one_year(spark, tmp_path):
     rows = [census_row(1, "Ash"), census_row(2, "Ash", acs_year=2023)]
     folder = write_inputs(tmp_path, census_rows=rows)

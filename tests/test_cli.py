@@ -26,8 +26,6 @@ def test_a_job_runs_as_of_the_given_time(tmp_path, capsys):
 
     cli.main(["show", "calls_quarantine", *folders[2:], "--columns", "reason", "_created_at"])
     assert "|future|2025-04-01 00:00:00|" in capsys.readouterr().out
-    cli.main(["unused", *folders[2:]])
-    assert capsys.readouterr().out == ""
 
 
 @pytest.mark.usefixtures("spark")
@@ -39,6 +37,18 @@ def test_a_refresh_reports_each_layer(tmp_path, capsys):
     assert "|gold|calls|2020-01-0100:00:00|1|0|" in report
 
 
+def test_gold_tables_are_named_for_sql_and_read_by_name(spark, sample_lake, capsys):
+    cli.main(["catalog", "--lake", sample_lake.root, "--database", "sample"])
+    assert "`sample`.safety_profile" in capsys.readouterr().out
+    assert not spark.table("sample.safety_profile").isEmpty()
+    request = ["--table", "dim_location", "--where", "neighborhood = 'TOP'", "--columns", "beat"]
+    cli.main(["run", "gold_table_read", "--data", sample_lake.root, *request, "--limit", "1"])
+    assert "|beat|" in capsys.readouterr().out.replace(" ", "")
+    request = ["--feed", "calls", "--keys", "C-8"]
+    cli.main(["run", "record_lookup", "--data", sample_lake.root, *request])
+    assert "|calls|C-8|bronze|future|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_an_option_that_a_query_would_ignore_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "heatmap_peak", "--data", "anywhere", "--period", "2025"])

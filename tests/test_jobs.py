@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from sirenlake.audits.star import fact_link_audit
 from sirenlake.feeds import CALLS, CRIME
@@ -18,6 +17,7 @@ from sirenlake.plans.call_facts import fact_calls_merge, reenrich_calls
 from sirenlake.plans.cold_start import build
 from sirenlake.plans.corrections import CORRECTED_CRIME, apply_corrections
 from sirenlake.plans.incremental import incremental_layer_run
+from sirenlake.plans.late_files import refresh_and_compare
 from sirenlake.plans.population import FILE_COLUMNS
 from sirenlake.plans.replay import replay_held
 from sirenlake.plans.rollover import census_year_rollover, roll_over
@@ -27,9 +27,6 @@ from sirenlake.sources.inputs import INPUT_SCHEMAS, Inputs
 from tests.compare import PlainSql, rows_of
 from tests.records import add_file, at, call, census_row, crime, read_table, write_inputs, written
 
-# Landing runs as a stream, which wraps the error that stops it.
-STOPPED = (InterruptedError, StreamingQueryException)
-
 ONE_AREA = {
     "census_rows": [census_row(1, "Ash")],
     "fallback_centroids": [{"area": "Ash", "lat": 47.0, "lon": -122.0}],
@@ -64,13 +61,13 @@ def test_a_build_survives_stops_and_then_loads_only_what_is_new(
     def build_through(*stops):
         for stop in stops:
             fail_next_commit(stop)
-            with pytest.raises(STOPPED, match=f"stopped before committing {stop}"):
+            with pytest.raises(InterruptedError, match=f"stopped before committing {stop}"):
                 build(lake, inputs)
         build(lake, inputs)
 
     # A call keeps the area it was given, so the calls come once the centroids have settled.
     deliver(CRIME, early=True)
-    build_through("crime_quarantine", "fact_crime")
+    build_through("silver_crime", "fact_crime")
     deliver(CRIME, early=False)
     deliver(CALLS, early=True)
     build_through("gold_crime")
@@ -79,15 +76,16 @@ def test_a_build_survives_stops_and_then_loads_only_what_is_new(
 
     expected = PlainSql(inputs.folder)
     for feed in (CALLS, CRIME):
-        expected.check(f"bronze_{feed.name}", loads.read_bronze(lake, feed).drop("payload"))
+        landed = loads.read_bronze(lake, feed)
+        expected.check(f"bronze_{feed.name}", landed.drop(*catalog.ORIGIN_COLUMNS))
     for spec in catalog.MAIN_TABLES:
         if spec not in catalog.BRONZE.values():
             expected.check(spec.name, lake.read(spec).drop("delivery_id", *FILE_COLUMNS))
 
-    versions = [lake.table(spec).snapshot().version for spec in catalog.MAIN_TABLES]
+    last_loads = [lake.table(spec).snapshot().load for spec in catalog.MAIN_TABLES]
     reports = refresh.refresh_calls(lake) + refresh.refresh_crime(lake, inputs)
     assert {(report.processed, report.skipped) for report in reports} == {(0, 0)}
-    assert [lake.table(spec).snapshot().version for spec in catalog.MAIN_TABLES] == versions
+    assert [lake.table(spec).snapshot().load for spec in catalog.MAIN_TABLES] == last_loads
 
 
 def test_a_file_that_appears_late_reaches_the_facts(spark, tmp_path, lake):
@@ -99,6 +97,34 @@ def test_a_file_that_appears_late_reaches_the_facts(spark, tmp_path, lake):
     assert rows_of(lake.read(catalog.FACT_CALLS), "event_id") == [("C10",), ("C11",), ("C5",)]
 
 
+def test_a_late_file_adds_its_new_keys_and_leaves_reported_facts_alone(spark, tmp_path, lake):
+    first = [call(10), call(11, datetime="2025-03-01Z"), call(12), call(13, datetime="soon")]
+    inputs = Inputs(spark, write_inputs(tmp_path, dispatch_calls=first))
+    refresh.refresh_feed(replace(lake, run_time=at(100)), CALLS, inputs)
+    late = [
+        call(1, incident_number="C10", type="earlier"),
+        call(2, incident_number="C11"),
+        call(20, incident_number="C12"),
+        call(4, incident_number="C13", type="second"),
+        call(3, incident_number="C13"),
+        call(5, datetime=written(60)),
+    ]
+    add_file(tmp_path, CALLS.input_table, late)
+    columns = "event_id", "run", "event_type", "last_seen_at", "count_before", "count_after"
+    assert rows_of(refresh_and_compare(lake, inputs), *columns) == [
+        ("C10", 1, "AID", at(10), 2, 3),
+        ("C12", 1, "AID", at(20), 2, 3),
+        ("C13", 2, "AID", at(4), 2, 3),
+        ("C5", 2, "AID", at(5), 0, 1),
+    ]
+    created = rows_of(lake.read(catalog.FACT_CALLS, lineage=True), "event_id", "_created_at")
+    assert [time for _, time in created] == [at(100), at(100), lake.run_time, lake.run_time]
+
+    add_file(tmp_path, CALLS.input_table, late)
+    assert [report.processed for report in refresh.refresh_feed(lake, CALLS, inputs)] == [0, 0]
+    assert rows_of(lake.read(catalog.SIGHTINGS[CALLS])) == [("C12", at(20))]
+
+
 def test_a_report_names_the_table_that_was_never_built(spark, tmp_path, lake):
     fact_crime(spark, write_inputs(tmp_path, crime_reports=[crime(1)]), lake)
     with pytest.raises(UnbuiltTableError, match="crime_by_category_month has never been built"):
@@ -208,7 +234,7 @@ def test_a_repair_writes_only_when_it_can_change_something(spark, tmp_path, lake
     folder = write_inputs(tmp_path, stored_call_facts=calls, **areas)
     assert reenrich_calls(spark, folder, lake).where("repaired").count() == repaired
     assert reenrich_calls(spark, folder, lake).where("repaired").count() == 0
-    assert lake.table(catalog.FACT_CALLS).snapshot().version == 1 + repaired
+    assert len(list(tmp_path.glob("lake/gold/fact_calls/load-*"))) == 1 + repaired
 
 
 def test_the_link_audit_finds_missing_and_outdated_areas(spark, tmp_path, lake):

@@ -11,7 +11,7 @@ from sirenlake.lake.store import Lake
 from sirenlake.operators.frames import literal_rows
 from sirenlake.plans.extract import lake_topics, source_extract_publish
 from sirenlake.sources.topics import from_kafka
-from sirenlake.streaming.landing import publish_and_land, start_landing, stream_bronze_landing
+from sirenlake.streaming.landing import land_topics, publish_and_land, stream_bronze_landing
 from tests.compare import rows_of
 from tests.records import add_file, as_message, at, call, message, write_inputs, written
 
@@ -93,9 +93,10 @@ def test_landing_quarantines_and_counts_what_cannot_land(spark, tmp_path, lake):
     log += [message(5, CALLS.topic, "{"), message(6, "heartbeat", "{")]
     stream_bronze_landing(spark, write_inputs(tmp_path, topic_messages=log), lake)
 
-    rejected = rows_of(lake.read(catalog.REJECTED_MESSAGES), "message_id", "reason")
+    rejected = rows_of(lake.read(catalog.REJECTED_MESSAGES[CALLS]), "message_id", "reason")
     assert rejected == [(3, "unreadable_time"), (4, "missing_field"), (5, "corrupt")]
-    assert rows_of(lake.read(catalog.LANDING_QUALITY)) == [(0, CALLS.topic, 5, 1, 1, 1, 1, 1, 2)]
+    quality = lake.counters(catalog.LANDING_QUALITY).read()
+    assert rows_of(quality) == [(0, CALLS.topic, 5, 1, 1, 1, 1, 1, 2)]
 
 
 def test_published_records_land_unchanged_and_later_runs_start_at_the_mark(
@@ -113,7 +114,7 @@ def test_published_records_land_unchanged_and_later_runs_start_at_the_mark(
     with pytest.raises(InterruptedError):
         publish()
     assert lake.marks.get("bronze", CALLS).status == "init"
-    start_landing(lake, lake_topics(lake).stream()).awaitTermination()
+    land_topics(lake, lake_topics(lake))
     assert lake.read(catalog.BRONZE[CALLS]).isEmpty()
 
     assert publish() == [(at(9), 2, "complete")]
@@ -122,7 +123,7 @@ def test_published_records_land_unchanged_and_later_runs_start_at_the_mark(
     add_file(tmp_path, "dispatch_calls", second)
     assert publish() == [(at(10), 1, "complete")]
 
-    start_landing(lake, lake_topics(lake).stream()).awaitTermination()
+    land_topics(lake, lake_topics(lake))
     landed = lake.read(catalog.BRONZE[CALLS])
     sent = [tuple(record[field] for field in CALLS.fields) for record in first + second]
     assert rows_of(landed, *CALLS.fields) == sent

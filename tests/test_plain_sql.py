@@ -4,6 +4,7 @@ import pytest
 
 from sirenlake import plain_sql, registry
 from sirenlake.lake import catalog
+from sirenlake.lake.catalog import ORIGIN_COLUMNS
 from sirenlake.lake.store import Lake
 from sirenlake.plans import cold_start
 from sirenlake.plans.population import FILE_COLUMNS
@@ -16,7 +17,9 @@ QUERIES = registry.all_queries()
 READERS = [
     name for package in ("reports", "analytics", "models") for name in registry.queries_in(package)
 ]
-STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
+# The requests to a built lake have tests of their own.
+REQUESTS = registry.queries_in("serving")
+STATED = [name for name in QUERIES if plain_sql.has_statement(name) and name not in REQUESTS]
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in READERS])
@@ -31,7 +34,7 @@ def test_readers_on_the_lake(spark, sample_lake, sample_sql, name):
 
 @pytest.mark.parametrize("spec", catalog.MAIN_TABLES, ids=lambda spec: spec.name)
 def test_tables_of_a_full_build(sample_lake, sample_sql, spec):
-    internal = ["payload", *FILE_COLUMNS] if spec.layer == "bronze" else ["delivery_id"]
+    internal = [*ORIGIN_COLUMNS, *FILE_COLUMNS] if spec.layer == "bronze" else ["delivery_id"]
     sample_sql.check(spec.name, sample_lake.read(spec).drop(*internal))
 
 

@@ -14,6 +14,7 @@ from sirenlake.functions.times import Period
 from sirenlake.lake import catalog
 from sirenlake.lake.table import stored
 from sirenlake.layers import facts
+from sirenlake.operators.keys import KeySet
 from sirenlake.plans.views import DerivedTables
 from sirenlake.reports.offenses import top_categories
 from sirenlake.reports.summary import period_records, period_summary
@@ -49,13 +50,34 @@ def test_a_table_is_a_plain_scan(sample_lake, plan_of):
     assert not re.search("Join|Exchange", plan_of(sample_lake.read(catalog.FACT_CRIME)))
 
 
-def test_a_merge_shuffles_its_batch_and_not_the_table(spark, sample_lake, plan_of):
-    batch = spark.range(10**9).selectExpr("string(id) AS event_id")
-    with sample_lake.table(catalog.FACT_CALLS).snapshot().matching(batch.hint("merge")) as matched:
-        plan = plan_of(matched.select("event_id", stored("_digest")))
-    assert "SortMergeJoin" in plan
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
-    assert "ReadSchema: struct<event_id:string,_digest:bigint>" in plan
+@pytest.mark.parametrize(("size", "narrowed_by"), [(1, "EqualTo"), (20, "In"), (5000, "LeftSemi")])
+def test_a_merge_sorts_only_matching_stored_keys(spark, sample_lake, plan_of, size, narrowed_by):
+    batch = spark.range(size).selectExpr("string(id) AS event_id")
+    calls = sample_lake.table(catalog.FACT_CALLS).snapshot()
+    matched = calls.matching(batch.hint("merge"), KeySet.of(batch))
+    plan = plan_of(matched.select("event_id", stored("_digest"), stored("_folder")))
+    assert re.search(rf"PushedFilters: .*{narrowed_by}\(|BroadcastHashJoin {narrowed_by}", plan)
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<event_id:string,_digest:bigint>"]
+
+
+@pytest.mark.parametrize(("name", "jobs"), [("bronze_calls", 3), ("silver_crime", 3)])
+def test_a_first_load_is_written_once_and_not_read_back(spark, sample_dir, lake, name, jobs):
+    context = spark.sparkContext
+    context.setJobGroup(name, "counted")
+    try:
+        registry.all_queries()[name](spark, sample_dir, lake)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(name)) == jobs
+
+
+def test_the_code_generated_for_the_census_compiles(spark, sample_dir, lake):
+    spark.conf.set("spark.sql.codegen.fallback", False)
+    try:
+        for _ in ("first load", "merge"):
+            assert not registry.all_queries()["silver_population"](spark, sample_dir, lake).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
 
 
 def test_a_month_is_read_without_the_files_of_other_months(spark, sample_lake):

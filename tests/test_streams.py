@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 from sirenlake import registry
 from sirenlake.feeds import CALLS, CRIME, FEEDS
 from sirenlake.lake import catalog
-from sirenlake.lake.table import Snapshot
+from sirenlake.lake.table import Snapshot, period_of
 from sirenlake.sources.inputs import INPUT_SCHEMAS, Inputs
+from sirenlake.sources.topics import MessageLog
+from sirenlake.streaming.landing import Batching
 from sirenlake.streaming.service import Schedule, Service, continuous_medallion_service
 from tests.compare import PlainSql, rows_of
 from tests.records import (
@@ -98,6 +100,11 @@ def test_shuffled_batches_with_a_stop(spark, data_root, tmp_path, lake, fail_nex
                 stream(spark, folder, lake)
         PlainSql(folder).check(name, stream(spark, folder, lake))
 
+    # RocksDB saves its state as changelogs; the store on the heap would leave deltas.
+    kinds = {path.suffix for path in tmp_path.glob("lake/checkpoints/*/state/*/*/*")}
+    assert ".delta" not in kinds
+    assert (".changelog" in kinds) == ("landing" not in name)
+
 
 @pytest.mark.parametrize("name", ["stream_repeat_address_alerts", "stream_shooting_call_match"])
 def test_a_small_batch_reads_only_the_days_it_affects(spark, tmp_path, lake, monkeypatch, name):
@@ -114,13 +121,12 @@ def test_a_small_batch_reads_only_the_days_it_affects(spark, tmp_path, lake, mon
     def noting(method):
         def noted(snapshot, *arguments, **options):
             if snapshot.table.spec.layer == "state":
-                days.update(path.rpartition("=")[2] for path in snapshot.folders)
+                days.update(map(period_of, snapshot.folders))
             return method(snapshot, *arguments, **options)
 
         return noted
 
-    for method in (Snapshot.read, Snapshot.by_key):
-        monkeypatch.setattr(Snapshot, method.__name__, noting(method))
+    monkeypatch.setattr(Snapshot, "scan", noting(Snapshot.scan))
     add_file(tmp_path, CALLS.input_table, [call(99, datetime=written(29 * day + 730))])
     PlainSql(folder).check(name, stream(spark, folder, lake))
     assert {"2025-03-30"} <= days <= {"2025-03-29", "2025-03-30"}
@@ -164,9 +170,9 @@ def test_the_service_builds_the_same_lake_as_a_batch_load(spark, data_root, tmp_
 
 def test_the_service_retries_and_keeps_going(spark, tmp_path, town, lake, fail_next_commit):
     inputs, second = Inputs(spark, town), timedelta(seconds=1)
-    schedule = Schedule(second, second, 2 * second, retry_pause=timedelta(0))
+    schedule = Schedule(Batching(max_age=second), second, 2 * second, retry_pause=timedelta(0))
     fail_next_commit("bronze_crime", "bronze_crime", "bronze_crime", "fact_calls")
-    service = Service(lake, inputs, inputs.stream("topic_messages"), schedule)
+    service = Service(lake, inputs, MessageLog(inputs), schedule)
     queries = service.start()
     try:
         add_file(tmp_path, "topic_messages", [as_message(CALLS, call(3))])
@@ -181,8 +187,8 @@ def test_the_service_retries_and_keeps_going(spark, tmp_path, town, lake, fail_n
 
 def test_the_service_gives_up_after_three_retries(spark, town, lake, fail_next_commit):
     inputs = Inputs(spark, town)
-    fail_next_commit(*["landing_quality"] * 4)
+    fail_next_commit(*["bronze_crime"] * 4)
     schedule = Schedule(retry_pause=timedelta(0))
     with pytest.raises(StreamingQueryException, match="stopped before committing"):
-        Service(lake, inputs, inputs.stream("topic_messages"), schedule).run()
+        Service(lake, inputs, MessageLog(inputs), schedule).run()
     assert not spark.streams.active

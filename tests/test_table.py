@@ -1,23 +1,26 @@
-"""Keyed tables: merging, layout, compaction, failed writes and counts that follow a table."""
+"""Keyed tables: merging, layout, failed writes, and the streams and counts that follow a table."""
 
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from sirenlake.lake.counts import refresh_counts
-from sirenlake.lake.journal import Journal
 from sirenlake.lake.spec import TableSpec
-from sirenlake.lake.table import stored
+from sirenlake.lake.table import POINTER, ConcurrentWriteError, Table, stored
+from sirenlake.operators import materialize
 from sirenlake.operators.frames import count_by, literal_rows
+from sirenlake.operators.keys import FEW_KEYS
 from sirenlake.operators.rules import DuplicateKeyError
+from sirenlake.streaming.changes import follow, refresh_counts
 from tests.compare import rows_of
 from tests.records import at
 
 ITEMS = TableSpec("test", "items", "made_up", ("name",), "name string, size int")
 DATED = replace(ITEMS, schema=f"{ITEMS.schema}, time timestamp", dated_by="time")
+GROWING = replace(ITEMS, grows=True)
 SIZES = TableSpec("test", "sizes", "items", ("size",), "size int, items bigint")
 
 
@@ -33,7 +36,7 @@ def test_an_unwritten_table_is_empty_but_has_its_columns(lake):
     assert lake.read(ITEMS).isEmpty()
 
 
-@pytest.mark.parametrize("spec", [ITEMS, DATED])
+@pytest.mark.parametrize("spec", [ITEMS, GROWING, DATED])
 def test_a_merge_keeps_only_the_creation_time(lake, items, spec):
     replace(lake, run_time=at(0)).table(spec).merge(items(a=1, b=2))
     table = replace(lake, run_time=at(5)).table(spec)
@@ -44,7 +47,8 @@ def test_a_merge_keeps_only_the_creation_time(lake, items, spec):
         ("c", 3, at(5), at(5)),
     ]
     assert table.merge(table.read()) == 0
-    assert table.snapshot().version == 2
+    pointer, *loads = sorted(path.name for path in Path(lake.root, "test", "items").iterdir())
+    assert (pointer, len(loads)) == (POINTER, 2)
 
 
 def test_a_merge_rewrites_only_the_months_in_which_a_row_changes(lake, items):
@@ -56,32 +60,33 @@ def test_a_merge_rewrites_only_the_months_in_which_a_row_changes(lake, items):
     assert rows_of(table.read(), "name", "size") == [
         ("a", 1), ("b", 4), ("c", 2), ("d", 3), ("e", 3)
     ]
-    assert table.unused_folders(keep_versions=1) == [f"{table.location}/{february}"]
 
 
 def test_a_small_table_stays_one_folder(lake, items):
     table = lake.table(ITEMS)
     for batch in (items(a=1), items(b=2), items(b=3)):
         table.merge(batch)
-    table.merge(items(a=1), source_version=7)
+    table.merge(items(a=1), batch=7)
+    table.merge(items(a=9), batch=7)
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
-    assert (len(table.snapshot().folders), table.snapshot().source_version) == (1, 7)
+    assert (len(table.snapshot().folders), table.snapshot().batch) == (1, 7)
 
 
 def test_inserting_known_keys_commits_nothing(lake, items):
     table = lake.table(ITEMS)
     table.insert_new(items(a=1))
+    load = table.snapshot().load
     assert table.insert_new(items(a=2)) == 0
-    assert table.snapshot().version == 1
+    assert table.snapshot().load == load
     assert rows_of(table.read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("spec", [ITEMS, DATED])
+@pytest.mark.parametrize("spec", [ITEMS, GROWING, DATED])
 def test_a_checked_table_refuses_a_write_that_repeats_a_key(lake, items, spec):
     table = lake.table(replace(spec, check_key=True))
     with pytest.raises(DuplicateKeyError):
         table.merge(items(a=1).union(items(a=2)))
-    assert table.snapshot().version == 0
+    assert table.snapshot().load is None
 
 
 def test_conditions_and_values_see_the_stored_row(lake, items):
@@ -92,40 +97,84 @@ def test_conditions_and_values_see_the_stored_row(lake, items):
     assert rows_of(table.read()) == [("a", 5), ("b", 14), ("c", 2)]
 
 
-def test_a_frame_keeps_showing_the_version_it_was_read_at(lake, items):
+def test_a_frame_keeps_its_rows_when_the_table_is_written(lake, items):
     table = lake.table(ITEMS)
     table.merge(items(a=1))
     before = table.read()
     table.replace(items(b=2))
     assert (rows_of(before), rows_of(table.read())) == ([("a", 1)], [("b", 2)])
-    assert len(table.unused_folders(keep_versions=1)) == 1
-    assert table.unused_folders(keep_versions=2) == []
 
 
-def test_a_stop_before_the_commit_leaves_the_table_as_it_was(lake, items, fail_next_commit):
-    table = lake.table(ITEMS)
+@pytest.mark.parametrize("spec", [ITEMS, DATED])
+def test_a_stop_before_the_commit_leaves_the_table_as_it_was(lake, items, fail_next_commit, spec):
+    table = lake.table(spec)
     table.merge(items(a=1))
     fail_next_commit("items")
     with pytest.raises(InterruptedError):
         table.merge(items(a=2, b=2))
-    assert rows_of(table.read()) == [("a", 1)]
+    assert rows_of(table.read(), "name", "size") == [("a", 1)]
     table.merge(items(a=2, b=2))
-    assert rows_of(table.read()) == [("a", 2), ("b", 2)]
+    assert rows_of(table.read(), "name", "size") == [("a", 2), ("b", 2)]
+
+
+def test_the_slower_of_two_writers_fails(lake, items, monkeypatch):
+    slow, commit = lake.table(ITEMS), Table._commit
+
+    def overtaken(*arguments):
+        lake.table(ITEMS).merge(items(a=1))
+        commit(slow, *arguments)
+
+    monkeypatch.setattr(slow, "_commit", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        slow.merge(items(a=2))
+    assert rows_of(slow.read()) == [("a", 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, materialize.BROADCAST_LIMIT_BYTES])
+def test_many_keys_are_merged_alike_at_any_size(lake, items, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    before = {f"k{n}": n % 2 + 1 for n in range(3 * FEW_KEYS)}
+    batch = {f"k{n}": 2 for n in range(2 * FEW_KEYS, 4 * FEW_KEYS)}
+    lake.table(DATED).merge(items(**before))
+    assert lake.table(DATED).merge(items(**batch)) == 1.5 * FEW_KEYS
+    assert rows_of(lake.read(DATED), "name", "size") == sorted((before | batch).items())
+
+
+def test_a_follower_gets_each_committed_change_once(lake, items, fail_next_commit):
+    def news():
+        seen = []
+        follow(lake, DATED, SIZES, lambda changes: seen.extend(changes.latest().collect()))
+        return sorted((row.name, row.size, row.withdrawn) for row in seen)
+
+    table = lake.table(DATED)
+    assert news() == []
+    table.merge(items(a=1, b=1, c=1))
+    assert news() == [("a", 1, False), ("b", 1, False), ("c", 1, False)]
+
+    fail_next_commit("items")
+    with pytest.raises(InterruptedError):
+        table.merge(items(never=1))
+    for batch in (items(a=2, b=None, d=4), items(a=3, d=None)):
+        table.merge(batch, remove_if=F.isnull("size"))
+    assert news() == [("a", 3, False), ("b", None, True), ("d", None, True)]
+    assert news() == []
+
+
+def count_sizes(lake):
+    refresh_counts(lake, DATED, SIZES, lambda rows: count_by(rows, "size", name="items"), ["size"])
+    return rows_of(lake.read(SIZES))
 
 
-def test_two_writers_cannot_commit_the_same_version(spark, tmp_path):
-    one, other = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
-    for number in range(1, 12):
-        one.write(number, {"by": "one"})
-    assert other.latest() == 11
-    with pytest.raises(FileExistsError):
-        other.write(11, {"by": "other"})
-    assert other.read(11) == {"by": "one"}
+def test_counts_that_a_backfill_has_replaced_are_not_added_to(spark, lake, items):
+    lake.table(DATED).merge(items(a=1))
+    assert count_sizes(lake) == [(1, 1)]
+    lake.table(DATED).merge(items(b=1))
+    lake.table(SIZES).replace(literal_rows(spark, [(1, 2)], SIZES.schema))
+    assert count_sizes(lake) == [(1, 2)]
 
 
-def test_random_merges_with_compaction_match_a_dictionary(lake, items):
-    chance = random.Random(7)
-    table, sizes = lake.table(DATED), lake.table(SIZES)
+def test_random_merges_match_a_dictionary(lake, items):
+    chance, table = random.Random(7), lake.table(DATED)
     model = {f"k{n}": n % 4 + 1 for n in range(60)}
     table.merge(items(**model))
 
@@ -133,10 +182,6 @@ def test_random_merges_with_compaction_match_a_dictionary(lake, items):
         batch = {f"k{chance.randrange(55, 65)}": chance.choice([None, 1, 5, 6]) for _ in range(6)}
         table.merge(items(**batch), remove_if=F.isnull("size"))
         model = {name: size for name, size in (model | batch).items() if size is not None}
-        if step % 4 == 3:
-            table.compact()
-            assert len(table.snapshot().folders) == len(set(model.values()))
         assert rows_of(table.read(), "name", "size") == sorted(model.items())
         if step % 3 == 2:
-            refresh_counts(sizes, table, lambda rows: count_by(rows, "size", name="items"))
-            assert rows_of(sizes.read()) == sorted(Counter(model.values()).items())
+            assert count_sizes(lake) == sorted(Counter(model.values()).items())
