@@ -26,7 +26,7 @@ _TICKETS_PER_LOT = 8192
 class Mixture:
     """A planned mix.
 
-    `documents` has `doc_id`, `source`, `size`, `source_size` and `target` for each input row.
+    `documents` has `doc_id`, `source`, `size`, `source_size` and `target` for each document.
     `pieces` says what the output holds: at `shard`, `slot` and `offset` stand `length` words of
     `doc_id`, from its word number `start`, taken in pass number `epoch` over its source.
     """
@@ -62,9 +62,8 @@ class Mixture:
             (F.sum("length") == F.max("size")).alias(whole),
         )
         spaced = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
-        split = with_costly_columns(
-            docs.join(passes.drop("epoch"), "doc_id"), {words: F.when(~F.col(whole), spaced)}
-        )
+        drawn = docs.dropDuplicates(["doc_id"]).join(passes.drop("epoch"), "doc_id")
+        split = with_costly_columns(drawn, {words: F.when(~F.col(whole), spaced)})
         part = F.array_join(F.flatten(F.transform(wanted, lambda at: _stretch(words, at))), "")
         text = F.when(F.col(whole), F.col("text")).otherwise(part)
         return split.withColumn("text", text).drop(wanted, whole, words)
@@ -89,7 +88,8 @@ def mix_sources(
 
     A null source is a source of its own, the last in order. A null or empty text has size 0 and is
     never taken, nor is a row without `doc_id`. Rows that share a `doc_id` are taken for copies of
-    one document, which counts once. Other columns are ignored; no rows give an empty mix.
+    one document, which is listed and mixed once. A very long text spans many blocks. Other columns
+    are ignored; no rows give an empty mix.
     """
     # A struct compares equal even where the source is null.
     source = F.struct("source").alias("key")
@@ -113,7 +113,7 @@ def mix_sources(
         .where(F.col("length") > 0)
         .select("shard", "slot", "offset", "doc_id", "size", "start", "length", "epoch")
     )
-    documents = sources.join(sized, "left")
+    documents = sources.join(distinct.unionByName(sized.where(F.isnull("doc_id"))), "left")
     return Mixture(
         documents.select("doc_id", "key.source", "size", "source_size", "target"), pieces
     )

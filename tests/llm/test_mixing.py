@@ -73,8 +73,13 @@ def test_shard_counts_vary_like_multinomial_draws(mixture):
 
 
 def test_repeated_rows_and_other_partitions_give_the_same_mix(docs, mixture):
-    again = mix_sources(docs.union(docs).repartition(5), [1, 2, 3], block_words=16, shard_blocks=25)
+    doubled = docs.union(docs).repartition(5)
+    again = mix_sources(doubled, [1, 2, 3], block_words=16, shard_blocks=25)
     assert rows_of(again.pieces) == rows_of(mixture.pieces)
+    assert rows_of(again.taken().dropna(subset="doc_id")) == rows_of(
+        mixture.taken().dropna(subset="doc_id")
+    )
+    assert rows_of(again.texts(doubled)) == rows_of(mixture.texts(docs))
 
 
 def test_named_weights_leave_other_sources_out(spark):
