@@ -58,6 +58,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     A row has no links if its id, label or vector is null, or its vector is zero or has a null or
     non-finite component. Vectors of different lengths are never linked. Rows that share a `vec_id`
     are taken for copies of one row and get the same result. Other columns are ignored.
+    No rows give none.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))

@@ -55,6 +55,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A null or wordless text has no shingles and no links. A row without `doc_id` has no links either
     and is kept. Rows that share a `doc_id` are taken for copies of one document and get the same
     result. Other columns are ignored.
+    A very long text counts whole, and must fit in the memory of a task. No rows give none.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketched, _ = spool(_sketched(texts, similarity))

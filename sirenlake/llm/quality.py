@@ -68,6 +68,7 @@ def score_quality(
     A null text is empty. A null language is a language of its own. Distances are null, and the base
     rules alone decide, where the language has no reference or the text is too short. Repeated rows
     are scored alike, and the new columns replace any of the same names.
+    A very long text counts whole, and must fit in the memory of a task. No rows give none.
     """
     if references is None:
         references = fit_references(docs, rules)

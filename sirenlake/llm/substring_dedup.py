@@ -53,6 +53,7 @@ def dedup_passages(
 
     A null text has no words. A row without `doc_id` loses nothing and affects no other. Rows that
     share a `doc_id` are taken for copies, which repeat each other. Other columns are ignored.
+    A very long text counts whole, and must fit in the memory of a task. No rows give none.
     """
     corpus = ShardedTexts(docs, shard_bytes)
     sharding = corpus.sharding

@@ -50,6 +50,7 @@ def dedup_bytes(
     A null text is empty. A row without `doc_id` loses nothing and affects no other. Rows that share
     a `doc_id` are taken for copies of one document and lose the same spans. Other columns are
     ignored.
+    A very long text counts whole, and must fit in the memory of a task. No rows give none.
     """
     corpus = ShardedTexts(docs, shard_bytes)
     sharding = corpus.sharding
