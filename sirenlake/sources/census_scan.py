@@ -1,7 +1,9 @@
 """Census sheets that lie in files, read record by record with Spark's CSV source.
 
 That source applies one header to all files of a read, while the sheets' columns differ. So only the
-header line of each file is read beforehand, and there is one read for each distinct header.
+header line of each file is read beforehand, and there is one read for each distinct header. It
+expects all records of a file to end as its first line does, in CRLF or in LF, and reads that line
+end inside a cell as LF.
 """
 
 import codecs

@@ -4,6 +4,7 @@ import csv
 import io
 import logging
 import random
+import re
 
 import pytest
 
@@ -205,18 +206,26 @@ def as_sheets(spark, folder, files):
         yield census_scan.open_sheet(spark, str(path), file["acs_year"], file["uploaded_at"])
 
 
+def as_scanned(cell):
+    return (re.sub("\r+\n", "\n", cell) or None) if isinstance(cell, str) else cell
+
+
 def test_the_csv_source_reads_files_as_python_does(spark, tmp_path, files):
     files = [*files[:60], census_file(0, f"{HEADER}\nAsh,1") | {"file_name": "a [b]+%20*.txt"}]
     files = [file | {"acs_year": number} for number, file in enumerate(files)]
+    for file in files:
+        # The sheets of noise end their records in CRLF, so their headers must do so too.
+        text = file["csv_text"]
+        file["csv_text"] = text and text.replace(f"{HEADER},Male\n", f"{HEADER},Male\r\n")
     sheets = list(as_sheets(spark, tmp_path, files))
     validated = census_scan.validate(spark, sheets)
     columns = "status", "row_count", "column_count", "missing_required", "missing_expected"
     assert_same_rows(validated.select("file_name", *columns), map(verdict, files))
 
     rows = [row.values() for file in files for row in parse(file)[1]]
-    expected = [tuple(None if cell == "" else cell for cell in row) for row in rows]
+    expected = [tuple(map(as_scanned, row)) for row in rows]
     found = census_scan.records(sheets, validated).drop(*FILE_COLUMNS)
-    assert_same_rows(found.replace("", None), expected)
+    assert sorted(tuple(map(as_scanned, row)) for row in rows_of(found)) == sorted(expected)
 
 
 def test_a_large_sheet_is_scanned_by_record_with_one_read_per_header(spark, tmp_path, capsys):

@@ -15,6 +15,7 @@ from sirenlake.lake import catalog
 from sirenlake.lake.table import stored
 from sirenlake.layers import facts
 from sirenlake.operators.keys import KeySet
+from sirenlake.plans.single_tables import silver_population
 from sirenlake.plans.views import DerivedTables
 from sirenlake.reports.offenses import top_categories
 from sirenlake.reports.summary import period_records, period_summary
@@ -75,7 +76,7 @@ def test_the_code_generated_for_the_census_compiles(spark, sample_dir, lake):
     spark.conf.set("spark.sql.codegen.fallback", False)
     try:
         for _ in ("first load", "merge"):
-            assert not registry.all_queries()["silver_population"](spark, sample_dir, lake).isEmpty()
+            assert not silver_population(spark, sample_dir, lake).isEmpty()
     finally:
         spark.conf.unset("spark.sql.codegen.fallback")
 
