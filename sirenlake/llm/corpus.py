@@ -1,5 +1,8 @@
 """The corpus tables, and the conventions that all text operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Texts vary widely in length, so the batches sent to Python are bounded in bytes, not only in rows.
 _ARROW_BATCH_BYTES = 8 * 1024 * 1024
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -18,6 +22,17 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For steps that store their results: Spark drops the shuffle files of each as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<table>.parquet` from the folder, in a tuned session."""
     return tune(spark).read.parquet(f"{data_dir}/{table}.parquet")

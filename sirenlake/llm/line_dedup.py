@@ -1,9 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly. DataFrame operations only.
 
-Edit distance decides whether two lines are alike, and is checked for lines that share a bucket.
-A short line lies in a bucket for each way of deleting as many characters as may be edited, which
-misses no pair. A longer one lies in a bucket for each band of the MinHashes of all its character
-n-grams (Broder, "On the resemblance and containment of documents", 1997).
+Lines meet by the blocks of their fingerprints, and edit distance decides whether two that have met
+are alike. Until then only numbers are shuffled; text is fetched for the lines that need checking.
 """
 
 from decimal import Decimal
@@ -11,163 +9,108 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.llm.corpus import spread, unused_name
+from sirenlake.llm import line_prints
+from sirenlake.llm.corpus import freeing_shuffles, spread, unused_name
+from sirenlake.llm.edit_similarity import within_edits
 from sirenlake.llm.groups import connected_groups, extended, with_group
-from sirenlake.operators.frames import count_by, with_costly_columns
+from sirenlake.operators.frames import stack, with_costly_columns
 from sirenlake.operators.lookup import Lookup
-from sirenlake.operators.materialize import as_lookup, key_set, spool
+from sirenlake.operators.materialize import as_lookup, spool
 
-_NORMAL_WORD = r"[\p{L}\p{N}\p{M}]+"
+# All that lies between two words, unless it is just one space.
+_GAP = r"[^a-z\p{L}\p{N}\p{M}](?:[^a-z\p{L}\p{N}\p{M}]++|(?<! ))"
 _LINES_PER_SLICE = 1024
 
-# The longest lines that are bucketed by deletions, and by 4-grams. All others use 6-grams.
-_SHORT_CHARS, _MEDIUM_CHARS = 14, 39
 
-# The MinHashes are taken seed by seed, so that their aggregate is small enough to be compiled.
-_SEEDS, _HASHES_PER_SEED, _HASHES_PER_BAND = 6, 15, 3
-
-# A sketch has one number for each seed, with one hexadecimal digit of each of its MinHashes.
-_SKETCH = [f"sketch{seed}" for seed in range(_SEEDS)]
-
-
-def dedup_lines(docs: DataFrame, *, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, *, min_similarity: float = 0.8, fingerprints: int = 4, counted: bool = True
+) -> DataFrame:
     """Keep one occurrence of every group of similar lines: the first, by `doc_id` and position.
 
     Lines are compared in normal form: their runs of letters and digits, in lower case, joined by
     one space. Two are linked if one minus their edit distance over the greater length is at least
     `min_similarity`. No other pair is ever linked. Equal lines, and similar ones of up to 14
-    characters, are always found. A longer pair is found about 98 times in 100 if it shares half of
-    its n-grams, and 999 in 1,000 at 60 percent; one with an edit in most words is often missed.
-
-    Returns every row of `docs` with the remaining `text`, and with `n_lines` and `n_removed_lines`,
-    which replace columns of these names. Lines without a letter or digit always stay. A null text
-    stays null and has no lines. A row without `doc_id` is left as it is and affects no other. Rows
-    that share a `doc_id` are taken for copies of one document and lose the same lines.
+    characters, are always found. Of longer pairs nearly all are found that differ by whole words or
+    in one letter of twenty, but a wrong letter in most words usually hides a pair. More
+    `fingerprints` find more of the long ones, at a cost in proportion.
+
+    Returns every row of `docs` with the remaining `text` and, if `counted`, with `n_lines` and
+    `n_removed_lines`, which replace columns of these names. Lines without a letter or digit always
+    stay. A null text stays null and has no lines. Very long lines are compared whole: in linear
+    time if they are clearly similar, in quadratic time if only partly. A row without `doc_id` is
+    left as it is and affects no other. Rows that share a `doc_id` are taken for copies of one
+    document and lose the same lines. No rows give none.
     """
-    slack = 1 - Decimal(f"{min_similarity:.8f}")
-    occurrences, _ = spool(_normal_lines(docs.select("doc_id", "text").dropna()))
-    lines = occurrences.groupBy("line").agg(
-        F.count("*").alias("copies"), F.first("form").alias("form")
-    )
-    fingerprints, _ = spool(_fingerprints(lines, slack))
-    members, _ = spool(_bucket_members(fingerprints))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        return _verified(_close(pairs, slack), occurrences, slack)
+    slack, texts = 1 - Decimal(f"{min_similarity:.8f}"), docs.select("doc_id", "text").dropna()
+    numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
+    line, at = line_prints.line_of(F.col("view")), F.struct("doc_id", "position")
+    with freeing_shuffles(docs.sparkSession):
+        views, _ = spool(line_prints.with_views(_in_normal_form(numbered), slack, fingerprints))
+        couples, members = _meetings(views, slack, fingerprints)
+        occurrences = views.where("is_first").select(line.alias("line"), at.alias("at"))
+        summary = F.min("at").alias("first"), F.count("*").alias("copies")
+        lines, _ = spool(occurrences.groupBy("line").agg(*summary))
 
-    groups = connected_groups(links(members.select("one", F.col("leader").alias("other"))))
-    groups = extended(groups, links(_unsettled_pairs(members, groups)))
-    return _without_lines(docs, _surplus(occurrences, groups))
+        def links(pairs: DataFrame) -> DataFrame:
+            return _verified(_plausible(pairs, slack), lines, texts, slack)
 
+        with_leaders = members.select("one", F.col("leader").alias("other"))
+        groups = connected_groups(links(stack([couples, with_leaders])))
+        groups = extended(groups, links(_unsettled_pairs(members, groups)))
+        return _without_lines(docs, _surplus(occurrences, lines, groups), counted)
 
-def normal_words(line: Column) -> Column:
-    """The runs of letters, marks and digits of a line, in lower case."""
-    return F.regexp_extract_all(F.lower(line), F.lit(_NORMAL_WORD), 0)
 
+def normal_form(line: Column) -> Column:
+    """The runs of letters, marks and digits of a line, in lower case, joined by one space."""
+    return F.trim(F.regexp_replace(F.lower(line), _GAP, " "))
 
-def _normal_lines(texts: DataFrame) -> DataFrame:
-    """Per line with a word: `doc_id`, `position`, its normal `form` and a digest of it, `line`."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-    lines = with_costly_columns(lines, {"form": F.concat_ws(" ", normal_words(F.col("raw")))})
-    return lines.where("form <> ''").drop("raw").withColumn("line", F.xxhash64("form"))
 
+def _in_normal_form(lines: DataFrame) -> DataFrame:
+    """Replace each `raw` line that has a word by its normal `form` and a digest of that, `line`."""
+    lines = with_costly_columns(lines, {"form": normal_form(F.col("raw"))}).where("form <> ''")
+    return lines.drop("raw").withColumn("line", line_prints.line_digest(F.col("form")))
 
-def _allowed_edits(length: Column, slack: Decimal) -> Column:
-    return F.floor(length * F.lit(slack)).cast("int")
 
+def _meetings(views: DataFrame, slack: Decimal, fingerprints: int) -> tuple[DataFrame, DataFrame]:
+    """The described lines that share a block.
 
-def _fingerprints(lines: DataFrame, slack: Decimal) -> DataFrame:
-    """The `buckets` and the description (`one`) of each distinct `line`, per size of `gram`.
-
-    A pair meets under the size that suits its longer line, so a line also takes the sizes of the
-    longer ones that it may be similar to. Size 0 stands for deletions.
+    Returns the couples (`one`, `other`) that have a block to themselves, and each member (`one`) of
+    every more crowded `block`, with its `size` and its `leader`, the line with the most copies. The
+    fingerprints are searched one after the other, which bounds the disk that their shuffles take.
     """
-    lines, length = lines.withColumn("length", F.length("form")), F.col("length")
 
-    def reaches(chars: int) -> Column:
-        return length >= chars - int(chars * slack)
+    def shared(blocks: DataFrame) -> DataFrame:
+        ends = F.min("view").alias("low"), F.max("view").alias("high")
+        counted = blocks.groupBy("block").agg(*ends, (F.count("*") > 2).alias("is_crowded"))
+        return spool(counted.where("low < high"))[0]
 
-    grams = F.array(
-        F.when(reaches(_SHORT_CHARS + 1) & (length <= _MEDIUM_CHARS), 4),
-        F.when(reaches(_MEDIUM_CHARS + 1), 6),
-    )
-    banded = _by_bands(lines.withColumn("gram", F.explode(F.array_compact(grams))))
-    short = _by_deletions(lines.where(length <= _SHORT_CHARS).withColumn("gram", F.lit(0)), slack)
-    one = F.struct("copies", "line", "length", *_SKETCH).alias("one")
-    return banded.unionByName(short).select("line", "gram", "buckets", one)
+    short, _ = spool(line_prints.deletion_blocks(views, slack))
+    voted = [line_prints.voted_blocks(views, number) for number in range(fingerprints)]
+    found = [(blocks, shared(blocks)) for blocks in (short, *voted)]
 
+    def crowd(blocks: DataFrame, met: DataFrame) -> DataFrame:
+        crowded = Lookup.of(met.where("is_crowded").select("block"))
+        return spool(crowded.join(blocks).distinct())[0]
 
-def _by_deletions(lines: DataFrame, slack: Decimal) -> DataFrame:
-    """Replace `form` by a bucket for all that its allowed deletions leave, and a blank sketch."""
+    crowds = stack(crowd(*both) for both in found)
+    described = Lookup.of(line_prints.descriptions(views))
+    couples = stack(met for _, met in found).where("NOT is_crowded").select("low", "high")
+    couples = described.named("low", "one").join(spool(couples.distinct())[0])
+    couples = described.named("high", "other").join(couples).select("one", "other")
 
-    def one_less(form: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(form) + 1)
-        return F.transform(places, lambda place: F.overlay(form, F.lit(""), place, F.lit(1)))
-
-    allowed = _allowed_edits(F.col("length"), slack)
-    remains = F.aggregate(
-        F.array_repeat(F.lit(0), allowed),
-        F.array("form").cast("array<string>"),
-        lambda forms, _: F.array_distinct(F.flatten(F.transform(forms, one_less))),
-    )
-    buckets = F.transform(remains, lambda form: F.xxhash64(form))
-    blank = dict.fromkeys(_SKETCH, F.lit(0).cast("long"))
-    return lines.withColumns({"buckets": buckets, **blank}).drop("form")
-
-
-def _by_bands(lines: DataFrame) -> DataFrame:
-    """Replace `form` by a bucket for each band of the MinHashes of its n-grams, and a sketch."""
-    keys = [name for name in lines.columns if name != "form"]
-    # With four bytes to every character, an n-gram is cut out without counting up to it.
-    margin = "repeat(' ', gram - 1)"
-    wide = F.expr(f"encode(concat({margin}, form, {margin}), 'UTF-32')")
-    hashes = (
-        "transform(sequence(1, length(wide) - 4 * gram + 1, 4),"
-        " at -> xxhash64(substring(wide, at, 4 * gram)))"
-    )
-    hashed = with_costly_columns(lines, {"wide": wide})
-    hashed = with_costly_columns(hashed, {"hashes": F.expr(hashes)})
-    grams = (
-        hashed.selectExpr(*keys, "hashes", f"explode(sequence(0, {_SEEDS - 1})) AS seed")
-        .selectExpr(*keys, "seed", "explode(hashes) AS h")
-        .selectExpr(*keys, "seed", "xxhash64(h ^ seed) >>> 1 AS h")
-    )
-
-    # Each way of flipping the four leading bits puts other n-grams first.
-    names = [f"min{number}" for number in range(_HASHES_PER_SEED)]
-    least = [F.expr(f"min(h ^ {n << 59}L) AS {name}") for n, name in enumerate(names)]
-    count = _HASHES_PER_SEED // _HASHES_PER_BAND
-    bands = [F.xxhash64("seed", F.lit(band), *names[band::count]) for band in range(count)]
-    digits = " | ".join(f"((({name} >> 8) & 15) << {4 * n})" for n, name in enumerate(names))
-    sketch = [F.expr(f"max(IF(seed = {n}, digits, 0)) AS {name}") for n, name in enumerate(_SKETCH)]
-    return (
-        grams.groupBy(*keys, "seed")
-        .agg(*least)
-        .withColumns({"bands": F.array(*bands), "digits": F.expr(digits)})
-        .groupBy(*keys)
-        .agg(F.flatten(F.collect_list("bands")).alias("buckets"), *sketch)
-    )
-
-
-def _bucket_members(fingerprints: DataFrame) -> DataFrame:
-    """Each line (`one`) of each `bucket` that may hold a link, with its `size` and its `leader`,
-    the line with the most copies."""
-    placed = fingerprints.select("line", "gram", F.explode("buckets").alias("bucket"))
-    shared = as_lookup(count_by(placed, "bucket", name="size").where("size > 1"))
-    members = placed.join(shared, "bucket").join(fingerprints.drop("buckets"), ["line", "gram"])
-    members, _ = spool(members.select("bucket", "size", "one"))
-    leaders, _ = spool(members.groupBy("bucket").agg(F.max("one").alias("leader")))
-    return members.join(leaders, "bucket")
+    members, _ = spool(described.named("view", "one").join(crowds).drop("view"))
+    leading = F.max("one").alias("leader"), F.count("*").alias("size")
+    return couples, Lookup.of(members.groupBy("block").agg(*leading)).join(members)
 
 
 def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
-    """The pairs in a bucket that comparing with the leaders has not put into one group.
+    """The pairs in a block that comparing with the leaders has not put into one group.
 
-    One of the two lies outside the leader's group, so a bucket full of variants of one line yields
-    nothing. A large bucket is compared slice by slice, in separate tasks.
+    One of the two lies outside the leader's group, so a block full of variants of one line yields
+    nothing. A large block is compared slice by slice, in separate tasks.
     """
     followers = members.where(F.col("one.line") != F.col("leader.line")).select(
-        "bucket",
+        "block",
         "one",
         "one.line",
         F.col("leader.line").alias("leader"),
@@ -175,104 +118,69 @@ def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
     )
     followers = with_group(followers, groups, "line", "group")
     followers = with_group(followers, groups, "leader", "leading_group")
-    outsiders = followers.where(F.col("group") != F.col("leading_group")).select(
-        "bucket",
+    followers, _ = spool(
+        followers.selectExpr("block", "one", "slices", "group", "group = leading_group AS is_led")
+    )
+    outsiders = followers.where("NOT is_led").select(
+        "block",
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         F.col("one").alias("other"),
         F.col("group").alias("other_group"),
     )
     return (
-        followers.withColumn("slice", F.pmod("line", "slices"))
-        .join(outsiders, ["bucket", "slice"])
-        .where((F.col("group") == F.col("leading_group")) | (F.col("group") < F.col("other_group")))
-    )
-
-
-def _close(pairs: DataFrame, slack: Decimal) -> DataFrame:
-    """The distinct pairs, as `ends`, whose lengths allow a link and that did not meet by chance:
-    a third of the digits of their sketches agree."""
-    one, other = F.col("one"), F.col("other")
-
-    def unequal_digits(name: str) -> Column:
-        bits = f"(one.{name} ^ other.{name})"
-        folded = " | ".join(f"({bits} >> {shift})" for shift in range(4))
-        return F.expr(f"bit_count(({folded}) & {int('1' * _HASHES_PER_SEED, 16)})")
-
-    allowed = _allowed_edits(F.greatest(one.length, other.length), slack)
-    return (
-        pairs.where(one.line != other.line)
-        .where(sum(map(unequal_digits, _SKETCH)) <= _SEEDS * _HASHES_PER_SEED * 2 // 3)
-        .where(F.abs(one.length - other.length) <= allowed)
-        .select(F.sort_array(F.array(one.line, other.line)).alias("ends"))
-        .distinct()
+        followers.withColumn("slice", F.pmod(F.xxhash64("one.line"), "slices"))
+        .join(outsiders, ["block", "slice"])
+        .where("is_led OR group < other_group")
     )
 
 
-def _verified(pairs: DataFrame, occurrences: DataFrame, slack: Decimal) -> DataFrame:
-    """The pairs, as `src` and `dst`, whose normal forms are similar enough."""
-    pairs, _ = spool(pairs)
-    wanted = occurrences.join(key_set(pairs.selectExpr("explode(ends) AS line"), ["line"]), "line")
-    forms = Lookup.of(wanted.groupBy("line").agg(F.first("form").alias("form")))
-    ends = spread(pairs, "ends").selectExpr("ends[0] AS src", "ends[1] AS dst")
-    both = forms.named("dst", "other").join(forms.named("src", "one").join(ends))
-    return _similar_pairs(both, slack).select("src", "dst")
+def _plausible(pairs: DataFrame, slack: Decimal) -> DataFrame:
+    """The distinct pairs of lines, as `src` and `dst`, whose descriptions allow a link."""
+    ends = F.least("one.line", "other.line"), F.greatest("one.line", "other.line")
+    close = pairs.where(line_prints.may_be_similar(F.col("one"), F.col("other"), slack))
+    return close.select(*ends).toDF("src", "dst").distinct()
 
 
-def _similar_pairs(pairs: DataFrame, slack: Decimal) -> DataFrame:
-    """The pairs in which few enough character edits turn the normal form `one` into `other`.
-
-    Words that both begin or end with need no edit and are left out. Rewriting the rest word by word
-    is one way to edit; where that is cheap enough, the quadratic search for the best is not needed.
-    """
+def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, slack: Decimal) -> DataFrame:
+    """The pairs whose normal forms are similar enough."""
+    pairs, count = spool(pairs)
+    if not count:
+        return pairs
+    wanted = lines.join(pairs.selectExpr("explode(array(src, dst)) AS line").distinct(), "line")
+    places = wanted.groupBy("first.doc_id").agg(F.collect_list("first.position").alias("positions"))
+    holders = texts.join(as_lookup(places), "doc_id")
+    chosen = F.explode(F.transform("positions", lambda position: F.get("all", position)))
+    raw = with_costly_columns(holders, {"all": F.split("text", "\n")}).select(chosen.alias("raw"))
+    forms = Lookup.of(_in_normal_form(raw).select("line", "form").distinct())
 
-    def longer(a: Column, b: Column) -> Column:
-        return F.greatest(F.length(a), F.length(b))
-
-    one, other = F.col("one"), F.col("other")
-    allowed = _allowed_edits(longer(one, other), slack)
-    pairs = pairs.withColumns(
-        {"allowed": allowed, "one": F.split(one, " "), "other": F.split(other, " ")}
-    )
-    # One equal word stays at each end, so that no space goes uncounted.
-    start = F.greatest(F.array_position(F.zip_with(one, other, F.equal_null), False) - 1, F.lit(1))
-    for _ in ("front", "back"):
-        pairs = with_costly_columns(pairs, {"start": start.cast("int")})
-        rest = {end: F.reverse(F.slice(end, "start", F.size(end))) for end in ("one", "other")}
-        pairs = pairs.withColumns(rest).drop("start")
-
-    rewrites = F.zip_with(one, other, lambda a, b: F.when(a == b, 0).otherwise(longer(a, b) + 1))
-    upper_bound = F.aggregate(rewrites, F.lit(0), lambda total, cost: total + cost)
-    joined = [F.concat_ws(" ", words) for words in (one, other)]
-    is_similar = (upper_bound <= F.col("allowed")) | (
-        F.call_function("levenshtein", *joined, "allowed") >= 0
-    )
-    return with_costly_columns(pairs, {"is_similar": is_similar}).where("is_similar")
+    half = forms.named("src", "one").join(spread(pairs, "src", "dst"))
+    both = forms.named("dst", "other").join(half)
+    allowed = line_prints.allowed_edits(F.greatest(F.length("one"), F.length("other")), slack)
+    return within_edits(both.withColumn("allowed", allowed)).select("src", "dst")
 
 
-def _surplus(occurrences: DataFrame, groups: Lookup) -> DataFrame:
+def _surplus(occurrences: DataFrame, lines: DataFrame, groups: Lookup) -> DataFrame:
     """Per document, the positions of its lines that are not the first of their group."""
-    repeated = Lookup.of(
+    repeated, _ = spool(
         groups.named("line", "group")
-        .join(count_by(occurrences, "line", name="copies"), "left")
+        .join(lines, "left")
         .where((F.col("copies") > 1) | F.isnotnull("group"))
-        .select("line", F.coalesce("group", "line").alias("group"))
+        .select("line", F.coalesce("group", "line").alias("group"), "first")
     )
-    grouped = repeated.join(occurrences.select("line", "doc_id", "position"))
-    firsts = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    later = grouped.join(firsts.select("first.*"), ["doc_id", "position"], "left_anti")
-    return later.groupBy("doc_id").agg(F.collect_set("position"))
+    firsts = repeated.groupBy("group").agg(F.min("first").alias("at")).select("at")
+    later = Lookup.of(repeated.select("line")).join(occurrences).join(firsts, "at", "left_anti")
+    return later.groupBy("at.doc_id").agg(F.collect_set("at.position"))
 
 
-def _without_lines(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, surplus: DataFrame, counted: bool) -> DataFrame:
     gone, raw = unused_name(docs, "gone"), unused_name(docs, "raw")
     marked = docs.join(as_lookup(surplus.toDF("doc_id", gone)), "doc_id", "left")
     marked = with_costly_columns(marked, {raw: F.split("text", "\n")})
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(raw) - 1), gone)
     remaining = F.array_join(F.transform(staying, lambda position: F.get(raw, position)), "\n")
-    return marked.withColumns(
-        {
-            "text": F.when(F.isnull(gone), F.col("text")).otherwise(remaining),
-            "n_lines": F.zeroifnull(F.array_size(raw)).cast("long"),
-            "n_removed_lines": F.zeroifnull(F.array_size(gone)).cast("long"),
-        }
-    ).drop(gone, raw)
+    counts = {
+        "n_lines": F.zeroifnull(F.array_size(raw)).cast("long"),
+        "n_removed_lines": F.zeroifnull(F.array_size(gone)).cast("long"),
+    }
+    text = {"text": F.when(F.isnull(gone), F.col("text")).otherwise(remaining)}
+    return marked.withColumns(text | counts if counted else text).drop(gone, raw)

@@ -1,14 +1,19 @@
 """Line dedup against a comparison of all pairs of lines."""
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
+from sirenlake.llm import line_dedup
+from sirenlake.llm.edit_similarity import within_edits
 from sirenlake.llm.line_dedup import dedup_lines
+from sirenlake.operators.frames import literal_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable
 
@@ -102,3 +107,80 @@ def test_no_sample_of_words_stands_for_a_long_line(spark):
     changed = [f"{word}q" if word in by_hash[:31] else word for word in words]
     result = dedup_lines(documents(spark, enumerate(map(" ".join, (words, changed)))))
     assert rows_of(result, "doc_id", "n_removed_lines") == [(0, 0), (1, 1)]
+
+
+def with_typos(chance, line, percent):
+    """The line with so many percent of its characters replaced by made-up wrong letters."""
+    letters = list(line)
+    places = [place for place, letter in enumerate(line) if letter != " "]
+    for place in chance.sample(places, len(line) * percent // 100):
+        letters[place] = chance.choice("cjqwz")
+    return "".join(letters)
+
+
+def test_recall_under_scattered_typos(spark):
+    chance = random.Random(6)
+    least = {5: 97, 10: 72, 15: 20, 20: 1}
+    cases = [(size, percent) for size in (30, 80, 300) for percent in least]
+    lines = [[f"{prose(chance, size)[: size - 1]}x" for _ in range(100)] for size, _ in cases]
+    lines.append(["".join(chance.choices("日本語の文字列", k=400)) for _ in range(100)])
+    cases.append((400, 5))
+    texts = [
+        "\n".join(own + [with_typos(chance, line, percent) for line in own])
+        for own, (_, percent) in zip(lines, cases, strict=True)
+    ]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    found = {cases[number]: count for number, count in rows_of(result, "doc_id", "n_removed_lines")}
+    print("Pairs found of 100, by line length and percent changed:", found)
+    assert all(least[percent] <= count <= 100 for (_, percent), count in found.items())
+
+
+def test_the_edit_check_is_exact_at_its_limit(spark):
+    chance = random.Random(7)
+    lines = [prose(chance, chance.randint(1, 40)) for _ in range(60)]
+    changes = [
+        lambda line: with_typos(chance, line, 15),
+        lambda line: f"{prose(chance, 3)} {edited(chance, line, 1)}",
+        lambda line: line.replace(" ", "", 2),
+        lambda line: " ".join(sorted(line.split())),
+    ]
+    pairs = [(line, change(line)) for line in lines for change in changes]
+    exact = [(*ends, int(edit_distance(*ends))) for pair in pairs for ends in (pair, pair[::-1])]
+    too_tight = [(one, other, distance - 1) for one, other, distance in exact if distance]
+    rows = literal_rows(spark, exact + too_tight, "one string, other string, allowed int")
+    assert_same_rows(within_edits(rows), exact)
+
+
+def test_very_long_similar_lines_take_no_quadratic_time(spark):
+    chance = random.Random(8)
+    line = prose(chance, 100_000)
+    pair = f"first {line}", f"{with_typos(chance, line, 5)} last", len(line) // 5
+    started = time.monotonic()
+    rows = literal_rows(spark, [pair], "one string, other string, allowed int")
+    assert within_edits(rows).count() == 1
+    assert time.monotonic() - started < 60
+
+
+def test_very_long_lines_meet_despite_typos_or_shifts_and_not_by_chance(spark, monkeypatch):
+    chance, checked = random.Random(10), []
+    vocabulary = prose(chance, 600).split()
+    lines = [" ".join(chance.choices(vocabulary, k=3000)) for _ in range(12)]
+    lines += [with_typos(chance, lines[0], 5), f"{prose(chance, 400)} {lines[1]}"]
+
+    def noting(pairs):
+        checked.append(pairs.count())
+        return within_edits(pairs)
+
+    monkeypatch.setattr(line_dedup, "within_edits", noting)
+    result = dedup_lines(documents(spark, enumerate(lines)))
+    assert rows_of(result.where("n_removed_lines > 0"), "doc_id") == [(12,), (13,)]
+    assert sum(checked) == 2
+
+
+def test_the_normal_form(spark):
+    chance = random.Random(9)
+    characters = "aZ7 \t.-\xe9\xa0日\N{COMBINING ACUTE ACCENT}\N{POLICE CAR}\U0001d400  "
+    lines = ["".join(chance.choices(characters, k=chance.randrange(9))) for _ in range(2000)]
+    rows = literal_rows(spark, [(line,) for line in lines], "line string")
+    forms = rows.withColumn("form", line_dedup.normal_form(F.col("line")))
+    assert_same_rows(forms, [(line, normal_form(line)) for line in lines])
