@@ -2,6 +2,7 @@
 
 import ast
 import hashlib
+from collections import defaultdict
 
 import pytest
 from hypothesis import given
@@ -146,3 +147,16 @@ def test_parts_add_up_to_the_whole_conversation(spark, template, part_count):
 
 def test_no_conversations(spark):
     assert conversation_digests(format_conversations(turns_of(spark, []))).isEmpty()
+
+
+def test_the_digests_of_a_whole_table_equal_those_of_its_turns(spark, data_root):
+    table = spark.read.parquet(str(data_root / "sf0.01" / "conversations.parquet"))
+    spelled, learned = defaultdict(str), defaultdict(str)
+    for conv_id, _, role, text in rows_of(table.fillna(""), "conv_id", "turn", "role", "text"):
+        spelled[conv_id] += f"{role}\n{text}\n"
+        learned[conv_id] += text if role == "assistant" else ""
+    digests = conversation_digests(format_conversations(table))
+    assert rows_of(digests, "conv_id", "turns_sha256", "loss_sha256") == [
+        (key, *[hashlib.sha256(texts[key].encode()).hexdigest() for texts in (spelled, learned)])
+        for key in spelled
+    ]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from sirenlake.llm.packing import ID_TYPE, build_sequences, cut_pieces, pack_pie
 from sirenlake.llm.queries import packed_pieces
 from sirenlake.llm.tokens import Encoder
 from tests.compare import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_documents
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(TOKENIZERS / "byte_bpe_50k.json")
@@ -108,3 +109,15 @@ def test_the_least_squares_solution_cannot_be_improved():
     assert solution.min() == 0
     assert gradient.max() < 1e-8
     assert np.abs(gradient[solution > 0]).max() < 1e-8
+
+
+def test_every_piece_has_the_checksum_of_the_tokenizers_own_ids(spark, data_root):
+    folder, tokenizer = data_root / "sf0.001", Tokenizer.from_file(BYTE_LEVEL)
+    ids = {
+        doc_id: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        for doc_id, text, *_ in sample_documents(folder)
+    }
+    pieces = rows_of(packed_pieces(spark, str(folder)), "doc_id", "start", "length", "ids_crc32")
+    assert sum(length for _, _, length, _ in pieces) == sum(map(len, ids.values()))
+    for doc_id, start, length, checksum in pieces:
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length].tobytes())

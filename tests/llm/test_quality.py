@@ -1,5 +1,6 @@
 """Quality counts against plain Python, and verdicts on made-up junk and on labelled samples."""
 
+import math
 import random
 from collections import Counter
 
@@ -10,8 +11,8 @@ from sirenlake.llm import quality
 from sirenlake.llm.quality import filter_quality, fit_references, jensen_shannon, score_quality
 from sirenlake.llm.queries import quality_verdicts
 from sirenlake.operators.frames import literal_rows
-from tests.compare import rows_of
-from tests.llm.corpora import COMMON_WORDS, ODD_TEXTS, prose, with_clashes, words
+from tests.compare import assert_same_rows, rows_of
+from tests.llm.corpora import COMMON_WORDS, ODD_TEXTS, prose, sample_documents, with_clashes, words
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -85,3 +86,37 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, data_root):
     outcomes = Counter(rows_of(judged, "quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
+
+
+def test_distances_and_verdicts_equal_plain_python(spark, data_root):
+    def distance(own, reference):
+        total = 0
+        for item in own | reference:
+            shares = own[item] / own.total(), reference[item] / reference.total()
+            total += sum(share * math.log2(2 * share / sum(shares)) for share in shares if share)
+        return math.sqrt(total / 2)
+
+    texts = [text for _, text, lang, _ in sample_documents(data_root / "sf0.001") if lang == "en"]
+    scored = score_quality(frame_of(spark, [(text, "en") for text in texts]))
+    passing = [texts[number] for (number,) in rows_of(scored.where("NOT base_failed"), "doc_id")]
+    uses = Counter(word for text in passing for word in text.encode().lower().split())
+    common = dict(uses.most_common(quality.COMMON_WORDS))
+
+    def histograms(text):
+        kinds = [word if word in common else None for word in text.encode().lower().split()]
+        return Counter(map(quality.character_class, text)), Counter(kinds)
+
+    profiles = list(map(histograms, passing))
+    references = [sum(kind, Counter()) for kind in zip(*profiles, strict=True)]
+
+    def judged(profile):
+        distances = list(map(distance, profile, references))
+        # A short text may lie further off, by what chance gives a sample of its size.
+        limits = [
+            limit**2 + free_shares / (8 * math.log(2) * own.total())
+            for limit, free_shares, own in zip((0.28, 0.24), (8, 32), profile, strict=True)
+        ]
+        return *distances, all(d**2 <= limit for d, limit in zip(distances, limits, strict=True))
+
+    verdicts = scored.where("NOT base_failed").select("char_distance", "word_distance", "kept")
+    assert_same_rows(verdicts, map(judged, profiles))
