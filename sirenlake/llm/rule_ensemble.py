@@ -1,8 +1,8 @@
 """Sparse rule ensembles (Friedman and Popescu, "Predictive learning via rule ensembles", 2008).
 
 Shallow boosted trees propose rules: the path to each of their nodes is one. A logistic regression
-with a lasso penalty then keeps the few that matter. The result can be read by a person, and compiles
-into one Spark expression.
+with a lasso penalty then keeps the few that matter. The result can be read by a person, and
+compiles into one Spark expression.
 """
 
 from collections.abc import Iterator, Mapping
