@@ -3,7 +3,6 @@
 import re
 from dataclasses import replace
 
-import pytest
 from pyspark.sql import functions as F
 
 from sirenlake.feeds import CALLS, CRIME
