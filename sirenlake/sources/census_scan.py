@@ -1,9 +1,9 @@
 """Census sheets that lie in files, read record by record with Spark's CSV source.
 
-That source applies one header to all files of a read, while the sheets' columns differ. So only the
-header line of each file is read beforehand, and there is one read for each distinct header. It
-expects all records of a file to end as its first line does, in CRLF or in LF, and reads that line
-end inside a cell as LF.
+That source applies one header to all files of a read, while the sheets' columns differ. So the
+first 128 KiB of each file are read beforehand, and there is one read for each distinct header and
+line end. Records may end in CRLF, in LF, or in both if that start already shows a bare LF. A file
+that has only CRLF there must keep to it, and a CRLF inside its cells reads as LF.
 """
 
 import codecs
@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.operators.frames import count_by, literal_rows, no_rows, stack
+from sirenlake.operators.frames import count_by, literal_rows, no_rows, stack, with_costly_columns
 from sirenlake.operators.materialize import as_lookup
 from sirenlake.sources import census_csv
 from sirenlake.sources.folders import Folder, literal_path
@@ -27,7 +27,7 @@ from sirenlake.sources.folders import Folder, literal_path
 _MAX_HEADER_BYTES = 128 * 1024
 
 _SHEET = """location string, path string, file_name string, acs_year int, uploaded_at timestamp,
-    is_absent boolean, has_text boolean, header array<string>"""
+    is_absent boolean, has_text boolean, header array<string>, has_bare_lf boolean"""
 
 
 class Sheet(NamedTuple):
@@ -41,6 +41,7 @@ class Sheet(NamedTuple):
     is_absent: bool = True
     has_text: bool = False
     header: tuple[str, ...] = ()
+    has_bare_lf: bool = False
 
 
 def open_sheet(
@@ -58,6 +59,7 @@ def open_sheet(
         is_absent=False,
         has_text=bool(start.removeprefix(codecs.BOM_UTF8)),
         header=_header(start),
+        has_bare_lf=_has_bare_lf(start),
     )
 
 
@@ -80,7 +82,7 @@ def validate(spark: SparkSession, sheets: Sequence[Sheet]) -> DataFrame:
     """One row per file, with its `status`, its size and the headers it lacks."""
     counts = count_by(scan(spark, sheets), "path", name="row_count")
     files = literal_rows(spark, sheets, _SHEET).join(counts, "path", "left")
-    return census_csv.with_status(files.fillna(0, "row_count"))
+    return census_csv.with_status(files.drop("has_bare_lf").fillna(0, "row_count"))
 
 
 def records(sheets: Sequence[Sheet], validated: DataFrame) -> DataFrame:
@@ -98,17 +100,35 @@ def scan(spark: SparkSession, sheets: Sequence[Sheet]) -> DataFrame:
     by_header = defaultdict(set)
     for sheet in sheets:
         if sheet.has_text:
-            by_header[sheet.header].add(literal_path(sheet.location))
+            by_header[sheet.header, sheet.has_bare_lf].add(literal_path(sheet.location))
 
-    def read(header: tuple[str, ...], locations: set[str]) -> DataFrame:
+    def read(header: tuple[str, ...], has_bare_lf: bool, locations: set[str]) -> DataFrame:
         cells = [f"cell_{place}" for place in range(max(len(header), 1))]
         schema = ", ".join(f"{cell} string" for cell in cells)
         reader = spark.read.schema(schema).options(header=bool(header), escape='"', multiLine=True)
-        rows = reader.csv(sorted(locations))
-        return rows.select(_path_of_row().alias("path"), F.array(*cells).alias("row"))
+        rows = reader.csv(sorted(locations), lineSep="\n" if has_bare_lf else None)
+        rows = rows.select(_path_of_row().alias("path"), F.array(*cells).alias("row"))
+        return _without_final_cr(rows) if has_bare_lf else rows
 
     nothing = no_rows(spark, {"path": "string", "row": "array<string>"})
-    return stack([nothing, *[read(*group) for group in by_header.items()]])
+    return stack([nothing, *[read(*kind, locations) for kind, locations in by_header.items()]])
+
+
+def _without_final_cr(rows: DataFrame) -> DataFrame:
+    """Where it ends records at LF, the CSV source leaves the CR of a CRLF in the last cell.
+
+    Drops that CR, and the lines that hold nothing else. A quoted CR at the very end of a record's
+    text looks the same by then, and goes too.
+    """
+    last = F.array_max(F.transform("row", lambda cell, place: F.when(F.isnotnull(cell), place)))
+
+    def trimmed(cell: Column, place: Column) -> Column:
+        without = F.when(cell != "\r", F.regexp_replace(cell, r"\r\z", ""))
+        return F.when(place == F.col("last"), without).otherwise(cell)
+
+    is_blank = F.col("last").eqNullSafe(0) & (F.get("row", 0) == "\r")
+    lines = with_costly_columns(rows, {"last": last}).where(~is_blank)
+    return lines.select("path", F.transform("row", trimmed).alias("row"))
 
 
 def _path_of_row() -> Column:
@@ -116,8 +136,20 @@ def _path_of_row() -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _lines(start: bytes) -> io.StringIO:
+    return io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+
+
 def _header(start: bytes) -> tuple[str, ...]:
-    lines = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+    lines = _lines(start)
     header = next(csv.reader(lines), [])
     is_cut_off = len(start) == _MAX_HEADER_BYTES and not lines.read(1)
     return () if is_cut_off else tuple(header)
+
+
+def _has_bare_lf(start: bytes) -> bool:
+    """Whether any record in the start of a file ends in an LF without a CR."""
+    lines = _lines(start)
+    text = lines.getvalue()
+    ends = (text[max(lines.tell() - 2, 0) : lines.tell()] for _ in csv.reader(lines))
+    return any(end.endswith("\n") and end != "\r\n" for end in ends)

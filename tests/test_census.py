@@ -5,6 +5,7 @@ import io
 import logging
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -228,6 +229,17 @@ def test_the_csv_source_reads_files_as_python_does(spark, tmp_path, files):
     assert sorted(tuple(map(as_scanned, row)) for row in rows_of(found)) == sorted(expected)
 
 
+def test_line_ends_may_be_mixed_within_a_file(spark, tmp_path):
+    texts = [
+        f'{HEADER}{a}Ash,1 {b}"Elm\nHill","2"{c}{b}Oak,{b}Yew{c}'
+        for a, b, c in product(["\n", "\r\n"], repeat=3)
+    ]
+    files = [census_file(number, text) for number, text in enumerate(texts)]
+    rows = census_scan.scan(spark, list(as_sheets(spark, tmp_path, files)))
+    expected = [("Ash", "1 "), ("Elm\nHill", "2"), ("Oak", None), ("Yew", None)]
+    assert_same_rows(rows.selectExpr("row[0] AS name", "row[1] AS people"), expected * 8)
+
+
 def test_a_large_sheet_is_scanned_by_record_with_one_read_per_header(spark, tmp_path, capsys):
     large = "\n".join([HEADER, *[f"Area {number},5" for number in range(200_000)]])
     texts = [large, f"{HEADER}\nAsh,1", f"Trees,{HEADER}\n7,Elm,2"]
