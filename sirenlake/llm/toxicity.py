@@ -28,7 +28,6 @@ from sirenlake.operators.running import running_total
 WINDOW_WORDS = 8
 
 _BEST_WINDOWS = 3
-_CONTENT_BYTES = 96 * 1024
 _WORD_END = b"    "
 _BLANK = b"\n"
 _SEGMENT_LENGTHS = (4, 5, 6, 7, 8, 10, 32)
@@ -46,11 +45,9 @@ _COMPRESSION = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": 4,
     "search_log": 4,
-    "hash_log": 16,
-    "chain_log": 16,
-    "window_log": 17,
     "write_content_size": False,
 }
+_LEAST_TABLE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -93,8 +90,9 @@ def train_toxicity(
     """Train on the `docs` that `labels` marks by `doc_id` as `toxic` 1 or 0.
 
     Each class contributes whole documents, in a fixed pseudorandom order, up to `sample_bytes`.
-    Nothing else is collected. Null labels and ids are ignored, and repeated rows count once. With
-    no labels at all, every score is one half.
+    Nothing else is collected, and the dictionaries keep all that is learned from the sample. Null
+    labels and ids are ignored, and repeated rows count once. With no labels at all, every score is
+    one half.
     """
     labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = docs.groupBy("doc_id").agg(F.max(F.octet_length(whole_text())).alias("size"))
@@ -118,7 +116,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row the `score` of its whole `text`, and `predicted`, 1 from a score of 0.5.
 
     A null or empty text saves no bytes and gets the score of any text without evidence. Repeated
-    rows are scored alike, and the new columns replace any of the same names.
+    rows are scored alike, and the new columns replace any of the same names. Every window of a very
+    long text counts. No rows give none.
     """
 
     @F.arrow_udf("double")
@@ -171,7 +170,10 @@ def _windows(words: pa.Array, starts: np.ndarray) -> list[bytes]:
 
 
 def _lengths(dictionary: bytes, frames: list[bytes]) -> np.ndarray:
-    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    """The compressed length of each frame, with search tables that reach the whole dictionary."""
+    bits = max(len(dictionary).bit_length(), _LEAST_TABLE_BITS)
+    reach = {"hash_log": bits, "chain_log": bits, "window_log": bits + 1}
+    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION, **reach)
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
@@ -256,7 +258,7 @@ def _dictionaries(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         return max(shared, key=len, default=b"").ljust(len(word), _BLANK)
 
     toxic = spelled(_toxic_words(vocabulary, uses))
-    contents = (b"".join(words)[:_CONTENT_BYTES] for words in (toxic, map(harmless_part, toxic)))
+    contents = (b"".join(words) for words in (toxic, map(harmless_part, toxic)))
     return ToxicityModel(*(content + _BLANK * len(_PADDING) for content in contents))
 
 

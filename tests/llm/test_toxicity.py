@@ -1,12 +1,17 @@
 """Toxicity scores on documents that training has not seen. The insults are made-up words."""
 
+import math
 import random
+import re
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from sirenlake.llm.arrays import mix
 from sirenlake.llm.queries import toxicity_scores
-from sirenlake.llm.toxicity import score_toxicity, train_toxicity
+from sirenlake.llm.toxicity import WINDOW_WORDS, fit_model, score_toxicity, train_toxicity
 from sirenlake.operators.frames import literal_rows
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
@@ -41,6 +46,40 @@ def test_unseen_documents(spark, model):
     assert sum(n % 2 == toxic for n, toxic in rows_of(scored, "doc_id", "predicted")) >= 196
 
 
+def plain_score(model, text):
+    def scrambled(number):
+        return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+    def spelled(word):
+        steps = (scrambled(place << 8 | byte) for place, byte in enumerate(word + b"    "))
+        return bytes(scrambled(so_far) % 256 for so_far in accumulate(steps))
+
+    own = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").lower().encode())
+    windows = [own[start : start + WINDOW_WORDS] for start in range(0, len(own), WINDOW_WORDS)]
+    saved = [model.savings([b"".join(map(spelled, window))])[0] for window in windows]
+    evidence = [1, *sorted([*saved, 0, 0, 0], reverse=True)[:3]]
+    return 1 / (1 + math.exp(-np.dot(evidence, model.weights)))
+
+
+def test_scores_equal_those_of_one_window_at_a_time(spark, model):
+    chance = random.Random(13)
+    texts = [None, "", "ZORK", "Zork, zork-ÉTÉ!", *(text_of(chance, n % 3) for n in range(40))]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    expected = {n: plain_score(model, text) for n, text in enumerate(texts)}
+    assert dict(rows_of(scored, "doc_id", "score")) == pytest.approx(expected)
+
+
+def test_all_of_a_large_dictionary_is_in_use():
+    chance = random.Random(14)
+    insults = [f"zorkfnordy{chance.getrandbits(64):x}" for _ in range(12_000)]
+    toxic = [" ".join(insults[n::40]) for n in range(40)]
+    texts = pa.array([*toxic, *(prose(chance, 100) for _ in toxic)])
+    model = fit_model(texts, np.arange(80) < 40, {0: 40, 1: 40})
+    assert len(model.toxic) > 250_000
+    # Their common beginning alone would save fewer than its ten bytes.
+    assert model.evidence(pa.array(sorted(insults)[::50]))[:, 1].min() > 10
+
+
 def test_the_end_of_a_very_long_text_counts_and_its_length_does_not(model):
     long = prose(random.Random(12), 200_000)
     insulting = f"{long} ZORK! {long[:99]}, blargwit {long[:99]} fnordy."
