@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from sirenlake.llm import arrays
 from sirenlake.llm.corpus import text_bytes
-from sirenlake.llm.parcels import PARCELS, columns, deal, unpack
+from sirenlake.llm.parcels import FAN_OUT, PARCELS, Post, columns, unpack
 
 # `windows` consecutive windows of a document, of which the first begins at `start`.
 STRETCHES = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.uint8()})
@@ -85,11 +85,9 @@ class Anchoring:
 
 
 @dataclass(frozen=True)
-class Sharding:
+class Sharding(Post):
     """Which of `count` shards a document belongs to, in Spark and inside tasks alike."""
 
-    count: int
-
     def of(self, doc_ids: np.ndarray | Column) -> np.ndarray | Column:
         """The shard of each id, by one step of the minimal standard random number generator."""
         prime = 2**31 - 1
@@ -97,7 +95,7 @@ class Sharding:
 
     def send_home(self, records: pa.RecordBatch) -> pa.RecordBatch:
         """Parcels that bring each record to the shard of its document."""
-        return deal(records, self.of(records["doc_id"].to_numpy()))
+        return self.send(records, self.of(records["doc_id"].to_numpy()))
 
 
 class ShardedTexts:
@@ -105,7 +103,7 @@ class ShardedTexts:
 
     def __init__(self, docs: DataFrame, shard_bytes: int) -> None:
         self.texts = docs.select(F.col("doc_id").cast("long"), "text")
-        self.sharding = Sharding(text_bytes(docs) // shard_bytes + 1)
+        self.sharding = Sharding(text_bytes(docs) // shard_bytes + 1, FAN_OUT)
 
     def meet(
         self,
@@ -128,7 +126,8 @@ class ShardedTexts:
 
         any_id = F.coalesce("doc_id", F.xxhash64("text"))
         shards = self.texts.withColumn("shard", self.sharding.of(any_id)).groupBy("shard")
-        return shards.cogroup(parcels.groupBy("shard")).applyInArrow(on_shard, schema)
+        delivered = self.sharding.delivered(parcels, records)
+        return shards.cogroup(delivered).applyInArrow(on_shard, schema)
 
     def candidates(self, anchoring: Anchoring, *, within: bool) -> DataFrame:
         """Parcels of `CANDIDATES`, addressed to their documents: the stretches whose anchor occurs
@@ -153,7 +152,7 @@ class ShardedTexts:
             return pa.table(sharding.send_home(found))
 
         announced = self.texts.dropna().mapInArrow(announce, PARCELS)
-        return announced.groupBy("shard").applyInArrow(answer, PARCELS)
+        return sharding.delivered(announced, _ANCHORED).applyInArrow(answer, PARCELS)
 
 
 def with_records(
@@ -200,4 +199,5 @@ def _announced(stretches: pa.RecordBatch, within: bool, sharding: Sharding) -> p
     doc_id, home = columns(stretches, "doc_id", "home")
     shards = np.where(shared, sharding.of(doc_id), home)
     shards[witness] = home[witness]
-    return deal(stretches.drop_columns("shared").append_column("shared", pa.array(shared)), shards)
+    marked = stretches.drop_columns("shared").append_column("shared", pa.array(shared))
+    return sharding.send(marked, shards)

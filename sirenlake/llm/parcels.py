@@ -2,20 +2,76 @@
 
 A Spark row costs more than a record of a dozen bytes that it would carry. A task therefore sends
 all its records for one `shard` as one row, and the receiver unpacks them as Arrow columns.
+
+With very many shards, such a parcel would hold only a record or two. Records then travel in hops of
+bounded fan-out: first to a wide range of shards, where those of many senders are pooled, and from
+there to ever narrower ranges.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import run_starts
 
 PARCELS = "shard long, parcel binary"
 
+FAN_OUT = 256
+
+_ADDRESS = pa.field("_shard", pa.int32())
+_POOLED_BYTES = 16 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Post:
+    """Brings records to `count` shards, cutting no batch into more than `fan_out` parcels."""
+
+    count: int
+    fan_out: int = FAN_OUT
+
+    def send(self, records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
+        """The parcels that start each record on its way to its shard."""
+        return _to_ranges(records, shards, self._widths()[0])
+
+    def delivered(self, parcels: DataFrame, records: pa.Schema) -> GroupedData:
+        """The records that were sent, in parcels that are grouped by their `shard`."""
+        widths = self._widths()
+        for width, narrower in zip(widths, widths[1:]):
+            parcels = _relayed(parcels, records, width, narrower)
+        return parcels.groupBy("shard")
+
+    def _widths(self) -> list[int]:
+        """How many shards share a parcel on each hop; one on the last."""
+        widths = [1]
+        while widths[0] * self.fan_out < self.count:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
+
+
+def _to_ranges(records: pa.RecordBatch, shards: np.ndarray, width: int) -> pa.RecordBatch:
+    if width > 1:
+        records = records.append_column(_ADDRESS, pa.array(shards, _ADDRESS.type))
+    return _deal(records, shards // width)
+
+
+def _relayed(parcels: DataFrame, records: pa.Schema, width: int, narrower: int) -> DataFrame:
+    """Pool the parcels of each range in as many relays as it has shards, and deal them on."""
+
+    def deal_on(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in unpack_in_parts(arrived, records.append(_ADDRESS), _POOLED_BYTES):
+            yield _to_ranges(pool.select(records.names), pool[_ADDRESS.name].to_numpy(), narrower)
+
+    # Chosen by sender and not by content, because a retried task may pack its records differently.
+    addressed = parcels.withColumn("relay", F.spark_partition_id() % width)
+    return addressed.groupBy("shard", "relay").applyInArrow(deal_on, PARCELS)
+
 
-def deal(records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
+def _deal(records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
     """One parcel for each shard that any record is addressed to. Records keep their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     records, shards = records.take(order), shards[order].astype(np.int64)

@@ -28,7 +28,7 @@ from sirenlake.llm.anchors import (
     with_records,
 )
 from sirenlake.llm.arrays import Spans, Texts
-from sirenlake.llm.parcels import PARCELS, columns, deal, unpack
+from sirenlake.llm.parcels import PARCELS, columns, unpack
 from sirenlake.operators.materialize import spool_measured
 
 # The depths, in words, at which a tree may branch above the depth of the window.
@@ -74,7 +74,7 @@ def dedup_passages(
         for label in labels:
             label[spoken_for] = 0
         values = [doc_id, start, np.ones(len(start), np.uint8), settled, *labels]
-        yield deal(pa.record_batch(values, schema=suffixes), groups)
+        yield sharding.send(pa.record_batch(values, schema=suffixes), groups)
 
     def search(parcels: pa.Table) -> pa.Table:
         group = unpack(parcels, suffixes)
@@ -86,8 +86,9 @@ def dedup_passages(
         return (_without(*part, window) for part in with_records(docs, repeated))
 
     candidates = corpus.candidates(Anchoring(_piece_hashes, window, -(-window // 4)), within=True)
-    grouped = corpus.meet(candidates, CANDIDATES, send_suffixes, PARCELS).groupBy("shard")
-    return corpus.meet(grouped.applyInArrow(search, PARCELS), STRETCHES, remove, _RESULT)
+    sent = corpus.meet(candidates, CANDIDATES, send_suffixes, PARCELS)
+    repeated = sharding.delivered(sent, suffixes).applyInArrow(search, PARCELS)
+    return corpus.meet(repeated, STRETCHES, remove, _RESULT)
 
 
 def deep_nodes(labels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from sirenlake.llm.anchors import (
 from sirenlake.llm.arrays import Spans, Texts
 from sirenlake.llm.external import Tape, Workspace
 from sirenlake.llm.induced_sort import suffix_array
-from sirenlake.llm.parcels import PARCELS, columns, deal, unpack_in_parts
+from sirenlake.llm.parcels import PARCELS, columns, unpack_in_parts
 
 # The fragment is null where an earlier document is already known to hold all of it.
 _FRAGMENTS = STRETCHES.append(pa.field("fragment", pa.binary()))
@@ -62,7 +62,7 @@ def dedup_bytes(
         settled = doc_id > earliest[number]
         fragments = cut["fragment"].take(pa.array(np.arange(len(cut)), mask=settled))
         records = cut.select(STRETCHES.names).append_column("fragment", fragments)
-        yield deal(records, np.where(settled, sharding.of(doc_id), home))
+        yield sharding.send(records, np.where(settled, sharding.of(doc_id), home))
 
     def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _Shard(window, workspace)
@@ -75,7 +75,7 @@ def dedup_bytes(
 
     candidates = corpus.candidates(_anchoring(window, share=0.5), within=False)
     fragments = corpus.meet(candidates, CANDIDATES, send_fragments, PARCELS)
-    repeated = fragments.groupBy("shard").applyInArrow(search, PARCELS)
+    repeated = sharding.delivered(fragments, _FRAGMENTS).applyInArrow(search, PARCELS)
     return corpus.meet(repeated, STRETCHES, remove, _RESULT)
 
 

@@ -12,10 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sirenlake.llm import external
+from sirenlake.llm import anchors, external
 from sirenlake.llm.arrays import Texts, window_starts
 from sirenlake.llm.external import DiskQueue, Workspace
 from sirenlake.llm.induced_sort import suffix_array
+from sirenlake.llm.parcels import FAN_OUT, Post
 from sirenlake.llm.substring_dedup import dedup_passages, edge_labels, fit_partition
 from sirenlake.llm.suffix_dedup import dedup_bytes
 from tests.compare import records_of, rows_of
@@ -90,6 +91,27 @@ def test_every_occurrence_of_a_repeated_passage_is_removed(spark, window):
     assert by_id(dedup_passages(docs, window=window, shard_bytes=20_000)) == expected
 
 
+@pytest.mark.parametrize("dedup", [dedup_bytes, dedup_passages])
+def test_relays_change_no_result(spark, monkeypatch, dedup):
+    docs = documents(spark, corpus(35).items())
+    direct = by_id(dedup(docs, shard_bytes=40_000))
+    monkeypatch.setattr(anchors, "FAN_OUT", 3)
+    assert anchors.ShardedTexts(docs, 40_000).sharding.count > 3**2
+    assert by_id(dedup(docs, shard_bytes=40_000)) == direct
+
+
+def test_a_batch_costs_about_the_same_for_any_number_of_shards():
+    chance = np.random.default_rng(6)
+    records = pa.record_batch({name: chance.integers(2**62, size=200_000) for name in "ab"})
+
+    def bytes_sent(count):
+        parcels = Post(count).send(records, chance.integers(count, size=len(records)))
+        assert len(parcels) <= FAN_OUT
+        return parcels.nbytes
+
+    assert max(map(bytes_sent, [250, 60_000, 8_000_000])) < 1.3 * bytes_sent(40)
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     chance = random.Random(4)
     one, other = prose(chance, 40), prose(chance, 40)
