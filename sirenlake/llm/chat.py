@@ -41,7 +41,10 @@ TEMPLATE = """
 {%- if add_generation_prompt %}{{ assistant }}{% endif -%}
 """
 
-_FORMATTED = "conv_id long, part long, text string, loss_spans array<struct<start long, end long>>"
+_FORMATTED = (
+    "conv_id long, part long, text string, "
+    "loss_spans array<struct<start long, end long>>, is_whole boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -80,11 +83,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, in the order of their turns.
 
-    Returns `conv_id`, `part`, the formatted `text` and its `loss_spans` in code points. A part
-    holds `part_turns` turn numbers, so that no conversation, however long, has to fit into one
-    task. In order, the parts add up to exactly the text of the whole conversation; spans count from
-    the start of their part. A template that uses `messages` for more than one plain loop, as in
-    `messages[0]`, needs them all at once and gets each conversation as a single part 0.
+    Returns `conv_id`, `part`, the formatted `text`, its `loss_spans` in code points, and `is_whole`
+    if the conversation has no other part. A part holds `part_turns` turn numbers, so that no
+    conversation, however long, has to fit into one task. In order, the parts add up to exactly the
+    text of the whole conversation; spans count from the start of their part. A template that uses
+    `messages` for more than one plain loop, as in `messages[0]`, needs them all at once and gets
+    each conversation as a single part 0.
 
     A null text or role is empty. Rows without a turn come last, as a null part. Rows of one turn
     are ordered by role and text, and repeated rows all appear. Rows without `conv_id` form one
@@ -102,7 +106,8 @@ def format_conversations(
         for batch in batches:
             outputs = [render(part) for part in batch.to_pylist()]
             texts, spans = [out.text for out in outputs], [out.generations for out in outputs]
-            yield pa.record_batch([batch["conv_id"], batch["part"], texts, spans], schema=schema)
+            values = [batch["conv_id"], batch["part"], texts, spans, batch["total"].is_null()]
+            yield pa.record_batch(values, schema=schema)
 
     role = F.coalesce("role", F.lit("")).alias("role")
     message = F.struct("turn", role, whole_text().alias("text"))

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +16,11 @@ _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, "
     "loss_chars long, loss_sha256 string, formatted_chars long"
 )
+# Of a whole conversation only the `digests` are left; a part of a longer one has none yet.
+_HALFWAY = (
+    "conv_id long, part long, text string, "
+    f"loss_spans array<struct<start long, end long>>, digests struct<{_DIGESTS}>"
+)
 _ROWS_PER_BATCH = 10_000
 
 
@@ -23,27 +28,42 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Per conversation in the default format, counts and SHA-256 digests of what its text holds.
 
     `turns_sha256` covers role, line break, text and line break of each turn. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the loss spans. The parts of a conversation stream
-    through its digests in order and are never held together.
+    `loss_sha256` cover the unescaped text under the loss spans. A conversation of one part is
+    digested where it lies, so only the text of longer ones is shuffled. Their parts stream through
+    the digests in order and are never held together.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+    halfway, schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_HALFWAY, _DIGESTS))
+
+    def digested(whole: dict) -> dict:
+        digests = dict(zip(schema.names, _digests([whole])))
+        return {"conv_id": whole["conv_id"], "digests": digests}
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [digested(part) if part["is_whole"] else part for part in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, halfway)
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        rows = ((key, *_digests(own)) for key, own in groupby(parts, lambda part: part["conv_id"]))
+        rows = (_finished(own) for _, own in groupby(parts, lambda part: part["conv_id"]))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("part")
-    )
-    return in_order.mapInArrow(digest_all, _DIGESTS)
+    gathered = formatted.mapInArrow(digest_whole, _HALFWAY).repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return in_order.mapInArrow(digest_rest, _DIGESTS)
+
+
+def _finished(parts: Iterator[dict]) -> tuple:
+    first = next(parts)
+    return tuple(first["digests"].values()) if first["digests"] else _digests(chain([first], parts))
 
 
-def _digests(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+def _digests(parts: Iterable[dict]) -> tuple[int | None, int, str, int, str, int]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
+        conv_id = part["conv_id"]
         formatted_chars += len(part["text"])
         for role, text in read_turns(part["text"]):
             turns.update(f"{role}\n{text}\n".encode())
@@ -52,4 +72,4 @@ def _digests(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
             learned = unescape(part["text"][span["start"] : span["end"]])
             loss.update(learned.encode())
             loss_chars += len(learned)
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

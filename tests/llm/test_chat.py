@@ -93,7 +93,7 @@ def test_a_custom_format(spark):
     )
     chat_format = ChatFormat(template, {"open": "<|"}, add_generation_prompt=True)
     formatted = format_conversations(turns_of(spark, [(1, 0, "bot", "é<|")]), chat_format)
-    assert rows_of(formatted) == [(1, 0, "<|BOT: é<\\|<|", [{"start": 7, "end": 11}])]
+    assert rows_of(formatted) == [(1, 0, "<|BOT: é<\\|<|", [{"start": 7, "end": 11}], True)]
 
 
 @pytest.mark.parametrize("part_turns", [4096, 2])
