@@ -6,9 +6,13 @@ vector is compared with a window of its neighbours. Where more vectors share a p
 holds, the rest of that run is compared too, tile by tile, so a dense cluster loses no links. A pair
 counts in the first pass that compares it; tiles return link counts and spanning forests, never
 pairs.
+
+Learned embeddings often lie in a narrow cone, where even unrelated ones agree on most bits. That
+agreement is measured first, and answered with longer prefixes in more passes.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +51,17 @@ class Search:
         same_prefix = (1 - math.acos(self.min_cosine) / math.pi) ** prefix_bits
         return math.ceil(math.log(self.miss_rate) / math.log(max(1 - same_prefix, self.miss_rate)))
 
+    def cheapest_prefix(self, vectors: int, run_lengths: Mapping[int, float]) -> int:
+        """The prefix length, from `prefix_bits` on, at which a vector is sent to the fewest tiles.
+
+        `run_lengths` says with how many vectors one shares its prefix of each length.
+        """
+
+        def tiles(bits: int) -> float:
+            return self.passes(bits) * (1 + run_lengths.get(bits, 0) / self.block_rows)
+
+        return min(range(self.prefix_bits(vectors), _HASH_BITS + 1), key=tiles)
+
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """For each row: `vec_id`, `n_links`, `component_id` and `kept`.
@@ -83,7 +98,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         .select("vec_id", "copies", F.xxhash64("label", F.array_size(vector)).alias("kind"), vector)
         .dropDuplicates(["vec_id"])
     )
-    found, _ = spool(_compared(_tiles(distinct, search, search.prefix_bits(count)), search))
+    prefix_bits = search.cheapest_prefix(count, _run_lengths(distinct))
+    found, _ = spool(_compared(_tiles(distinct, search, prefix_bits), search))
     groups = connected_groups(found.selectExpr("vec_id AS src", "root AS dst"))
     links = Lookup.of(found.groupBy("vec_id").agg(F.sum("links"))).named("original", "links")
 
@@ -125,6 +141,23 @@ def _hashes(passes: int) -> Column:
     return sides("embedding")
 
 
+def _run_lengths(vectors: DataFrame) -> dict[int, float]:
+    """For each prefix length, how many vectors of its kind a vector is expected to share it with.
+
+    This follows from the share of hash bits on which two vectors of a kind agree on average.
+    """
+    ones = F.array(*[F.avg(F.bit_get("hash", F.lit(bit))) for bit in range(_HASH_BITS)])
+    agreeing = F.aggregate(ones, F.lit(0.0), lambda total, one: total + one**2 + (1 - one) ** 2)
+    kinds = (
+        vectors.select("kind", _hashes(1)[0].alias("hash"))
+        .groupBy("kind")
+        .agg(F.count("*").alias("size"), (agreeing / _HASH_BITS).alias("agreement"))
+    )
+    by_length = kinds.selectExpr("*", f"explode(sequence(1, {_HASH_BITS})) AS bits").groupBy("bits")
+    mean_run = F.expr("sum(pow(agreement, bits) * size * size) / sum(size)")
+    return dict(by_length.agg(mean_run).collect())
+
+
 def _tiles(vectors: DataFrame, search: Search, prefix_bits: int) -> DataFrame:
     """Each vector in every tile (`low` block, `high` block) where it has something to meet.
 

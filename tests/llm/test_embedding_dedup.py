@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sirenlake.llm import embedding_dedup
 from sirenlake.llm.embedding_dedup import Search, near_duplicate_vectors
 from sirenlake.operators.frames import literal_rows
 from tests.compare import assert_same_rows
@@ -40,6 +41,29 @@ def test_against_all_pairs(spark, search):
     assert_same_rows(near_duplicate_vectors(embeddings, search), expected)
 
 
+def test_vectors_in_a_narrow_cone_get_longer_prefixes_and_keep_their_links(spark, monkeypatch):
+    chance, search, chosen = np.random.default_rng(10), Search(window=4, block_rows=32), []
+    vectors = 2 + chance.normal(size=(600, 48))
+    vectors[:150] = vectors[150:300] + chance.normal(size=(150, 48)) * 0.4
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert (units @ units.T).mean() == pytest.approx(0.8, abs=0.02)
+    assert links.sum() > 200
+
+    tiles = embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *of: chosen.append(of[-1]) or tiles(*of))
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(literal_rows(spark, rows, SCHEMA), search)
+    assert_same_rows(found.select("vec_id", "n_links"), enumerate(links.tolist()))
+    assert chosen[0] >= search.prefix_bits(len(vectors)) + 5
+
+
+@pytest.mark.parametrize(("agreement", "bits"), [(0.5, 13), (0.8, 30), (0.97, 13)])
+def test_a_prefix_is_lengthened_only_where_that_parts_the_vectors(agreement, bits):
+    runs = {length: 200_000 * agreement**length for length in range(1, 64)}
+    assert Search().cheapest_prefix(200_000, runs) == pytest.approx(bits, abs=1)
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(literal_rows(spark, [], SCHEMA)).isEmpty()
 
