@@ -1,90 +1,94 @@
 """Deciding exactly whether few edits turn one line into another, cheaply where few do."""
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from sirenlake.operators.frames import with_costly_columns
-
-_WORDS_PER_PIECE = 8
-_MAX_PIECE_CHARS = 1000
+_PIECE_CHARS = 24
+_ANCHOR_CHARS = 10
+_MAX_PIECE_CHARS = 4000
 
 
 def within_edits(pairs: DataFrame) -> DataFrame:
-    """The pairs in which at most `allowed` character edits turn the words `one` into `other`.
-
-    Any way to edit is an upper bound, and two are tried that take linear time: editing word by
-    word, and piece by piece. The quadratic search for the best way runs only if both cost too much.
-    """
-    allowed = F.col("allowed")
-    words = {"ones": F.split("one", " "), "others": F.split("other", " ")}
-    pairs_of_other = F.transform("others", lambda _, at: _pair_at("others", at))
-    is_within = (
-        (_word_by_word() <= allowed)
-        | (_with_value(pairs_of_other, _piece_by_piece) <= allowed)
-        | (F.expr("levenshtein(one, other, allowed)") >= 0)
-    )
-    judged = with_costly_columns(with_costly_columns(pairs, words), {"is_within": is_within})
-    return judged.where("is_within").select(*pairs.columns)
-
-
-def _word_by_word() -> Column:
-    def step(cost: Column, words: Column) -> Column:
-        unpaired = cost + _longer(words.ones, words.others) + 1
-        return F.coalesce(_plus_edits(cost, words.ones, words.others), unpaired)
-
-    return F.aggregate(F.arrays_zip("ones", "others"), F.lit(0), step)
-
-
-def _piece_by_piece(pairs_of_other: Column) -> Column:
-    """Cut `one` every few words, wherever its next two words also come soon in `other`."""
-
-    def cut(here: Column, there: Column, cost: Column) -> Column:
-        return F.struct(here.alias("here"), there.alias("there"), cost.alias("cost"))
+    """The pairs in which at most `allowed` character edits turn `one` into `other`."""
 
-    def advanced(last: Column, here: Column, there: Column) -> Column:
-        pieces = F.array(_piece("ones", last.here, here), _piece("others", last.there, there))
-        cost = _with_value(pieces, lambda both: _plus_edits(last.cost, both[0], both[1]))
-        return cut(here, there, cost)
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cases = (batch[name].to_pylist() for name in ("one", "other", "allowed"))
+            yield batch.filter(pa.array(map(is_within, *cases), pa.bool_()))
 
-    def step(last: Column, here: Column) -> Column:
-        ahead = F.slice(pairs_of_other, last.there + 1, 2 * (here - last.here) + 16)
-        found = F.array_position(ahead, _pair_at("ones", here))
-        return _with_value(
-            found.cast("int"),
-            lambda at: F.when(at > 0, advanced(last, here, last.there + at - 1)).otherwise(last),
-        )
+    return pairs.mapInArrow(check, pairs.schema)
 
-    places = F.sequence(F.lit(0), F.size("ones") - 1, F.lit(_WORDS_PER_PIECE))
-    start, ends = cut(F.lit(0), F.lit(0), F.lit(0)), (F.size("ones"), F.size("others"))
-    return F.aggregate(places, start, step, lambda last: advanced(last, *ends).cost)
 
+def is_within(one: str, other: str, allowed: int) -> bool:
+    """Whether the edit distance is at most `allowed`.
 
-def _pair_at(words: str, place: Column) -> Column:
-    return F.xxhash64(F.get(words, place), F.get(words, place + 1))
-
-
-def _piece(words: str, start: Column, end: Column) -> Column:
-    """Some of the words, each with the space after it."""
-    return F.concat_ws(" ", F.slice(words, start + 1, end - start), F.lit(""))
-
-
-def _plus_edits(cost: Column, one: Column, other: Column) -> Column:
-    """Add the edit distance of two pieces, or the cost of rewriting where it is dear to find."""
-    longer = _longer(one, other)
-    worthwhile = F.least(F.col("allowed") - cost, (longer / 3).cast("int") + 8)
-    is_dear = (worthwhile < 0) | (F.length(one) + F.length(other) > 2 * _MAX_PIECE_CHARS)
-    distance = F.call_function("levenshtein", one, other, worthwhile)
-    # Beyond its limit the distance is -1, which the remainder turns into the cost of rewriting.
-    edits = F.when(one == other, 0).when(is_dear, longer).otherwise(F.pmod(distance, longer + 1))
-    return cost + edits
-
-
-def _longer(one: Column, other: Column) -> Column:
-    return F.greatest(F.length(one), F.length(other))
+    Any way to edit is an upper bound, and two are tried that take linear time: rewriting all that
+    lies between the equal ends, and editing piece by piece. The quadratic search for the best way
+    runs only if both cost too much.
+    """
+    one, other = _without_equal_ends(one, other)
+    return (
+        max(len(one), len(other)) <= allowed
+        or _is_within_by_pieces(one, other, allowed)
+        or _edit_distance(one, other, allowed) <= allowed
+    )
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Binding a value to a lambda variable computes it once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _without_equal_ends(one: str, other: str) -> tuple[str, str]:
+    sizes = range(1, min(len(one), len(other)) + 1)
+    head = bisect_left(sizes, True, key=lambda size: one[:size] != other[:size])
+    sizes = sizes[: len(sizes) - head]
+    tail = bisect_left(sizes, True, key=lambda size: one[-size:] != other[-size:])
+    return one[head : len(one) - tail], other[head : len(other) - tail]
+
+
+def _is_within_by_pieces(one: str, other: str, allowed: int) -> bool:
+    """Rewrite the pieces that differ. While that costs too much, edit one more of them instead."""
+    pieces = [piece for piece in _pieces(one, other) if piece[0] != piece[1]]
+    costs = [max(map(len, piece)) for piece in pieces]
+    longest = min(_MAX_PIECE_CHARS, allowed)
+    excess, savable = sum(costs) - allowed, sum(cost for cost in costs if cost <= longest)
+    for piece, cost in zip(pieces, costs):
+        if cost <= longest and 0 < excess <= savable:
+            excess -= cost - _edit_distance(*piece, cost)
+            savable -= cost
+    return excess <= 0
+
+
+def _pieces(one: str, other: str) -> Iterator[tuple[str, str]]:
+    """Cut `one` at even steps, wherever its next characters also come soon in `other`."""
+    here = there = 0
+    for cut in range(_PIECE_CHARS, len(one) - _ANCHOR_CHARS, _PIECE_CHARS):
+        reach = there + 2 * (cut - here + _PIECE_CHARS)
+        found = other.find(one[cut : cut + _ANCHOR_CHARS], there, reach)
+        if found >= 0:
+            yield one[here:cut], other[there:found]
+            here, there = cut, found
+    yield one[here:], other[there:]
+
+
+def _edit_distance(one: str, other: str, limit: int) -> int:
+    """The edit distance, or else a lower bound of it that exceeds the `limit`.
+
+    Bit vectors say where a column of the distance table rises and falls (Myers, "A fast bit-vector
+    algorithm for approximate string matching", 1999). The diagonal to the last cell never falls.
+    """
+    other, one = sorted([one, other], key=len)
+    places = dict.fromkeys(one + other, 0)
+    for at, character in enumerate(one):
+        places[character] |= 1 << at
+    column = rises = (1 << len(one)) - 1
+    falls, done, distance = 0, 0, len(one) - len(other)
+    while done < len(other) and distance <= limit:
+        for matches in map(places.get, other[done : done + _PIECE_CHARS]):
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            gains = (falls | (column ^ (level | rises))) << 1 | 1
+            rises = ((rises & level) << 1 | (column ^ (level | gains))) & column
+            falls = gains & level & column
+        done = min(done + _PIECE_CHARS, len(other))
+        to_diagonal = column >> (len(other) - done)
+        distance = done + (rises & to_diagonal).bit_count() - (falls & to_diagonal).bit_count()
+    return distance

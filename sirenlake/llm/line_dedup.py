@@ -1,26 +1,37 @@
-"""Removing lines that repeat across a corpus, exactly or nearly. DataFrame operations only.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
 Lines meet by the blocks of their fingerprints, and edit distance decides whether two that have met
 are alike. Until then only numbers are shuffled; text is fetched for the lines that need checking.
+Work on single characters is done on Arrow batches, and joins and groupings are Spark's own.
 """
 
-from decimal import Decimal
+from collections.abc import Iterator
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sirenlake.llm import line_prints
-from sirenlake.llm.corpus import freeing_shuffles, spread, unused_name
+from sirenlake.llm import arrays
+from sirenlake.llm.corpus import freeing_shuffles, quotient, spread, unused_name
 from sirenlake.llm.edit_similarity import within_edits
 from sirenlake.llm.groups import connected_groups, extended, with_group
+from sirenlake.llm.line_blocks import shared_blocks
+from sirenlake.llm.line_forms import normal_forms
+from sirenlake.llm.line_prints import HASHED_AT_ONCE, SKETCH, Printer, line_digests, line_of
 from sirenlake.operators.frames import stack, with_costly_columns
 from sirenlake.operators.lookup import Lookup
-from sirenlake.operators.materialize import as_lookup, spool
+from sirenlake.operators.materialize import as_lookup, spool, spool_measured
 
-# All that lies between two words, unless it is just one space.
-_GAP = r"[^a-z\p{L}\p{N}\p{M}](?:[^a-z\p{L}\p{N}\p{M}]++|(?<! ))"
 _LINES_PER_SLICE = 1024
 
+# A row of the index is either an occurrence of a line or the description of a view.
+_OCCURRENCE = {"doc_id": pa.int64(), "position": pa.int32(), "line": pa.int64(), "form": pa.utf8()}
+_DESCRIPTION = {"view": pa.int64(), "copies": pa.int64(), "length": pa.int32()}
+_INDEX = pa.schema(_OCCURRENCE | _DESCRIPTION | dict.fromkeys(SKETCH, pa.int64()))
+
 
 def dedup_lines(
     docs: DataFrame, *, min_similarity: float = 0.8, fingerprints: int = 4, counted: bool = True
@@ -41,66 +52,80 @@ def dedup_lines(
     left as it is and affects no other. Rows that share a `doc_id` are taken for copies of one
     document and lose the same lines. No rows give none.
     """
-    slack, texts = 1 - Decimal(f"{min_similarity:.8f}"), docs.select("doc_id", "text").dropna()
-    numbered = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
-    line, at = line_prints.line_of(F.col("view")), F.struct("doc_id", "position")
+    printer = Printer(1 - Fraction(f"{min_similarity:.8f}"), fingerprints)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with freeing_shuffles(docs.sparkSession):
-        views, _ = spool(line_prints.with_views(_in_normal_form(numbered), slack, fingerprints))
-        couples, members = _meetings(views, slack, fingerprints)
-        occurrences = views.where("is_first").select(line.alias("line"), at.alias("at"))
-        summary = F.min("at").alias("first"), F.count("*").alias("copies")
-        lines, _ = spool(occurrences.groupBy("line").agg(*summary))
+        index, measured = spool_measured(_index(texts, printer), forms=F.count("form"))
+        forms = index.select("line", "form").dropna()
+        members = _described(shared_blocks(forms, measured["forms"], printer), index)
+        crowds = _with_leaders(members.where("is_crowded"))
 
         def links(pairs: DataFrame) -> DataFrame:
-            return _verified(_plausible(pairs, slack), lines, texts, slack)
+            return _verified(_plausible(pairs, printer), forms, printer.slack)
 
-        with_leaders = members.select("one", F.col("leader").alias("other"))
-        groups = connected_groups(links(stack([couples, with_leaders])))
-        groups = extended(groups, links(_unsettled_pairs(members, groups)))
-        return _without_lines(docs, _surplus(occurrences, lines, groups), counted)
+        with_leaders = crowds.select("one", F.col("leader").alias("other"))
+        groups = connected_groups(links(stack([_neighbours(members), with_leaders])))
+        groups = extended(groups, links(_unsettled_pairs(crowds, groups)))
+        return _without_lines(docs, _surplus(index.where("line IS NOT NULL"), groups), counted)
 
 
-def normal_form(line: Column) -> Column:
-    """The runs of letters, marks and digits of a line, in lower case, joined by one space."""
-    return F.trim(F.regexp_replace(F.lower(line), _GAP, " "))
+def _index(texts: DataFrame, printer: Printer) -> DataFrame:
+    """Every occurrence of a line. Each batch adds the `form` and the views of a line only once."""
 
+    def rows(values: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+        [count] = set(map(len, values.values()))
+        filled = [values.get(field.name, pa.nulls(count, field.type)) for field in _INDEX]
+        return pa.record_batch(filled, schema=_INDEX)
 
-def _in_normal_form(lines: DataFrame) -> DataFrame:
-    """Replace each `raw` line that has a word by its normal `form` and a digest of that, `line`."""
-    lines = with_costly_columns(lines, {"form": normal_form(F.col("raw"))}).where("form <> ''")
-    return lines.drop("raw").withColumn("line", line_prints.line_digest(F.col("form")))
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, positions, forms = _lines(batch)
+            digests, forms = line_digests(forms), pa.array(forms, pa.binary()).view(pa.utf8())
+            _, firsts, copies = np.unique(digests, return_index=True, return_counts=True)
+            is_later = np.bincount(firsts, minlength=len(digests)) == 0
+            once = forms.take(pa.array(np.arange(len(forms)), mask=is_later))
+            yield rows({"doc_id": doc_ids, "position": positions, "line": digests, "form": once})
+            distinct = {"line": digests[firsts], "form": forms.take(firsts), "copies": copies}
+            yield from map(rows, printer.sketches(pa.record_batch(distinct)))
 
+    return texts.mapInArrow(index, from_arrow_schema(_INDEX))
 
-def _meetings(views: DataFrame, slack: Decimal, fingerprints: int) -> tuple[DataFrame, DataFrame]:
-    """The described lines that share a block.
 
-    Returns the couples (`one`, `other`) that have a block to themselves, and each member (`one`) of
-    every more crowded `block`, with its `size` and its `leader`, the line with the most copies. The
-    fingerprints are searched one after the other, which bounds the disk that their shuffles take.
-    """
+def _lines(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The document, the position and the normal form of each line that has a word."""
+    forms, counts = [], []
+    for part in arrays.portioned([docs], HASHED_AT_ONCE):
+        texts = part["text"].cast(pa.large_binary()).to_pylist()
+        counts += [text.count(b"\n") + 1 for text in texts]
+        forms += normal_forms(b"\n".join(texts).decode(errors="replace")).encode().split(b"\n")
+    bounds, worded = arrays.bounds_of(counts), np.flatnonzero(list(map(bool, forms)))
+    owners = arrays.owners_of(bounds)[worded]
+    return docs["doc_id"].to_numpy()[owners], worded - bounds[owners], list(filter(None, forms))
 
-    def shared(blocks: DataFrame) -> DataFrame:
-        ends = F.min("view").alias("low"), F.max("view").alias("high")
-        counted = blocks.groupBy("block").agg(*ends, (F.count("*") > 2).alias("is_crowded"))
-        return spool(counted.where("low < high"))[0]
 
-    short, _ = spool(line_prints.deletion_blocks(views, slack))
-    voted = [line_prints.voted_blocks(views, number) for number in range(fingerprints)]
-    found = [(blocks, shared(blocks)) for blocks in (short, *voted)]
+def _described(members: DataFrame, index: DataFrame) -> DataFrame:
+    """Replace each `view` by `one`, a struct of its `copies`, `line`, `length` and sketch.
+
+    A view has a bounded number of blocks, so this join has no hot key.
+    """
+    alike = [F.max(name).alias(name) for name in ("length", *SKETCH)]
+    views = index.groupBy("view").agg(F.sum("copies").alias("copies"), *alike)
+    one = F.struct("copies", line_of(F.col("view")).alias("line"), "length", *SKETCH)
+    joined = members.join(views.hint("merge"), "view")
+    return spool(joined.select("block", "is_crowded", one.alias("one")))[0]
 
-    def crowd(blocks: DataFrame, met: DataFrame) -> DataFrame:
-        crowded = Lookup.of(met.where("is_crowded").select("block"))
-        return spool(crowded.join(blocks).distinct())[0]
 
-    crowds = stack(crowd(*both) for both in found)
-    described = Lookup.of(line_prints.descriptions(views))
-    couples = stack(met for _, met in found).where("NOT is_crowded").select("low", "high")
-    couples = described.named("low", "one").join(spool(couples.distinct())[0])
-    couples = described.named("high", "other").join(couples).select("one", "other")
+def _neighbours(members: DataFrame) -> DataFrame:
+    """The pairs (`one`, `other`) in the blocks that hold only a handful of lines."""
+    few = members.where("NOT is_crowded").select("block", "one")
+    pairs = few.join(few.toDF("block", "other").hint("merge"), "block")
+    return pairs.where("one.line < other.line").select("one", "other")
 
-    members, _ = spool(described.named("view", "one").join(crowds).drop("view"))
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Add the `size` of each member's block, and its `leader`, the line with the most copies."""
     leading = F.max("one").alias("leader"), F.count("*").alias("size")
-    return couples, Lookup.of(members.groupBy("block").agg(*leading)).join(members)
+    return Lookup.of(members.groupBy("block").agg(*leading)).join(members)
 
 
 def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
@@ -134,41 +159,34 @@ def _unsettled_pairs(members: DataFrame, groups: Lookup) -> DataFrame:
     )
 
 
-def _plausible(pairs: DataFrame, slack: Decimal) -> DataFrame:
+def _plausible(pairs: DataFrame, printer: Printer) -> DataFrame:
     """The distinct pairs of lines, as `src` and `dst`, whose descriptions allow a link."""
     ends = F.least("one.line", "other.line"), F.greatest("one.line", "other.line")
-    close = pairs.where(line_prints.may_be_similar(F.col("one"), F.col("other"), slack))
+    close = pairs.where(printer.may_be_similar(F.col("one"), F.col("other")))
     return close.select(*ends).toDF("src", "dst").distinct()
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, slack: Decimal) -> DataFrame:
+def _verified(pairs: DataFrame, forms: DataFrame, slack: Fraction) -> DataFrame:
     """The pairs whose normal forms are similar enough."""
     pairs, count = spool(pairs)
     if not count:
         return pairs
-    wanted = lines.join(pairs.selectExpr("explode(array(src, dst)) AS line").distinct(), "line")
-    places = wanted.groupBy("first.doc_id").agg(F.collect_list("first.position").alias("positions"))
-    holders = texts.join(as_lookup(places), "doc_id")
-    chosen = F.explode(F.transform("positions", lambda position: F.get("all", position)))
-    raw = with_costly_columns(holders, {"all": F.split("text", "\n")}).select(chosen.alias("raw"))
-    forms = Lookup.of(_in_normal_form(raw).select("line", "form").distinct())
-
-    half = forms.named("src", "one").join(spread(pairs, "src", "dst"))
-    both = forms.named("dst", "other").join(half)
-    allowed = line_prints.allowed_edits(F.greatest(F.length("one"), F.length("other")), slack)
+    wanted = Lookup.of(pairs.selectExpr("explode(array(src, dst)) AS line").distinct())
+    fetched = Lookup.of(wanted.join(forms).distinct())
+
+    half = fetched.named("src", "one").join(spread(pairs, "src", "dst"))
+    both = fetched.named("dst", "other").join(half)
+    longer = F.greatest(F.length("one"), F.length("other")).cast("long")
+    allowed = quotient(longer * slack.numerator, slack.denominator)
     return within_edits(both.withColumn("allowed", allowed)).select("src", "dst")
 
 
-def _surplus(occurrences: DataFrame, lines: DataFrame, groups: Lookup) -> DataFrame:
+def _surplus(occurrences: DataFrame, groups: Lookup) -> DataFrame:
     """Per document, the positions of its lines that are not the first of their group."""
-    repeated, _ = spool(
-        groups.named("line", "group")
-        .join(lines, "left")
-        .where((F.col("copies") > 1) | F.isnotnull("group"))
-        .select("line", F.coalesce("group", "line").alias("group"), "first")
-    )
-    firsts = repeated.groupBy("group").agg(F.min("first").alias("at")).select("at")
-    later = Lookup.of(repeated.select("line")).join(occurrences).join(firsts, "at", "left_anti")
+    placed = occurrences.select("line", F.struct("doc_id", "position").alias("at"))
+    grouped = with_group(placed, groups, "line", "group")
+    sized = grouped.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("size"))
+    later = Lookup.of(sized.where("size > 1").drop("size")).join(grouped).where("at <> first")
     return later.groupBy("at.doc_id").agg(F.collect_set("at.position"))
 
 

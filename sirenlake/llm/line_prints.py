@@ -1,4 +1,4 @@
-"""Sparse SimHash fingerprints of lines, as blocks to join on. DataFrame operations only.
+"""Sparse SimHash fingerprints of lines, as blocks to join on.
 
 In a plain SimHash every n-gram votes on every bit, so a few edits disturb every block that is long
 enough to keep unrelated lines apart. Here each block is voted on by three n-grams, a very sparse
@@ -10,99 +10,62 @@ A short line has too few n-grams for that. Its blocks are what remains after eac
 many characters as may be edited, which misses no pair.
 """
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+from itertools import combinations
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sirenlake.llm.corpus import quotient
-from sirenlake.operators.frames import with_costly_columns
+from sirenlake.llm import arrays
+from sirenlake.llm.line_forms import code_points
 
-# A line is viewed in the ways that suit its own length and that of the longer lines that it may be
-# similar to: by deletions, by all 4-grams, by all 6-grams, or by the 6-grams that begin a word.
-# Any two very long lines share many of those. They are viewed twice instead: with each 6-gram tied
-# closely to its place, which withstands typos, and by 12-grams, which withstand shifts.
-_DELETIONS, _FOUR_GRAMS, _SIX_GRAMS, _WORD_STARTS, _PLACED, _TWELVE_GRAMS = range(6)
-_WAYS_MASK = 7
-_LONGEST = {_DELETIONS: 14, _FOUR_GRAMS: 39, _SIX_GRAMS: 199, _WORD_STARTS: 2999}
 
-# The pattern of each kind of n-gram, and the spaces that a line gets before and after it.
-_GRAMS = {
-    _FOUR_GRAMS: (".(?=(.{4}))", 4, 3),
-    _SIX_GRAMS: (".(?=(.{6}))", 6, 5),
-    _WORD_STARTS: (" (?=(.{6}))", 1, 5),
-    _PLACED: (" (?=(.{6}))", 1, 5),
-    _TWELVE_GRAMS: (" (?=(.{12}))", 1, 11),
-}
+class _Way(NamedTuple):
+    """How lines of `shortest` to `longest` characters, and the shorter ones that they may be
+    similar to, are viewed: by n-grams of `width`, each tied to the one of `zones` it lies in."""
 
-# An n-gram counts together with the zone of the line in which it lies.
-_ZONES, _PLACED_ZONES = 2, 32
+    shortest: int
+    longest: float
+    width: int = 0
+    zones: int = 0
 
-# A script without spaces has too few word starts, and is viewed by all 6-grams at any length.
-_LONG_WORD_CHARS = 10
 
-_BLOCKS_PER_FINGERPRINT = 10
+# Any two very long lines share many 6-grams. They are viewed twice instead: with each 6-gram tied
+# closely to its place, which withstands typos, and by 12-grams, which withstand shifts.
+_BY_DELETIONS = _Way(1, 14)
+_WAYS = (
+    _BY_DELETIONS,
+    _Way(15, 39, width=4, zones=2),
+    _Way(40, 2999, width=6, zones=2),
+    _Way(3000, np.inf, width=6, zones=32),
+    _Way(3000, np.inf, width=12, zones=2),
+)
+_WAYS_MASK = 7
+
+BLOCKS_PER_FINGERPRINT = 10
 _VOTERS_PER_FINGERPRINT = 20
 
 # A sketch is a bitmap of a view's first voters, in so many 64-bit words.
+SKETCH = [f"sketch{word}" for word in range(4)]
+_SKETCH_BITS = 64 * len(SKETCH)
 _SKETCHED_VOTERS = 64
-_SKETCH = [f"sketch{word}" for word in range(4)]
 _MIN_SHARED = 0.25
 
+# Hashing every position is fastest in portions whose working arrays fit the processor's cache.
+HASHED_AT_ONCE = 256 * 1024
 
-def line_digest(form: Column) -> Column:
-    """A number for each normal form. Adding the way in which it is viewed gives a `view`."""
-    return F.xxhash64(form).bitwiseAND(~_WAYS_MASK)
-
-
-def allowed_edits(length: Column, slack: Decimal) -> Column:
-    """How many edits may separate a line of this length from a shorter one."""
-    return F.floor(length * F.lit(slack)).cast("int")
-
-
-def with_views(lines: DataFrame, slack: Decimal, fingerprints: int) -> DataFrame:
-    """A row for each `view` of each `line` with a normal `form`; `is_first` marks one of them.
 
-    Adds the `length` and the view's `voters`: of the hashes of all its n-grams, the smallest. Only
-    short lines keep their `form`.
-    """
-    length, kind, form = F.col("length"), F.col("kind"), F.col("form")
-
-    def reaches_beyond(shorter: int) -> Column:
-        return length >= _LONGEST[shorter] + 1 - int((_LONGEST[shorter] + 1) * slack)
-
-    has_long_words = F.expr(f"substring_index(form, ' ', int(length / {_LONG_WORD_CHARS})) = form")
-    needs_all_grams = (length <= _LONGEST[_SIX_GRAMS]) | has_long_words
-    suits = {
-        _DELETIONS: length <= _LONGEST[_DELETIONS],
-        _FOUR_GRAMS: reaches_beyond(_DELETIONS) & (length <= _LONGEST[_FOUR_GRAMS]),
-        _SIX_GRAMS: reaches_beyond(_FOUR_GRAMS) & needs_all_grams,
-        _WORD_STARTS: reaches_beyond(_SIX_GRAMS) & (length <= _LONGEST[_WORD_STARTS]),
-        _PLACED: reaches_beyond(_WORD_STARTS),
-        _TWELVE_GRAMS: reaches_beyond(_WORD_STARTS),
-    }
-    kinds = F.array_compact(F.array(*[F.when(holds, way) for way, holds in suits.items()]))
-    viewed = lines.withColumn("length", F.length(form))
-    viewed = viewed.select("*", F.posexplode(kinds).alias("rank", "kind"))
-
-    def grams(pattern: str, before: int, after: int) -> Column:
-        padded = F.concat(F.lit(" " * before), form, F.lit(" " * after))
-        return F.regexp_extract_all(padded, F.lit(pattern))
-
-    cut = F.coalesce(*[F.when(kind == way, grams(*shape)) for way, shape in _GRAMS.items()])
-    zones = F.when(kind == _PLACED, _PLACED_ZONES).otherwise(_ZONES).cast("long")
-    viewed = with_costly_columns(viewed, {"grams": cut, "zones": zones})
-    hashes = F.transform(
-        "grams", lambda gram, at: F.hash(gram, quotient(at * F.col("zones"), F.size("grams")))
-    )
-    in_order = F.sort_array(F.array_distinct(hashes))
-    described = {
-        "view": F.col("line") + kind,
-        "is_first": F.col("rank") == 0,
-        "form": F.when(kind == _DELETIONS, form),
-        "voters": F.slice(in_order, 1, fingerprints * _VOTERS_PER_FINGERPRINT),
-    }
-    return viewed.withColumns(described).drop("line", "rank", "kind", "grams", "zones")
+def line_digests(forms: list[bytes]) -> np.ndarray:
+    """A number for each normal form. Adding the way in which it is viewed gives a `view`."""
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64, len(forms))
+    return digests.view(np.int64) & ~_WAYS_MASK
 
 
 def line_of(view: Column) -> Column:
@@ -110,63 +73,116 @@ def line_of(view: Column) -> Column:
     return view.bitwiseAND(~_WAYS_MASK)
 
 
-def voted_blocks(views: DataFrame, fingerprint: int) -> DataFrame:
-    """Each `block` of each `view` in the fingerprint with that number.
-
-    A voter's hash says in which fingerprint, if any, it opens a block with the two voters after it.
+@dataclass(frozen=True)
+class Printer:
+    """Takes `fingerprints` of lines in which the share `slack` of the characters may be edited."""
+
+    slack: Fraction
+    fingerprints: int
+
+    def sketches(self, lines: pa.RecordBatch) -> Iterator[dict[str, np.ndarray | pa.Array]]:
+        """Each `view` of each `line` and normal `form`, with `copies`, `length` and its sketch."""
+        for way, views, own in self._viewed(lines):
+            bitmaps = np.zeros((len(own), _SKETCH_BITS), dtype=bool)
+            if way != _BY_DELETIONS:
+                voters, bounds = _voters(own["form"], way, _SKETCHED_VOTERS)
+                bitmaps[arrays.owners_of(bounds), voters % _SKETCH_BITS] = True
+            words = np.packbits(bitmaps, axis=1).view(np.int64).T
+            sizes = {"copies": own["copies"], "length": pc.utf8_length(own["form"])}
+            yield {"view": views, **sizes, **dict(zip(SKETCH, words))}
+
+    def blocks(self, lines: pa.RecordBatch, numbers: range) -> Iterator[tuple[np.ndarray, ...]]:
+        """The blocks of the fingerprints with these numbers, and the view that each belongs to.
+
+        The blocks of short lines count as part of the first fingerprint.
+        """
+        for way, views, own in self._viewed(lines):
+            if way != _BY_DELETIONS:
+                voters = _voters(own["form"], way, self.fingerprints * _VOTERS_PER_FINGERPRINT)
+                blocks, rows = _voted_blocks(*voters, numbers)
+                yield blocks, views[rows]
+            elif 0 in numbers:
+                for blocks, rows in _deletion_blocks(own["form"], self.slack):
+                    yield blocks, views[rows]
+
+    def may_be_similar(self, one: Column, other: Column) -> Column:
+        """Whether the lengths of two described views allow a link, and they have not met by chance:
+        their sketches share a quarter of the bits beyond those that any two would share."""
+
+        def bits(*descriptions: Column) -> Column:
+            first, last = descriptions[0], descriptions[-1]
+            return sum(F.bit_count(first[name].bitwiseAND(last[name])) for name in SKETCH)
+
+        by_chance = bits(one) * bits(other) / _SKETCH_BITS
+        needed = _MIN_SHARED * F.least(bits(one), bits(other)) + (1 - _MIN_SHARED) * by_chance
+        allowed = F.greatest(one.length, other.length) * float(self.slack) + 0.5
+        return (F.abs(one.length - other.length) <= allowed) & (bits(one, other) >= needed)
+
+    def _viewed(self, lines: pa.RecordBatch) -> Iterator[tuple[_Way, np.ndarray, pa.RecordBatch]]:
+        lengths = pc.utf8_length(lines["form"]).to_numpy()
+        for number, way in enumerate(_WAYS):
+            least = way.shortest - int(way.shortest * self.slack)
+            suited = lines.filter((lengths >= least) & (lengths <= way.longest))
+            for rows in arrays.portions(suited["form"], HASHED_AT_ONCE):
+                yield way, suited["line"][rows].to_numpy() + number, suited[rows]
+
+
+def _voters(forms: pa.Array, way: _Way, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of each form's distinct n-grams, the `most` with the smallest hashes, in that order.
+
+    Returns the 64 votes of each as one number, and the bounds of each form's voters.
     """
-    ticket = f"(opener & 1023) * size(voters) div {1024 * _BLOCKS_PER_FINGERPRINT}"
-    votes = [f"xxhash64(voters[(at + {n}) % size(voters)], {n}) AS vote{n}" for n in range(3)]
-    return (
-        views.selectExpr("view", "voters", "posexplode(voters) AS (at, opener)")
-        .where(f"{ticket} = {fingerprint}")
-        .selectExpr("view", *votes)
-        .selectExpr("(vote0 & vote1) | (vote2 & (vote0 | vote1)) AS block", "view")
-    )
-
-
-def deletion_blocks(views: DataFrame, slack: Decimal) -> DataFrame:
-    """Each `block` of the `view` of each distinct short line."""
-
-    def one_less(form: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(form) + 1)
-        return F.transform(places, lambda place: F.overlay(form, F.lit(""), place, F.lit(1)))
-
-    remains = F.aggregate(
-        F.array_repeat(F.lit(0), allowed_edits(F.length("form"), slack)),
-        F.array("form").cast("array<string>"),
-        lambda forms, _: F.array_distinct(F.flatten(F.transform(forms, one_less))),
-    )
-    short = views.select("view", "form").dropna().distinct()
-    left = short.select("view", F.explode(remains).alias("left"))
-    return left.select(F.xxhash64("left").alias("block"), "view")
-
-
-def descriptions(views: DataFrame) -> DataFrame:
-    """Each distinct `view` with a struct of its `copies`, `line`, `length` and sketch."""
-    voters = F.slice(F.coalesce("voters", F.array(F.lit(0))), 1, _SKETCHED_VOTERS)
-    bits = [
-        F.expr(f"bit_or(IF((voter >> 16) & 3 = {word}, shiftleft(1L, voter >> 10), 0)) AS {name}")
-        for word, name in enumerate(_SKETCH)
-    ]
-    return (
-        views.select("view", "length", F.posexplode(voters).alias("at", "voter"))
-        .groupBy("view")
-        .agg(F.count_if(F.col("at") == 0).alias("copies"), F.max("length").alias("length"), *bits)
-        .withColumn("line", line_of(F.col("view")))
-        .select("view", F.struct("copies", "line", "length", *_SKETCH).alias("description"))
-    )
-
-
-def may_be_similar(one: Column, other: Column, slack: Decimal) -> Column:
-    """Whether the lengths of two described views allow a link, and they have not met by chance:
-    their sketches share a quarter of the bits beyond those that any two would share."""
-
-    def bits(*descriptions: Column) -> Column:
-        first, last = descriptions[0], descriptions[-1]
-        return sum(F.bit_count(first[name].bitwiseAND(last[name])) for name in _SKETCH)
-
-    by_chance = bits(one) * bits(other) / (64 * len(_SKETCH))
-    needed = _MIN_SHARED * F.least(bits(one), bits(other)) + (1 - _MIN_SHARED) * by_chance
-    allowed = F.greatest(one.length, other.length) * float(slack) + 0.5
-    return (F.abs(one.length - other.length) <= allowed) & (bits(one, other) >= needed)
+    grams = pc.utf8_length(forms).to_numpy().astype(np.int64) + way.width - 1
+    zone_sizes = np.diff(grams[:, None] * np.arange(way.zones + 1) // way.zones)
+    hashes = np.tile(np.arange(way.zones, dtype=np.uint32), len(forms)).repeat(zone_sizes.ravel())
+    points = _joined(forms, " " * (way.width - 1))
+    for at in range(way.width):
+        hashes *= np.uint32(0x9E3779B1)
+        hashes += points[at : at + len(hashes)]
+    # The multipliers of MurmurHash3's finaliser.
+    for multiplier in (0x85EBCA6B, 0xC2B2AE35):
+        hashes ^= hashes >> 15
+        hashes *= np.uint32(multiplier)
+
+    rows = np.arange(len(forms) + 1, dtype=np.uint64) << 32
+    ranked = rows[:-1].repeat(grams)
+    ranked |= hashes
+    ranked.sort()
+    ranked = ranked[arrays.run_starts(ranked)]
+    bounds = np.searchsorted(ranked, rows)
+    counts = np.minimum(np.diff(bounds), most)
+    chosen = ranked[arrays.ranges(bounds[:-1], counts)] & 0xFFFFFFFF
+    return arrays.mix(chosen), arrays.bounds_of(counts)
+
+
+def _voted_blocks(
+    voters: np.ndarray, bounds: np.ndarray, numbers: range
+) -> tuple[np.ndarray, np.ndarray]:
+    """A voter's hash says in which fingerprint, if any, it opens a block with the two after it."""
+    counts, rows = np.diff(bounds), arrays.owners_of(bounds)
+    tickets = (voters >> 54).view(np.int64) * counts[rows] // (1024 * BLOCKS_PER_FINGERPRINT)
+    at = np.flatnonzero((tickets >= numbers.start) & (tickets < numbers.stop))
+    following = np.arange(1, len(voters) + 1)
+    following[bounds[1:] - 1] = bounds[:-1]
+    first, second, third = voters[at], voters[following[at]], voters[following[following[at]]]
+    return first & second | third & (first | second), rows[at]
+
+
+def _deletion_blocks(forms: pa.Array, slack: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A block weighs each remaining character by its place among those that remain."""
+    lengths = pc.utf8_length(forms).to_numpy()
+    for length in np.unique(lengths).tolist():
+        sizes = range(length - int(length * slack), length + 1)
+        remains = [list(kept) for size in sizes for kept in combinations(range(length), size)]
+        by_place = arrays.mix(np.arange(length, dtype=np.uint64))
+        weights = np.zeros((len(remains), length), np.uint64)
+        for own, kept in zip(weights, remains):
+            own[kept] = by_place[: len(kept)]
+        rows = np.flatnonzero(lengths == length)
+        points = _joined(forms.take(rows), "").reshape(-1, length)
+        yield (points @ weights.T).ravel(), rows.repeat(len(remains))
+
+
+def _joined(forms: pa.Array, padding: str) -> np.ndarray:
+    together = pc.binary_join(pa.ListArray.from_arrays([0, len(forms)], forms), padding)
+    return code_points(padding + together[0].as_py() + padding)

@@ -5,14 +5,18 @@ import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import xxhash
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from sirenlake.llm import line_dedup
-from sirenlake.llm.edit_similarity import within_edits
+from sirenlake.llm import line_blocks, line_dedup
+from sirenlake.llm.edit_similarity import is_within, within_edits
 from sirenlake.llm.line_dedup import dedup_lines
+from sirenlake.llm.line_forms import normal_forms
+from sirenlake.llm.parcels import Post
 from sirenlake.operators.frames import literal_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable
@@ -151,6 +155,31 @@ def test_the_edit_check_is_exact_at_its_limit(spark):
     assert_same_rows(within_edits(rows), exact)
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.tuples(st.text("abcé ", max_size=70), *[st.text("ab日", max_size=9)] * 2)))
+def test_the_edit_check_agrees_with_the_distance_table(parts):
+    one = "".join(shared + own for shared, own, _ in parts)
+    other = "".join(shared + own for shared, _, own in parts) + "."
+    distance = int(edit_distance(one, other))
+    for pair in ((one, other), (other, one)):
+        assert is_within(*pair, distance)
+        assert not is_within(*pair, distance - 1)
+
+
+def test_a_block_in_a_third_of_all_lines_is_found_whole_and_spread_over_the_shards():
+    views = np.arange(3000)
+    blocks = np.where(views % 3, views, 0).astype(np.uint64)
+    blocks[2] = blocks[1]
+    parcels = pa.table(line_blocks._announced(blocks, views, Post(10)))
+    found = [line_blocks._met(parcels.slice(shard, 1)) for shard in range(10)]
+    assert max(map(len, found)) < 150
+    members = pa.concat_tables(found).to_pandas().groupby(["is_crowded", "block"])["view"]
+    assert [(key[0], sorted(own)) for key, own in members] == [
+        (False, [1, 2]),
+        (True, list(range(0, 3000, 3))),
+    ]
+
+
 def test_very_long_similar_lines_take_no_quadratic_time(spark):
     chance = random.Random(8)
     line = prose(chance, 100_000)
@@ -177,10 +206,10 @@ def test_very_long_lines_meet_despite_typos_or_shifts_and_not_by_chance(spark, m
     assert sum(checked) == 2
 
 
-def test_the_normal_form(spark):
+def test_the_normal_form():
     chance = random.Random(9)
     characters = "aZ7 \t.-\xe9\xa0日\N{COMBINING ACUTE ACCENT}\N{POLICE CAR}\U0001d400  "
     lines = ["".join(chance.choices(characters, k=chance.randrange(9))) for _ in range(2000)]
-    rows = literal_rows(spark, [(line,) for line in lines], "line string")
-    forms = rows.withColumn("form", line_dedup.normal_form(F.col("line")))
-    assert_same_rows(forms, [(line, normal_form(line)) for line in lines])
+    assert list(map(normal_forms, lines)) == list(map(normal_form, lines))
+    lines += ["ΟΔΟΣ, ΣΤΟΑ", "İz", "ǅ Ÿ"]
+    assert normal_forms("\n".join(lines)).split("\n") == list(map(normal_form, lines))
