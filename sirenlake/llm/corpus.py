@@ -1,7 +1,7 @@
 """The corpus tables, and the conventions that all text operators share."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +22,24 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """For steps that store their results: Spark drops the shuffle files of each as it ends."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
+    return _with_setting(spark, _FREE_SHUFFLES, "true")
+
+
+def storing_compactly(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps that store text, which Parquet's default codec hardly shrinks."""
+    return _with_setting(spark, "spark.sql.parquet.compression.codec", "zstd")
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(name, before)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sirenlake.llm import arrays
-from sirenlake.llm.corpus import freeing_shuffles, quotient, spread, unused_name
+from sirenlake.llm.corpus import freeing_shuffles, quotient, spread, storing_compactly, unused_name
 from sirenlake.llm.edit_similarity import within_edits
 from sirenlake.llm.groups import connected_groups, extended, with_group
 from sirenlake.llm.line_blocks import shared_blocks
@@ -54,7 +54,7 @@ def dedup_lines(
     """
     printer = Printer(1 - Fraction(f"{min_similarity:.8f}"), fingerprints)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    with freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession), storing_compactly(docs.sparkSession):
         index, measured = spool_measured(_index(texts, printer), forms=F.count("form"))
         forms = index.select("line", "form").dropna()
         members = _described(shared_blocks(forms, measured["forms"], printer), index)
