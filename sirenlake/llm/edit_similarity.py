@@ -1,15 +1,27 @@
 """Deciding exactly whether few edits turn one line into another, cheaply where few do."""
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sirenlake.llm import arrays
+from sirenlake.llm.line_forms import code_points
+
 _PIECE_CHARS = 24
 _ANCHOR_CHARS = 10
 _MAX_PIECE_CHARS = 4000
 
+# A chunk fills one machine word. Reading different characters as one symbol only lowers a bound.
+_CHUNK_CHARS = 64
+_SYMBOLS = 64
+_PAIRS_AT_ONCE = 256
+
+# Two lines, and how many edits may separate them.
+Case = tuple[str, str, int]
+
 
 def within_edits(pairs: DataFrame) -> DataFrame:
     """The pairs in which at most `allowed` character edits turn `one` into `other`."""
@@ -17,24 +29,33 @@ def within_edits(pairs: DataFrame) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cases = (batch[name].to_pylist() for name in ("one", "other", "allowed"))
-            yield batch.filter(pa.array(map(is_within, *cases), pa.bool_()))
+            yield batch.filter(pa.array(are_within(zip(*cases)), pa.bool_()))
 
     return pairs.mapInArrow(check, pairs.schema)
 
 
-def is_within(one: str, other: str, allowed: int) -> bool:
-    """Whether the edit distance is at most `allowed`.
+def are_within(cases: Iterable[Case]) -> list[bool]:
+    """For each case, whether the edit distance is at most the allowed one.
 
     Any way to edit is an upper bound, and two are tried that take linear time: rewriting all that
     lies between the equal ends, and editing piece by piece. The quadratic search for the best way
-    runs only if both cost too much.
+    runs only if both cost too much, and a lower bound does not.
     """
-    one, other = _without_equal_ends(one, other)
-    return (
-        max(len(one), len(other)) <= allowed
-        or _is_within_by_pieces(one, other, allowed)
-        or _edit_distance(one, other, allowed) <= allowed
-    )
+    cases = [(*_without_equal_ends(one, other), allowed) for one, other, allowed in cases]
+    verdicts = [
+        max(len(one), len(other)) <= allowed or _is_within_by_pieces(one, other, allowed)
+        for one, other, allowed in cases
+    ]
+    open_by_size: dict[int, list[int]] = {}
+    for row in np.flatnonzero(np.logical_not(verdicts)).tolist():
+        open_by_size.setdefault(cases[row][2].bit_length(), []).append(row)
+    for alike in open_by_size.values():
+        for start in range(0, len(alike), _PAIRS_AT_ONCE):
+            rows = alike[start : start + _PAIRS_AT_ONCE]
+            for row, bound in zip(rows, _lower_bounds([cases[row] for row in rows])):
+                one, other, allowed = cases[row]
+                verdicts[row] = bound <= allowed and _edit_distance(one, other, allowed) <= allowed
+    return verdicts
 
 
 def _without_equal_ends(one: str, other: str) -> tuple[str, str]:
@@ -70,6 +91,34 @@ def _pieces(one: str, other: str) -> Iterator[tuple[str, str]]:
     yield one[here:], other[there:]
 
 
+def _lower_bounds(cases: list[Case]) -> list[float]:
+    """For each case, the edits that the chunks of its first line need if each goes where it fits
+    best in the second. A shift must be made and undone, so it reaches half the allowed edits."""
+    ones, others, allowed = zip(*cases)
+    sizes, other_sizes = (np.array(list(map(len, lines))) for lines in (ones, others))
+    counts = sizes // _CHUNK_CHARS
+    case = np.arange(len(cases)).repeat(counts)
+    offset = arrays.ranges(np.zeros_like(counts), counts) * _CHUNK_CHARS
+    starts, tables = arrays.bounds_of(sizes)[case] + offset, np.arange(len(case)) * _SYMBOLS
+    symbols, text = (code_points("".join(lines) + " ") % _SYMBOLS for lines in (ones, others))
+    places = np.zeros(len(case) * _SYMBOLS, np.uint64)
+    for at in range(_CHUNK_CHARS):
+        places[tables + symbols[starts + at]] |= np.uint64(1 << at)
+
+    shift = (other_sizes - sizes - allowed) // 2
+    earliest = arrays.bounds_of(other_sizes)[case] + np.maximum(offset + shift[case], 0)
+    falls = np.zeros(len(case), np.uint64)
+    rises, edits, least = ~falls, falls + _CHUNK_CHARS, falls + _CHUNK_CHARS
+    for step in range(_CHUNK_CHARS + max(allowed)):
+        matches = places[tables + text.take(earliest + step, mode="clip")]
+        level = (((matches & rises) + rises) ^ rises) | matches | falls
+        gains, losses = falls | ~(level | rises), rises & level
+        edits = edits + (gains >> 63) - (losses >> 63)
+        rises, falls = losses << 1 | ~(level | gains << 1), gains << 1 & level
+        np.minimum(least, edits, out=least)
+    return np.bincount(case, least, minlength=len(cases)).tolist()
+
+
 def _edit_distance(one: str, other: str, limit: int) -> int:
     """The edit distance, or else a lower bound of it that exceeds the `limit`.
 

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sirenlake.llm import line_blocks, line_dedup
-from sirenlake.llm.edit_similarity import is_within, within_edits
+from sirenlake.llm.edit_similarity import are_within, within_edits
 from sirenlake.llm.line_dedup import dedup_lines
 from sirenlake.llm.line_forms import normal_forms
 from sirenlake.llm.parcels import Post
@@ -161,9 +161,18 @@ def test_the_edit_check_agrees_with_the_distance_table(parts):
     one = "".join(shared + own for shared, own, _ in parts)
     other = "".join(shared + own for shared, _, own in parts) + "."
     distance = int(edit_distance(one, other))
-    for pair in ((one, other), (other, one)):
-        assert is_within(*pair, distance)
-        assert not is_within(*pair, distance - 1)
+    cases = [(*pair, distance - less) for pair in ((one, other), (other, one)) for less in (0, 1)]
+    assert are_within(cases) == [True, False] * 2
+
+
+def test_the_edit_check_follows_the_widest_shift_that_is_allowed():
+    chance, cases = random.Random(11), []
+    for size in range(1, 150, 4):
+        line = "".join(chance.choices("abcdefgh", k=chance.randint(64, 700)))
+        pair = "x" * size + line, with_typos(chance, line, 12) + "y" * chance.randint(1, 2 * size)
+        distance = int(edit_distance(*pair))
+        cases += [(*ends, distance - less) for ends in (pair, pair[::-1]) for less in (0, 1)]
+    assert are_within(cases) == [True, False] * (len(cases) // 2)
 
 
 def test_a_block_in_a_third_of_all_lines_is_found_whole_and_spread_over_the_shards():
