@@ -12,7 +12,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sirenlake.llm import line_blocks, line_dedup
+from sirenlake.llm import edit_similarity, line_blocks, line_crowds, line_dedup, line_prints
 from sirenlake.llm.edit_similarity import are_within, within_edits
 from sirenlake.llm.line_dedup import dedup_lines
 from sirenlake.llm.line_forms import normal_forms
@@ -222,3 +222,54 @@ def test_the_normal_form():
     assert list(map(normal_forms, lines)) == list(map(normal_form, lines))
     lines += ["ΟΔΟΣ, ΣΤΟΑ", "İz", "ǅ Ÿ"]
     assert normal_forms("\n".join(lines)).split("\n") == list(map(normal_form, lines))
+
+
+def lines_around_a_passage(chance, count):
+    """Lines that mostly share too little to be similar, and a close variant of every tenth."""
+    passage = prose(chance, 12)
+    lines = [f"{passage} {prose(chance, 7)}" for _ in range(count)]
+    return lines + [f"{line}q" for line in lines[::10]]
+
+
+@pytest.mark.parametrize("lines_per_slice", [4096, 16])
+def test_lines_that_share_a_passage_do_not_ship_their_texts_for_every_pair(
+    spark, monkeypatch, lines_per_slice
+):
+    texts, shipped = lines_around_a_passage(random.Random(12), 90), []
+
+    def noting(pairs):
+        shipped.append(pairs.count())
+        return within_edits(pairs)
+
+    monkeypatch.setattr(line_dedup, "within_edits", noting)
+    monkeypatch.setattr(line_crowds, "_LINES_PER_SLICE", lines_per_slice)
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    links, expected = expected_texts(texts)
+    assert len(links) >= 9
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+    assert sum(shipped) < 10 * len(texts)
+
+
+def test_many_pairs_are_decided_together_and_exactly(monkeypatch):
+    chance, lines = random.Random(13), []
+    for size in [0, 1, 63, 64, 65, 128, *range(2, 250, 2)]:
+        line = "".join(chance.choices("abé日 ", k=size))
+        cut, added = chance.randint(0, size), "x" * chance.randrange(12)
+        variants = added + line[size // 9 :], line[:cut] + added + line[cut + 5 :], line[::-1]
+        lines += [end for other in variants for end in (line + "a" * 32, other[:200] + "ab" * 16)]
+    ones = np.arange(len(lines))
+    exact = np.array([edit_distance(*lines[one : one + 2]) for one in ones[::2]]).repeat(2)
+    ones, allowed = np.tile(ones, 20), np.tile(np.concatenate([exact, exact - 1]), 10)
+    monkeypatch.setattr(edit_similarity, "are_within", None)
+    verdicts = edit_similarity.pairs_within(pa.array(lines), ones, ones ^ 1, allowed)
+    assert verdicts.tolist() == ([True] * len(lines) + [False] * len(lines)) * 10
+
+
+def test_the_smallest_hashes_are_found_however_often_hashes_repeat():
+    chance = np.random.default_rng(14)
+    pools = [chance.integers(2**32, size=size, dtype=np.uint32) for size in (1, 50, 90, 5000)]
+    segments = [chance.choice(pool, size) for pool in pools for size in (1, 80, 107, 3000)]
+    counts = np.array(list(map(len, segments)))
+    found, bounds = line_prints._smallest(np.concatenate(segments), counts, 80)
+    expected = [np.unique(segment)[:80].tolist() for segment in segments]
+    assert [own.tolist() for own in np.split(found, bounds[1:-1])] == expected
