@@ -15,7 +15,7 @@ from sirenlake.feeds import CRIME
 from sirenlake.functions.geo import CELL, grid_cell, on_map
 from sirenlake.operators.frames import count_by, overall, totals
 from sirenlake.operators.lookup import Lookup
-from sirenlake.operators.materialize import as_lookup, materialize
+from sirenlake.operators.materialize import as_lookup, materialize, spool
 from sirenlake.plans.views import open_tables
 
 TRAINING_END = datetime(2025, 10, 1, tzinfo=UTC)
@@ -28,6 +28,9 @@ _DOUBT = 2
 
 _PLACE = [*CELL, "unit"]
 
+# A task holds one sum for each pair of a place and a neighborhood.
+_SUMS_PER_TASK = 250_000
+
 
 def _cells() -> Column:
     """A generator of each `cell` that holds a place, with the `weight` of its votes.
@@ -67,16 +70,21 @@ def predict_neighborhoods(training: DataFrame, crimes: DataFrame) -> DataFrame:
     vote = F.col("weight") * F.col("crimes") / (F.col("cell_crimes") + _DOUBT)
 
     placed = _with_place(crimes)
+    places, count = spool(placed.select(*_PLACE).distinct())
+    sizes, names = spool(examples.groupBy("neighborhood").agg(*totals("crimes")))
+    # The coarsest cells offer a place nearly every name, but Spark would size tasks by places only.
+    tasks = count * names // _SUMS_PER_TASK + 1
     winners = (
         Lookup.of(votes)
-        .join(placed.select(*_PLACE).distinct().select(*_PLACE, _cells()))
+        .join(places.repartition(tasks, *_PLACE).select(*_PLACE, _cells()))
+        .repartition(tasks, *_PLACE)
         .select("*", F.inline("tallies"))
         .groupBy(*_PLACE, "neighborhood")
         .agg(F.sum(vote.cast("decimal(13,12)")).alias("votes"))
         .groupBy(*_PLACE)
         .agg(_winner("votes").alias("winner"))
     )
-    commonest = overall(examples.groupBy("neighborhood").agg(*totals("crimes")), _winner("crimes"))
+    commonest = overall(sizes, _winner("crimes"))
     return placed.join(as_lookup(winners), _PLACE, "left").select(
         *crimes.columns, F.coalesce("winner", commonest).alias("predicted_neighborhood")
     )

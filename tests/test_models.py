@@ -199,6 +199,27 @@ def test_imputation_beats_the_commonest_neighborhood_of_the_beat(
     assert {row[3] for row in rows} <= {name for names in by_beat.values() for name in names}
 
 
+def test_imputation_gives_no_task_all_pairs_of_places_and_neighborhoods(spark, monkeypatch):
+    names, places, per_task = 400, 2000, []
+    crimes = spark.range(places).selectExpr(
+        "47.5D + id % 40 / 400D AS latitude",
+        "-122.4D + (id DIV 40) / 400D AS longitude",
+        *(f"'A' AS {unit}" for unit in ("precinct", "sector", "beat")),
+        f"string(id % {names}) AS neighborhood",
+    )
+
+    def noting(winners):
+        tasks = winners.selectExpr("spark_partition_id()", "winner").collect()
+        per_task.extend(Counter(task for task, _ in tasks).values())
+        return winners
+
+    monkeypatch.setattr(imputation, "as_lookup", noting)
+    predicted = imputation.predict_neighborhoods(crimes, crimes)
+    assert predicted.where("predicted_neighborhood = neighborhood").count() == places
+    assert sum(per_task) == places
+    assert max(per_task) * names < 300_000
+
+
 def test_regression_equals_least_squares(spark, sample_lake, sample_sql):
     areas = [
         area
