@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sirenlake import plain_sql
 from sirenlake.operators.frames import literal_rows
+from sirenlake.session import shared_folder
 
 SYLLABLES = "ka lo mi ra su ten vor ul é ßa ño dex pri gon bat hy".split()
 COMMON_WORDS = "the of and to in is that it".split()
@@ -73,6 +75,11 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     return {node: root(node) for node in parent}
 
 
+def work_tables(spark: SparkSession) -> set[Path]:
+    """The folders of all tables that the session holds in its shared folder."""
+    return {file.parent for file in Path(urlparse(shared_folder(spark)).path).rglob("*.parquet")}
+
+
 def write_documents(folder: Path, rows: Iterable[tuple]) -> str:
     """Make a folder whose `documents` are rows of `doc_id`, `text`, `lang` and `source`."""
     records = [dict(zip(_DOCUMENTS.names, row)) for row in rows]

@@ -19,7 +19,7 @@ from sirenlake.llm.line_forms import normal_forms
 from sirenlake.llm.parcels import Post
 from sirenlake.operators.frames import literal_rows
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable, work_tables
 
 
 def normal_form(line):
@@ -273,3 +273,19 @@ def test_the_smallest_hashes_are_found_however_often_hashes_repeat():
     found, bounds = line_prints._smallest(np.concatenate(segments), counts, 80)
     expected = [np.unique(segment)[:80].tolist() for segment in segments]
     assert [own.tolist() for own in np.split(found, bounds[1:-1])] == expected
+
+
+def test_working_tables_are_gone_before_the_result_is_read(spark):
+    before = work_tables(spark)
+    result = dedup_lines(documents(spark, enumerate(["one line\nanother", "One line!"])))
+    assert work_tables(spark) == before
+    assert rows_of(result, "doc_id", "text") == [(0, "one line\nanother"), (1, "")]
+
+
+def test_searching_and_checking_in_several_passes_loses_no_link(spark, monkeypatch):
+    texts = lines_around_a_passage(random.Random(15), 40)
+    monkeypatch.setattr(line_blocks, "_MIN_BLOCKS_PER_PASS", 600)
+    monkeypatch.setattr(line_blocks, "BLOCKS_PER_SHARD", 100)
+    monkeypatch.setattr(line_dedup, "_MIN_CHARS_PER_PASS", 5000)
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected_texts(texts)[1])))
