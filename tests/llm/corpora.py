@@ -1,7 +1,8 @@
 """Builders for small corpora. All words and texts here are made up for the tests."""
 
 import random
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -80,6 +81,24 @@ def work_tables(spark: SparkSession) -> set[Path]:
     return {file.parent for file in Path(urlparse(shared_folder(spark)).path).rglob("*.parquet")}
 
 
+def python_steps(spark: SparkSession, job: Callable[[], object]) -> set[str]:
+    """Run the job, and name the steps that need Python workers in any plan that it executes."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = store.executionsList()
+        return [known.apply(at) for at in range(known.size())]
+
+    before = {own.executionId() for own in executions()}
+    job()
+    new = [own for own in executions() if own.executionId() not in before]
+    plans = "\n".join(own.physicalPlanDescription() for own in new)
+    steps = re.findall(r"^\(\d+\) (\w+)", plans, re.MULTILINE)
+    assert steps
+    return {step for step in steps if re.search("Python|Pandas|Arrow", step)}
+
+
 def write_documents(folder: Path, rows: Iterable[tuple]) -> str:
     """Make a folder whose `documents` are rows of `doc_id`, `text`, `lang` and `source`."""
     records = [dict(zip(_DOCUMENTS.names, row)) for row in rows]

@@ -5,18 +5,17 @@ import time
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import regex
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sirenlake.llm import edit_similarity, line_blocks, line_crowds, line_dedup, line_prints
 from sirenlake.llm.edit_similarity import are_within, within_edits
 from sirenlake.llm.line_dedup import dedup_lines
 from sirenlake.llm.line_forms import normal_forms
-from sirenlake.llm.parcels import Post
 from sirenlake.operators.frames import literal_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable, work_tables
@@ -155,34 +154,53 @@ def test_the_edit_check_is_exact_at_its_limit(spark):
     assert_same_rows(within_edits(rows), exact)
 
 
+@pytest.fixture(scope="module")
+def verdicts(spark):
+    """Applies `are_within` to cases of two lines and their allowed edits."""
+    verdict = are_within(F.col("one"), F.col("other"), F.col("allowed"))
+
+    def of(cases):
+        rows = literal_rows(spark, cases, "one string, other string, allowed int")
+        return [row[0] for row in rows.select(verdict).collect()]
+
+    return of
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.tuples(st.text("abcé ", max_size=70), *[st.text("ab日", max_size=9)] * 2)))
-def test_the_edit_check_agrees_with_the_distance_table(parts):
+def test_the_edit_check_agrees_with_the_distance_table(verdicts, parts):
     one = "".join(shared + own for shared, own, _ in parts)
     other = "".join(shared + own for shared, _, own in parts) + "."
     distance = int(edit_distance(one, other))
     cases = [(*pair, distance - less) for pair in ((one, other), (other, one)) for less in (0, 1)]
-    assert are_within(cases) == [True, False] * 2
+    assert verdicts(cases) == [True, False] * 2
 
 
-def test_the_edit_check_follows_the_widest_shift_that_is_allowed():
+def test_the_edit_check_follows_the_widest_shift_that_is_allowed(verdicts):
     chance, cases = random.Random(11), []
     for size in range(1, 150, 4):
         line = "".join(chance.choices("abcdefgh", k=chance.randint(64, 700)))
         pair = "x" * size + line, with_typos(chance, line, 12) + "y" * chance.randint(1, 2 * size)
         distance = int(edit_distance(*pair))
         cases += [(*ends, distance - less) for ends in (pair, pair[::-1]) for less in (0, 1)]
-    assert are_within(cases) == [True, False] * (len(cases) // 2)
+    assert verdicts(cases) == [True, False] * (len(cases) // 2)
 
 
-def test_a_block_in_a_third_of_all_lines_is_found_whole_and_spread_over_the_shards():
+def test_a_block_in_a_third_of_all_lines_is_found_whole_and_spread_over_the_shards(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     views = np.arange(3000)
-    blocks = np.where(views % 3, views, 0).astype(np.uint64)
+    blocks = np.where(views % 3, views, 0)
     blocks[2] = blocks[1]
-    parcels = pa.table(line_blocks._announced(blocks, views, Post(10)))
-    found = [line_blocks._met(parcels.slice(shard, 1)) for shard in range(10)]
-    assert max(map(len, found)) < 150
-    members = pa.concat_tables(found).to_pandas().groupby(["is_crowded", "block"])["view"]
+    rows = literal_rows(spark, zip(blocks, views), "block long, view long")
+    crowded = line_blocks._crowded(rows)
+    ends = "explode(array(one.view, other.view)) AS view"
+    few = line_blocks._met(rows, crowded, 10).selectExpr("false AS is_crowded", "block", ends)
+    crowds = line_blocks._members(rows, crowded).selectExpr("true", "explode(blocks)", "view")
+    found = few.union(crowds).withColumn("shard", F.spark_partition_id() % 10).toPandas()
+    assert found["shard"].value_counts().max() < 150
+    members = found.groupby(["is_crowded", "block"])["view"]
     assert [(key[0], sorted(own)) for key, own in members] == [
         (False, [1, 2]),
         (True, list(range(0, 3000, 3))),
@@ -215,13 +233,17 @@ def test_very_long_lines_meet_despite_typos_or_shifts_and_not_by_chance(spark, m
     assert sum(checked) == 2
 
 
-def test_the_normal_form():
+def test_the_normal_form(spark):
     chance = random.Random(9)
     characters = "aZ7 \t.-\xe9\xa0日\N{COMBINING ACUTE ACCENT}\N{POLICE CAR}\U0001d400  "
     lines = ["".join(chance.choices(characters, k=chance.randrange(9))) for _ in range(2000)]
-    assert list(map(normal_forms, lines)) == list(map(normal_form, lines))
+    forms = literal_rows(spark, zip(lines), "line string").select(normal_forms(F.col("line")))
+    assert [row[0] for row in forms.collect()] == list(map(normal_form, lines))
     lines += ["ΟΔΟΣ, ΣΤΟΑ", "İz", "ǅ Ÿ"]
-    assert normal_forms("\n".join(lines)).split("\n") == list(map(normal_form, lines))
+    index = line_dedup._index(documents(spark, [(0, "\n".join(lines))])).collect()
+    by_line = {row.line: row.form for row in index if row.form}
+    by_place = {row.position: by_line[row.line] for row in index}
+    assert [by_place.get(at, "") for at in range(len(lines))] == list(map(normal_form, lines))
 
 
 def lines_around_a_passage(chance, count):
@@ -250,7 +272,7 @@ def test_lines_that_share_a_passage_do_not_ship_their_texts_for_every_pair(
     assert sum(shipped) < 10 * len(texts)
 
 
-def test_many_pairs_are_decided_together_and_exactly(monkeypatch):
+def test_many_pairs_are_decided_together_and_exactly(spark, monkeypatch):
     chance, lines = random.Random(13), []
     for size in [0, 1, 63, 64, 65, 128, *range(2, 250, 2)]:
         line = "".join(chance.choices("abé日 ", k=size))
@@ -260,19 +282,30 @@ def test_many_pairs_are_decided_together_and_exactly(monkeypatch):
     ones = np.arange(len(lines))
     exact = np.array([edit_distance(*lines[one : one + 2]) for one in ones[::2]]).repeat(2)
     ones, allowed = np.tile(ones, 20), np.tile(np.concatenate([exact, exact - 1]), 10)
-    monkeypatch.setattr(edit_similarity, "are_within", None)
-    verdicts = edit_similarity.pairs_within(pa.array(lines), ones, ones ^ 1, allowed)
+    monkeypatch.setattr(edit_similarity, "within_edits", None)
+    rows = [(row // 64, row, lines[one], allowed[row]) for row, one in enumerate(ones)]
+    bundles = literal_rows(spark, rows, "bundle long, line long, form string, allowed int")
+    links = edit_similarity.pairs_within(bundles, F.expr("one.line ^ other.line = 1"))
+    verdicts = np.bincount([link.src for link in links.collect()], minlength=len(ones))
     assert verdicts.tolist() == ([True] * len(lines) + [False] * len(lines)) * 10
 
 
-def test_the_smallest_hashes_are_found_however_often_hashes_repeat():
+def test_the_smallest_hashes_are_found_however_often_hashes_repeat(spark):
     chance = np.random.default_rng(14)
     pools = [chance.integers(2**32, size=size, dtype=np.uint32) for size in (1, 50, 90, 5000)]
     segments = [chance.choice(pool, size) for pool in pools for size in (1, 80, 107, 3000)]
-    counts = np.array(list(map(len, segments)))
-    found, bounds = line_prints._smallest(np.concatenate(segments), counts, 80)
+    signed = [(segment.astype(np.int64) - 2**31).tolist() for segment in segments]
+    rows = [(view, 1, len(hashes), hashes) for view, hashes in enumerate(signed)]
+    viewed = literal_rows(spark, rows, "view long, copies long, length int, hashes array<int>")
+
+    def hashed(views):
+        places = views.selectExpr("*", "explode(sequence(1, length)) AS at")
+        return places.withColumn("hash", F.expr("element_at(hashes, at)"))
+
+    found = line_prints._smallest(viewed, hashed, 80, 3)
+    voters = [row.voters for row in found.orderBy("view").collect()]
     expected = [np.unique(segment)[:80].tolist() for segment in segments]
-    assert [own.tolist() for own in np.split(found, bounds[1:-1])] == expected
+    assert [[voter + 2**31 for voter in own] for own in voters] == expected
 
 
 def test_working_tables_are_gone_before_the_result_is_read(spark):
@@ -289,3 +322,18 @@ def test_searching_and_checking_in_several_passes_loses_no_link(spark, monkeypat
     monkeypatch.setattr(line_dedup, "_MIN_CHARS_PER_PASS", 5000)
     result = dedup_lines(documents(spark, enumerate(texts)))
     assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected_texts(texts)[1])))
+
+
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_crowded_or_not_a_block_gives_all_its_links(spark, monkeypatch, crowd):
+    chance = random.Random(16)
+    passage = prose(chance, 18)
+    texts = [f"{prose(chance, 3)} {passage} {prose(chance, 4)}" for _ in range(40)]
+    monkeypatch.setattr(line_blocks, "_VIEWS_PER_COUNTED", 1)
+    monkeypatch.setattr(line_blocks, "_CROWD", crowd)
+    monkeypatch.setattr(line_crowds, "_LINES_PER_SLICE", 16)
+    monkeypatch.setattr(line_crowds, "_LINES_PER_BUNDLE_SIDE", 4)
+    links, expected = expected_texts(texts)
+    assert 10 < len(links) < 200
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected)))
