@@ -16,9 +16,19 @@ from sirenlake.llm import edit_similarity, line_blocks, line_crowds, line_dedup,
 from sirenlake.llm.edit_similarity import are_within, within_edits
 from sirenlake.llm.line_dedup import dedup_lines
 from sirenlake.llm.line_forms import normal_forms
+from sirenlake.llm.queries import deduplicated_lines
 from sirenlake.operators.frames import literal_rows
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable, work_tables
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    python_steps,
+    smallest_reachable,
+    work_tables,
+    write_documents,
+)
 
 
 def normal_form(line):
@@ -337,3 +347,14 @@ def test_crowded_or_not_a_block_gives_all_its_links(spark, monkeypatch, crowd):
     assert 10 < len(links) < 200
     result = dedup_lines(documents(spark, enumerate(texts)))
     assert_same_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+
+
+def test_the_query_needs_no_python_workers_even_for_crowds_and_monotonous_lines(spark, tmp_path):
+    texts = [*lines_around_a_passage(random.Random(17), 90), "a" * 900, "a" * 901]
+    folder = write_documents(tmp_path, [(*row, "en", "web") for row in enumerate(texts)])
+
+    def job():
+        result = deduplicated_lines(spark, folder).select("doc_id", "text")
+        assert_same_rows(result, list(enumerate(expected_texts(texts)[1])))
+
+    assert python_steps(spark, job) == set()
